@@ -1,0 +1,37 @@
+"""Files on storage as rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.operators.union import union_all
+from quayside.schemas import CORE_TABLES, TABLE_FILES, TableSpec
+from quayside.warehouse import Warehouse
+
+
+def warehouse_files(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
+    """The files that hold these tables' rows, laid out like ``table_files``. Only footers are read."""
+    rows = union_all(
+        warehouse.table(spec).row_files().withColumns(
+            {"schema_name": F.lit(spec.layer), "table_name": F.lit(spec.name)}
+        )
+        for spec in specs
+    )
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count")).select(*TABLE_FILES.columns)
+
+
+def dropped_files(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """The loose ``*.csv`` and ``*.json`` user files under a folder, laid out like ``landed_files``.
+
+    A file's id is a hash of its path and modification time, so a redelivery counts as a new file.
+    """
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{csv,json}", recursiveFileLookup=True)
+    return reader.load(folder).select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("filename"),
+        F.when(F.col("path").endswith(".csv"), "csv").otherwise("users").alias("kind"),
+        F.lit(source).cast("string").alias("source"),
+        F.col("modificationTime").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
