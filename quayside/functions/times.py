@@ -24,6 +24,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def or_now(moment: datetime | None) -> datetime:
+    """A fixed time if one is given, and otherwise the clock's."""
+    return datetime.now(UTC) if moment is None else as_utc(moment)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.lit(as_utc(moment))

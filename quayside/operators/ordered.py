@@ -5,7 +5,8 @@ points that divide the sort order into slices of similar size. Windows run withi
 little that crosses a cut is stitched together afterwards. The choice of cut points only affects how
 evenly the work is spread: every row is processed, and results are exact.
 
-All orders are ascending with nulls first.
+Drawing them takes one pass over the sort columns. Where the rows are costly to compute, ``cut_from``
+names cheaper ones of a similar spread. All orders are ascending with nulls first.
 """
 
 from collections.abc import Mapping, Sequence
@@ -45,13 +46,11 @@ def with_place(
     keys: Sequence[str],
     order: Sequence[Column | str],
     weight: str | None = None,
+    cut_from: DataFrame | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Add ``place``: 1 plus the number, or the total ``weight``, of the key's preceding rows.
-
-    ``rows`` is read three times, so checkpoint it if it is costly.
-    """
-    sliced = _with_slices(rows, [*keys, *order], rows, rows_per_slice)
+    """Add ``place``: 1 plus the number, or the total ``weight``, of the key's preceding rows."""
+    sliced = _with_slices(rows, [*keys, *order], rows if cut_from is None else cut_from, rows_per_slice)
     amount = F.col(weight) if weight else F.lit(1)
     before = (Window.unboundedPreceding, -1)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*before)
@@ -79,8 +78,7 @@ def streaks(
 
     ``first`` and ``last`` are structs of the ``order`` columns of the series' ends, and ``ended_by``
     that of the row that follows it, null if none does. ``length`` counts its rows, and each of
-    ``counts`` those that meet a condition. ``order`` must not tie within a key. Where ``rows`` is
-    costly, ``cut_from`` names cheaper rows of similar spread to draw the cut points from.
+    ``counts`` those that meet a condition. ``order`` must not tie within a key.
     """
     conditions = {"length": F.lit(True), **(counts or {})}
     sliced = _with_slices(rows, [*keys, *order], rows if cut_from is None else cut_from, rows_per_slice)

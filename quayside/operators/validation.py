@@ -71,3 +71,7 @@ def recent_row_count(rows: DataFrame, time: str, as_of: datetime, lookback: time
     """One row that tells how many rows lie within the lookback, and whether there are any."""
     recent = rows.where(is_recent(time, as_of, lookback))
     return recent.selectExpr("count(*) as recent_rows", "count(*) > 0 as has_data")
+
+
+def _outcomes(rules: Rules) -> Column:
+    return F.array(*(F.when(broken, name) for name, broken in rules.items()))

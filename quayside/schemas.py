@@ -333,3 +333,9 @@ REJECTED_CSV_ROWS = _quarantine(
     "rejected_csv_rows", file_id="bigint", filename="string", row_number="int", raw="string"
 )
 REJECTED_RUNS = _quarantine("rejected_runs", raw="string")
+
+
+def handled_inputs(feed: str, input_id: str) -> TableSpec:
+    """The table that lists which of a feed's landed inputs an extraction has dealt with."""
+    fields = (Field(input_id, "bigint", required=True), Field("handled_at", "timestamp", stamped=True))
+    return TableSpec("control", f"handled_{feed}", fields)

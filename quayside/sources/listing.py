@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from quayside.operators.union import union_all
 from quayside.schemas import CORE_TABLES, TABLE_FILES, TableSpec
+from quayside.sources.tables import read_table
 from quayside.warehouse import Warehouse
 
 
+def storage_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """The files of a warehouse's tables, or else an export's ``table_files``."""
+    warehouse = Warehouse(spark, location)
+    return warehouse_files(warehouse) if warehouse.exists() else read_table(spark, location, TABLE_FILES)
+
+
 def warehouse_files(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
     """The files that hold these tables' rows, laid out like ``table_files``. Only footers are read."""
     rows = union_all(

@@ -10,6 +10,7 @@ from quayside.schemas import TableSpec
 from quayside.session import configure
 from quayside.warehouse import Warehouse
 from quayside.warehouse.folder import Folder
+from quayside.warehouse.partitions import Selection, everything
 from quayside.warehouse.table import scan
 
 # The most that one micro-batch takes on, so that a backlog is worked off in steps that survive a stop.
@@ -23,17 +24,21 @@ def has_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     return stored.exists() or Folder(spark, location).exists(_export_name(spec))
 
 
-def table_paths(spark: SparkSession, location: str, spec: TableSpec) -> list[str]:
+def table_paths(
+    spark: SparkSession, location: str, spec: TableSpec, partitions: Selection = everything
+) -> list[str]:
     """The Parquet files or folders that make up a table."""
     stored = Warehouse(spark, location).table(spec)
     if stored.exists():
-        return stored.paths()
+        return stored.paths(partitions)
     return [f"{Folder(spark, location).location}/{_export_name(spec)}"]
 
 
-def read_table(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """A table's rows."""
-    return scan(spark, spec, table_paths(spark, location, spec))
+def read_table(
+    spark: SparkSession, location: str, spec: TableSpec, partitions: Selection = everything
+) -> DataFrame:
+    """A table's rows. In a warehouse, folders outside ``partitions`` are skipped; no rows are filtered."""
+    return scan(spark, spec, table_paths(spark, location, spec, partitions))
 
 
 def read_landed(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:

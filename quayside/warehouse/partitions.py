@@ -4,10 +4,7 @@ from collections.abc import Callable
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-
 from quayside.functions.times import as_utc
-from quayside.schemas import TableSpec
 
 # A test of a partition's value, as it is written in the folder's name. None stands for null.
 Selection = Callable[[str | None], bool]
@@ -43,15 +40,6 @@ def days_until(moment: datetime) -> Selection:
     return lambda day: day is not None and _day_order(day) <= last
 
 
-def touched_by(rows: DataFrame, spec: TableSpec) -> Selection:
-    """Select the partitions that these rows belong to. This fetches one short value per folder."""
-    if spec.partitioning is None:
-        return everything
-    values = rows.selectExpr(f"cast({spec.partitioning.expression} as string)").distinct()
-    touched = {value for (value,) in values.collect()}
-    return lambda value: value in touched
-
-
 def _day_order(day: str) -> tuple[int, ...]:
     """Spark writes a sign before years outside 0 to 9999, so days can't be compared as text."""
     return tuple(int(part) for part in day.rsplit("-", 2))

@@ -16,7 +16,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.schemas import ID, TABLE_FILES, TableSpec
+from quayside.schemas import ID, LAYERS, TABLE_FILES, TableSpec
 from quayside.session import configure
 from quayside.warehouse.folder import Folder
 from quayside.warehouse.partitions import Selection, everything, nothing, partition_value
@@ -197,6 +197,10 @@ class Warehouse:
         self.spark = configure(spark)
         self.location = location.rstrip("/")
 
+    def exists(self) -> bool:
+        folder = Folder(self.spark, self.location)
+        return any(folder.exists(layer) for layer in LAYERS)
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec)
 
