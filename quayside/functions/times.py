@@ -59,8 +59,10 @@ def parse_time(text: Column) -> Column:
 
 
 def _plain_rfc_2822(text: Column) -> Column:
-    """Drop the weekday and a trailing comment, and turn a zone name into its offset."""
+    """Drop the weekday and a trailing comment, and spell out a two-digit year and a zone's offset."""
     text = F.regexp_replace(text, r"^(MON|TUE|WED|THU|FRI|SAT|SUN), ?| ?\([^()]*\)$", "")
+    text = F.regexp_replace(text, r" ([0-4]\d) ", " 20$1 ")
+    text = F.regexp_replace(text, r" ([5-9]\d) ", " 19$1 ")
     for names, offset in ZONE_OFFSETS.items():
         text = F.regexp_replace(text, f" ({names})$", f" {offset}")
     return text

@@ -1,10 +1,11 @@
 """Write any DataFrame to a warehouse table that is named by layer and name."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from quayside.schemas import CORE_TABLES, Field, TableSpec
 from quayside.warehouse import Table, Warehouse
+from quayside.warehouse.table import scan
 
 MODES = ("append", "fail", "replace")
 
@@ -27,14 +28,16 @@ def write_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, mo
     if table.spec not in CORE_TABLES and (mode == "replace" or not table.exists()):
         table = warehouse.table(_spec_of(layer, name, rows.schema))
 
-    declared = {(field.name, field.data_type) for field in table.spec.fields}
-    if unknown := [f"{column} {data_type}" for column, data_type in rows.dtypes if (column, data_type) not in declared]:
+    declared = scan(warehouse.spark, table.spec, paths=[]).dtypes
+    if unknown := [" ".join(column) for column in rows.dtypes if column not in declared]:
         raise ValueError(f"{table.spec.full_name} has no column {', '.join(unknown)}")
     return (table.rewrite(lambda _: rows) if mode == "replace" else table.append(rows)).rows
 
 
 def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
     """A table by name, with its declared schema or else the one that it was last written with."""
+    if not (layer.isidentifier() and name.isidentifier()):
+        raise ValueError(f"{layer}.{name} is no valid table name")
     for spec in CORE_TABLES:
         if (spec.layer, spec.name) == (layer, name):
             return warehouse.table(spec)
@@ -43,4 +46,9 @@ def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
 
 
 def _spec_of(layer: str, name: str, schema: StructType) -> TableSpec:
-    return TableSpec(layer, name, tuple(Field(field.name, field.dataType.simpleString()) for field in schema))
+    return TableSpec(layer, name, tuple(Field(field.name, _ddl(field.dataType)) for field in schema))
+
+
+def _ddl(data_type: DataType) -> str:
+    """Unlike ``simpleString``, this quotes the names of nested fields."""
+    return StructType().add("value", data_type).toNullable().toDDL().removeprefix("value ")

@@ -55,7 +55,9 @@ def _standardised(rows: DataFrame) -> DataFrame:
 
 def _first_centres(points: DataFrame, k: int) -> Centres:
     vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    return [centre.tolist() for centre in KMeans(k=k, seed=_SEED, maxIter=50).fit(vectors).clusterCenters()]
+    # The default block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=_SEED, maxIter=50, solver="row").fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centres]:

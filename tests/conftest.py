@@ -1,10 +1,14 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from quayside.session import build_session
 from quayside.warehouse import Warehouse
+from quayside.warehouse.folder import Folder
+from tests.odd_rows import odd_tables
+from tests.tables import write_export
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +28,52 @@ def sample_data() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_export(spark, tmp_path_factory) -> Path:
+    return write_export(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_export(spark, tmp_path_factory) -> Path:
+    return write_export(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def settings_for_test(spark):
+    """Change session settings until the test ends."""
+    earlier = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+class Crash(Exception):
+    """Stands for a job being killed."""
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """A context in which writes to one table get as far as their data files, and the job then dies."""
+
+    @contextmanager
+    def crashing(spec, raised=Crash):
+        publish = Folder.publish_json
+
+        def publish_or_crash(folder, name, content):
+            if folder.location.endswith(f"/{spec.layer}/{spec.name}"):
+                raise Crash(spec.name)
+            return publish(folder, name, content)
+
+        with monkeypatch.context() as patch, pytest.raises(raised, match=spec.name):
+            patch.setattr(Folder, "publish_json", publish_or_crash)
+            yield
+
+    return crashing

@@ -14,3 +14,17 @@ STATED = [name for name in QUERIES if has_statement(name)]
 def test_sample_export(spark, sample_data, name):
     export = sample_data / "sf0.01"
     assert_matches_sql(QUERIES[name](spark, str(export)), export, statement(name))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_odd_rows(spark, odd_export, name):
+    assert_matches_sql(QUERIES[name](spark, str(odd_export)), odd_export, statement(name))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_export, name):
+    result = QUERIES[name](spark, str(empty_export))
+    if has_statement(name):
+        assert_matches_sql(result, empty_export, statement(name))
+    else:
+        assert result.collect() == []
