@@ -7,8 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The first three letters of the type names that ``schema_of_variant`` gives to JSON values.
-OBJECT, ARRAY, STRING, BOOLEAN, NULL, INTEGER = "OBJ", "ARR", "STR", "BOO", "VOI", "BIG"
-NUMBERS = (INTEGER, "DEC", "DOU")
+OBJECT, ARRAY, STRING, NULL, INTEGER = "OBJ", "ARR", "STR", "VOI", "BIG"
 
 _END_MARK = "end of body"
 
@@ -58,5 +57,5 @@ def integer_at(document: Column, path: str) -> Column:
 
 
 def kind(value: Column) -> Column:
-    """Which kind of JSON value a variant holds, as one of this module's constants."""
+    """Which kind of JSON value a variant holds, to compare with this module's constants."""
     return F.substring(F.schema_of_variant(value), 1, 3)

@@ -24,7 +24,7 @@ def bootstrap(warehouse: Warehouse, source: str | None = None, specs: Sequence[T
         if table.exists():
             return
         if source is not None and has_table(spark, source, spec):
-            table.append(read_table(spark, source, spec), label="bootstrap")
+            table.append(table.clustered(read_table(spark, source, spec)), label="bootstrap")
         else:
             table.create()
 

@@ -31,6 +31,7 @@ def write_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, mo
     declared = scan(warehouse.spark, table.spec, paths=[]).dtypes
     if unknown := [" ".join(column) for column in rows.dtypes if column not in declared]:
         raise ValueError(f"{table.spec.full_name} has no column {', '.join(unknown)}")
+    rows = table.clustered(rows)
     return (table.rewrite(lambda _: rows) if mode == "replace" else table.append(rows)).rows
 
 

@@ -29,9 +29,8 @@ def record_statistics(
     """
 
     def measure(spec: TableSpec) -> tuple | None:
-        table = warehouse.table(spec)
         try:
-            rows, size = table.read().count(), table.size_bytes()
+            rows, size = warehouse.table(spec).size()
         except Exception:
             log.exception("Could not measure %s", spec.full_name)
             return None

@@ -37,9 +37,11 @@ def purge_staging(
     if retention_days < 0:
         raise ValueError("The retention can't be negative")
     old_days = days_until(staging.expiry_limit(as_of, retention_days))
+    is_retained = staging.is_retained(as_of, retention_days)
 
     def purge(spec: TableSpec) -> None:
-        warehouse.table(spec).rewrite(lambda rows: rows.where(staging.is_retained(as_of, retention_days)), old_days)
+        table = warehouse.table(spec)
+        table.rewrite(lambda rows: table.clustered(rows.where(is_retained)), old_days)
 
     in_parallel(warehouse.spark, *(partial(purge, spec) for spec in specs))
 
@@ -70,6 +72,7 @@ def refresh_metrics(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
 def compact(warehouse: Warehouse, spec: TableSpec, partitions: Selection = everything) -> Load:
     """Rewrite the small files of many appends as few large ones. The rows stay the same."""
+    table = warehouse.table(spec)
     if spec.partitioning:
-        return warehouse.table(spec).rewrite(lambda rows: rows, partitions)
-    return warehouse.table(spec).rewrite(lambda rows: rows.hint("rebalance"))
+        return table.rewrite(table.clustered, partitions)
+    return table.rewrite(lambda rows: rows.hint("rebalance"))

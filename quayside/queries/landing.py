@@ -49,7 +49,7 @@ def rate_payload_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_id",
         "reason is null as is_valid",
         "array_join(errors, ',') as errors",
-        "array_size(map_keys(rates)) as n_rates",
+        "n_rates",
     )
 
 

@@ -22,6 +22,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Applied only where the session doesn't set them itself.
+TUNING = {
+    # Writing a folder per day takes its time even for few rows, so small shuffles keep several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A quarter's day folders are listed sooner than a job for listing them is scheduled.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,9 +39,12 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that the library's results depend on to an existing session."""
+    """Apply the library's settings to an existing session. Opening any table does this."""
+    _activate(spark)
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
@@ -77,6 +88,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once. All of them finish before the first failure is raised."""
+
+    def run(action: Callable[[], Any]) -> Any:
+        _activate(spark)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [future.result() for future in futures]
+
+
+def _activate(spark: SparkSession) -> None:
+    """On a thread without an active session, Spark compares plans under default settings and misses caches."""
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)

@@ -9,6 +9,7 @@ from quayside.operators.union import union_all
 from quayside.schemas import CORE_TABLES, TABLE_FILES, TableSpec
 from quayside.sources.tables import read_table
 from quayside.warehouse import Warehouse
+from quayside.warehouse.table import scan
 
 
 def storage_catalog(spark: SparkSession, location: str) -> DataFrame:
@@ -19,13 +20,18 @@ def storage_catalog(spark: SparkSession, location: str) -> DataFrame:
 
 def warehouse_files(warehouse: Warehouse, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
     """The files that hold these tables' rows, laid out like ``table_files``. Only footers are read."""
-    rows = union_all(
-        warehouse.table(spec).row_files().withColumns(
-            {"schema_name": F.lit(spec.layer), "table_name": F.lit(spec.name)}
-        )
-        for spec in specs
-    )
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count")).select(*TABLE_FILES.columns)
+    listings = [scan(warehouse.spark, TABLE_FILES, paths=[])]
+    for spec in specs:
+        if paths := warehouse.table(spec).paths():
+            files = scan(warehouse.spark, spec, paths).groupBy(
+                "_metadata.file_path",
+                F.lit(spec.layer).alias("schema_name"),
+                F.lit(spec.name).alias("table_name"),
+                F.col("_metadata.file_size").alias("size_bytes"),
+                F.col("_metadata.file_modification_time").alias("modified_at"),
+            )
+            listings.append(files.agg(F.count("*").alias("row_count")))
+    return union_all(listings)
 
 
 def dropped_files(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:

@@ -39,14 +39,14 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
         .withColumn("document", json.unwrap(F.col("envelope")))
         .withColumns(
             {
-                "rates": F.try_variant_get(document, "$.rates", "map<string,string>"),
+                "rate_kinds": F.transform(F.map_values(_rates(document, "variant")), json.kind),
                 "raw_time": json.text_at(document, _TIME_PATH),
                 "time_text": json.string_at(document, _TIME_PATH),
             }
         )
     )
     is_object = F.try_variant_get(document, "$", "struct<result:variant>").isNotNull()
-    errors = F.when(is_object, broken_rules(_document_rules(document, min_rates)))
+    errors = F.when(is_object, broken_rules(_document_rules(document, F.col("rate_kinds"), min_rates)))
     fetch_time = F.when(json.value_at(document, _TIME_PATH).isNull(), F.col("fetched_at"))
     return decoded.select(
         "payload_id",
@@ -54,7 +54,8 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
         F.col("requested_base").alias("base_currency"),
         json.string_at(document, "$.result").alias("result"),
         json.string_at(document, "$.base_code").alias("base_code"),
-        "rates",
+        _rates(document, "string").alias("rates"),
+        F.array_size("rate_kinds").alias("n_rates"),
         "raw_time",
         fetch_time.otherwise(parse_time(F.col("time_text"))).alias("extraction_timestamp"),
         errors.otherwise(F.array(F.lit("unreadable"))).alias("errors"),
@@ -85,15 +86,19 @@ def check_entries(documents: DataFrame, as_of: datetime) -> DataFrame:
     return checked.withColumn("reason", F.coalesce("reason", F.when(bad_time, "bad_timestamp")))
 
 
-def _document_rules(document: Column, min_rates: int) -> Rules:
-    value, entries = json.value_at(document, "$.rates"), F.col("rates")
-    is_empty = F.when(entries.isNotNull(), F.size(entries) == 0).otherwise(F.to_json(value).isin(*_NO_RATES))
-    typed_values = F.map_values(F.try_variant_get(document, "$.rates", "map<string,variant>"))
+def _rates(document: Column, value_type: str) -> Column:
+    return F.try_variant_get(document, "$.rates", f"map<string,{value_type}>")
+
+
+def _document_rules(document: Column, kinds: Column, min_rates: int) -> Rules:
+    """``kinds`` holds the JSON kind of each rate, and is null unless the rates are an object."""
+    value = json.value_at(document, "$.rates")
+    is_empty = F.coalesce(F.array_size(kinds) == 0, F.to_json(value).isin(*_NO_RATES))
     return {
         "missing_base_code": F.coalesce(json.string_at(document, "$.base_code"), F.lit("")) == "",
         "missing_rates": value.isNull() | is_empty,
         "non_success": ~json.text_at(document, "$.result").eqNullSafe("success"),
-        "rates_not_object": value.isNotNull() & entries.isNull(),
-        "too_few_rates": value.isNull() | (entries.isNotNull() & (F.size(entries) < min_rates)),
-        "non_numeric_rate": F.exists(typed_values, lambda v: ~json.kind(v).isin(*json.NUMBERS, json.BOOLEAN)),
+        "rates_not_object": value.isNotNull() & kinds.isNull(),
+        "too_few_rates": value.isNull() | (F.array_size(kinds) < min_rates),
+        "non_numeric_rate": F.arrays_overlap(kinds, F.lit([json.STRING, json.NULL, json.ARRAY, json.OBJECT])),
     }

@@ -13,8 +13,6 @@ from quayside.warehouse.folder import Folder
 from quayside.warehouse.partitions import Selection, everything
 from quayside.warehouse.table import scan
 
-# The most that one micro-batch takes on, so that a backlog is worked off in steps that survive a stop.
-BYTES_PER_MICRO_BATCH = 256 * 2**30
 ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -55,9 +53,13 @@ def read_landed(spark: SparkSession, location: str, spec: TableSpec) -> DataFram
 
 
 def stream_table(
-    spark: SparkSession, location: str, spec: TableSpec, bytes_per_batch: int = BYTES_PER_MICRO_BATCH
+    spark: SparkSession, location: str, spec: TableSpec, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """An export's table as a stream of the Parquet files that appear in it."""
+    """An export's table as a stream of the Parquet files that appear in it.
+
+    By default a micro-batch takes about a row group per core, so that a backlog is worked off in steps.
+    """
+    bytes_per_batch = bytes_per_batch or spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
     reader = configure(spark).readStream.schema(spec.ddl).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{location}/{{{_export_name(spec)}}}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import or_now
-from quayside.jobs.intake import INDICATORS, RATES, store
+from quayside.jobs.intake import INDICATORS, RATES, Feed, store
 from quayside.operators.conform import accepted, rejected
 from quayside.session import cached
 from quayside.sources import indicator_pages, rate_documents
@@ -21,7 +21,7 @@ def ingest_rates(
 
     def stage(batch: DataFrame, label: str) -> None:
         now = or_now(as_of)
-        with cached(rate_documents.parse_documents(batch)) as documents:
+        with cached(rate_documents.parse_documents(_dealt_out(batch, RATES))) as documents:
             checked = rate_documents.check_entries(documents, now)
             store(warehouse, RATES, accepted(checked), rejected(checked), now, label)
 
@@ -35,8 +35,13 @@ def ingest_indicators(
 
     def stage(batch: DataFrame, label: str) -> None:
         now = or_now(as_of)
-        records = indicator_pages.check_records(indicator_pages.indicator_records(batch), now)
-        with cached(indicator_pages.with_values(records)) as checked:
+        records = indicator_pages.indicator_records(_dealt_out(batch, INDICATORS))
+        with cached(indicator_pages.with_values(indicator_pages.check_records(records, now))) as checked:
             store(warehouse, INDICATORS, accepted(checked), rejected(checked), now, label)
 
     return start_stream(warehouse, "ingest_indicators", pages, stage, interval)
+
+
+def _dealt_out(batch: DataFrame, feed: Feed) -> DataFrame:
+    """A micro-batch is a few files of any size, and shuffling its bodies costs far less than parsing them."""
+    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, feed.input_id)

@@ -12,7 +12,7 @@ _PUBLISHING = Lock()
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system. Names are relative to it, unless they are full paths."""
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -31,8 +31,8 @@ class Folder:
         """The names of a subfolder's entries."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
 
-    def size(self, name: str) -> int:
-        """The bytes of a file, or of everything in a subfolder."""
+    def size(self, name: str = ".") -> int:
+        """The bytes of a file, or of everything in a folder."""
         return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_json(self, name: str) -> Any:

@@ -33,11 +33,11 @@ def merge_into(
         has_attached = bool(table.version().attached)
 
         def change(stored: DataFrame) -> DataFrame:
-            if not has_attached:
-                return merge(stored, rows)
-            # Attached Parquet brings along other partitions, which are copied without being joined.
             merged = merge(stored.where(is_touched), rows)
-            return merged.unionByName(stored.where(~is_touched), allowMissingColumns=True)
+            if has_attached:
+                # Attached Parquet brings along other partitions, which are copied without being joined.
+                merged = merged.unionByName(stored.where(~is_touched), allowMissingColumns=True)
+            return table.clustered(merged)
 
         return table.rewrite(change, lambda value: value in touched, label, counts)
 

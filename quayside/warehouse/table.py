@@ -9,14 +9,14 @@ Spark write to a new folder, and only counts once a small numbered file lists th
 Files are never changed or deleted, so a DataFrame keeps showing the table as it was when it was read.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.schemas import ID, LAYERS, TABLE_FILES, TableSpec
+from quayside.schemas import ID, LAYERS, TableSpec
 from quayside.session import configure
 from quayside.warehouse.folder import Folder
 from quayside.warehouse.partitions import Selection, everything, nothing, partition_value
@@ -43,11 +43,14 @@ class Load:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of: its own folders, and Parquet elsewhere that is read in place."""
+    """What a table consists of after a write."""
 
     number: int = 0
     ddl: str | None = None
-    folders: list[str] = field(default_factory=list)
+    # The table's own folders with their bytes, and the rows in all of them.
+    folders: dict[str, int] = field(default_factory=dict)
+    rows: int = 0
+    # Parquet elsewhere that is read in place. Its highest id is only looked up by the first write.
     attached: list[str] = field(default_factory=list)
     last_id: int | None = 0
     labelled: dict[str, dict] = field(default_factory=dict)
@@ -63,15 +66,15 @@ class Table:
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.folder = Folder(spark, location)
+        self._folder = Folder(spark, location)
 
     def exists(self) -> bool:
-        return self.folder.count("_versions") > 0
+        return self._folder.count("_versions") > 0
 
     def version(self) -> Version:
         """The table's current state. Versions are numbered from 1 without gaps."""
-        number = self.folder.count("_versions")
-        return Version(**self.folder.read_json(_version_file(number))) if number else Version()
+        number = self._folder.count("_versions")
+        return Version(**self._folder.read_json(_version_file(number))) if number else Version()
 
     def paths(self, partitions: Selection = everything) -> list[str]:
         """Where the rows of these partitions may be. Attached Parquet may hold any partition."""
@@ -86,29 +89,19 @@ class Table:
         """The rows that one write stored."""
         return self._scan(self._locate([load.folder])).select(*self.spec.columns)
 
-    def row_files(self) -> DataFrame:
-        """For every current row, the ``file_path``, ``size_bytes`` and ``modified_at`` of its file."""
-        paths = self.paths()
-        if not paths:
-            return scan(self.spark, TABLE_FILES, paths).select("file_path", "size_bytes", "modified_at")
-        return self._scan(paths).selectExpr(
-            "_metadata.file_path",
-            "_metadata.file_size as size_bytes",
-            "_metadata.file_modification_time as modified_at",
-        )
-
-    def size_bytes(self) -> int:
-        """The bytes that the current rows take on storage."""
-        return sum(self.folder.size(path) for path in self.paths())
+    def size(self) -> tuple[int, int]:
+        """The exact rows and bytes. Only attached Parquet has to be looked at for them."""
+        version = self.version()
+        attached_bytes = sum(Folder(self.spark, path).size() for path in version.attached)
+        return version.rows + self._count(version.attached), sum(version.folders.values()) + attached_bytes
 
     def last_id(self) -> int:
         """The highest id given out so far."""
         return self._last_id(self.version())
 
-    def create(self, attached: Sequence[str] = ()) -> bool:
+    def create(self, attached: Sequence[str] = ()) -> None:
         """Create the table, empty or on top of existing Parquet, unless it exists already."""
-        first = Version(1, self.spec.ddl, attached=list(attached), last_id=None if attached else 0)
-        return not self.exists() and self._publish(first)
+        self._publish(Version(1, self.spec.ddl, attached=list(attached), last_id=None if attached else 0))
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows. Columns that they lack are stored as null, and undeclared ones are left out."""
@@ -134,11 +127,14 @@ class Table:
             absorbed = [] if partitions is nothing else old.attached
             rows = change(self._scan(absorbed + self._locate(replaced)))
             load, last_id = self._write(rows, self._last_id(old), counts or {})
+
+            kept = {name: size for name, size in old.folders.items() if name not in replaced}
             labelled = old.labelled | ({label: asdict(load)} if label else {})
             new = Version(
                 number=old.number + 1,
                 ddl=self.spec.ddl,
-                folders=sorted(set(old.folders) - set(replaced)) + self._folders_of(load),
+                folders=kept | {name: self._folder.size(name) for name in self._folders_of(load)},
+                rows=load.rows + (old.rows - self._count(self._locate(replaced)) if kept else 0),
                 attached=[] if absorbed else old.attached,
                 last_id=last_id,
                 labelled=dict(list(labelled.items())[-REMEMBERED_LABELS:]),
@@ -147,14 +143,22 @@ class Table:
                 return load
         raise ConcurrentWriteError(f"{self.spec.full_name} changed during {WRITE_ATTEMPTS} attempts to write")
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that mix many partitions, so that writing them doesn't make a file per task in each.
+
+        Small partitions end up in one file, and a hot one is spread over as many tasks as it needs.
+        """
+        if self.spec.partitioning is None:
+            return rows
+        name, expression = self.spec.partitioning
+        return rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
+
     def _write(self, rows: DataFrame, last_id: int, counts: Mapping[str, Column]) -> tuple[Load, int]:
         """Write to a new folder, which readers don't see yet. Also returns the highest id after it."""
         layout = []
         if self.spec.partitioning:
             name, expression = self.spec.partitioning
-            # Rebalancing merges small partitions into few files and spreads a hot one over many tasks.
-            rows = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
-            layout = [name]
+            rows, layout = rows.withColumn(name, F.expr(expression)), [name]
         measures = {"rows": F.count("*"), **counts}
         if ID in self.spec.fields:
             # Numbering after the last shuffle keeps ids unique even where tasks are run again.
@@ -173,7 +177,7 @@ class Table:
     def _folders_of(self, load: Load) -> list[str]:
         if not self.spec.partitioning:
             return [load.folder] if load.rows else []
-        return [f"{load.folder}/{name}" for name in self.folder.children(load.folder) if "=" in name]
+        return [f"{load.folder}/{name}" for name in self._folder.children(load.folder) if "=" in name]
 
     def _last_id(self, version: Version) -> int:
         if version.last_id is None and ID in self.spec.fields:
@@ -181,14 +185,17 @@ class Table:
         return version.last_id or 0
 
     def _publish(self, version: Version) -> bool:
-        return self.folder.publish_json(_version_file(version.number), asdict(version))
+        return self._folder.publish_json(_version_file(version.number), asdict(version))
 
-    def _locate(self, folders: Sequence[str]) -> list[str]:
-        return [f"{self.folder.location}/{folder}" for folder in folders]
+    def _locate(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._folder.location}/{folder}" for folder in sorted(folders)]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return scan(self.spark, self.spec, paths)
 
+    def _count(self, paths: Sequence[str]) -> int:
+        return self._scan(paths).count() if paths else 0
+
 
 class Warehouse:
     """The tables under one location, in a folder per layer."""
@@ -220,8 +227,8 @@ def _declared_columns(spec: TableSpec, present: Sequence[str]) -> list[str]:
     return [f"cast({values.get(f.name, 'null')} as {f.data_type}) as `{f.name}`" for f in spec.fields]
 
 
-def _select(folders: Sequence[str], partitions: Selection) -> list[str]:
-    return [folder for folder in folders if partitions(partition_value(folder))]
+def _select(folders: Iterable[str], partitions: Selection) -> set[str]:
+    return {folder for folder in folders if partitions(partition_value(folder))}
 
 
 def _version_file(number: int) -> str:

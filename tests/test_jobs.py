@@ -3,7 +3,6 @@
 import logging
 from datetime import timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -133,11 +132,8 @@ def test_a_failed_step_keeps_its_table_and_statistics_are_still_logged(filled, c
     assert values(filled.read(schemas.TABLE_STATS), "table_name") == sorted(spec.name for spec in load.LOADED_TABLES)
 
 
-def test_one_unreadable_table_does_not_stop_the_statistics(spark, warehouse, caplog):
-    warehouse.table(schemas.PROD_METRICS).append(frame(spark, schemas.PROD_METRICS, [{"metric_name": "m"}]))
-    (file,) = warehouse.read(schemas.PROD_METRICS).inputFiles()
-    # The damage is made up for the test.
-    Path(urlparse(file).path).write_bytes(b"no longer Parquet")
+def test_one_unreadable_table_does_not_stop_the_statistics(warehouse, tmp_path, caplog):
+    warehouse.table(schemas.PROD_METRICS).create(attached=[str(tmp_path / "gone")])
     record_statistics(warehouse, PRODUCTION, AS_OF)
     assert values(warehouse.read(schemas.TABLE_STATS), "table_name") == ["prod_indicators", "prod_rates"]
     assert "Could not measure production.prod_metrics" in caplog.text
