@@ -1,15 +1,14 @@
 """The command line: ``python -m quayside <command>``, or the same through ``spark-submit``."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from datetime import datetime
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas
-from quayside.functions.times import or_now
 from quayside.jobs import cycle, extract, maintenance
 from quayside.jobs.bootstrap import bootstrap
 from quayside.jobs.load import load_warehouse
@@ -19,10 +18,27 @@ from quayside.policy import SITE_SEPARATOR, STAGING_RETENTION_DAYS
 from quayside.queries.index import all_queries
 from quayside.session import build_session
 from quayside.sources.listing import dropped_files, storage_catalog
-from quayside.sources.tables import has_table, read_landed, stream_table
+from quayside.sources.tables import has_table, read_landed, stream_table, stream_writes
 from quayside.streaming import boards, ingest, upserts
 from quayside.warehouse import Warehouse
 
+COMMANDS = {
+    "bootstrap": "create the tables that are absent",
+    "extract_rates": "stage newly landed rate documents",
+    "extract_indicators": "stage newly landed indicator pages",
+    "extract_users": "stage newly delivered user files",
+    "extract_csv_files": "stage newly delivered CSV files",
+    "load_warehouse": "load production from staging",
+    "monitor_health": "check recent runs and table sizes",
+    "cycle": "extract rates and indicators, load and monitor",
+    "purge_staging": "expire old staged rows",
+    "backfill_rates": "repair production rates from all of staging",
+    "refresh_metrics": "merge repeated metrics and recalculate them",
+    "compact": "merge a table's small files",
+    "list_unused": "print the folders that a table no longer needs",
+    "stream": "run a stream into a warehouse",
+    "query": "show or save a report, or try a job on a scratch copy",
+}
 EXTRACTIONS = {
     "extract_rates": (extract.extract_rates, schemas.FX_PAYLOADS),
     "extract_indicators": (extract.extract_indicators, schemas.INDICATOR_PAGES),
@@ -37,110 +53,110 @@ STREAMS = {
     "follow_runs": (boards.follow_runs, schemas.JOB_RUNS),
     "follow_checks": (boards.follow_checks, schemas.QUALITY_CHECKS),
 }
-TABLES = {spec.name: spec for spec in schemas.CORE_TABLES}
-
-Arguments = argparse.Namespace
+TABLES = {spec.name: spec for spec in (*schemas.CORE_TABLES, schemas.DAILY_RUN_TOTALS, schemas.CHECK_BOARD)}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = _parser().parse_args(argv)
-    arguments.as_of = or_now(arguments.as_of)
+    options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.handler(build_session(f"quayside {arguments.command}"), arguments)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quayside", description="Load and monitor the warehouse.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def timed(command: argparse.ArgumentParser) -> None:
-        command.add_argument("--as-of", type=datetime.fromisoformat, help="ISO time, by default now")
-
-    def job(name: str, action: Callable[[Warehouse, Arguments], object], summary: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(handler=_run_job, action=action)
-        command.add_argument("--warehouse", required=True, help="the warehouse's location")
-        command.add_argument("--site", default="main", help="names the job in the run log")
-        timed(command)
-        return command
-
-    command = job("bootstrap", lambda w, a: bootstrap(w, a.source), "create the tables that are absent")
-    command.add_argument("--source", help="an export or warehouse to take existing rows from")
-
-    for name in EXTRACTIONS:
-        command = job(name, _extract, f"stage newly landed {name.removeprefix('extract_').replace('_', ' ')}")
-        command.add_argument("--landing", required=True, help="the location of the landed input")
-
-    job("load_warehouse", lambda w, a: load_warehouse(w, a.as_of), "load production from staging")
-
-    command = job("monitor_health", _monitor, "check recent runs and table sizes")
-    command.add_argument("--catalog", help="an export whose table_files to judge, instead of the warehouse's files")
-
-    command = job("cycle", lambda w, a: cycle.run_cycle(w, a.landing, a.as_of, a.stop_after), "extract, load, monitor")
-    command.add_argument("--landing", required=True, help="the location of the landed input")
-    command.add_argument("--stop-after", choices=cycle.STEPS, help="pause here; the same --as-of resumes")
-
-    command = job("purge_staging", lambda w, a: maintenance.purge_staging(w, a.as_of, a.days), "expire staged rows")
-    command.add_argument("--days", type=int, default=STAGING_RETENTION_DAYS, help="how long rows are kept")
-
-    job("backfill_rates", lambda w, a: maintenance.backfill_rates(w, a.as_of), "repair rates from all of staging")
-    job("refresh_metrics", lambda w, a: maintenance.refresh_metrics(w, a.as_of), "recalculate stored metrics")
-
-    command = job("compact", lambda w, a: maintenance.compact(w, TABLES[a.table]), "merge a table's small files")
-    command.add_argument("table", choices=TABLES)
-
-    command = commands.add_parser("stream", help="run a stream into a warehouse")
-    command.set_defaults(handler=_run_stream, as_of=None)
-    command.add_argument("name", choices=STREAMS)
-    command.add_argument("--warehouse", required=True, help="the warehouse's location")
-    command.add_argument("--source", required=True, help="the export in which new files appear")
-    command.add_argument("--interval", help='such as "5 minutes"; by default the stream ends when it has caught up')
+    spark = build_session(f"quayside {options.command}")
+    if options.command == "query":
+        _run_query(spark, options)
+        return
 
-    command = commands.add_parser("query", help="show or save a report, or try a job on a scratch copy")
-    command.set_defaults(handler=_run_query)
-    command.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    command.add_argument("--data", required=True, help="an export or a warehouse")
-    command.add_argument("--output", help="a new folder for the whole result as Parquet; by default it is previewed")
-    timed(command)
+    warehouse = Warehouse(spark, options.warehouse)
+    match options.command:
+        case "bootstrap":
+            # Not logged: logging a failed setup would create the run log, which a retry then wouldn't fill.
+            bootstrap(warehouse, options.source)
+        case "list_unused":
+            for folder in warehouse.table(TABLES[options.table]).unused_folders():
+                print(folder)
+        case "stream":
+            _run_stream(warehouse, options)
+        case job:
+            with logged_run(warehouse, f"{job}{SITE_SEPARATOR}{options.site}", options.as_of.isoformat()):
+                _run_job(warehouse, options)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="quayside", description="Load and monitor the warehouse.")
+    subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands = {name: subparsers.add_parser(name, help=text, description=text) for name, text in COMMANDS.items()}
+
+    now = datetime.now(UTC)
+    for name, command in commands.items():
+        is_job = name not in ("bootstrap", "list_unused", "stream", "query")
+        if name != "query":
+            command.add_argument("--warehouse", required=True, help="the warehouse's location")
+        if is_job or name == "query":
+            command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="ISO time; by default now")
+        if is_job:
+            command.add_argument("--site", default="main", help="the job is logged as <command>__<site>")
+        if name in (*EXTRACTIONS, "cycle"):
+            command.add_argument("--landing", required=True, help="the location of the landed input")
+        if name in ("compact", "list_unused"):
+            command.add_argument("table", choices=TABLES)
+
+    commands["bootstrap"].add_argument("--source", help="an export or warehouse to take existing rows from")
+    commands["monitor_health"].add_argument("--catalog", help="an export with table_files; by default the own files")
+    commands["cycle"].add_argument("--stop-after", choices=cycle.STEPS, help="pause here; the same --as-of resumes")
+    commands["purge_staging"].add_argument("--days", type=int, default=STAGING_RETENTION_DAYS, help="the retention")
+
+    stream = commands["stream"]
+    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("--source", help="the export in which new files appear; by default the warehouse's staging")
+    stream.add_argument("--interval", help='such as "5 minutes"; by default the stream ends when it has caught up')
+
+    query = commands["query"]
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="an export or a warehouse")
+    query.add_argument("--output", help="a new folder for the whole result as Parquet; by default it is previewed")
     return parser
 
 
-def _run_job(spark: SparkSession, arguments: Arguments) -> None:
-    warehouse = Warehouse(spark, arguments.warehouse)
-    if arguments.command == "bootstrap":
-        # Logging a failed setup would create the run log, and the next attempt would not fill it.
-        arguments.action(warehouse, arguments)
-        return
-    with logged_run(warehouse, f"{arguments.command}{SITE_SEPARATOR}{arguments.site}", arguments.as_of.isoformat()):
-        arguments.action(warehouse, arguments)
-
-
-def _extract(warehouse: Warehouse, arguments: Arguments) -> None:
-    extraction, spec = EXTRACTIONS[arguments.command]
-    spark, landing = warehouse.spark, arguments.landing
+def _run_job(warehouse: Warehouse, options: Namespace) -> None:
+    spark, as_of = warehouse.spark, options.as_of
+    match options.command:
+        case "load_warehouse":
+            load_warehouse(warehouse, as_of)
+        case "monitor_health":
+            monitor_health(warehouse, as_of, storage_catalog(spark, options.catalog) if options.catalog else None)
+        case "cycle":
+            cycle.run_cycle(warehouse, options.landing, as_of, options.stop_after)
+        case "purge_staging":
+            maintenance.purge_staging(warehouse, as_of, options.days)
+        case "backfill_rates":
+            maintenance.backfill_rates(warehouse, as_of)
+        case "refresh_metrics":
+            maintenance.refresh_metrics(warehouse, as_of)
+        case "compact":
+            maintenance.compact(warehouse, TABLES[options.table])
+        case name:
+            extraction, spec = EXTRACTIONS[name]
+            extraction(warehouse, _landed(spark, options.landing, spec), as_of)
+
+
+def _landed(spark: SparkSession, landing: str, spec: schemas.TableSpec) -> DataFrame:
     is_drop_folder = spec == schemas.LANDED_FILES and not has_table(spark, landing, spec)
-    landed = dropped_files(spark, landing) if is_drop_folder else read_landed(spark, landing, spec)
-    extraction(warehouse, landed, arguments.as_of)
-
-
-def _monitor(warehouse: Warehouse, arguments: Arguments) -> None:
-    files = storage_catalog(warehouse.spark, arguments.catalog) if arguments.catalog else None
-    monitor_health(warehouse, arguments.as_of, files)
+    return dropped_files(spark, landing) if is_drop_folder else read_landed(spark, landing, spec)
 
 
-def _run_stream(spark: SparkSession, arguments: Arguments) -> None:
-    start, spec = STREAMS[arguments.name]
-    rows = stream_table(spark, arguments.source, spec)
-    start(Warehouse(spark, arguments.warehouse), rows, interval=arguments.interval).awaitTermination()
+def _run_stream(warehouse: Warehouse, options: Namespace) -> None:
+    start, spec = STREAMS[options.name]
+    if options.source is None and spec.layer != schemas.STAGING:
+        raise SystemExit(f"{options.name} needs a --source")
+    rows = stream_table(warehouse.spark, options.source, spec) if options.source else stream_writes(warehouse, spec)
+    start(warehouse, rows, interval=options.interval).awaitTermination()
 
 
-def _run_query(spark: SparkSession, arguments: Arguments) -> None:
-    query = all_queries()[arguments.name]
-    options = {"as_of": arguments.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(spark, arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+def _run_query(spark: SparkSession, options: Namespace) -> None:
+    query = all_queries()[options.name]
+    keywords = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
+    result = query(spark, options.data, **keywords)
+    if options.output:
+        result.write.parquet(options.output)
     else:
         result.show(truncate=False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def split_records(body: Column) -> Column:

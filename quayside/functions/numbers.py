@@ -9,9 +9,6 @@ WHOLE_TYPES = ("int", "bigint")
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
 SIZE_LABEL_LIMIT = 10240
 
-# The exponent is kept short because rescaling a number like 1e-999999999 would stall a task.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\s*\z"
-
 
 def fit(number: Column, data_type: str) -> Column:
     """Round a decimal to ``data_type``; null where it is too large. A bare cast would cut off fractions."""

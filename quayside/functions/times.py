@@ -17,6 +17,8 @@ ZONE_OFFSETS = {
 RFC_2822 = "d MMM yyyy HH:mm[:ss][ XX]"
 ISO_8601_EXTENDED = "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]][XXX][X]]"
 ISO_8601_BASIC = "yyyyMMdd['T'HH[mm[ss[.SSSSSS]]][X]]"
+# Spark would read year 0 and signed years, which most clients can't represent.
+_UNREAL_YEAR = r"^\s*([+-]|0000)|\s(0000|[+-]\d+)\s+\d"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -49,7 +51,7 @@ def is_recent(time: str, as_of: datetime, lookback: timedelta) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read an RFC 2822 or ISO 8601 time; null for anything else. No zone means UTC."""
-    tidy = F.upper(F.trim(F.regexp_replace(text, r"\s+", " ")))
+    tidy = F.upper(F.trim(F.regexp_replace(F.when(~text.rlike(_UNREAL_YEAR), text), r"\s+", " ")))
     iso = _plain_iso_8601(tidy)
     return F.coalesce(
         F.try_to_timestamp(_plain_rfc_2822(tidy), F.lit(RFC_2822)),

@@ -6,11 +6,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import NUMBER_PATTERN, WHOLE_TYPES, fit
+from quayside.functions.numbers import WHOLE_TYPES, fit
 from quayside.functions.times import instant, parse_time
 from quayside.operators.validation import first_broken_rule
 from quayside.schemas import ID, Field, TableSpec
 
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+# A number like 1e-999999999 rounds to zero, but casting it would stall a task.
+_VANISHING = r"[eE]-0*[1-9]\d{4}"
+
 
 def conform(
     rows: DataFrame, spec: TableSpec, as_of: datetime, wording: Mapping[str, str] | None = None
@@ -29,14 +33,11 @@ def conform(
         given_type = given_types.get(field.name, field.data_type)
         given = F.col(field.name) if field.name in given_types else _default(field, as_of)
         values[f"_typed_{field.name}"] = _convert(given, given_type, field.data_type)
-        if field.required:
-            rules[f"{field.name}_missing"] = given.isNull()
-        if field.max_length is not None:
-            rules[f"{field.name}_too_long"] = F.length(given) > field.max_length
+        rules |= _limits(field, given)
         if given_type != field.data_type:
             lost = given.isNotNull() & F.col(f"_typed_{field.name}").isNull()
             if _is_exact_number(field.data_type):
-                rules[f"{field.name}_out_of_range"] = lost & given.rlike(NUMBER_PATTERN)
+                rules[f"{field.name}_out_of_range"] = lost & given.rlike(_NUMBER)
             rules[f"{field.name}_unreadable"] = lost
 
     reason = first_broken_rule(_reworded(rules, wording or {}))
@@ -56,6 +57,27 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null")
 
 
+def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """For each of a table's declared rules, how many of the rows break it. Parquet enforces none of them.
+
+    The rules are named as in ``conform``, and "key_repeated" counts the rows beyond the first of each key.
+    """
+    rules = {name: broken for field in spec.fields for name, broken in _limits(field, F.col(field.name)).items()}
+    counted = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    found = counted.unpivot([], list(rules), "rule", "n_rows")
+    if not spec.key:
+        return found
+    repeats = F.count("*") - F.count_distinct(F.struct(*spec.key))
+    return found.union(rows.agg(F.lit("key_repeated"), repeats))
+
+
+def _limits(field: Field, value: Column) -> dict[str, Column]:
+    rules = {f"{field.name}_missing": value.isNull()} if field.required else {}
+    if field.max_length is not None:
+        rules[f"{field.name}_too_long"] = F.length(value) > field.max_length
+    return rules
+
+
 def _default(field: Field, as_of: datetime) -> Column:
     return instant(as_of) if field.stamped else F.lit(field.default).cast(field.data_type)
 
@@ -66,7 +88,8 @@ def _convert(value: Column, given_type: str, data_type: str) -> Column:
     if given_type == "string" and data_type == "timestamp":
         return parse_time(value)
     if given_type == "string" and _is_exact_number(data_type):
-        return F.when(value.rlike(NUMBER_PATTERN), value).try_cast(data_type)
+        vanishes = value.contains("-") & value.rlike(_VANISHING) & value.rlike(_NUMBER)
+        return F.when(vanishes, "0").otherwise(value).try_cast(data_type)
     return fit(value, data_type)
 
 

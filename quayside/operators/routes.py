@@ -21,13 +21,15 @@ def routes_to(links: DataFrame, destination: str) -> DataFrame:
     The search goes outwards from the destination, one join per hop, until it finds no new node.
     """
     links = checkpointed(links.where(F.col("node") != destination))
-    frontier = links.where(F.col("next_node") == destination).withColumn("hops", F.lit(1))
-    levels = [frontier]
+    direct = links.where(F.col("next_node") == destination).withColumn("hops", F.lit(1))
+    # Most nodes usually have a direct link, and then none of their other links matters any more.
+    links = checkpointed(links.join(direct, "node", "left_anti"))
+    frontier, levels = direct, [direct.limit(0)]
     for hops in count(2):
         routed = union_all(levels)
         frontier = checkpointed(_one_hop_further(links, frontier, routed).withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
-            return routed.select("node", "hops", "next_node", "factor")
+            return direct.unionByName(routed).select("node", "hops", "next_node", "factor")
         if len(levels) == LEVELS_PER_FOLD:
             levels = [checkpointed(routed)]
             links = checkpointed(links.join(levels[0], "node", "left_anti"))

@@ -12,7 +12,7 @@ from quayside.sources.csv_files import csv_records, field_named
 from quayside.sources.user_files import USER_FIELDS, user_elements
 
 BOOKING_FIELDS = ("booked_on", "currency", "amount")
-_DATE_PATTERN = r"^\d{4}-\d\d-\d\d\z"
+_DATE_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _AMOUNT_PATTERN = r"^-?\d{1,12}(\.\d{1,2})?\z"
 
 

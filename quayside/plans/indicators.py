@@ -58,6 +58,23 @@ def revisions(staged: DataFrame) -> DataFrame:
     )
 
 
+def outdated_measures(staged: DataFrame, production: DataFrame) -> DataFrame:
+    """The measures for which production lacks, or differs from, the provider's newest figure.
+
+    The load keeps the largest value ever staged, so a downward revision stays on this list after it.
+    """
+
+    def one_row_each(wide: DataFrame, name: str) -> DataFrame:
+        typed = wide.select(*COUNTRY_YEAR, *(F.col(column).cast("decimal(24,4)") for column in MEASURE_COLUMNS))
+        return typed.unpivot(COUNTRY_YEAR, MEASURE_COLUMNS, "measure", name).where(F.col(name).isNotNull())
+
+    return (
+        one_row_each(newest_values(staged), "newest_value")
+        .join(one_row_each(production, "stored_value"), [*COUNTRY_YEAR, "measure"], "left")
+        .where("newest_value is distinct from stored_value")
+    )
+
+
 def coverage(staged: DataFrame, indicators: Sequence[str] = INDICATORS, years: range = YEARS) -> DataFrame:
     """For every staged country and each of these indicators, which of these years have a value."""
     is_covered = _is_wanted_value(indicators, years)

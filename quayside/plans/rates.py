@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import exact_mean, percent_change
@@ -121,15 +121,29 @@ def cross_rate_mismatches(
         quoted = production.where((F.col(via_side) == via) & (F.col("rate") > 0))
         return quoted.select(other_side, "effective_date", F.col("rate").cast("double").alias(name))
 
-    # A rate exactly at the tolerance is in order, and rounding in doubles must not push it over.
-    rounding_slack = 1e-15
     return (
         production.where((F.col("base_currency") != via) & (F.col("target_currency") != via))
         .join(leg("target_currency", "base_currency", "first_leg"), ["base_currency", "effective_date"])
         .join(leg("base_currency", "target_currency", "second_leg"), ["target_currency", "effective_date"])
         .select(*PAIR_DAY, "rate", (F.col("first_leg") * F.col("second_leg")).alias("implied_rate"))
         .withColumn("ratio", F.col("rate") / F.col("implied_rate"))
-        .where(F.abs(F.col("ratio") - 1) > tolerance + rounding_slack)
+        .where(_differs_from_one("ratio", tolerance))
+    )
+
+
+def inverse_mismatches(production: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Pairs quoted both ways on a day for which changing there and back gains or loses over ``tolerance``.
+
+    Each is listed once, with the lower code as its base.
+    """
+    back = production.where("base_currency > target_currency").selectExpr(
+        "target_currency as base_currency", "base_currency as target_currency", "effective_date", "rate as rate_back"
+    )
+    return (
+        production.where("base_currency < target_currency")
+        .join(back, PAIR_DAY)
+        .selectExpr(*PAIR_DAY, "rate", "rate_back", "double(rate) * double(rate_back) as round_trip")
+        .where(_differs_from_one("round_trip", tolerance))
     )
 
 
@@ -143,6 +157,11 @@ def conversion_routes(production: DataFrame, to: str = ANCHOR_CURRENCY) -> DataF
     )
 
 
+def _differs_from_one(ratio: str, tolerance: float) -> Column:
+    """A ratio exactly at the tolerance is in order, and rounding in doubles must not push it over."""
+    return F.abs(F.col(ratio) - 1) > tolerance + 1e-15
+
+
 def _pair_history() -> WindowSpec:
     """Production has one row per pair and day, so this window is bounded by the calendar."""
     return Window.partitionBy(*PAIR).orderBy("effective_date")

@@ -40,13 +40,14 @@ MIN_INDICATORS_PER_BATCH = 2
 RATE_LOOKBACK = timedelta(hours=48)
 INDICATOR_LOOKBACK = timedelta(hours=168)
 RUN_LOOKBACK = timedelta(days=7)
+RUN_TIME_LIMIT = timedelta(hours=1)
 STAGING_RETENTION_DAYS = 30
 
 TABLE_SIZE_WARNING_BYTES = 1_000_000_000
 HEALTHY_SUCCESS_PERCENT = 90
 
 # Run states and check statuses, as they are spelt in the monitoring tables.
-SUCCESS, FAILED = "success", "failed"
+SUCCESS, FAILED, RUNNING = "success", "failed", "running"
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
 # Scheduled jobs are logged as <kind>__<site>.

@@ -46,6 +46,12 @@ def indicator_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.revisions(read_table(spark, data_dir, STAGED_INDICATORS))
 
 
+def indicators_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the measures in which production doesn't show the provider's newest figure."""
+    staged = read_table(spark, data_dir, STAGED_INDICATORS)
+    return indicators.outdated_measures(staged, read_table(spark, data_dir, PROD_INDICATORS))
+
+
 def indicator_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, per country and core indicator, which wanted years still lack a value."""
     return indicators.coverage(read_table(spark, data_dir, STAGED_INDICATORS))
@@ -69,7 +75,7 @@ def country_growth_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored metrics that depend on each source table, to judge the reach of a change."""
+    """Count the stored metrics that depend on each source table, to see the reach of a change."""
     return metrics.lineage_summary(read_table(spark, data_dir, PROD_METRICS))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.models.failure_risk import score_runs
 from quayside.models.size_forecast import forecast_sizes
+from quayside.operators.conform import count_violations
 from quayside.operators.union import union_all
 from quayside.plans import checks, runs, schedule, staging, storage
 from quayside.policy import FAIL, INDICATOR_LOOKBACK, RATE_LOOKBACK, RUN_LOOKBACK, WARN
@@ -83,6 +84,11 @@ def run_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.outcomes(read_table(spark, data_dir, JOB_RUNS))
 
 
+def stuck_runs(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """List the attempts that have been running for over an hour, and so have hung or died unnoticed."""
+    return runs.stuck_attempts(read_table(spark, data_dir, JOB_RUNS), as_of)
+
+
 def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each job's spells of consecutive failures and the success that ended them."""
     return runs.failure_streaks(read_table(spark, data_dir, JOB_RUNS))
@@ -165,6 +171,14 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.summarise_tables({spec: read_table(spark, data_dir, spec) for spec in COUNTED_TABLES})
 
 
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per table and declared rule, the rows that break it, for instance before moving an export in."""
+    return union_all(
+        count_violations(read_table(spark, data_dir, spec), spec).select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in COUNTED_TABLES
+    )
+
+
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size of each warehouse table and of the whole store."""
     return storage.size_report(_listed_tables(spark, data_dir))

@@ -70,6 +70,11 @@ def rates_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.cross_rate_mismatches(read_table(spark, data_dir, PROD_RATES))
 
 
+def rates_inverse_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the pairs whose two directions contradict each other by more than 1% on the same day."""
+    return rates.inverse_mismatches(read_table(spark, data_dir, PROD_RATES))
+
+
 def rates_routes_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each base currency in USD along the shortest chain of quotes."""
     return rates.conversion_routes(read_table(spark, data_dir, PROD_RATES)).withColumnRenamed("rate", "usd_rate")

@@ -1,4 +1,5 @@
-SELECT 'staging' AS schema_name, 'staged_rates' AS table_name, count(*) AS row_count, min(id) AS min_id, max(id) AS max_id
+SELECT 'staging' AS schema_name, 'staged_rates' AS table_name,
+    count(*) AS row_count, min(id) AS min_id, max(id) AS max_id
 FROM staged_rates
 UNION ALL SELECT 'staging', 'staged_indicators', count(*), min(id), max(id) FROM staged_indicators
 UNION ALL SELECT 'staging', 'staged_users', 0, NULL, NULL

@@ -1,5 +1,6 @@
 """Session settings, shared scratch space, and running independent Spark actions side by side."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -10,6 +11,8 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 REQUIRED_SETTINGS = {
     # Days are UTC days, and times without a zone are UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +31,8 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A quarter's day folders are listed sooner than a job for listing them is scheduled.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
+    # Otherwise a small cached aggregate keeps all shuffle partitions, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 SESSION_DEFAULTS = {
@@ -95,6 +100,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
+    for later_failure in [failure for future in futures if (failure := future.exception())][1:]:
+        log.error("Another of the parallel actions failed too", exc_info=later_failure)
     return [future.result() for future in futures]
 
 

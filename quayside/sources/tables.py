@@ -52,17 +52,25 @@ def read_landed(spark: SparkSession, location: str, spec: TableSpec) -> DataFram
     return rows
 
 
-def stream_table(
-    spark: SparkSession, location: str, spec: TableSpec, bytes_per_batch: int | None = None
-) -> DataFrame:
-    """An export's table as a stream of the Parquet files that appear in it.
+def stream_table(spark: SparkSession, location: str, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
+    """An export's table as a stream of the Parquet files that appear in it."""
+    # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
+    return _file_stream(configure(spark), f"{location}/{{{_export_name(spec)}}}", spec, batch_bytes)
+
+
+def stream_writes(warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
+    """The rows written to a warehouse table, as a stream.
 
-    By default a micro-batch takes about a row group per core, so that a backlog is worked off in steps.
+    A row comes again when a write is retried or its folder is rewritten, so this suits the upsert
+    streams, to which repeats make no difference, and not the streams that count.
     """
-    bytes_per_batch = bytes_per_batch or spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
-    reader = configure(spark).readStream.schema(spec.ddl).option("maxBytesPerTrigger", bytes_per_batch)
-    # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{location}/{{{_export_name(spec)}}}")
+    return _file_stream(warehouse.spark, warehouse.table(spec).written_files(), spec, batch_bytes)
+
+
+def _file_stream(spark: SparkSession, pattern: str, spec: TableSpec, batch_bytes: int | None) -> DataFrame:
+    """By default a micro-batch takes about a row group per core, so a backlog is worked off in steps."""
+    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+    return spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def _export_name(spec: TableSpec) -> str:

@@ -25,7 +25,7 @@ def user_elements(files: DataFrame) -> DataFrame:
             {
                 "element": json.elements_at(json.unwrap(F.col("envelope")), "$"),
                 # A variant sorts keys and writes 7.0 as 7, so the raw records are taken from the text.
-                "text": F.from_json("body", "array<string>"),
+                "text": F.coalesce(F.from_json("body", "array<string>"), F.array()),
             }
         )
         .withColumn("unreadable", F.col("element").isNull())
@@ -41,7 +41,7 @@ def user_elements(files: DataFrame) -> DataFrame:
             json.integer_at(F.col("user.element"), "$.id").alias("user_id"),
             *(_field(path).alias(name) for name, path in USER_FIELDS.items()),
             F.col("landed_at").alias("extraction_timestamp"),
-            F.coalesce("user.text", "body").alias("raw_response"),
+            F.coalesce("user.text", F.to_json("user.element"), "body").alias("raw_response"),
             F.when(F.col("unreadable"), "unreadable_file").alias("reason"),
         )
     )

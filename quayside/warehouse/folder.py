@@ -25,11 +25,11 @@ class Folder:
 
     def count(self, name: str) -> int:
         """How many entries a subfolder has; 0 if it is absent."""
-        return len(self._files.listStatus(self._path(name))) if self.exists(name) else 0
+        return len(self._entries(name))
 
     def children(self, name: str) -> list[str]:
-        """The names of a subfolder's entries."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path(name)))
+        """The names of a subfolder's entries; none if it is absent."""
+        return sorted(entry.getPath().getName() for entry in self._entries(name))
 
     def size(self, name: str = ".") -> int:
         """The bytes of a file, or of everything in a folder."""
@@ -54,5 +54,8 @@ class Folder:
         with _PUBLISHING:
             return not self._files.exists(final) and self._files.rename(draft, final)
 
+    def _entries(self, name: str) -> Any:
+        return self._files.listStatus(self._path(name)) if self.exists(name) else []
+
     def _path(self, name: str) -> Any:
         return self._new_path(self.location, name)

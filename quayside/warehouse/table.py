@@ -99,6 +99,20 @@ class Table:
         """The highest id given out so far."""
         return self._last_id(self.version())
 
+    def unused_folders(self) -> list[str]:
+        """Folders that were superseded or never published. They can be removed while no job is running."""
+        in_use, unused = self.version().folders, []
+        for load in self._folder.children("data"):
+            folder = f"data/{load}"
+            parts = self._partitions_of(folder) if self.spec.partitioning else [folder]
+            superseded = [part for part in parts if part not in in_use]
+            unused += [folder] if superseded == parts else superseded
+        return self._locate(unused)
+
+    def written_files(self) -> str:
+        """A pattern that matches the data of every write, also of superseded and unpublished ones."""
+        return f"{self._folder.location}/data/*/" + ("*=*" if self.spec.partitioning else "*.parquet")
+
     def create(self, attached: Sequence[str] = ()) -> None:
         """Create the table, empty or on top of existing Parquet, unless it exists already."""
         self._publish(Version(1, self.spec.ddl, attached=list(attached), last_id=None if attached else 0))
@@ -177,7 +191,10 @@ class Table:
     def _folders_of(self, load: Load) -> list[str]:
         if not self.spec.partitioning:
             return [load.folder] if load.rows else []
-        return [f"{load.folder}/{name}" for name in self._folder.children(load.folder) if "=" in name]
+        return self._partitions_of(load.folder)
+
+    def _partitions_of(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.children(folder) if "=" in name]
 
     def _last_id(self, version: Version) -> int:
         if version.last_id is None and ID in self.spec.fields:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from quayside.schemas import TableSpec
 from quayside.session import build_session
 from quayside.warehouse import Warehouse
 from quayside.warehouse.folder import Folder
@@ -11,6 +12,10 @@ from tests.odd_rows import odd_tables
 from tests.tables import write_export
 
 
+def pytest_make_parametrize_id(val):
+    return val.name if isinstance(val, TableSpec) else None
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})

@@ -103,10 +103,10 @@ def odd_tables(seed: int = 1) -> dict:
             amount=["1", "-0.05", "12.345", "+1", "999999999999.99", "1e2", " 1", ""],
             memo=["plain", '"a, b"', '"two\nlines"', '"say ""hi"""', "back\\slash", "one,too many"],
         )
-        header = random.choice(["booked_on,currency,amount,memo", "﻿booked_on,currency,amount,m", "a,b,c,d"])
+        header = random.choice(["booked_on,currency,amount,memo", "\ufeffbooked_on,currency,amount,m", "a,b,c,d"])
         return random.choice(["\n", "\r\n", "\n\n"]).join([header, *(",".join(row.values()) for row in rows)])
 
-    days = [date(2026, 3, 15), date(2026, 4, 1), date(2026, 4, 2)] + [date(2026, 5, 30) + timedelta(n) for n in range(4)]
+    days = [date(2026, 4, 1) + timedelta(offset) for offset in (-17, 0, 1, 59, 60, 61, 62)]
     years = [1999, 2019, 2020, 2022, 2023, 2024, 2025, 2026]
     layers, tables = ["staging", "production", "Staging", "other"], ["a", "b", "B", "a.b", "é", "c", "d", "e"]
     listed = draw(50, schema_name=layers, table_name=tables, size_bytes=SIZES, row_count=[None, 0, 5])

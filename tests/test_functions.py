@@ -57,6 +57,7 @@ def test_times_in_both_standards(apply):
 def test_other_text_is_no_time(apply):
     texts = [None, "", "now", "2026", "2026-05", "06:01:40", "2026-02-30T00:00:00", "31 Mai 2026 06:01", "1780207300"]
     texts += ["2026-05-31T25:00:00", "2026-05-31T06:01:40 tomorrow", "Sun, 31 Jun 2026 06:01:40 +0000"]
+    texts += ["0000-01-01T00:00:00Z", "+12026-05-31", "1 Jan 0000 00:00 +0000"]
     assert apply(parse_time, texts) == [None] * len(texts)
 
 
@@ -125,7 +126,7 @@ def test_csv_round_trip(apply, files):
 def test_csv_oddities(apply):
     long_field = 'a""\n,' * 200_000
     cases = {
-        '﻿"a",b\n\n\r\n1,﻿2': [["a", "b"], ["1", "﻿2"]],
+        '\ufeff"a",b\n\n\r\n1,\ufeff2': [["a", "b"], ["1", "\ufeff2"]],
         'size,part\n5" pipe,x\n6" pipe,y\n': [["size", "part"], ['5" pipe', "x"], ['6" pipe', "y"]],
         " \n,\n": [[" "], ["", ""]],
         f'"{long_field}",z': [[long_field.replace('""', '"'), "z"]],

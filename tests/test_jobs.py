@@ -90,7 +90,7 @@ def test_purged_rows_are_not_staged_again(spark, warehouse):
     assert staged_per_document(warehouse) == {}
 
 
-@pytest.mark.parametrize("spec", [intake.RATES.staging, intake.RATES.quarantine, intake.RATES.ledger], ids=lambda s: s.name)
+@pytest.mark.parametrize("spec", [intake.RATES.staging, intake.RATES.quarantine, intake.RATES.ledger])
 def test_extraction_survives_a_stop_while_more_lands(spark, warehouse, crash_before_publishing, spec):
     first = [(1, "a", rate_body({"LONG": 1}))]
     with crash_before_publishing(spec):
@@ -172,7 +172,7 @@ def test_a_purge_touches_only_old_days_and_survives_a_stop(spark, odd_export, cr
     assert {Path(file).parent.name for file in rewritten} == {"extraction_date=2026-05-02"}
 
 
-@pytest.mark.parametrize("spec", [schemas.QUALITY_CHECKS, schemas.TABLE_STATS], ids=lambda spec: spec.name)
+@pytest.mark.parametrize("spec", [schemas.QUALITY_CHECKS, schemas.TABLE_STATS])
 def test_restarted_monitoring_appends_nothing_twice(spark, warehouse, crash_before_publishing, caplog, spec):
     caplog.set_level(logging.INFO, "quayside")
     listed = [{"file_path": "f", "schema_name": "staging", "table_name": "t", "size_bytes": 10**9, "row_count": 4}]
@@ -207,23 +207,23 @@ def test_runs_are_logged_with_their_outcome(warehouse):
 
 
 @pytest.fixture(scope="module")
-def after_uninterrupted_cycle(spark, odd_export):
+def uninterrupted(spark, odd_export):
     warehouse = scratch_warehouse(spark, str(odd_export), attach=CYCLE_INPUTS)
     assert run_cycle(warehouse, str(odd_export), AS_OF)
     return [contents(warehouse.read(spec)) for spec in CYCLE_OUTPUTS]
 
 
-def test_a_cycle_paused_again_and_again_ends_the_same(filled, odd_export, after_uninterrupted_cycle):
+def test_a_cycle_paused_again_and_again_ends_the_same(filled, odd_export, uninterrupted):
     for step in ("extract_rates", "upsert_rates", "derive_metrics", "monitor_health"):
         assert not run_cycle(filled, str(odd_export), AS_OF, stop_after=step)
     assert run_cycle(filled, str(odd_export), AS_OF)
-    assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == after_uninterrupted_cycle
+    assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == uninterrupted
 
 
-def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, after_uninterrupted_cycle, crash_before_publishing):
+def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, uninterrupted, crash_before_publishing):
     in_order = (schemas.STAGED_RATES, intake.RATES.ledger, *PRODUCTION[1:], schemas.QUALITY_CHECKS)
     for spec in in_order:
         with crash_before_publishing(spec):
             run_cycle(filled, str(odd_export), AS_OF)
     assert run_cycle(filled, str(odd_export), AS_OF)
-    assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == after_uninterrupted_cycle
+    assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == uninterrupted

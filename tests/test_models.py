@@ -72,7 +72,7 @@ def test_clusters_are_settled(spark, export):
     assert_settled_clusters(table, countries.country_clusters(spark, str(export)))
 
 
-@pytest.mark.parametrize("inflation", [[0.1], [0.1] * 7, [0.1, 0.1, 0.1, 5], [0.1] * 3000 + [0.1001, 0.1002, 900_000]], ids=len)
+@pytest.mark.parametrize("inflation", [[0.1], [0.1] * 7, [0.1, 0.1, 0.1, 5], [0.1] * 3000 + [0.1001, 0.1002, 900_000]])
 def test_clusters_of_few_distinct_points(spark, inflation):
     common = {"country_code": "A", "gdp_usd": 10, "population_total": 3, "unemployment_rate": 0.7}
     table = frame(spark, PROD_INDICATORS, [common | {"year": n, "inflation_rate": v} for n, v in enumerate(inflation)])

@@ -1,6 +1,7 @@
+from collections import namedtuple
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import groupby
+from itertools import groupby, pairwise
 from math import isclose
 from random import Random
 
@@ -24,6 +25,8 @@ from tests.tables import at, values
 
 TWO_DAYS = timedelta(hours=48)
 
+Result = namedtuple("Result", "key time id bad")
+
 
 def test_latest_row_is_taken_whole(spark):
     rows = [("a", 1, 1, "old"), ("a", 2, 2, "tied"), ("a", 2, 3, None), ("a", None, 4, "untimed"), (None, None, 5, "x")]
@@ -80,7 +83,8 @@ def test_pivot_by_largest_or_newest(spark):
 
 def test_conform_fills_defaults_and_names_the_first_fault(spark):
     rows = [("USD", "EUR", "0.5"), ("ABCD", None, "1"), ("USD", "EUR", "1e13"), ("USD", "EUR", None), ("", "", "x")]
-    checked = conform(literal_rows(spark, rows, "base_currency string, target_currency string, rate string"), STAGED_RATES, AS_OF)
+    rows = literal_rows(spark, rows, "base_currency string, target_currency string, rate string")
+    checked = conform(rows, STAGED_RATES, AS_OF)
     assert values(checked, "reason", "rate") == [
         (None, Decimal("0.5")),
         ("base_currency_too_long", 1),
@@ -149,32 +153,33 @@ def history(spark):
     rows = [(random.choice(keys), random.choice(times), n, random.random() < 0.7) for n in range(600)]
     rows += [("always", 1, n, True) for n in range(600, 650)]
     frame = literal_rows(spark, rows, "key string, time int, id int, bad boolean").repartition(4)
-    return sorted(rows, key=lambda row: (row[0] or "", row[1:])), frame
+    return sorted(map(Result._make, rows), key=lambda row: (row.key or "", row.time, row.id)), frame
 
 
 @pytest.mark.parametrize("rows_per_slice", [1, 4, 40, 10**9])
 class TestWhereverTheCutsFall:
     def test_previous_rows(self, history, rows_per_slice):
         rows, frame = history
-        expected = [(row[2], before[2] if before[0] == row[0] else None) for before, row in zip([rows[-1], *rows], rows)]
+        neighbours = pairwise([rows[-1], *rows])
+        expected = [(row.id, before.id if before.key == row.key else None) for before, row in neighbours]
         linked = ordered.with_previous(frame, ["key"], ["time", "id"], ["id"], rows_per_slice)
         assert values(linked, "id", "previous.id as before") == sorted(expected)
 
     def test_places(self, history, rows_per_slice):
         rows, frame = history
-        groups = groupby(rows, lambda row: row[0])
-        expected = [(row[2], place) for _, group in groups for place, row in enumerate(group, 1)]
+        groups = groupby(rows, lambda row: row.key)
+        expected = [(row.id, place) for _, group in groups for place, row in enumerate(group, 1)]
         placed = ordered.with_place(frame, ["key"], ["time", "id"], rows_per_slice=rows_per_slice)
         assert values(placed, "id", "place") == sorted(expected)
 
     def test_streaks(self, history, rows_per_slice):
         rows, frame = history
-        runs = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[3]))]
-        expected = [
-            (run[0][2], run[-1][2], len(run), sum(row[1] == 5 for row in run), after[2] if after[0] == run[0][0] else None)
-            for run, (after, *_) in zip(runs, [*runs[1:], runs[0]], strict=True)
-            if run[0][3]
-        ]
+        runs = [list(run) for _, run in groupby(rows, lambda row: (row.key, row.bad))]
+        expected = []
+        for run, (after, *_) in pairwise([*runs, runs[0]]):
+            if run[0].bad:
+                ended_by = after.id if after.key == run[0].key else None
+                expected.append((run[0].id, run[-1].id, len(run), sum(row.time == 5 for row in run), ended_by))
         counts = {"tied": F.col("time") == 5}
         found = ordered.streaks(frame, ["key"], ["time", "id"], F.col("bad"), counts, rows_per_slice=rows_per_slice)
         assert values(found, "first.id as a", "last.id as z", "length", "tied", "ended_by.id") == sorted(expected)

@@ -94,7 +94,8 @@ def test_page_gaps_match_plain_sets(spark):
 
 
 def test_from_observations_to_gdp_per_capita(spark):
-    observed = [("EGY", GDP, 4 * 10**11), ("EGY", GDP, 3 * 10**11), ("SAU", GDP, 10**12), ("EGY", POPULATION, 103_999_999.5)]
+    observed = [("EGY", GDP, 4 * 10**11), ("EGY", GDP, 3 * 10**11), ("SAU", GDP, 10**12)]
+    observed += [("EGY", POPULATION, 103_999_999.5)]
     staged = [{"country_code": c, "indicator_code": code, "year": 2023, "value": value} for c, code, value in observed]
     wide = indicators.largest_values(frame(spark, schemas.STAGED_INDICATORS, staged))
     assert values(wide, "country_code", "gdp_usd", "population_total") == [

@@ -146,9 +146,10 @@ def test_only_plain_digits_are_a_year(spark):
 
 def test_values_are_staged_dropped_or_quarantined(spark):
     sent = [0, "-1.00005", "1e3", None, ..., "n/a", True, "", "NaN", [1], 1e16, "1e-999999999"]
-    checked = with_values(check_records(indicator_records(pages(spark, page_body([record(value=v) for v in sent]))), AS_OF))
-    assert values(accepted(checked), "record_no", "value") == [(0, 0), (1, Decimal("-1.0001")), (2, 1000)]
-    assert values(rejected(checked), "record_no") == [5, 6, 7, 8, 9, 10, 11]
+    records = indicator_records(pages(spark, page_body([record(value=value) for value in sent])))
+    checked = with_values(check_records(records, AS_OF))
+    assert values(accepted(checked), "record_no", "value") == [(0, 0), (1, Decimal("-1.0001")), (2, 1000), (11, 0)]
+    assert values(rejected(checked), "record_no") == [5, 6, 7, 8, 9, 10]
     (raw,) = values(checked.where("reason = 'value_out_of_range'"), "raw")
     assert json.loads(raw) == record(value=1e16)
 
@@ -206,4 +207,7 @@ def test_loose_files_are_read_like_landed_ones(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("ignored")
     dropped = dropped_files(spark, str(tmp_path), source="mail")
     assert dropped.dtypes == frame(spark, LANDED_FILES, []).dtypes
-    assert values(dropped, "filename", "kind", "body") == [("ledger.csv", "csv", "a\n1\n"), ("people.json", "users", "[]")]
+    assert values(dropped, "filename", "kind", "body") == [
+        ("ledger.csv", "csv", "a\n1\n"),
+        ("people.json", "users", "[]"),
+    ]

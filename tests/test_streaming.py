@@ -11,11 +11,12 @@ from quayside.jobs.bootstrap import scratch_warehouse
 from quayside.plans import runs
 from quayside.queries import AS_OF
 from quayside.queries.statements import statement
-from quayside.sources.tables import stream_table
+from quayside.sources.tables import stream_table, stream_writes
 from quayside.streaming import boards, ingest, upserts
 from quayside.warehouse import Table
 from tests.comparison import assert_matches_sql, connect
-from tests.tables import land
+from tests.odd_rows import rate_body
+from tests.tables import arrow_table, land, values
 
 STREAMS = {
     "stream_rates_ingest": (ingest.ingest_rates, schemas.FX_PAYLOADS, schemas.STAGED_RATES),
@@ -38,7 +39,7 @@ def test_shuffled_files_with_stops_and_replays(spark, odd_export, tmp_path, monk
     parts = [rows.take(order[part::4]) for part in range(4)]
 
     def run():
-        file_by_file = stream_table(spark, str(tmp_path), source, bytes_per_batch=1)
+        file_by_file = stream_table(spark, str(tmp_path), source, batch_bytes=1)
         start(warehouse, file_by_file, **options).awaitTermination()
 
     land(tmp_path, source, parts[0])
@@ -66,3 +67,13 @@ def test_shuffled_files_with_stops_and_replays(spark, odd_export, tmp_path, monk
     result = runs.daily_health(table) if target == schemas.DAILY_RUN_TOTALS else table
     columns = connect(odd_export).sql(statement(name)).columns
     assert_matches_sql(result.select(*columns), odd_export, statement(name))
+
+
+def test_production_can_follow_what_ingestion_stages(spark, warehouse, tmp_path):
+    for number, rate in enumerate([0.25, 0.75]):
+        document = {"payload_id": number, "requested_base": "USD", "body": rate_body({"EUR": rate})}
+        land(tmp_path, schemas.FX_PAYLOADS, arrow_table(schemas.FX_PAYLOADS, [document]))
+        upserts.follow_rates(warehouse, stream_writes(warehouse, schemas.STAGED_RATES), AS_OF).awaitTermination()
+        ingest.ingest_rates(warehouse, stream_table(spark, str(tmp_path), schemas.FX_PAYLOADS)).awaitTermination()
+        upserts.follow_rates(warehouse, stream_writes(warehouse, schemas.STAGED_RATES), AS_OF).awaitTermination()
+        assert values(warehouse.read(schemas.PROD_RATES).where("target_currency = 'EUR'"), "rate") == [rate]
