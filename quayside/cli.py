@@ -67,6 +67,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
 
     warehouse = Warehouse(spark, options.warehouse)
+    if options.command not in ("bootstrap", "cycle") and not warehouse.exists():
+        raise SystemExit(f"There is no warehouse at {options.warehouse}; create it with the bootstrap command")
     match options.command:
         case "bootstrap":
             # Not logged: logging a failed setup would create the run log, which a retry then wouldn't fill.

@@ -1,5 +1,6 @@
 """Set up a warehouse, for good or as a scratch copy."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -10,6 +11,8 @@ from quayside.session import in_parallel, scratch_folder
 from quayside.sources.tables import has_table, read_table, table_paths
 from quayside.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def bootstrap(warehouse: Warehouse, source: str | None = None, specs: Sequence[TableSpec] = CORE_TABLES) -> None:
     """Create the tables that are absent, with the rows that the location ``source`` has for them.
@@ -21,12 +24,13 @@ def bootstrap(warehouse: Warehouse, source: str | None = None, specs: Sequence[T
 
     def set_up(spec: TableSpec) -> None:
         table = warehouse.table(spec)
-        if table.exists():
-            return
-        if source is not None and has_table(spark, source, spec):
-            table.append(table.clustered(read_table(spark, source, spec)), label="bootstrap")
-        else:
+        if source is None or not has_table(spark, source, spec):
             table.create()
+        elif table.exists():
+            log.info("%s exists already and is left as it is", spec.full_name)
+        else:
+            load = table.append(table.clustered(read_table(spark, source, spec)), label="bootstrap")
+            log.info("Created %s with %d rows", spec.full_name, load.rows)
 
     if source is not None and not any(has_table(spark, source, spec) for spec in specs):
         raise FileNotFoundError(f"{source} holds none of the tables to set up")

@@ -28,6 +28,9 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, per: Sequen
     Each task cuts its own rows down to ``n`` before the shuffle. Per group, Spark does so for an ``n``
     of up to ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1000.
     """
-    candidates = rows if per else rows.orderBy(*order).limit(n)
+    if not per:
+        # Only n rows reach the window. Giving them a group spares the log Spark's warning about one without.
+        first = rows.orderBy(*order).limit(n).withColumn("_group", F.explode(F.lit([0])))
+        return top_rows(first, order, n, ["_group"]).drop("_group")
     place = F.row_number().over(Window.partitionBy(*per).orderBy(*order))
-    return candidates.withColumn("place", place).where(F.col("place") <= n)
+    return rows.withColumn("place", place).where(F.col("place") <= n)

@@ -2,6 +2,7 @@
 
 ``data_dir`` is an export or a warehouse, and is only ever read. The functions in ``trial_runs`` and
 ``streams`` run their job on a scratch warehouse made from it, and return what the job stored there.
+Those in ``streams`` need an export.
 """
 
 from datetime import UTC, datetime

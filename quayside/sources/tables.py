@@ -46,14 +46,16 @@ def read_landed(spark: SparkSession, location: str, spec: TableSpec) -> DataFram
     its id; anything larger is parsed where it is read.
     """
     rows, cores = read_table(spark, location, spec), spark.sparkContext.defaultParallelism
-    few_files = len(rows.inputFiles()) < cores
-    if few_files and Folder(spark, location).size(_export_name(spec)) < cores * ROW_GROUP_BYTES:
+    folder, name = Folder(spark, location), _export_name(spec)
+    if folder.count(name) < cores and folder.size(name) < cores * ROW_GROUP_BYTES:
         return rows.repartition(cores, spec.columns[0])
     return rows
 
 
 def stream_table(spark: SparkSession, location: str, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
     """An export's table as a stream of the Parquet files that appear in it."""
+    if not Folder(spark, location).exists(_export_name(spec)):
+        raise FileNotFoundError(f"{location} has no {_export_name(spec)} to stream from")
     # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
     return _file_stream(configure(spark), f"{location}/{{{_export_name(spec)}}}", spec, batch_bytes)
 

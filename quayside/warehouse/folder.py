@@ -24,7 +24,7 @@ class Folder:
         return self._files.exists(self._path(name))
 
     def count(self, name: str) -> int:
-        """How many entries a subfolder has; 0 if it is absent."""
+        """How many entries a subfolder has; 0 if it is absent, and 1 for a file."""
         return len(self._entries(name))
 
     def children(self, name: str) -> list[str]:

@@ -115,7 +115,8 @@ class Table:
 
     def create(self, attached: Sequence[str] = ()) -> None:
         """Create the table, empty or on top of existing Parquet, unless it exists already."""
-        self._publish(Version(1, self.spec.ddl, attached=list(attached), last_id=None if attached else 0))
+        if not self.exists():
+            self._publish(Version(1, self.spec.ddl, attached=list(attached), last_id=None if attached else 0))
 
     def append(self, rows: DataFrame, label: str | None = None) -> Load:
         """Add rows. Columns that they lack are stored as null, and undeclared ones are left out."""

@@ -18,7 +18,8 @@ def pytest_make_parametrize_id(val):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("tests", {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("tests", {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

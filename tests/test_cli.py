@@ -7,6 +7,11 @@ from tests.tables import values
 AS_OF = ["--as-of", "2026-06-01T07:00:00Z"]
 
 
+@pytest.fixture
+def ready(warehouse):
+    main(["bootstrap", "--warehouse", warehouse.location])
+
+
 def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, sample_data, tmp_path, capsys):
     export, place = str(sample_data / "sf0.001"), ["--warehouse", warehouse.location]
     main(["bootstrap", *place, "--source", export])
@@ -31,7 +36,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, sample_data, tmp_pat
     assert spark.read.parquet(str(tmp_path / "closing")).count() == loaded.count() > 0
 
 
-def test_loose_files_are_staged_once(warehouse, tmp_path):
+def test_loose_files_are_staged_once(warehouse, ready, tmp_path):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "ledger.csv").write_text("account,amount\n7,1.50\n")
     for _ in range(2):
@@ -39,12 +44,19 @@ def test_loose_files_are_staged_once(warehouse, tmp_path):
     assert values(warehouse.read(schemas.STAGED_CSV_ROWS), "row_data") == ['{"account":"7","amount":"1.50"}']
 
 
-def test_a_stream_ends_when_it_has_caught_up(warehouse, sample_data):
+def test_a_stream_ends_when_it_has_caught_up(warehouse, ready, sample_data):
     main(["stream", "follow_checks", "--warehouse", warehouse.location, "--source", str(sample_data / "sf0.001")])
     assert not warehouse.read(schemas.CHECK_BOARD).isEmpty()
 
 
-def test_a_failing_job_is_logged_and_raises(warehouse, tmp_path):
+def test_a_failing_job_is_logged_and_raises(warehouse, ready, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         main(["extract_rates", "--warehouse", warehouse.location, "--landing", str(tmp_path / "nowhere")])
     assert values(warehouse.read(schemas.JOB_RUNS), "dag_id", "state") == [("extract_rates__main", "failed")]
+
+
+def test_mistyped_locations_are_errors(warehouse, ready, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        main(["load_warehouse", "--warehouse", str(tmp_path / "nowhere")])
+    with pytest.raises(FileNotFoundError):
+        main(["stream", "follow_checks", "--warehouse", warehouse.location, "--source", str(tmp_path / "nowhere")])
