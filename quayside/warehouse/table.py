@@ -79,7 +79,7 @@ class Table:
     def paths(self, partitions: Selection = everything) -> list[str]:
         """Where the rows of these partitions may be. Attached Parquet may hold any partition."""
         version = self.version()
-        return version.attached + self._locate(_select(version.folders, partitions))
+        return version.attached + self._locate(self._select(version.folders, partitions))
 
     def read(self, partitions: Selection = everything) -> DataFrame:
         """The current rows. Naming partitions spares listing the others, but doesn't filter rows."""
@@ -138,7 +138,7 @@ class Table:
             old = self.version()
             if label in old.labelled:
                 return Load(**old.labelled[label])
-            replaced = _select(old.folders, partitions)
+            replaced = self._select(old.folders, partitions)
             absorbed = [] if partitions is nothing else old.attached
             rows = change(self._scan(absorbed + self._locate(replaced)))
             load, last_id = self._write(rows, self._last_id(old), counts or {})
@@ -189,6 +189,12 @@ class Table:
         last_id = max(last_id, observed.pop("last_id", None) or 0)
         return Load(folder, observed), last_id
 
+    def _select(self, folders: Iterable[str], partitions: Selection) -> set[str]:
+        """A table without partitions may have the wanted rows in any folder."""
+        if self.spec.partitioning is None and partitions is not nothing:
+            return set(folders)
+        return {folder for folder in folders if partitions(partition_value(folder))}
+
     def _folders_of(self, load: Load) -> list[str]:
         if not self.spec.partitioning:
             return [load.folder] if load.rows else []
@@ -245,9 +251,5 @@ def _declared_columns(spec: TableSpec, present: Sequence[str]) -> list[str]:
     return [f"cast({values.get(f.name, 'null')} as {f.data_type}) as `{f.name}`" for f in spec.fields]
 
 
-def _select(folders: Iterable[str], partitions: Selection) -> set[str]:
-    return {folder for folder in folders if partitions(partition_value(folder))}
-
-
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"

@@ -172,6 +172,13 @@ def test_a_purge_touches_only_old_days_and_survives_a_stop(spark, odd_export, cr
     assert {Path(file).parent.name for file in rewritten} == {"extraction_date=2026-05-02"}
 
 
+def test_a_table_without_day_folders_can_be_purged_too(spark, warehouse):
+    users = [{"user_id": age, "extraction_timestamp": AS_OF - timedelta(days=age)} for age in (30, 31)]
+    warehouse.table(schemas.STAGED_USERS).append(frame(spark, schemas.STAGED_USERS, users))
+    maintenance.purge_staging(warehouse, AS_OF, specs=[schemas.STAGED_USERS])
+    assert values(warehouse.read(schemas.STAGED_USERS), "user_id") == [30]
+
+
 @pytest.mark.parametrize("spec", [schemas.QUALITY_CHECKS, schemas.TABLE_STATS])
 def test_restarted_monitoring_appends_nothing_twice(spark, warehouse, crash_before_publishing, caplog, spec):
     caplog.set_level(logging.INFO, "quayside")
