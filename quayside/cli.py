@@ -17,7 +17,8 @@ from quayside.jobs.run_log import logged_run
 from quayside.policy import SITE_SEPARATOR, STAGING_RETENTION_DAYS
 from quayside.queries.index import all_queries
 from quayside.session import build_session
-from quayside.sources.listing import dropped_files, storage_catalog
+from quayside.sources.loose_files import read_loose_files
+from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import has_table, read_landed, stream_table, stream_writes
 from quayside.streaming import boards, ingest, upserts
 from quayside.warehouse import Warehouse
@@ -125,7 +126,7 @@ def _run_job(warehouse: Warehouse, options: Namespace) -> None:
         case "load_warehouse":
             load_warehouse(warehouse, as_of)
         case "monitor_health":
-            monitor_health(warehouse, as_of, storage_catalog(spark, options.catalog) if options.catalog else None)
+            monitor_health(warehouse, as_of, measured_tables(spark, options.catalog) if options.catalog else None)
         case "cycle":
             cycle.run_cycle(warehouse, options.landing, as_of, options.stop_after)
         case "purge_staging":
@@ -143,7 +144,7 @@ def _run_job(warehouse: Warehouse, options: Namespace) -> None:
 
 def _landed(spark: SparkSession, landing: str, spec: schemas.TableSpec) -> DataFrame:
     is_drop_folder = spec == schemas.LANDED_FILES and not has_table(spark, landing, spec)
-    return dropped_files(spark, landing) if is_drop_folder else read_landed(spark, landing, spec)
+    return read_loose_files(spark, landing) if is_drop_folder else read_landed(spark, landing, spec)
 
 
 def _run_stream(warehouse: Warehouse, options: Namespace) -> None:

@@ -30,11 +30,12 @@ def record_statistics(
 
     def measure(spec: TableSpec) -> tuple | None:
         try:
-            rows, size = warehouse.table(spec).size()
+            size = warehouse.table(spec).size()
         except Exception:
             log.exception("Could not measure %s", spec.full_name)
             return None
-        return None, spec.layer, spec.name, rows, size, as_utc(as_of), (rows_loaded or {}).get(spec)
+        loaded = (rows_loaded or {}).get(spec)
+        return None, spec.layer, spec.name, size.row_count, size.size_bytes, as_utc(as_of), loaded
 
     measured = in_parallel(warehouse.spark, *(partial(measure, spec) for spec in specs))
     figures = literal_rows(warehouse.spark, filter(None, measured), TABLE_STATS.ddl)
@@ -42,6 +43,6 @@ def record_statistics(
 
 
 def record_listed_tables(warehouse: Warehouse, tables: DataFrame, as_of: datetime) -> Load:
-    """Log a snapshot of every warehouse table in ``storage.listed_tables``, once per ``as_of``."""
+    """Log a snapshot of every warehouse table among the measured ``tables``, once per ``as_of``."""
     label = f"listing at {as_utc(as_of).isoformat()}"
     return warehouse.table(TABLE_STATS).append(storage.snapshots(tables, as_of), label)

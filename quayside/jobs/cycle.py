@@ -10,7 +10,8 @@ from quayside.jobs.monitor import monitor_health
 from quayside.jobs.progress import Progress, Stopped
 from quayside.schemas import FX_PAYLOADS, INDICATOR_PAGES, TABLE_FILES
 from quayside.session import in_parallel
-from quayside.sources.tables import has_table, read_landed, read_table
+from quayside.sources.sizes import measured_tables
+from quayside.sources.tables import has_table, read_landed
 from quayside.warehouse import Warehouse
 
 STEPS = (
@@ -42,8 +43,8 @@ def run_cycle(warehouse: Warehouse, landing: str, as_of: datetime, stop_after: s
         return extract_indicators(warehouse, read_landed(spark, landing, INDICATOR_PAGES), as_of).staged.rows
 
     def health() -> int:
-        files = read_table(spark, landing, TABLE_FILES) if has_table(spark, landing, TABLE_FILES) else None
-        return monitor_health(warehouse, as_of, files).rows
+        sizes = measured_tables(spark, landing) if has_table(spark, landing, TABLE_FILES) else None
+        return monitor_health(warehouse, as_of, sizes).rows
 
     bootstrap(warehouse)
     try:

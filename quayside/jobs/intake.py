@@ -49,7 +49,13 @@ class Extraction:
 
 def unhandled(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     """The landed inputs that no finished extraction has dealt with, in whatever order they arrived."""
-    return _not_yet_in(warehouse, feed.ledger, landed, feed.input_id, landed)
+    ledger, input_id = warehouse.table(feed.ledger), feed.input_id
+    if not ledger.exists():
+        return landed
+    # Comparing ids alone first lets the scan skip the bodies of everything before the first new one.
+    first_new = absent_from(ledger.read(), landed, [input_id]).agg(F.min(input_id)).first()[0]
+    candidates = landed.where(F.col(input_id) >= first_new)
+    return _not_yet_in(warehouse, feed.ledger, candidates, input_id, candidates)
 
 
 def quarantine(
@@ -81,6 +87,8 @@ def take_in(warehouse: Warehouse, feed: Feed, inputs: DataFrame, checked: DataFr
     good = _not_yet_in(warehouse, feed.staging, accepted(checked), feed.input_id, inputs)
     bad = _not_yet_in(warehouse, feed.quarantine, rejected(checked), feed.input_id, inputs)
     extraction = store(warehouse, feed, good, bad, as_of)
+    if not extraction.staged.rows:
+        log.warning("Nothing new of %s could be staged", feed.name)
     in_parallel(
         warehouse.spark,
         lambda: warehouse.table(feed.ledger).append(inputs.withColumn("handled_at", instant(as_of))),

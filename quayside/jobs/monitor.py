@@ -12,20 +12,19 @@ from quayside.jobs.catalog import record_listed_tables
 from quayside.plans import checks, runs, storage
 from quayside.schemas import JOB_RUNS, QUALITY_CHECKS
 from quayside.session import cached, in_parallel
-from quayside.sources.listing import warehouse_files
+from quayside.sources.sizes import stored_tables
 from quayside.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def monitor_health(warehouse: Warehouse, as_of: datetime, files: DataFrame | None = None) -> Load:
+def monitor_health(warehouse: Warehouse, as_of: datetime, sizes: DataFrame | None = None) -> Load:
     """Append checks on recent runs and on table sizes, and an overall verdict. Also log the sizes.
 
-    ``files`` is a storage catalog laid out like ``table_files``; by default the warehouse lists its own
-    files. Running again with the same ``as_of`` appends nothing and returns the same checks.
+    ``sizes`` comes from ``sources.sizes``; by default it covers the warehouse's own tables.
+    Running again with the same ``as_of`` appends nothing and returns the same checks.
     """
-    listing = warehouse_files(warehouse) if files is None else files
-    with cached(storage.listed_tables(listing)) as tables:
+    with cached(stored_tables(warehouse) if sizes is None else sizes) as tables:
         appended, *_ = in_parallel(
             warehouse.spark,
             lambda: _append_checks(warehouse, tables, as_of),

@@ -1,4 +1,4 @@
-"""How large the tables are, from their rows, a listing of their files or the statistics history."""
+"""Reports on table sizes: the present ones from ``sources.sizes``, and the history of statistics."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -31,21 +31,6 @@ def summarise_tables(tables: Mapping[TableSpec, DataFrame], *figures: Column) ->
     )
 
 
-def listed_tables(files: DataFrame) -> DataFrame:
-    """Files, rows and bytes per table of a listing. A file that is listed twice counts once."""
-    return (
-        files.groupBy("file_path", *TABLE)
-        .agg(F.max("size_bytes").alias("size_bytes"), F.max("row_count").alias("row_count"))
-        .groupBy(*TABLE)
-        .agg(
-            F.concat_ws(".", *TABLE).alias("full_name"),
-            F.count("*").alias("n_files"),
-            F.zeroifnull(F.sum("row_count")).alias("row_count"),
-            F.sum("size_bytes").alias("size_bytes"),
-        )
-    )
-
-
 def in_warehouse(tables: DataFrame) -> DataFrame:
     """Only the tables of the warehouse's own layers."""
     return tables.where(F.col("schema_name").isin(*LAYERS))
@@ -74,7 +59,7 @@ def largest(tables: DataFrame, n: int = 5) -> DataFrame:
 
 
 def snapshots(tables: DataFrame, as_of: datetime) -> DataFrame:
-    """A row for the statistics history for each listed warehouse table."""
+    """A row for the statistics history for each warehouse table."""
     return in_warehouse(tables).select(
         *TABLE, "row_count", F.col("size_bytes").alias("table_size_bytes"), instant(as_of).alias("recorded_at")
     )

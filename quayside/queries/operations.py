@@ -22,7 +22,7 @@ from quayside.schemas import (
     STAGED_RATES,
     TABLE_STATS,
 )
-from quayside.sources.listing import storage_catalog
+from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import read_table
 from quayside.warehouse.partitions import days_from
 
@@ -117,7 +117,7 @@ def run_health_checks(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 
 def table_size_checks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Preview the checks that monitoring would make of table sizes."""
-    return checks.size_checks(storage.in_warehouse(_listed_tables(spark, data_dir)), as_of)
+    return checks.size_checks(storage.in_warehouse(measured_tables(spark, data_dir)), as_of)
 
 
 def recent_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,12 +181,12 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size of each warehouse table and of the whole store."""
-    return storage.size_report(_listed_tables(spark, data_dir))
+    return storage.size_report(measured_tables(spark, data_dir))
 
 
 def largest_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five warehouse tables with the most bytes."""
-    return storage.largest(_listed_tables(spark, data_dir))
+    return storage.largest(measured_tables(spark, data_dir))
 
 
 def table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +208,3 @@ def rows_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_size_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Extend each table's growth by thirty days, and tell whether it will then trip the size warning."""
     return forecast_sizes(read_table(spark, data_dir, TABLE_STATS), as_of)
-
-
-def _listed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return storage.listed_tables(storage_catalog(spark, data_dir))

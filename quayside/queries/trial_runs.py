@@ -48,8 +48,8 @@ from quayside.schemas import (
     TABLE_STATS,
     TableSpec,
 )
-from quayside.sources.listing import storage_catalog
 from quayside.sources.rate_documents import check_entries, parse_documents
+from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import read_landed, read_table
 from quayside.sources.user_files import USER_FIELDS
 from quayside.warehouse import Warehouse
@@ -173,7 +173,7 @@ def indicators_landing_to_metrics(spark: SparkSession, data_dir: str, as_of: dat
 def monitoring_health_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the monitoring job, and give the checks that it appended."""
     warehouse = scratch_warehouse(spark, data_dir, attach=[JOB_RUNS])
-    appended = monitor_health(warehouse, as_of, storage_catalog(spark, data_dir))
+    appended = monitor_health(warehouse, as_of, measured_tables(spark, data_dir))
     return warehouse.table(QUALITY_CHECKS).read_load(appended).drop("id")
 
 
@@ -202,7 +202,7 @@ def table_stats_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = A
     """Log the rows and bytes of every listed warehouse table, and give the statistics history afterwards."""
     warehouse = scratch_warehouse(spark, data_dir, copy=[TABLE_STATS])
     last_old = warehouse.table(TABLE_STATS).last_id()
-    record_listed_tables(warehouse, storage.listed_tables(storage_catalog(spark, data_dir)), as_of)
+    record_listed_tables(warehouse, measured_tables(spark, data_dir), as_of)
     return warehouse.read(TABLE_STATS).select(
         *storage.TABLE, "row_count", "table_size_bytes", "recorded_at", (F.col("id") > last_old).alias("is_new")
     )

@@ -46,8 +46,8 @@ def read_landed(spark: SparkSession, location: str, spec: TableSpec) -> DataFram
     its id; anything larger is parsed where it is read.
     """
     rows, cores = read_table(spark, location, spec), spark.sparkContext.defaultParallelism
-    folder, name = Folder(spark, location), _export_name(spec)
-    if folder.count(name) < cores and folder.size(name) < cores * ROW_GROUP_BYTES:
+    n_files, size_bytes = Folder(spark, location).size(_export_name(spec))
+    if n_files < cores and size_bytes < cores * ROW_GROUP_BYTES:
         return rows.repartition(cores, spec.columns[0])
     return rows
 

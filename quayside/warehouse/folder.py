@@ -24,16 +24,17 @@ class Folder:
         return self._files.exists(self._path(name))
 
     def count(self, name: str) -> int:
-        """How many entries a subfolder has; 0 if it is absent, and 1 for a file."""
+        """How many entries a subfolder has; 0 if it is absent."""
         return len(self._entries(name))
 
     def children(self, name: str) -> list[str]:
         """The names of a subfolder's entries; none if it is absent."""
         return sorted(entry.getPath().getName() for entry in self._entries(name))
 
-    def size(self, name: str = ".") -> int:
-        """The bytes of a file, or of everything in a folder."""
-        return self._files.getContentSummary(self._path(name)).getLength()
+    def size(self, name: str = ".") -> tuple[int, int]:
+        """The number of files under a name, and their bytes."""
+        summary = self._files.getContentSummary(self._path(name))
+        return summary.getFileCount(), summary.getLength()
 
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._path(name))

@@ -11,6 +11,7 @@ Files are never changed or deleted, so a DataFrame keeps showing the table as it
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +30,14 @@ class ConcurrentWriteError(RuntimeError):
     """Other writers kept changing a table while this one was writing to it."""
 
 
+class Size(NamedTuple):
+    """How much a table holds."""
+
+    n_files: int
+    row_count: int
+    size_bytes: int
+
+
 @dataclass(frozen=True)
 class Load:
     """A finished write: its folder, and its row count with any other counts that were asked for."""
@@ -47,8 +56,8 @@ class Version:
 
     number: int = 0
     ddl: str | None = None
-    # The table's own folders with their bytes, and the rows in all of them.
-    folders: dict[str, int] = field(default_factory=dict)
+    # The table's own folders with their number of files and bytes, and the rows in all of them.
+    folders: dict[str, tuple[int, int]] = field(default_factory=dict)
     rows: int = 0
     # Parquet elsewhere that is read in place. Its highest id is only looked up by the first write.
     attached: list[str] = field(default_factory=list)
@@ -89,11 +98,15 @@ class Table:
         """The rows that one write stored."""
         return self._scan(self._locate([load.folder])).select(*self.spec.columns)
 
-    def size(self) -> tuple[int, int]:
-        """The exact rows and bytes. Only attached Parquet has to be looked at for them."""
+    def size(self) -> Size:
+        """The exact size. Only attached Parquet has to be looked at for it."""
         version = self.version()
-        attached_bytes = sum(Folder(self.spark, path).size() for path in version.attached)
-        return version.rows + self._count(version.attached), sum(version.folders.values()) + attached_bytes
+        parts = [*version.folders.values(), *(Folder(self.spark, path).size() for path in version.attached)]
+        return Size(
+            n_files=sum(n_files for n_files, _ in parts),
+            row_count=version.rows + self._count(version.attached),
+            size_bytes=sum(size_bytes for _, size_bytes in parts),
+        )
 
     def last_id(self) -> int:
         """The highest id given out so far."""

@@ -88,3 +88,8 @@ def values(rows: DataFrame, *columns: str) -> list:
 def contents(rows: DataFrame) -> Counter:
     """A table's rows without their ids, which differ from run to run."""
     return Counter(map(repr, rows.drop("id").toArrow().to_pylist()))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text. Once the rows have been collected, it is the plan that actually ran."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -14,9 +14,10 @@ from quayside.jobs.cycle import run_cycle
 from quayside.jobs.monitor import monitor_health
 from quayside.jobs.run_log import log_runs, logged_run
 from quayside.queries import AS_OF
+from quayside.sources.sizes import listed_tables
 from quayside.sources.tables import read_table
 from tests.odd_rows import rate_body
-from tests.tables import contents, frame, values
+from tests.tables import contents, frame, plan_of, values
 
 PRODUCTION = (schemas.PROD_RATES, schemas.PROD_INDICATORS, schemas.PROD_METRICS)
 CYCLE_INPUTS = (*load.LOADED_TABLES, schemas.QUALITY_CHECKS, schemas.JOB_RUNS)
@@ -82,6 +83,14 @@ def test_extraction_takes_only_new_documents_in_any_order(spark, warehouse):
     ]
 
 
+def test_handled_input_is_skipped_in_the_scan_when_ids_rise(spark, warehouse, odd_export):
+    landed = read_table(spark, str(odd_export), schemas.FX_PAYLOADS)
+    extract.extract_rates(warehouse, landed.where("payload_id <= 80"), AS_OF)
+    fresh = intake.unhandled(warehouse, intake.RATES, landed)
+    assert values(fresh, "payload_id") == list(range(81, 91))
+    assert "GreaterThanOrEqual(payload_id,81)" in plan_of(fresh) and "Join" not in plan_of(fresh)
+
+
 def test_purged_rows_are_not_staged_again(spark, warehouse):
     landed, next_year = documents(spark, (1, "a", rate_body())), AS_OF + timedelta(days=365)
     extract.extract_rates(warehouse, landed, AS_OF)
@@ -183,10 +192,10 @@ def test_a_table_without_day_folders_can_be_purged_too(spark, warehouse):
 def test_restarted_monitoring_appends_nothing_twice(spark, warehouse, crash_before_publishing, caplog, spec):
     caplog.set_level(logging.INFO, "quayside")
     listed = [{"file_path": "f", "schema_name": "staging", "table_name": "t", "size_bytes": 10**9, "row_count": 4}]
-    files = frame(spark, schemas.TABLE_FILES, listed)
+    sizes = listed_tables(frame(spark, schemas.TABLE_FILES, listed))
     with crash_before_publishing(spec):
-        monitor_health(warehouse, AS_OF, files)
-    monitor_health(warehouse, AS_OF, files)
+        monitor_health(warehouse, AS_OF, sizes)
+    monitor_health(warehouse, AS_OF, sizes)
     assert values(warehouse.read(schemas.QUALITY_CHECKS), "check_name", "status", "message") == [
         ("overall_pipeline_health", "WARN", "Health check: 0/1 passed"),
         ("table_size_staging.t", "WARN", "Size: 954 MB"),

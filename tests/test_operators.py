@@ -21,7 +21,7 @@ from quayside.operators.union import literal_rows, union_all
 from quayside.operators.validation import freshness, null_fields, recent_row_count
 from quayside.queries import AS_OF
 from quayside.schemas import STAGED_RATES
-from tests.tables import at, values
+from tests.tables import at, plan_of, values
 
 TWO_DAYS = timedelta(hours=48)
 
@@ -142,7 +142,7 @@ def test_lookup_of_an_aggregate_splits_a_hot_key(spark, settings_for_test):
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, null, id) as key")
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert sum(row["count"] == 20_000 for row in joined.collect()) == 20_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 @pytest.fixture(scope="module")

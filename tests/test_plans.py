@@ -13,7 +13,7 @@ from quayside.queries import AS_OF, streams, trial_runs
 from quayside.queries.index import all_queries
 from quayside.sources.indicator_pages import indicator_records
 from tests.odd_rows import page_body, record
-from tests.tables import at, frame, values
+from tests.tables import at, frame, plan_of, values
 
 GDP, POPULATION, *_ = INDICATORS
 REPORTS = {
@@ -23,10 +23,6 @@ REPORTS = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_never_pair_all_rows(spark, sample_data, name):
     plan = plan_of(REPORTS[name](spark, str(sample_data / "sf0.001")))

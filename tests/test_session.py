@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.queries.rates import rates_latest_daily
 from quayside.session import cached, checkpointed, configure, in_parallel, scratch_folder, shared_folder
-from tests.tables import values
+from tests.tables import plan_of, values
 
 
 def test_results_do_not_depend_on_the_sessions_time_zone(spark, odd_export):
@@ -41,6 +41,6 @@ def test_parallel_actions_all_finish_before_a_failure_is_raised(spark):
 def test_parallel_actions_use_their_caches(spark):
     def plan() -> str:
         with cached(spark.range(3).select(F.to_json(F.try_parse_json(F.col("id").cast("string"))))) as parsed:
-            return parsed.distinct()._jdf.queryExecution().executedPlan().toString()
+            return plan_of(parsed.distinct())
 
     assert "InMemoryTableScan" in in_parallel(spark, plan)[0]

@@ -8,7 +8,7 @@ from quayside.queries import AS_OF
 from quayside.schemas import FX_PAYLOADS, INDICATOR_PAGES, LANDED_FILES
 from quayside.sources.csv_files import check_csv_rows
 from quayside.sources.indicator_pages import catalog_entries, check_records, indicator_records, with_values
-from quayside.sources.listing import dropped_files
+from quayside.sources.loose_files import read_loose_files
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.user_files import check_users
 from tests.odd_rows import page_body, rate_body, record
@@ -205,7 +205,7 @@ def test_loose_files_are_read_like_landed_ones(spark, tmp_path):
     (tmp_path / "ledger.csv").write_text("a\n1\n")
     (tmp_path / "people.json").write_text("[]")
     (tmp_path / "notes.txt").write_text("ignored")
-    dropped = dropped_files(spark, str(tmp_path), source="mail")
+    dropped = read_loose_files(spark, str(tmp_path), source="mail")
     assert dropped.dtypes == frame(spark, LANDED_FILES, []).dtypes
     assert values(dropped, "filename", "kind", "body") == [
         ("ledger.csv", "csv", "a\n1\n"),
