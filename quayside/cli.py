@@ -39,6 +39,7 @@ COMMANDS = {
     "list_unused": "print the folders that a table no longer needs",
     "stream": "run a stream into a warehouse",
     "query": "show or save a report, or try a job on a scratch copy",
+    "sql": "show or save the result of a SQL query over the warehouse's tables",
 }
 EXTRACTIONS = {
     "extract_rates": (extract.extract_rates, schemas.FX_PAYLOADS),
@@ -54,7 +55,7 @@ STREAMS = {
     "follow_runs": (boards.follow_runs, schemas.JOB_RUNS),
     "follow_checks": (boards.follow_checks, schemas.QUALITY_CHECKS),
 }
-TABLES = {spec.name: spec for spec in (*schemas.CORE_TABLES, schemas.DAILY_RUN_TOTALS, schemas.CHECK_BOARD)}
+TABLES = {spec.name: spec for spec in schemas.WAREHOUSE_TABLES}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -79,6 +80,9 @@ def main(argv: Sequence[str] | None = None) -> None:
                 print(folder)
         case "stream":
             _run_stream(warehouse, options)
+        case "sql":
+            warehouse.create_views()
+            _deliver(spark.sql(options.statement), options.output)
         case job:
             with logged_run(warehouse, f"{job}{SITE_SEPARATOR}{options.site}", options.as_of.isoformat()):
                 _run_job(warehouse, options)
@@ -91,7 +95,7 @@ def _parser() -> ArgumentParser:
 
     now = datetime.now(UTC)
     for name, command in commands.items():
-        is_job = name not in ("bootstrap", "list_unused", "stream", "query")
+        is_job = name not in ("bootstrap", "list_unused", "stream", "query", "sql")
         if name != "query":
             command.add_argument("--warehouse", required=True, help="the warehouse's location")
         if is_job or name == "query":
@@ -102,11 +106,14 @@ def _parser() -> ArgumentParser:
             command.add_argument("--landing", required=True, help="the location of the landed input")
         if name in ("compact", "list_unused"):
             command.add_argument("table", choices=TABLES)
+        if name in ("query", "sql"):
+            command.add_argument("--output", help="a new folder for the whole result; by default it is previewed")
 
     commands["bootstrap"].add_argument("--source", help="an export or warehouse to take existing rows from")
     commands["monitor_health"].add_argument("--catalog", help="an export with table_files; by default the own files")
     commands["cycle"].add_argument("--stop-after", choices=cycle.STEPS, help="pause here; the same --as-of resumes")
     commands["purge_staging"].add_argument("--days", type=int, default=STAGING_RETENTION_DAYS, help="the retention")
+    commands["sql"].add_argument("statement", help='such as "SELECT count(*) FROM prod_rates"')
 
     stream = commands["stream"]
     stream.add_argument("name", choices=STREAMS)
@@ -116,7 +123,6 @@ def _parser() -> ArgumentParser:
     query = commands["query"]
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="an export or a warehouse")
-    query.add_argument("--output", help="a new folder for the whole result as Parquet; by default it is previewed")
     return parser
 
 
@@ -158,8 +164,11 @@ def _run_stream(warehouse: Warehouse, options: Namespace) -> None:
 def _run_query(spark: SparkSession, options: Namespace) -> None:
     query = all_queries()[options.name]
     keywords = {"as_of": options.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    result = query(spark, options.data, **keywords)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(query(spark, options.data, **keywords), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=False)

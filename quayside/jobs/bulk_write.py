@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
-from quayside.schemas import CORE_TABLES, Field, TableSpec
+from quayside.schemas import WAREHOUSE_TABLES, Field, TableSpec
 from quayside.warehouse import Table, Warehouse
 from quayside.warehouse.table import scan
 
@@ -25,7 +25,7 @@ def write_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, mo
     table = open_table(warehouse, layer, name)
     if mode == "fail" and table.exists():
         raise TableExistsError(f"{table.spec.full_name} exists already")
-    if table.spec not in CORE_TABLES and (mode == "replace" or not table.exists()):
+    if table.spec not in WAREHOUSE_TABLES and (mode == "replace" or not table.exists()):
         table = warehouse.table(_spec_of(layer, name, rows.schema))
 
     declared = scan(warehouse.spark, table.spec, paths=[]).dtypes
@@ -39,7 +39,7 @@ def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
     """A table by name, with its declared schema or else the one that it was last written with."""
     if not (layer.isidentifier() and name.isidentifier()):
         raise ValueError(f"{layer}.{name} is no valid table name")
-    for spec in CORE_TABLES:
+    for spec in WAREHOUSE_TABLES:
         if (spec.layer, spec.name) == (layer, name):
             return warehouse.table(spec)
     ddl = warehouse.table(TableSpec(layer, name, ())).version().ddl

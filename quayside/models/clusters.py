@@ -66,6 +66,7 @@ def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centr
     MLlib may stop early or leave a cluster empty, as it does when few points are distinct. So k-means
     steps continue here, and an empty cluster is given the point that is farthest from any mean.
     """
+    refills_left = 2 * k
     while True:
         clustered = points.withColumn("cluster", _nearest(centres))
         found = sorted(clustered.groupBy("cluster").avg(*FEATURES).collect())
@@ -79,8 +80,8 @@ def _settle(points: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centr
             F.max(F.array_min(distances)) > _ROUNDING_NOISE,
             F.max_by(F.array(*FEATURES), F.array_min(distances)),
         ).first()
-        if len(means) < k and is_spread:
-            centres = [*means, farthest]
+        if len(means) < k and is_spread and refills_left:
+            centres, refills_left = [*means, farthest], refills_left - 1
         elif unsettled > UNSETTLED_SHARE:
             centres = means
         else:

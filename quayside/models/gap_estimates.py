@@ -1,8 +1,8 @@
 """Estimate an indicator for the years in which a country has no figure.
 
-The estimate is the country's usual level plus what is left of its last known departure from it. Two
-things are learnt from all countries together: how far a country's few figures can be trusted against
-the overall mean, and how much of a departure carries over from one year to the next.
+The estimate is the country's usual level plus what is left of its last known departure from that level.
+How much of a departure carries over from one year to the next is learnt from all countries together. A
+country without any figure gets the overall mean.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,32 +18,20 @@ def estimate_gaps(countries: DataFrame, measure: str, held_out_from: int) -> Dat
     # The table has one row per country and year, so these windows are bounded by the years on record.
     country = Window.partitionBy("country_code")
     earlier = country.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    year, known = F.col("year").cast("bigint"), F.when(F.col("year") < held_out_from, F.col(measure).cast("double"))
+    year = F.col("year").cast("bigint")
+    known = F.when(year < held_out_from, F.col(measure).cast("double"))
     panel = countries.select(
         "country_code",
         "year",
         F.col(measure).alias("actual"),
         known.alias("known"),
-        F.count(known).over(country).alias("n_known"),
         F.avg(known).over(country).alias("level"),
-        (F.last(known, True).over(earlier) - F.avg(known).over(country)).alias("last_departure"),
+        (F.last(known, ignorenulls=True).over(earlier) - F.avg(known).over(country)).alias("last_departure"),
         (year - F.max(F.when(known.isNotNull(), year)).over(earlier)).alias("years_since"),
     )
 
-    overall, spread, noise, persistence = (
-        panel.where("known is not null")
-        .selectExpr(
-            "avg(known)",
-            "var_pop(level)",
-            "zeroifnull(try_divide(sum(pow(known - level, 2)), sum(1 - 1 / n_known)))",
-            "least(greatest(regr_slope(known - level, last_departure) filter (where years_since = 1), 0), 1)",
-        )
-        .first()
-    )
-    trust = F.try_divide(F.lit(spread), F.lit(spread) + F.try_divide(F.lit(noise), F.col("n_known")))
-    estimate = (
-        F.lit(overall).cast("double")
-        + F.zeroifnull(trust * (F.col("level") - overall))
-        + F.zeroifnull(F.pow(F.lit(persistence), "years_since") * F.col("last_departure"))
-    )
+    carry_over = "regr_slope(known - level, last_departure) filter (where years_since = 1)"
+    overall, persistence = panel.selectExpr("avg(known)", f"least(greatest({carry_over}, 0), 1)").first()
+    remainder = F.zeroifnull(F.pow(F.lit(persistence), "years_since") * F.col("last_departure"))
+    estimate = F.coalesce("level", F.lit(overall)) + remainder
     return panel.where("known is null").select("country_code", "year", "actual", estimate.alias("estimate"))

@@ -334,6 +334,17 @@ REJECTED_CSV_ROWS = _quarantine(
 )
 REJECTED_RUNS = _quarantine("rejected_runs", raw="string")
 
+WAREHOUSE_TABLES = (
+    *CORE_TABLES,
+    DAILY_RUN_TOTALS,
+    CHECK_BOARD,
+    REJECTED_RATES,
+    REJECTED_INDICATORS,
+    REJECTED_USERS,
+    REJECTED_CSV_ROWS,
+    REJECTED_RUNS,
+)
+
 
 def handled_inputs(feed: str, input_id: str) -> TableSpec:
     """The table that lists which of a feed's landed inputs an extraction has dealt with."""

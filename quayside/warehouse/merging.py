@@ -13,6 +13,9 @@ from quayside.warehouse.table import Load, Table
 
 log = logging.getLogger(__name__)
 
+# Up to this many partitions, every task writing a file to each costs less than another shuffle.
+FEW_PARTITIONS = 6
+
 
 def merge_into(
     table: Table,
@@ -37,7 +40,7 @@ def merge_into(
             if has_attached:
                 # Attached Parquet brings along other partitions, which are copied without being joined.
                 merged = merged.unionByName(stored.where(~is_touched), allowMissingColumns=True)
-            return table.clustered(merged)
+            return table.clustered(merged) if has_attached or len(touched) > FEW_PARTITIONS else merged
 
         return table.rewrite(change, lambda value: value in touched, label, counts)
 

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.schemas import ID, LAYERS, TableSpec
+from quayside.schemas import ID, LAYERS, WAREHOUSE_TABLES, TableSpec
 from quayside.session import configure
 from quayside.warehouse.folder import Folder
 from quayside.warehouse.partitions import Selection, everything, nothing, partition_value
@@ -78,6 +78,7 @@ class Table:
         self._folder = Folder(spark, location)
 
     def exists(self) -> bool:
+        """Whether the table has been created, with or without rows."""
         return self._folder.count("_versions") > 0
 
     def version(self) -> Version:
@@ -242,15 +243,23 @@ class Warehouse:
         self.location = location.rstrip("/")
 
     def exists(self) -> bool:
+        """Whether any table has been created here."""
         folder = Folder(self.spark, self.location)
         return any(folder.exists(layer) for layer in LAYERS)
 
     def table(self, spec: TableSpec) -> Table:
+        """A table, whether or not it exists yet."""
         return Table(self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec)
 
     def read(self, spec: TableSpec, partitions: Selection = everything) -> DataFrame:
+        """A table's current rows; see ``Table.read``."""
         return self.table(spec).read(partitions)
 
+    def create_views(self) -> None:
+        """Make each table, as it is now, available to ``spark.sql`` under its name."""
+        for spec in WAREHOUSE_TABLES:
+            self.read(spec).createOrReplaceTempView(spec.name)
+
 
 def scan(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
     """Read Parquet with a declared schema. Columns that the files lack are null; no paths give no rows."""

@@ -36,12 +36,14 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, sample_data, tmp_pat
     assert spark.read.parquet(str(tmp_path / "closing")).count() == loaded.count() > 0
 
 
-def test_loose_files_are_staged_once(warehouse, ready, tmp_path):
+def test_loose_files_are_staged_once_and_can_be_queried(warehouse, ready, tmp_path, capsys):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "ledger.csv").write_text("account,amount\n7,1.50\n")
     for _ in range(2):
         main(["extract_csv_files", "--warehouse", warehouse.location, "--landing", str(tmp_path / "drop")])
     assert values(warehouse.read(schemas.STAGED_CSV_ROWS), "row_data") == ['{"account":"7","amount":"1.50"}']
+    main(["sql", "SELECT 'from ' || filename FROM staged_csv_rows", "--warehouse", warehouse.location])
+    assert "from ledger.csv" in capsys.readouterr().out
 
 
 def test_a_stream_ends_when_it_has_caught_up(warehouse, ready, sample_data):

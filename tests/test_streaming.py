@@ -77,3 +77,19 @@ def test_production_can_follow_what_ingestion_stages(spark, warehouse, tmp_path)
         ingest.ingest_rates(warehouse, stream_table(spark, str(tmp_path), schemas.FX_PAYLOADS)).awaitTermination()
         upserts.follow_rates(warehouse, stream_writes(warehouse, schemas.STAGED_RATES), AS_OF).awaitTermination()
         assert values(warehouse.read(schemas.PROD_RATES).where("target_currency = 'EUR'"), "rate") == [rate]
+
+
+def test_a_running_stream_takes_in_files_as_they_appear(spark, warehouse, tmp_path):
+    run = arrow_table(schemas.JOB_RUNS, [{"dag_id": "job", "start_time": AS_OF}])
+    land(tmp_path, schemas.JOB_RUNS, run)
+    stream = boards.follow_runs(warehouse, stream_table(spark, str(tmp_path), schemas.JOB_RUNS), "100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        land(tmp_path, schemas.JOB_RUNS, run)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    totals = warehouse.table(schemas.DAILY_RUN_TOTALS)
+    assert values(totals.read(), "n_runs") == [2]
+    # Without the stream's id, a stream with a new checkpoint would take its batches for replays.
+    assert list(totals.version().labelled) == [f"follow_runs {stream.id} batch {number}" for number in (0, 1)]
