@@ -31,6 +31,11 @@ def or_now(moment: datetime | None) -> datetime:
     return datetime.now(UTC) if moment is None else as_utc(moment)
 
 
+def before(moment: datetime, span: timedelta) -> datetime:
+    """The instant exactly ``span`` earlier, whatever daylight saving time does in the moment's zone."""
+    return as_utc(moment) - span
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.lit(as_utc(moment))
@@ -46,7 +51,7 @@ def is_recent(time: str, as_of: datetime, lookback: timedelta) -> Column:
 
     The limit is a literal, so the predicate reaches the Parquet scan.
     """
-    return F.col(time) > instant(as_utc(as_of) - lookback)
+    return F.col(time) > instant(before(as_of, lookback))
 
 
 def parse_time(text: Column) -> Column:

@@ -26,7 +26,7 @@ from quayside.schemas import (
 from quayside.session import in_parallel
 from quayside.warehouse import Warehouse
 from quayside.warehouse.merging import upsert_into
-from quayside.warehouse.partitions import days_from
+from quayside.warehouse.partitions import recent_days
 
 log = logging.getLogger(__name__)
 
@@ -81,8 +81,8 @@ def load_table(warehouse: Warehouse, spec: TableSpec, as_of: datetime) -> Counts
 def check_staging(warehouse: Warehouse, as_of: datetime) -> dict[str, bool]:
     """Tell for both staging tables whether they have recent rows, and warn where not."""
     readiness = staging.readiness(
-        warehouse.read(STAGED_RATES, days_from(as_of - RATE_LOOKBACK)),
-        warehouse.read(STAGED_INDICATORS, days_from(as_of - INDICATOR_LOOKBACK)),
+        warehouse.read(STAGED_RATES, recent_days(as_of, RATE_LOOKBACK)),
+        warehouse.read(STAGED_INDICATORS, recent_days(as_of, INDICATOR_LOOKBACK)),
         as_of,
     )
     has_data = {row.table_name: row.has_data for row in readiness.collect()}
@@ -93,7 +93,7 @@ def check_staging(warehouse: Warehouse, as_of: datetime) -> dict[str, bool]:
 
 def upsert_rates(warehouse: Warehouse, as_of: datetime) -> Counts:
     """Load each pair's closing rate of the days within the lookback."""
-    staged = warehouse.read(STAGED_RATES, days_from(as_of - RATE_LOOKBACK))
+    staged = warehouse.read(STAGED_RATES, recent_days(as_of, RATE_LOOKBACK))
     return merge_rates(warehouse, rates.recent_closing_rates(staged, as_of), as_of)
 
 

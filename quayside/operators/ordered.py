@@ -16,25 +16,21 @@ from pyspark.sql import functions as F
 
 from quayside.operators.lookup import lookup
 
+# The average size of a slice, unless the session sets another.
 ROWS_PER_SLICE = 100_000
+SLICE_SETTING = "spark.quayside.rowsPerSlice"
 # Bounds what is sent to every task. Beyond ROWS_PER_SLICE * MAX_CUTS rows, slices grow instead.
 MAX_CUTS = 65_535
 _SEED = 7
 
 
-def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Add the struct ``previous``: the ``values`` of the key's preceding row, null for its first.
 
     ``order`` must not tie within a key. The row at a cut ends its slice, and a copy of it opens the
     next one, so a single shuffle is enough.
     """
-    sliced = _with_slices(rows, [*keys, *order], rows, rows_per_slice)
+    sliced = _with_slices(rows, [*keys, *order])
     doubled = sliced.withColumn("_copy", F.explode(F.expr("if(_at_cut, array(0, 1), array(0))")))
     in_slice = Window.partitionBy(*keys, F.col("_slice") + F.col("_copy")).orderBy(*order)
     linked = doubled.withColumn("previous", F.lag(F.struct(*values)).over(in_slice))
@@ -47,10 +43,9 @@ def with_place(
     order: Sequence[Column | str],
     weight: str | None = None,
     cut_from: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Add ``place``: 1 plus the number, or the total ``weight``, of the key's preceding rows."""
-    sliced = _with_slices(rows, [*keys, *order], rows if cut_from is None else cut_from, rows_per_slice)
+    sliced = _with_slices(rows, [*keys, *order], cut_from)
     amount = F.col(weight) if weight else F.lit(1)
     before = (Window.unboundedPreceding, -1)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(*before)
@@ -72,7 +67,6 @@ def streaks(
     member: Column,
     counts: Mapping[str, Column] | None = None,
     cut_from: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """One row per key and unbroken series of rows for which ``member``, never null, holds.
 
@@ -81,7 +75,7 @@ def streaks(
     ``counts`` those that meet a condition. ``order`` must not tie within a key.
     """
     conditions = {"length": F.lit(True), **(counts or {})}
-    sliced = _with_slices(rows, [*keys, *order], rows if cut_from is None else cut_from, rows_per_slice)
+    sliced = _with_slices(rows, [*keys, *order], cut_from)
     position = F.struct(*order)
 
     # A series is identified by the non-member that ends it. Of the non-members themselves, only one
@@ -121,13 +115,12 @@ def streaks(
     )
 
 
-def _with_slices(
-    rows: DataFrame, order: Sequence[Column | str], cut_from: DataFrame, rows_per_slice: int
-) -> DataFrame:
+def _with_slices(rows: DataFrame, order: Sequence[Column | str], cut_from: DataFrame | None = None) -> DataFrame:
     """Add ``_slice``, the number of cut points before a row, and ``_at_cut``, true if it is one."""
     columns = (F.col(column) if isinstance(column, str) else column for column in order)
     position = F.struct(*(column.alias(f"by_{index}") for index, column in enumerate(columns)))
-    drawn = cut_from.select(position.alias("cut")).sample(1 / rows_per_slice, _SEED)
+    rows_per_slice = int(rows.sparkSession.conf.get(SLICE_SETTING, str(ROWS_PER_SLICE)))
+    drawn = (rows if cut_from is None else cut_from).select(position.alias("cut")).sample(1 / rows_per_slice, _SEED)
     bounded = drawn.orderBy(F.xxhash64("cut")).limit(MAX_CUTS)
     # Fetching the cut points once means that every task, also a repeated one, sees the same slices.
     fetched = bounded.agg(F.sort_array(F.collect_set("cut")).alias("cuts")).toArrow()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import exact_mean, percentage, ratio
-from quayside.functions.times import instant, is_recent
+from quayside.functions.times import before, instant, is_recent
 from quayside.operators.latest import latest_per_key, top_rows
 from quayside.operators.ordered import streaks
 from quayside.policy import FAILED, HEALTHY_SUCCESS_PERCENT, RUN_LOOKBACK, RUN_TIME_LIMIT, RUNNING, SUCCESS
@@ -108,7 +108,7 @@ def outcomes(runs: DataFrame) -> DataFrame:
 def stuck_attempts(runs: DataFrame, as_of: datetime, time_limit: timedelta = RUN_TIME_LIMIT) -> DataFrame:
     """Attempts that began more than ``time_limit`` ago and were never logged as anything but running."""
     return (
-        runs.where(F.col("start_time") < instant(as_of - time_limit))
+        runs.where(F.col("start_time") < instant(before(as_of, time_limit)))
         .groupBy("dag_id", "run_id", "start_time")
         .agg(F.bool_and(F.col("state") == RUNNING).alias("is_stuck"), F.max("recorded_at").alias("last_heard"))
         .where("is_stuck")

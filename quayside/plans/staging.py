@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import as_utc, instant
+from quayside.functions.times import before, instant
 from quayside.operators.union import union_all
 from quayside.operators.validation import recent_row_count
 from quayside.plans.rates import PAIR
@@ -32,7 +32,7 @@ def readiness(staged_rates: DataFrame, staged_indicators: DataFrame, as_of: date
 
 def expiry_limit(as_of: datetime, retention_days: int) -> datetime:
     """Staged rows from before this time have expired."""
-    return as_utc(as_of) - timedelta(days=retention_days)
+    return before(as_of, timedelta(days=retention_days))
 
 
 def is_retained(as_of: datetime, retention_days: int) -> Column:

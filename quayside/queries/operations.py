@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.times import before
 from quayside.models.failure_risk import score_runs
 from quayside.models.size_forecast import forecast_sizes
 from quayside.operators.conform import count_violations
@@ -24,7 +25,7 @@ from quayside.schemas import (
 )
 from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import read_table
-from quayside.warehouse.partitions import days_from
+from quayside.warehouse.partitions import recent_days
 
 COUNTED_TABLES = (
     STAGED_RATES,
@@ -96,7 +97,7 @@ def run_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_failure_risk(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give each run of the last seven days the risk of failure that earlier history suggested."""
-    return score_runs(read_table(spark, data_dir, JOB_RUNS), trained_until=as_of - RUN_LOOKBACK)
+    return score_runs(read_table(spark, data_dir, JOB_RUNS), trained_until=before(as_of, RUN_LOOKBACK))
 
 
 def missed_schedule_slots(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -160,8 +161,8 @@ def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_readiness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Tell whether each staging table has recent rows for a load to work on."""
     return staging.readiness(
-        read_table(spark, data_dir, STAGED_RATES, days_from(as_of - RATE_LOOKBACK)),
-        read_table(spark, data_dir, STAGED_INDICATORS, days_from(as_of - INDICATOR_LOOKBACK)),
+        read_table(spark, data_dir, STAGED_RATES, recent_days(as_of, RATE_LOOKBACK)),
+        read_table(spark, data_dir, STAGED_INDICATORS, recent_days(as_of, INDICATOR_LOOKBACK)),
         as_of,
     )
 

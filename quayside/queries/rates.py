@@ -12,12 +12,12 @@ from quayside.policy import RATE_LOOKBACK
 from quayside.queries import AS_OF
 from quayside.schemas import PROD_RATES, STAGED_RATES
 from quayside.sources.tables import read_table
-from quayside.warehouse.partitions import days_from
+from quayside.warehouse.partitions import recent_days
 
 
 def rates_latest_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give each pair's closing rate per day from the last 48 hours of staging."""
-    staged = read_table(spark, data_dir, STAGED_RATES, days_from(as_of - RATE_LOOKBACK))
+    staged = read_table(spark, data_dir, STAGED_RATES, recent_days(as_of, RATE_LOOKBACK))
     return rates.recent_closing_rates(staged, as_of).select(*rates.PAIR_DAY, "rate", "extraction_timestamp")
 
 

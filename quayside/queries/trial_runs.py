@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.times import instant
+from quayside.functions.times import before, instant
 from quayside.jobs import extract, intake, maintenance
 from quayside.jobs.bootstrap import bootstrap, scratch_warehouse
 from quayside.jobs.bulk_write import TableExistsError, open_table, write_table
@@ -191,7 +191,7 @@ def full_cycle_with_restart(spark: SparkSession, data_dir: str, as_of: datetime
 def run_log_append(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Log again, on top of the log as it stood a week ago, all runs reported since, and give the log."""
     runs = read_table(spark, data_dir, JOB_RUNS)
-    was_logged = F.coalesce(F.col("recorded_at") <= instant(as_of - RUN_LOOKBACK), F.lit(False))
+    was_logged = F.coalesce(F.col("recorded_at") <= instant(before(as_of, RUN_LOOKBACK)), F.lit(False))
     warehouse = scratch_warehouse(spark, data_dir)
     warehouse.table(JOB_RUNS).append(runs.where(was_logged))
     log_runs(warehouse, runs.where(~was_logged), as_of)

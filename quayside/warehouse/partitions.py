@@ -1,10 +1,10 @@
 """Choose which partitions of a stored table a read or a rewrite concerns."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from urllib.parse import unquote
 
-from quayside.functions.times import as_utc
+from quayside.functions.times import as_utc, before
 
 # A test of a partition's value, as it is written in the folder's name. None stands for null.
 Selection = Callable[[str | None], bool]
@@ -28,9 +28,9 @@ def nothing(value: str | None) -> bool:
     return False
 
 
-def days_from(moment: datetime) -> Selection:
-    """Select the day of ``moment`` and all later ones."""
-    first = _day_order(as_utc(moment).date().isoformat())
+def recent_days(as_of: datetime, lookback: timedelta) -> Selection:
+    """Select the day on which a lookback begins and all later ones."""
+    first = _day_order(before(as_of, lookback).date().isoformat())
     return lambda day: day is not None and _day_order(day) >= first
 
 

@@ -17,7 +17,7 @@ def connect(export: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     connection.sql("SET timezone = 'UTC'")
     for table in export.glob("*.parquet"):
-        connection.read_parquet(str(table)).create_view(table.stem)
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
     return connection
 
 

@@ -156,23 +156,26 @@ def history(spark):
     return sorted(map(Result._make, rows), key=lambda row: (row.key or "", row.time, row.id)), frame
 
 
-@pytest.mark.parametrize("rows_per_slice", [1, 4, 40, 10**9])
 class TestWhereverTheCutsFall:
-    def test_previous_rows(self, history, rows_per_slice):
+    @pytest.fixture(autouse=True, params=[1, 4, 40, 10**9])
+    def rows_per_slice(self, request, settings_for_test):
+        settings_for_test({ordered.SLICE_SETTING: str(request.param)})
+
+    def test_previous_rows(self, history):
         rows, frame = history
         neighbours = pairwise([rows[-1], *rows])
         expected = [(row.id, before.id if before.key == row.key else None) for before, row in neighbours]
-        linked = ordered.with_previous(frame, ["key"], ["time", "id"], ["id"], rows_per_slice)
+        linked = ordered.with_previous(frame, ["key"], ["time", "id"], ["id"])
         assert values(linked, "id", "previous.id as before") == sorted(expected)
 
-    def test_places(self, history, rows_per_slice):
+    def test_places(self, history):
         rows, frame = history
         groups = groupby(rows, lambda row: row.key)
         expected = [(row.id, place) for _, group in groups for place, row in enumerate(group, 1)]
-        placed = ordered.with_place(frame, ["key"], ["time", "id"], rows_per_slice=rows_per_slice)
+        placed = ordered.with_place(frame, ["key"], ["time", "id"])
         assert values(placed, "id", "place") == sorted(expected)
 
-    def test_streaks(self, history, rows_per_slice):
+    def test_streaks(self, history):
         rows, frame = history
         runs = [list(run) for _, run in groupby(rows, lambda row: (row.key, row.bad))]
         expected = []
@@ -181,14 +184,14 @@ class TestWhereverTheCutsFall:
                 ended_by = after.id if after.key == run[0].key else None
                 expected.append((run[0].id, run[-1].id, len(run), sum(row.time == 5 for row in run), ended_by))
         counts = {"tied": F.col("time") == 5}
-        found = ordered.streaks(frame, ["key"], ["time", "id"], F.col("bad"), counts, rows_per_slice=rows_per_slice)
+        found = ordered.streaks(frame, ["key"], ["time", "id"], F.col("bad"), counts)
         assert values(found, "first.id as a", "last.id as z", "length", "tied", "ended_by.id") == sorted(expected)
 
 
 def test_a_hot_key_with_one_time_is_spread_over_tasks(spark, settings_for_test):
-    settings_for_test({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings_for_test({"spark.sql.adaptive.coalescePartitions.enabled": "false", ordered.SLICE_SETTING: "500"})
     rows = spark.range(50_000).selectExpr("id", "string(id >= 0) as key", "id div 1000000 as time")
-    linked = ordered.with_previous(rows, ["key"], ["time", "id"], ["id"], rows_per_slice=500)
+    linked = ordered.with_previous(rows, ["key"], ["time", "id"], ["id"])
     per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("previous").alias("n"))
     sizes = values(per_task, "n")
     assert sum(sizes) == 49_999 and max(sizes) < 15_000

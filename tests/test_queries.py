@@ -2,12 +2,21 @@
 
 import pytest
 
+from quayside.operators.ordered import SLICE_SETTING
 from quayside.queries.index import all_queries
 from quayside.queries.statements import has_statement, statement
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
+SLICED = [
+    "indicator_revisions",
+    "country_growth_ranking",
+    "run_failure_streaks",
+    "check_incidents",
+    "table_growth",
+    "tables_by_rows",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,6 +30,12 @@ def test_odd_rows(spark, odd_export, name):
     assert_matches_sql(QUERIES[name](spark, str(odd_export)), odd_export, statement(name))
 
 
+@pytest.mark.parametrize("name", SLICED)
+def test_odd_rows_cut_into_many_slices(spark, odd_export, settings_for_test, name):
+    settings_for_test({SLICE_SETTING: "3"})
+    assert_matches_sql(QUERIES[name](spark, str(odd_export)), odd_export, statement(name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_export, name):
     result = QUERIES[name](spark, str(empty_export))
