@@ -38,6 +38,8 @@ LINEAGE = {
     schemas.TABLE_STATS: ["rows_loaded"],
 }
 
+FETCHED = datetime(2026, 6, 1, 6, tzinfo=UTC)
+
 
 def at(text: str) -> datetime:
     """A UTC time."""
@@ -61,6 +63,21 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> Data
     return spark.createDataFrame(arrow_table(spec, rows), StructType.fromDDL(spec.ddl))
 
 
+def payloads(spark: SparkSession, *bodies: str | None, base: str = "EUR") -> DataFrame:
+    common = {"batch_id": "one", "requested_base": base, "fetched_at": FETCHED}
+    return frame(spark, schemas.FX_PAYLOADS, [common | {"body": body} for body in bodies])
+
+
+def pages(spark: SparkSession, *bodies: str | None, endpoint: str = "indicator") -> DataFrame:
+    common = {"batch_id": "one", "endpoint": endpoint, "requested_indicator": "X", "page_no": 1, "fetched_at": FETCHED}
+    return frame(spark, schemas.INDICATOR_PAGES, [common | {"body": body} for body in bodies])
+
+
+def files(spark: SparkSession, kind: str, *bodies: str | None) -> DataFrame:
+    common = {"filename": "delivery", "kind": kind, "landed_at": FETCHED}
+    return frame(spark, schemas.LANDED_FILES, [common | {"body": body} for body in bodies])
+
+
 def write_export(folder: Path, tables: Mapping[TableSpec, Iterable[Mapping]]) -> Path:
     """Write an export with one file per table. Tables that aren't given are empty."""
     folder.mkdir(exist_ok=True)

@@ -5,31 +5,14 @@ from decimal import Decimal
 
 from quayside.operators.conform import accepted, rejected
 from quayside.queries import AS_OF
-from quayside.schemas import FX_PAYLOADS, INDICATOR_PAGES, LANDED_FILES
+from quayside.schemas import LANDED_FILES
 from quayside.sources.csv_files import check_csv_rows
 from quayside.sources.indicator_pages import catalog_entries, check_records, indicator_records, with_values
 from quayside.sources.loose_files import read_loose_files
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.user_files import check_users
 from tests.odd_rows import page_body, rate_body, record
-from tests.tables import at, frame, values
-
-FETCHED = at("2026-06-01 06:00")
-
-
-def payloads(spark, *bodies, base="EUR"):
-    common = {"batch_id": "one", "requested_base": base, "fetched_at": FETCHED}
-    return frame(spark, FX_PAYLOADS, [common | {"body": body} for body in bodies])
-
-
-def pages(spark, *bodies, endpoint="indicator"):
-    common = {"batch_id": "one", "endpoint": endpoint, "requested_indicator": "X", "page_no": 1, "fetched_at": FETCHED}
-    return frame(spark, INDICATOR_PAGES, [common | {"body": body} for body in bodies])
-
-
-def files(spark, kind, *bodies):
-    common = {"filename": "delivery", "kind": kind, "landed_at": FETCHED}
-    return frame(spark, LANDED_FILES, [common | {"body": body} for body in bodies])
+from tests.tables import FETCHED, at, files, frame, pages, payloads, values
 
 
 def with_literal(body: str, literal: str) -> str:
