@@ -70,8 +70,8 @@ def stream_writes(warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None
 
 
 def _file_stream(spark: SparkSession, pattern: str, spec: TableSpec, batch_bytes: int | None) -> DataFrame:
-    """By default a micro-batch takes about a row group per core, so a backlog is worked off in steps."""
-    batch_bytes = batch_bytes or spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+    """By default a micro-batch takes a row group per shuffle partition, so a backlog is worked off in steps."""
+    batch_bytes = batch_bytes or int(spark.conf.get("spark.sql.shuffle.partitions")) * ROW_GROUP_BYTES
     return spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 

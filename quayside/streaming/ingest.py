@@ -43,5 +43,6 @@ def ingest_indicators(
 
 
 def _dealt_out(batch: DataFrame, feed: Feed) -> DataFrame:
-    """A micro-batch is a few files of any size, and shuffling its bodies costs far less than parsing them."""
-    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism, feed.input_id)
+    """Spread a micro-batch of few files over all cores. Shuffling its bodies costs far less than parsing them."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, feed.input_id)
