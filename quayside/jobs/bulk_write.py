@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, StructType
 
+from quayside.operators.conform import count_violations
 from quayside.schemas import WAREHOUSE_TABLES, Field, TableSpec
 from quayside.warehouse import Table, Warehouse
 from quayside.warehouse.table import scan
@@ -18,19 +19,21 @@ def write_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, mo
     """Store rows as they are and return their number. Every mode creates an absent table.
 
     On an existing table, "append" adds to its rows, "replace" takes their place and "fail" refuses.
-    Columns that the table lacks or has with another type are an error; nothing is converted.
+    Nothing is converted or left out: if any column or row doesn't fit the table, nothing is written.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}")
     table = open_table(warehouse, layer, name)
     if mode == "fail" and table.exists():
         raise TableExistsError(f"{table.spec.full_name} exists already")
-    if table.spec not in WAREHOUSE_TABLES and (mode == "replace" or not table.exists()):
+
+    is_declared = table.spec in WAREHOUSE_TABLES
+    if not is_declared and (mode == "replace" or not table.exists()):
         table = warehouse.table(_spec_of(layer, name, rows.schema))
+    rows = _with_columns_of(table, rows)
+    if is_declared:
+        _check_rules(table, rows, keeps_stored_rows=mode != "replace")
 
-    declared = scan(warehouse.spark, table.spec, paths=[]).dtypes
-    if unknown := [" ".join(column) for column in rows.dtypes if column not in declared]:
-        raise ValueError(f"{table.spec.full_name} has no column {', '.join(unknown)}")
     rows = table.clustered(rows)
     return (table.rewrite(lambda _: rows) if mode == "replace" else table.append(rows)).rows
 
@@ -46,6 +49,24 @@ def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
     return warehouse.table(_spec_of(layer, name, StructType.fromDDL(ddl) if ddl else StructType()))
 
 
+def _with_columns_of(table: Table, rows: DataFrame) -> DataFrame:
+    """Fill in missing columns as null, and refuse those that the table lacks or has with another type."""
+    layout = scan(table.spark, table.spec, paths=[])
+    if unknown := [" ".join(column) for column in rows.dtypes if column not in layout.dtypes]:
+        raise ValueError(f"{table.spec.full_name} has no column {', '.join(unknown)}")
+    return layout.unionByName(rows, allowMissingColumns=True)
+
+
+def _check_rules(table: Table, rows: DataFrame, keeps_stored_rows: bool) -> None:
+    """The jobs rely on the declared limits and keys. Missing ids are fine, since the write assigns them."""
+    spec = table.spec
+    broken = dict(count_violations(rows, spec).where("n_rows > 0 and rule != 'id_missing'").collect())
+    if spec.key and keeps_stored_rows and (taken := rows.join(table.read(), list(spec.key), "left_semi").count()):
+        broken["key_taken"] = taken
+    if broken:
+        raise ValueError(f"Rows break the rules of {spec.full_name}: {broken}")
+
+
 def _spec_of(layer: str, name: str, schema: StructType) -> TableSpec:
     return TableSpec(layer, name, tuple(Field(field.name, _ddl(field.dataType)) for field in schema))
 

@@ -5,12 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.union import union_all
 from quayside.session import checkpointed
 
-# Finished levels are folded into one checkpoint this often, so that long routes don't grow the plan.
-LEVELS_PER_FOLD = 8
-
 
 def routes_to(links: DataFrame, destination: str) -> DataFrame:
     """``node, hops, next_node, factor`` for every node from which ``destination`` can be reached.
@@ -21,24 +17,24 @@ def routes_to(links: DataFrame, destination: str) -> DataFrame:
     The search goes outwards from the destination, one join per hop, until it finds no new node.
     """
     links = checkpointed(links.where(F.col("node") != destination))
-    direct = links.where(F.col("next_node") == destination).withColumn("hops", F.lit(1))
+    direct = links.where(F.col("next_node") == destination).selectExpr("node", "1 as hops", "next_node", "factor")
     # Most nodes usually have a direct link, and then none of their other links matters any more.
     links = checkpointed(links.join(direct, "node", "left_anti"))
-    frontier, levels = direct, [direct.limit(0)]
+    frontier, indirect = direct, direct.limit(0)
     for hops in count(2):
-        routed = union_all(levels)
-        frontier = checkpointed(_one_hop_further(links, frontier, routed).withColumn("hops", F.lit(hops)))
+        indirect = checkpointed(_best_per_node(indirect.unionByName(_one_hop_longer(links, frontier))))
+        frontier = indirect.where(F.col("hops") == hops)
         if frontier.isEmpty():
-            return direct.unionByName(routed).select("node", "hops", "next_node", "factor")
-        if len(levels) == LEVELS_PER_FOLD:
-            levels = [checkpointed(routed)]
-            links = checkpointed(links.join(levels[0], "node", "left_anti"))
-        levels.append(frontier)
-
-
-def _one_hop_further(links: DataFrame, frontier: DataFrame, routed: DataFrame) -> DataFrame:
-    """The nodes without a route yet that have a link into the frontier."""
-    onwards = frontier.selectExpr("node as next_node", "factor as onward_factor")
-    steps = links.join(onwards, "next_node").withColumn("factor", F.col("factor") * F.col("onward_factor"))
-    best = steps.groupBy("node").agg(F.min(F.struct("next_node", "factor")).alias("step"))
-    return best.select("node", "step.*").join(routed, "node", "left_anti")
+            return direct.unionByName(indirect)
+
+
+def _one_hop_longer(links: DataFrame, routes: DataFrame) -> DataFrame:
+    onwards = routes.selectExpr("node as next_node", "hops", "factor as onward_factor")
+    return links.join(onwards, "next_node").selectExpr(
+        "node", "hops + 1 as hops", "next_node", "factor * onward_factor as factor"
+    )
+
+
+def _best_per_node(routes: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "next_node", "factor")).alias("best")
+    return routes.groupBy("node").agg(best).select("node", "best.*")

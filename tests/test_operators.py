@@ -16,7 +16,7 @@ from quayside.operators.latest import latest_per_key, top_rows
 from quayside.operators.lookup import lookup, lookup_as_of
 from quayside.operators.merge import absent_from, incoming, stored, upsert
 from quayside.operators.pivot import pivot_codes
-from quayside.operators.routes import LEVELS_PER_FOLD, routes_to
+from quayside.operators.routes import routes_to
 from quayside.operators.union import literal_rows, union_all
 from quayside.operators.validation import freshness, null_fields, recent_row_count
 from quayside.queries import AS_OF
@@ -199,7 +199,7 @@ def test_a_hot_key_with_one_time_is_spread_over_tasks(spark, settings_for_test):
 
 def test_routes_match_a_plain_search(spark):
     random = Random(5)
-    chain = LEVELS_PER_FOLD + 4
+    chain = 12
     links = {(f"c{n + 1}", f"c{n}"): 2.0 for n in range(chain)} | {("c0", "n0"): 0.5, ("x", "y"): 1.0, ("y", "x"): 1.0}
     links |= {(f"n{random.randrange(30)}", f"n{random.randrange(30)}"): random.uniform(0.5, 2) for _ in range(90)}
 
