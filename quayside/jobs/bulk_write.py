@@ -1,11 +1,17 @@
 """Write any DataFrame to a warehouse table that is named by layer and name."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from quayside.operators.conform import count_violations
+from quayside.functions.times import or_now
+from quayside.operators.conform import count_violations, with_defaults
 from quayside.schemas import WAREHOUSE_TABLES, Field, TableSpec
+from quayside.session import checkpointed
 from quayside.warehouse import Table, Warehouse
+from quayside.warehouse.partitions import everything, nothing
 from quayside.warehouse.table import scan
 
 MODES = ("append", "fail", "replace")
@@ -15,27 +21,35 @@ class TableExistsError(RuntimeError):
     """A write in mode "fail" met an existing table."""
 
 
-def write_table(warehouse: Warehouse, layer: str, name: str, rows: DataFrame, mode: str = "append") -> int:
+def write_table(
+    warehouse: Warehouse, layer: str, name: str, rows: DataFrame, mode: str = "append", as_of: datetime | None = None
+) -> int:
     """Store rows as they are and return their number. Every mode creates an absent table.
 
     On an existing table, "append" adds to its rows, "replace" takes their place and "fail" refuses.
-    Nothing is converted or left out: if any column or row doesn't fit the table, nothing is written.
+    Columns that the rows lack take their defaults. Nothing is converted or left out: if any column or
+    row doesn't fit the table, nothing is written.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}")
     table = open_table(warehouse, layer, name)
-    if mode == "fail" and table.exists():
-        raise TableExistsError(f"{table.spec.full_name} exists already")
-
     is_declared = table.spec in WAREHOUSE_TABLES
-    if not is_declared and (mode == "replace" or not table.exists()):
+    if not is_declared and (mode != "append" or not table.exists()):
         table = warehouse.table(_spec_of(layer, name, rows.schema))
-    rows = _with_columns_of(table, rows)
+    _check_columns(table, rows)
     if is_declared:
-        _check_rules(table, rows, keeps_stored_rows=mode != "replace")
+        # The rows that are checked must be the very ones that are written.
+        rows = checkpointed(with_defaults(rows, table.spec, or_now(as_of)))
+
+    def admitted(_replaced: DataFrame) -> DataFrame:
+        """Called again whenever another writer gets in first."""
+        if mode == "fail" and table.exists():
+            raise TableExistsError(f"{table.spec.full_name} exists already")
+        if is_declared and (broken := _broken_rules(table, rows, is_added=mode != "replace")):
+            raise ValueError(f"Rows break the rules of {table.spec.full_name}: {broken}")
+        return table.clustered(rows)
 
-    rows = table.clustered(rows)
-    return (table.rewrite(lambda _: rows) if mode == "replace" else table.append(rows)).rows
+    return table.rewrite(admitted, everything if mode == "replace" else nothing).rows
 
 
 def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
@@ -49,22 +63,23 @@ def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
     return warehouse.table(_spec_of(layer, name, StructType.fromDDL(ddl) if ddl else StructType()))
 
 
-def _with_columns_of(table: Table, rows: DataFrame) -> DataFrame:
-    """Fill in missing columns as null, and refuse those that the table lacks or has with another type."""
-    layout = scan(table.spark, table.spec, paths=[])
-    if unknown := [" ".join(column) for column in rows.dtypes if column not in layout.dtypes]:
+def _check_columns(table: Table, rows: DataFrame) -> None:
+    known = scan(table.spark, table.spec, paths=[]).dtypes
+    if unknown := [" ".join(column) for column in rows.dtypes if column not in known]:
         raise ValueError(f"{table.spec.full_name} has no column {', '.join(unknown)}")
-    return layout.unionByName(rows, allowMissingColumns=True)
 
 
-def _check_rules(table: Table, rows: DataFrame, keeps_stored_rows: bool) -> None:
-    """The jobs rely on the declared limits and keys. Missing ids are fine, since the write assigns them."""
+def _broken_rules(table: Table, rows: DataFrame, is_added: bool) -> dict[str, int]:
+    """The jobs rely on a declared table's limits and key, and on its ids being unique and rising."""
     spec = table.spec
-    broken = dict(count_violations(rows, spec).where("n_rows > 0 and rule != 'id_missing'").collect())
-    if spec.key and keeps_stored_rows and (taken := rows.join(table.read(), list(spec.key), "left_semi").count()):
-        broken["key_taken"] = taken
-    if broken:
-        raise ValueError(f"Rows break the rules of {spec.full_name}: {broken}")
+    counts = dict(count_violations(rows, spec).collect())
+    if spec.key and is_added:
+        stored = table.read(among(partitions_of(rows, spec)))
+        counts["key_taken"] = rows.join(stored, list(spec.key), "left_semi").count()
+    if "id" in rows.columns:
+        is_new = F.col("id") > table.last_id() if is_added else F.lit(True)
+        counts["id_not_new"] = rows.agg(F.count("*") - F.count_distinct(F.when(is_new, F.col("id")))).first()[0]
+    return {rule: n_rows for rule, n_rows in counts.items() if n_rows}
 
 
 def _spec_of(layer: str, name: str, schema: StructType) -> TableSpec:

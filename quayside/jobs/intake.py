@@ -21,22 +21,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of landed input, the column that identifies one, and where its good and bad rows go."""
+    """A kind of landed input: where its good and bad rows go, and where handled inputs are listed."""
 
     name: str
-    input_id: str
     staging: TableSpec
     quarantine: TableSpec
+    ledger: TableSpec
 
     @property
-    def ledger(self) -> TableSpec:
-        return schemas.handled_inputs(self.name, self.input_id)
+    def input_id(self) -> str:
+        """The column that identifies a landed input in all three tables."""
+        return self.ledger.columns[0]
 
 
-RATES = Feed("rates", "payload_id", schemas.STAGED_RATES, schemas.REJECTED_RATES)
-INDICATORS = Feed("indicators", "page_id", schemas.STAGED_INDICATORS, schemas.REJECTED_INDICATORS)
-USERS = Feed("users", "file_id", schemas.STAGED_USERS, schemas.REJECTED_USERS)
-CSV_FILES = Feed("csv_files", "file_id", schemas.STAGED_CSV_ROWS, schemas.REJECTED_CSV_ROWS)
+RATES = Feed("rates", schemas.STAGED_RATES, schemas.REJECTED_RATES, schemas.HANDLED_RATES)
+INDICATORS = Feed("indicators", schemas.STAGED_INDICATORS, schemas.REJECTED_INDICATORS, schemas.HANDLED_INDICATORS)
+USERS = Feed("users", schemas.STAGED_USERS, schemas.REJECTED_USERS, schemas.HANDLED_USERS)
+CSV_FILES = Feed("CSV files", schemas.STAGED_CSV_ROWS, schemas.REJECTED_CSV_ROWS, schemas.HANDLED_CSV_FILES)
 
 
 @dataclass(frozen=True)

@@ -27,11 +27,11 @@ def conform(
     kept, and so are columns that the table doesn't know.
     """
     fields = [field for field in spec.fields if field != ID]
+    rows = with_defaults(rows, spec, as_of)
     given_types = dict(rows.dtypes)
     values, rules = {}, {}
     for field in fields:
-        given_type = given_types.get(field.name, field.data_type)
-        given = F.col(field.name) if field.name in given_types else _default(field, as_of)
+        given, given_type = F.col(field.name), given_types[field.name]
         values[f"_typed_{field.name}"] = _convert(given, given_type, field.data_type)
         rules |= _limits(field, given)
         if given_type != field.data_type:
@@ -47,6 +47,18 @@ def conform(
     return rows.withColumns(values).withColumn("reason", reason).withColumns(typed).drop(*values)
 
 
+def with_defaults(rows: DataFrame, spec: TableSpec, as_of: datetime) -> DataFrame:
+    """Add the table's columns that ``rows`` lacks, except the id, with their defaults or as null."""
+    present = set(rows.columns)
+    return rows.withColumns(
+        {
+            field.name: instant(as_of) if field.stamped else F.lit(field.default).cast(field.data_type)
+            for field in spec.fields
+            if field != ID and field.name not in present
+        }
+    )
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The conformed rows that can be stored."""
     return checked.where("reason is null")
@@ -62,7 +74,8 @@ def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     The rules are named as in ``conform``, and "key_repeated" counts the rows beyond the first of each key.
     """
-    rules = {name: broken for field in spec.fields for name, broken in _limits(field, F.col(field.name)).items()}
+    fields = [field for field in spec.fields if field.name in rows.columns]
+    rules = {name: broken for field in fields for name, broken in _limits(field, F.col(field.name)).items()}
     counted = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
     found = counted.unpivot([], list(rules), "rule", "n_rows")
     if not spec.key:
@@ -78,10 +91,6 @@ def _limits(field: Field, value: Column) -> dict[str, Column]:
     return rules
 
 
-def _default(field: Field, as_of: datetime) -> Column:
-    return instant(as_of) if field.stamped else F.lit(field.default).cast(field.data_type)
-
-
 def _convert(value: Column, given_type: str, data_type: str) -> Column:
     if given_type == data_type:
         return value

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.union import union_all
 from quayside.session import checkpointed
 
 
@@ -18,14 +19,18 @@ def routes_to(links: DataFrame, destination: str) -> DataFrame:
     """
     links = checkpointed(links.where(F.col("node") != destination))
     direct = links.where(F.col("next_node") == destination).selectExpr("node", "1 as hops", "next_node", "factor")
-    # Most nodes usually have a direct link, and then none of their other links matters any more.
-    links = checkpointed(links.join(direct, "node", "left_anti"))
-    frontier, indirect = direct, direct.limit(0)
-    for hops in count(2):
-        indirect = checkpointed(_best_per_node(indirect.unionByName(_one_hop_longer(links, frontier))))
-        frontier = indirect.where(F.col("hops") == hops)
+    frontier, recent, set_aside = direct, direct, []
+    for hops in count(1):
+        # Most nodes are near the destination. After hops 1, 4, 16 and so on, the routes found are set
+        # aside and their nodes' links dropped, so that a long tail is searched without them.
+        if hops == 4 ** len(set_aside):
+            set_aside.append(recent)
+            links = checkpointed(links.join(recent, "node", "left_anti"))
+            recent = recent.limit(0)
+        recent = checkpointed(_best_per_node(recent.unionByName(_one_hop_longer(links, frontier))))
+        frontier = recent.where(F.col("hops") > hops)
         if frontier.isEmpty():
-            return direct.unionByName(indirect)
+            return union_all([*set_aside, recent])
 
 
 def _one_hop_longer(links: DataFrame, routes: DataFrame) -> DataFrame:

@@ -334,6 +334,18 @@ REJECTED_CSV_ROWS = _quarantine(
 )
 REJECTED_RUNS = _quarantine("rejected_runs", raw="string")
 
+
+def _ledger(name: str, input_id: str) -> TableSpec:
+    """A table of the landed inputs that an extraction has dealt with."""
+    fields = (Field(input_id, "bigint", required=True), Field("handled_at", "timestamp", stamped=True))
+    return TableSpec("control", name, fields)
+
+
+HANDLED_RATES = _ledger("handled_rates", "payload_id")
+HANDLED_INDICATORS = _ledger("handled_indicators", "page_id")
+HANDLED_USERS = _ledger("handled_users", "file_id")
+HANDLED_CSV_FILES = _ledger("handled_csv_files", "file_id")
+
 WAREHOUSE_TABLES = (
     *CORE_TABLES,
     DAILY_RUN_TOTALS,
@@ -343,10 +355,8 @@ WAREHOUSE_TABLES = (
     REJECTED_USERS,
     REJECTED_CSV_ROWS,
     REJECTED_RUNS,
+    HANDLED_RATES,
+    HANDLED_INDICATORS,
+    HANDLED_USERS,
+    HANDLED_CSV_FILES,
 )
-
-
-def handled_inputs(feed: str, input_id: str) -> TableSpec:
-    """The table that lists which of a feed's landed inputs an extraction has dealt with."""
-    fields = (Field(input_id, "bigint", required=True), Field("handled_at", "timestamp", stamped=True))
-    return TableSpec("control", f"handled_{feed}", fields)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.merge import INSERT, UPDATE, upsert
 from quayside.session import cached
+from quayside.warehouse.partitions import among, partitions_of
 from quayside.warehouse.table import Load, Table
 
 log = logging.getLogger(__name__)
@@ -28,11 +29,9 @@ def merge_into(
     if table.spec.partitioning is None:
         return table.rewrite(lambda stored: merge(stored, rows), label=label, counts=counts)
 
-    partition = F.expr(table.spec.partitioning.expression)
     with cached(rows):
-        # One short value per folder that is about to be written.
-        touched = [value for (value,) in rows.select(partition.cast("string")).distinct().collect()]
-        is_touched = partition.isin(touched)
+        touched = partitions_of(rows, table.spec)
+        is_touched = F.expr(table.spec.partitioning.expression).isin(touched)
         has_attached = bool(table.version().attached)
 
         def change(stored: DataFrame) -> DataFrame:
@@ -42,7 +41,7 @@ def merge_into(
                 merged = merged.unionByName(stored.where(~is_touched), allowMissingColumns=True)
             return table.clustered(merged) if has_attached or len(touched) > FEW_PARTITIONS else merged
 
-        return table.rewrite(change, lambda value: value in touched, label, counts)
+        return table.rewrite(change, among(touched), label, counts)
 
 
 def upsert_into(

@@ -4,7 +4,10 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from urllib.parse import unquote
 
+from pyspark.sql import DataFrame
+
 from quayside.functions.times import as_utc, before
+from quayside.schemas import TableSpec
 
 # A test of a partition's value, as it is written in the folder's name. None stands for null.
 Selection = Callable[[str | None], bool]
@@ -18,6 +21,19 @@ def partition_value(folder: str) -> str | None:
     return None if value in ("", _NULL_FOLDER) else unquote(value)
 
 
+def partitions_of(rows: DataFrame, spec: TableSpec) -> set[str | None]:
+    """The partitions of a table that these rows belong to. This fetches one short value per folder."""
+    if spec.partitioning is None:
+        return set()
+    values = rows.selectExpr(f"cast({spec.partitioning.expression} as string)").distinct()
+    return {value for (value,) in values.collect()}
+
+
+def among(values: set[str | None]) -> Selection:
+    """Select exactly these partitions."""
+    return lambda value: value in values
+
+
 def everything(value: str | None) -> bool:
     """Select all partitions."""
     return True
