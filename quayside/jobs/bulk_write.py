@@ -11,7 +11,7 @@ from quayside.operators.conform import count_violations, with_defaults
 from quayside.schemas import WAREHOUSE_TABLES, Field, TableSpec
 from quayside.session import checkpointed
 from quayside.warehouse import Table, Warehouse
-from quayside.warehouse.partitions import everything, nothing
+from quayside.warehouse.partitions import among, partitions_of
 from quayside.warehouse.table import scan
 
 MODES = ("append", "fail", "replace")
@@ -41,7 +41,7 @@ def write_table(
         # The rows that are checked must be the very ones that are written.
         rows = checkpointed(with_defaults(rows, table.spec, or_now(as_of)))
 
-    def admitted(_replaced: DataFrame) -> DataFrame:
+    def admitted(_stored: DataFrame) -> DataFrame:
         """Called again whenever another writer gets in first."""
         if mode == "fail" and table.exists():
             raise TableExistsError(f"{table.spec.full_name} exists already")
@@ -49,7 +49,7 @@ def write_table(
             raise ValueError(f"Rows break the rules of {table.spec.full_name}: {broken}")
         return table.clustered(rows)
 
-    return table.rewrite(admitted, everything if mode == "replace" else nothing).rows
+    return (table.rewrite(admitted) if mode == "replace" else table.extend(admitted)).rows
 
 
 def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:

@@ -32,11 +32,11 @@ def extract_rates(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) ->
 def extract_indicators(warehouse: Warehouse, pages: DataFrame, as_of: datetime) -> Extraction:
     """Stage the records with a value from new pages of all indicators. Validation only warns."""
     pages = unhandled(warehouse, INDICATORS, pages)
-    with cached(indicator_pages.check_records(indicator_pages.indicator_records(pages), as_of)) as records:
+    with cached(indicator_pages.check_pages(pages, as_of)) as checked:
         extraction, *_ = in_parallel(
             warehouse.spark,
-            lambda: take_in(warehouse, INDICATORS, pages, indicator_pages.with_values(records), as_of),
-            lambda: _warn_about_batches(records, pages),
+            lambda: take_in(warehouse, INDICATORS, pages, indicator_pages.with_values(checked), as_of),
+            lambda: _warn_about_batches(indicator_pages.only_records(checked), pages),
             lambda: _warn_about_catalogs(pages),
         )
     return extraction

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.functions.times import instant
 from quayside.jobs.catalog import record_statistics
-from quayside.operators.conform import accepted, rejected
+from quayside.operators.conform import accepted, rejected, with_defaults
 from quayside.operators.merge import absent_from
 from quayside.schemas import TableSpec
 from quayside.session import in_parallel
@@ -56,57 +55,40 @@ def unhandled(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     # Comparing ids alone first lets the scan skip the bodies of everything before the first new one.
     first_new = absent_from(ledger.read(), landed, [input_id]).agg(F.min(input_id)).first()[0]
     candidates = landed.where(F.col(input_id) >= first_new)
-    return _not_yet_in(warehouse, feed.ledger, candidates, input_id, candidates)
+    return _not_yet_in(ledger.read(), candidates, input_id, candidates)
 
 
-def quarantine(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: datetime, label: str | None = None
-) -> Load:
-    """Append refused rows, each with its ``reason``, to a quarantine table."""
-    return warehouse.table(spec).append(rows.withColumn("rejected_at", instant(as_of)), label)
+def take_in(warehouse: Warehouse, feed: Feed, inputs: DataFrame, checked: DataFrame, as_of: datetime) -> Extraction:
+    """Store the ``checked`` rows of these ``inputs``, then mark them as handled and log the figures.
+
+    The inputs are marked last, so a stop loses none. A stopped or overlapping run may have reached either
+    table, which then holds all of an input's rows, so each table only takes the inputs that it lacks.
+    """
 
+    def add_new(spec: TableSpec, rows: DataFrame) -> Load:
+        table = warehouse.table(spec)
+        return table.extend(lambda stored: _not_yet_in(stored, rows, feed.input_id, inputs) if table.paths() else rows)
 
-def store(
-    warehouse: Warehouse, feed: Feed, good: DataFrame, bad: DataFrame, as_of: datetime, label: str | None = None
-) -> Extraction:
-    """Append rows to a feed's staging and quarantine tables."""
     staged, quarantined = in_parallel(
         warehouse.spark,
-        lambda: warehouse.table(feed.staging).append(good, label),
-        lambda: quarantine(warehouse, feed.quarantine, bad, as_of, label),
+        lambda: add_new(feed.staging, accepted(checked)),
+        lambda: add_new(feed.quarantine, rejected(checked, as_of)),
     )
-    log.info("Staged %d rows of %s and quarantined %d", staged.rows, feed.name, quarantined.rows)
-    return Extraction(staged, quarantined)
-
-
-def take_in(warehouse: Warehouse, feed: Feed, inputs: DataFrame, checked: DataFrame, as_of: datetime) -> Extraction:
-    """Store the ``checked`` rows of these ``inputs``, then mark them as handled and log the figures.
-
-    The inputs are marked last, so a stop loses none. A stopped run may have reached either table, and
-    then holds all of an input's rows there, so each table only takes the inputs that it lacks.
-    """
-    good = _not_yet_in(warehouse, feed.staging, accepted(checked), feed.input_id, inputs)
-    bad = _not_yet_in(warehouse, feed.quarantine, rejected(checked), feed.input_id, inputs)
-    extraction = store(warehouse, feed, good, bad, as_of)
-    if not extraction.staged.rows:
-        log.warning("Nothing new of %s could be staged", feed.name)
+    level = logging.INFO if staged.rows else logging.WARNING
+    log.log(level, "Staged %d rows of %s and quarantined %d", staged.rows, feed.name, quarantined.rows)
     in_parallel(
         warehouse.spark,
-        lambda: warehouse.table(feed.ledger).append(inputs.withColumn("handled_at", instant(as_of))),
-        lambda: record_statistics(warehouse, [feed.staging], as_of, {feed.staging: extraction.staged.rows}),
+        lambda: warehouse.table(feed.ledger).append(with_defaults(inputs, feed.ledger, as_of)),
+        lambda: record_statistics(warehouse, [feed.staging], as_of, {feed.staging: staged.rows}),
     )
-    return extraction
+    return Extraction(staged, quarantined)
 
 
-def _not_yet_in(
-    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, input_id: str, inputs: DataFrame
-) -> DataFrame:
-    """Drop the rows of those ``inputs`` that a table already holds."""
-    table = warehouse.table(spec)
-    if not table.paths():
-        return rows
+def _not_yet_in(stored: DataFrame, rows: DataFrame, input_id: str, inputs: DataFrame) -> DataFrame:
+    """Drop the rows of those ``inputs`` that already appear in ``stored``."""
     # Ids mostly rise, so Parquet statistics let this bound skip nearly all of a large table.
     lowest = inputs.agg(F.min(input_id)).first()[0]
-    held = table.read().where(F.col(input_id) >= lowest).select(input_id)
+    held = stored.where(F.col(input_id) >= lowest).select(input_id)
+    # Usually there is no overlap, and then the rows needn't go through a join.
     overlap = held.distinct().join(inputs, input_id, "left_semi")
     return rows if overlap.isEmpty() else absent_from(held, rows, [input_id])

@@ -104,9 +104,8 @@ def upsert_indicators(warehouse: Warehouse, as_of: datetime) -> Counts:
 
 def derive_metrics(warehouse: Warehouse, as_of: datetime) -> Counts:
     """Insert GDP per capita under every name that the metrics table lacks. Stored metrics stay."""
-    table = warehouse.table(PROD_METRICS)
     derived = metrics.gdp_per_capita_metrics(warehouse.read(PROD_INDICATORS), as_of)
-    load = table.append(absent_from(table.read(), derived, PROD_METRICS.key))
+    load = warehouse.table(PROD_METRICS).extend(lambda stored: absent_from(stored, derived, PROD_METRICS.key))
     log.info("Inserted %d rows into %s", load.rows, PROD_METRICS.full_name)
     return {"inserted": load.rows, "updated": 0}
 

@@ -9,7 +9,7 @@ from quayside.warehouse.folder import Folder
 
 
 class Stopped(Exception):
-    """A run has reached the step after which it was asked to stop."""
+    """A run was about to go past the step after which it was asked to stop."""
 
 
 class Progress:
@@ -18,13 +18,16 @@ class Progress:
     def __init__(self, spark: SparkSession, location: str, stop_after: str | None = None):
         self._folder = Folder(spark, location)
         self._stop_after = stop_after
+        self._is_stopping = False
 
     def once(self, name: str, step: Callable[[], Any]) -> Any:
         """Run a step unless it has finished before, and return its result either way."""
         if self._folder.exists(f"{name}.json"):
             return self._folder.read_json(f"{name}.json")
+        if self._is_stopping:
+            raise Stopped(self._stop_after)
         result = step()
         self._folder.publish_json(f"{name}.json", result)
         if name == self._stop_after:
-            raise Stopped(name)
+            self._is_stopping = True
         return result

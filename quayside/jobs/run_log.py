@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.jobs.intake import quarantine
 from quayside.operators.conform import accepted, conform, rejected
 from quayside.operators.union import literal_rows
 from quayside.policy import FAILED, SUCCESS
@@ -29,11 +28,11 @@ def log_runs(warehouse: Warehouse, reports: DataFrame, as_of: datetime, label: s
     Nothing is derived: a report without an end time or duration is stored without one.
     """
     checked = conform(reports.drop("recorded_at").withColumn("report", F.struct("*")), JOB_RUNS, as_of)
-    refused = rejected(checked).withColumn("raw", F.to_json("report"))
+    refused = rejected(checked, as_of).withColumn("raw", F.to_json("report"))
     logged, quarantined = in_parallel(
         warehouse.spark,
         lambda: warehouse.table(JOB_RUNS).append(accepted(checked), label),
-        lambda: quarantine(warehouse, REJECTED_RUNS, refused, as_of, label),
+        lambda: warehouse.table(REJECTED_RUNS).append(refused, label),
     )
     if quarantined.rows:
         log.warning("%d run reports don't fit the log and were quarantined", quarantined.rows)

@@ -64,9 +64,9 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reason is null")
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """The conformed rows that belong in quarantine."""
-    return checked.where("reason is not null")
+def rejected(checked: DataFrame, as_of: datetime) -> DataFrame:
+    """The conformed rows that belong in quarantine, with the time of their rejection."""
+    return checked.where("reason is not null").withColumn("rejected_at", instant(as_of))
 
 
 def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

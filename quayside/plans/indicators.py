@@ -27,7 +27,7 @@ def in_scope(
 
 
 def largest_values(staged: DataFrame) -> DataFrame:
-    """One row per country and year with the largest value ever staged for each measure.
+    """One row per country and year with the largest value in staging for each measure.
 
     This is what production is loaded from. ``<measure>_unfit`` tells where a value was too large for its
     production column and became null.
@@ -61,7 +61,7 @@ def revisions(staged: DataFrame) -> DataFrame:
 def outdated_measures(staged: DataFrame, production: DataFrame) -> DataFrame:
     """The measures for which production lacks, or differs from, the provider's newest figure.
 
-    The load keeps the largest value ever staged, so a downward revision stays on this list after it.
+    The load keeps the largest value in staging, so a downward revision stays on this list after it.
     """
 
     def one_row_each(wide: DataFrame, name: str) -> DataFrame:

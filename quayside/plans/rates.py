@@ -34,12 +34,17 @@ def recent_closing_rates(staged: DataFrame, as_of: datetime, lookback: timedelta
 
 
 def corrections(staged: DataFrame, production: DataFrame) -> DataFrame:
-    """The closing rates of all history that production lacks or contradicts, with its ``old_rate``."""
-    current = production.select(*PAIR_DAY, F.col("rate").alias("old_rate"))
+    """The closing rates of all history that production lacks or contradicts, with its ``old_rate``.
+
+    A rate that is known to come from a later observation, since purged from staging, is left alone.
+    """
+    current = production.select(*PAIR_DAY, F.col("rate").alias("old_rate"), "staged_from")
     return (
         closing_rates(staged)
         .join(current, PAIR_DAY, "left")
         .where("rate is distinct from old_rate")
+        .where(F.col("staged_from").isNull() | (F.col("staged_from") <= F.struct(*OBSERVATION_ORDER)))
+        .drop("staged_from")
         .withColumn("action", F.when(F.col("old_rate").isNull(), INSERT).otherwise(UPDATE))
     )
 

@@ -12,7 +12,7 @@ from quayside.plans import deliveries, page_quality
 from quayside.queries import AS_OF
 from quayside.schemas import FX_PAYLOADS, INDICATOR_PAGES, LANDED_FILES, PROD_RATES
 from quayside.sources.csv_files import check_csv_rows
-from quayside.sources.indicator_pages import check_records, indicator_records, with_values
+from quayside.sources.indicator_pages import check_pages, indicator_records, only_records, with_values
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.tables import read_landed, read_table
 from quayside.sources.user_files import check_users
@@ -67,8 +67,8 @@ def landed_rates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 def landed_indicator_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Flatten all indicator pages into one typed row per record, also those that staging wouldn't take."""
-    records = indicator_records(read_landed(spark, data_dir, INDICATOR_PAGES))
-    return check_records(records, as_of).select(*INDICATOR_COLUMNS)
+    checked = check_pages(read_landed(spark, data_dir, INDICATOR_PAGES), as_of)
+    return only_records(checked).select(*INDICATOR_COLUMNS)
 
 
 def indicator_record_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +101,9 @@ def missing_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Count, per feed, the rows that fit their staging table and those that don't, by reason."""
     files = read_landed(spark, data_dir, LANDED_FILES)
-    records = indicator_records(read_landed(spark, data_dir, INDICATOR_PAGES))
     feeds = {
         "rates": check_entries(parse_documents(read_landed(spark, data_dir, FX_PAYLOADS)), as_of),
-        "indicators": with_values(check_records(records, as_of)),
+        "indicators": with_values(check_pages(read_landed(spark, data_dir, INDICATOR_PAGES), as_of)),
         "users": check_users(files, as_of),
         "csv_files": check_csv_rows(files, as_of),
     }

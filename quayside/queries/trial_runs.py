@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.times import before, instant
-from quayside.jobs import extract, intake, maintenance
+from quayside.jobs import extract, maintenance
 from quayside.jobs.bootstrap import bootstrap, scratch_warehouse
 from quayside.jobs.bulk_write import TableExistsError, open_table, write_table
 from quayside.jobs.catalog import record_listed_tables
@@ -86,7 +86,7 @@ def rate_rows_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = A
     """Quarantine what can't be staged from any rate document, and give the refused entries of valid ones."""
     warehouse = scratch_warehouse(spark, data_dir)
     checked = check_entries(parse_documents(read_landed(spark, data_dir, FX_PAYLOADS)), as_of)
-    intake.quarantine(warehouse, REJECTED_RATES, rejected(checked), as_of)
+    warehouse.table(REJECTED_RATES).append(rejected(checked, as_of))
     entries = warehouse.read(REJECTED_RATES).where("target_currency is not null")
     return entries.select("payload_id", *rates.PAIR, "reason")
 

@@ -24,7 +24,7 @@ def parse_pages(pages: DataFrame, endpoint: str) -> DataFrame:
                 "stated_pages": json.integer_at(document, "$[0].pages"),
             }
         )
-        .drop("body", "envelope")
+        .drop("envelope")
     )
 
 
@@ -34,40 +34,29 @@ def indicator_records(pages: DataFrame) -> DataFrame:
     Absent names and codes become '', JSON nulls stay null, and a date that is not a plain year gives a
     null ``year``. The indicator code is the one that was requested.
     """
-    record = F.col("record")
-    date = F.coalesce(json.string_at(record, "$.date"), json.integer_at(record, "$.date").cast("string"))
-    return (
-        parse_pages(pages, INDICATOR_ENDPOINT)
-        .select("*", F.posexplode(F.coalesce("records", F.array())).alias("record_no", "record"))
-        .withColumn("date", date)
-        .select(
-            "page_id",
-            "batch_id",
-            "record_no",
-            "record",
-            json.text_at(record, "$.countryiso3code", if_absent="").alias("country_code"),
-            json.text_at(record, "$.country.value", if_absent="").alias("country_name"),
-            F.col("requested_indicator").alias("indicator_code"),
-            json.text_at(record, "$.indicator.value", if_absent="").alias("indicator_name"),
-            F.when(F.col("date").rlike(r"^\d{1,4}\z"), F.col("date").try_cast("int")).alias("year"),
-            json.text_at(record, "$.value").alias("value"),
-            F.col("fetched_at").alias("extraction_timestamp"),
-        )
-    )
+    return only_records(_flatten(pages)).drop("reason", "raw")
 
 
-def check_records(records: DataFrame, as_of: datetime) -> DataFrame:
+def check_pages(pages: DataFrame, as_of: datetime) -> DataFrame:
     """Records as staging rows. Those that can't be stored have a ``reason`` and their ``raw`` JSON.
 
-    Records without a value are kept, since validation counts them. ``with_values`` drops them.
+    A page without a list of records gives one row with the reason "unreadable_page" and its body.
+    Records without a value are kept, since validation counts them; ``with_values`` drops them.
     """
-    checked = conform(records.withColumn("has_value", F.col("value").isNotNull()), STAGED_INDICATORS, as_of)
-    return checked.withColumn("raw", F.when(F.col("reason").isNotNull(), F.to_json("record"))).drop("record")
+    rows = _flatten(pages).withColumn("lacks_value", F.expr("value is null and record_no is not null"))
+    checked = conform(rows, STAGED_INDICATORS, as_of)
+    raw = F.when(F.col("reason").isNotNull(), F.coalesce("raw", F.to_json("record")))
+    return checked.withColumn("raw", raw).drop("record")
+
+
+def only_records(rows: DataFrame) -> DataFrame:
+    """Drop the rows that stand for unreadable pages."""
+    return rows.where("record_no is not null")
 
 
 def with_values(checked: DataFrame) -> DataFrame:
     """Drop the records for which the provider has no figure. They are neither staged nor errors."""
-    return checked.where("has_value").drop("has_value")
+    return checked.where("not lacks_value").drop("lacks_value")
 
 
 def catalog_entries(pages: DataFrame) -> DataFrame:
@@ -78,3 +67,31 @@ def catalog_entries(pages: DataFrame) -> DataFrame:
         .withColumn("record", F.explode(F.coalesce("records", F.array())))
         .select("batch_id", "fetched_at", code.alias("country_code"))
     )
+
+
+def _flatten(pages: DataFrame) -> DataFrame:
+    record = F.col("record")
+    date = F.coalesce(json.string_at(record, "$.date"), json.integer_at(record, "$.date").cast("string"))
+    return (
+        parse_pages(pages, INDICATOR_ENDPOINT)
+        .withColumn("unreadable", F.col("records").isNull())
+        .withColumn("raw", F.when(F.col("unreadable"), F.col("body")))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .where("unreadable or record_no is not null")
+        .withColumn("date", date)
+        .select(
+            "page_id",
+            "batch_id",
+            "record_no",
+            "record",
+            json.text_at(record, "$.countryiso3code", if_absent="").alias("country_code"),
+            json.text_at(record, "$.country.value", if_absent="").alias("country_name"),
+            F.col("requested_indicator").alias("indicator_code"),
+            json.text_at(record, "$.indicator.value", if_absent="").alias("indicator_name"),
+            F.when(F.col("date").rlike(r"^\d{1,4}\z"), F.col("date").try_cast("int")).alias("year"),
+            json.text_at(record, "$.value").alias("value"),
+            F.col("fetched_at").alias("extraction_timestamp"),
+            F.when(F.col("unreadable"), "unreadable_page").alias("reason"),
+            "raw",
+        )
+    )

@@ -64,7 +64,8 @@ def stream_writes(warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None
     """The rows written to a warehouse table, as a stream.
 
     A row comes again when a write is retried or its folder is rewritten, so this suits the upsert
-    streams, to which repeats make no difference, and not the streams that count.
+    streams, to which repeats make no difference, and not the streams that count. It also brings the
+    rows of a write that was killed just before it would have counted, ahead of that job's restart.
     """
     return _file_stream(warehouse.spark, warehouse.table(spec).written_files(), spec, batch_bytes)
 
@@ -72,7 +73,9 @@ def stream_writes(warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None
 def _file_stream(spark: SparkSession, pattern: str, spec: TableSpec, batch_bytes: int | None) -> DataFrame:
     """By default a micro-batch takes a row group per shuffle partition, so a backlog is worked off in steps."""
     batch_bytes = batch_bytes or int(spark.conf.get("spark.sql.shuffle.partitions")) * ROW_GROUP_BYTES
-    return spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    # By default, Spark would skip a file that arrives with a modification time over a week old.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    return spark.readStream.schema(spec.ddl).options(**options).parquet(pattern)
 
 
 def _export_name(spec: TableSpec) -> str:

@@ -1,14 +1,16 @@
 """Stage landed input as it arrives."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import or_now
-from quayside.jobs.intake import INDICATORS, RATES, Feed, store
+from quayside.jobs.intake import INDICATORS, RATES, Feed
 from quayside.operators.conform import accepted, rejected
-from quayside.session import cached
+from quayside.operators.merge import absent_from
+from quayside.session import cached, in_parallel
 from quayside.sources import indicator_pages, rate_documents
 from quayside.streaming.sink import start_stream
 from quayside.warehouse import Warehouse
@@ -21,11 +23,10 @@ def ingest_rates(
 
     def stage(batch: DataFrame, label: str) -> None:
         now = or_now(as_of)
-        with cached(rate_documents.parse_documents(_dealt_out(batch, RATES))) as documents:
-            checked = rate_documents.check_entries(documents, now)
-            store(warehouse, RATES, accepted(checked), rejected(checked), now, label)
+        with cached(rate_documents.parse_documents(batch)) as documents:
+            _store(warehouse, RATES, rate_documents.check_entries(documents, now), now, label)
 
-    return start_stream(warehouse, "ingest_rates", payloads, stage, interval)
+    return _start(warehouse, RATES, payloads, stage, interval)
 
 
 def ingest_indicators(
@@ -35,14 +36,31 @@ def ingest_indicators(
 
     def stage(batch: DataFrame, label: str) -> None:
         now = or_now(as_of)
-        records = indicator_pages.indicator_records(_dealt_out(batch, INDICATORS))
-        with cached(indicator_pages.with_values(indicator_pages.check_records(records, now))) as checked:
-            store(warehouse, INDICATORS, accepted(checked), rejected(checked), now, label)
+        with cached(indicator_pages.with_values(indicator_pages.check_pages(batch, now))) as checked:
+            _store(warehouse, INDICATORS, checked, now, label)
 
-    return start_stream(warehouse, "ingest_indicators", pages, stage, interval)
+    return _start(warehouse, INDICATORS, pages, stage, interval)
 
 
-def _dealt_out(batch: DataFrame, feed: Feed) -> DataFrame:
-    """Spread a micro-batch of few files over all cores. Shuffling its bodies costs far less than parsing them."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, feed.input_id)
+def _start(
+    warehouse: Warehouse, feed: Feed, landed: DataFrame, stage: Callable[[DataFrame, str], None], interval: str | None
+) -> StreamingQuery:
+    """Start a feed's stream, without the inputs that batch extractions have handled before."""
+    ledger = warehouse.table(feed.ledger)
+    if ledger.exists():
+        landed = absent_from(ledger.read(), landed, [feed.input_id])
+
+    def spread_and_stage(batch: DataFrame, label: str) -> None:
+        # A few files would keep only a few cores busy, and shuffling bodies costs far less than parsing them.
+        cores = warehouse.spark.sparkContext.defaultParallelism
+        stage(batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, feed.input_id), label)
+
+    return start_stream(warehouse, f"ingest_{feed.name}", landed, spread_and_stage, interval)
+
+
+def _store(warehouse: Warehouse, feed: Feed, checked: DataFrame, as_of: datetime, label: str) -> None:
+    in_parallel(
+        warehouse.spark,
+        lambda: warehouse.table(feed.staging).append(accepted(checked), label),
+        lambda: warehouse.table(feed.quarantine).append(rejected(checked, as_of), label),
+    )

@@ -23,13 +23,14 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count(self, name: str) -> int:
-        """How many entries a subfolder has; 0 if it is absent."""
-        return len(self._entries(name))
+    def count(self, pattern: str) -> int:
+        """How many names match a pattern."""
+        return len(self._files.globStatus(self._path(pattern)) or ())
 
     def children(self, name: str) -> list[str]:
         """The names of a subfolder's entries; none if it is absent."""
-        return sorted(entry.getPath().getName() for entry in self._entries(name))
+        entries = self._files.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, name: str = ".") -> tuple[int, int]:
         """The number of files under a name, and their bytes."""
@@ -55,8 +56,5 @@ class Folder:
         with _PUBLISHING:
             return not self._files.exists(final) and self._files.rename(draft, final)
 
-    def _entries(self, name: str) -> Any:
-        return self._files.listStatus(self._path(name)) if self.exists(name) else []
-
     def _path(self, name: str) -> Any:
         return self._new_path(self.location, name)

@@ -23,7 +23,9 @@ from quayside.warehouse.folder import Folder
 from quayside.warehouse.partitions import Selection, everything, nothing, partition_value
 
 REMEMBERED_LABELS = 1000
-WRITE_ATTEMPTS = 5
+# An attempt only fails because another writer succeeded, so this many can always write at once.
+WRITE_ATTEMPTS = 20
+_VERSION_FILES = "_versions/[0-9]*.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -79,11 +81,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._folder.count("_versions") > 0
+        return self._folder.count(_VERSION_FILES) > 0
 
     def version(self) -> Version:
         """The table's current state. Versions are numbered from 1 without gaps."""
-        number = self._folder.count("_versions")
+        number = self._folder.count(_VERSION_FILES)
         return Version(**self._folder.read_json(_version_file(number))) if number else Version()
 
     def paths(self, partitions: Selection = everything) -> list[str]:
@@ -136,6 +138,10 @@ class Table:
         """Add rows. Columns that they lack are stored as null, and undeclared ones are left out."""
         return self.rewrite(lambda _: rows, nothing, label)
 
+    def extend(self, addition: Callable[[DataFrame], DataFrame]) -> Load:
+        """Add rows that depend on the current ones. If another writer gets in first, they are worked out again."""
+        return self.rewrite(lambda _: addition(self.read()), nothing)
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],

@@ -87,13 +87,13 @@ def write_export(folder: Path, tables: Mapping[TableSpec, Iterable[Mapping]]) ->
     return folder
 
 
-def land(folder: Path, spec: TableSpec, rows: pa.Table) -> None:
+def land(folder: Path, spec: TableSpec, rows: pa.Table) -> Path:
     """Add one more file to an export's table folder. It appears whole, as a running stream needs it to."""
     table = folder / f"{spec.name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     draft = folder / "draft"
     pq.write_table(rows, draft)
-    draft.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    return draft.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def values(rows: DataFrame, *columns: str) -> list:

@@ -9,7 +9,7 @@ import pytest
 
 from quayside.operators.conform import accepted
 from quayside.queries import AS_OF
-from quayside.sources.indicator_pages import check_records, indicator_records, with_values
+from quayside.sources.indicator_pages import check_pages, only_records, with_values
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.user_files import check_users
 from tests.tables import files, pages, payloads, values
@@ -105,7 +105,7 @@ def test_indicator_pages(spark):
                         figure = rounded(value, 4) if re.match(r"-?\d", str(value)) else None
                         expected.append((page_id, record_no, int(date) if is_year else None, figure))
 
-    checked = with_values(check_records(indicator_records(pages(spark, *bodies)), AS_OF))
+    checked = with_values(only_records(check_pages(pages(spark, *bodies), AS_OF)))
     assert values(checked, "page_id", "record_no", "year", "value") == expected != []
 
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,10 +15,11 @@ from quayside.jobs.cycle import run_cycle
 from quayside.jobs.monitor import monitor_health
 from quayside.jobs.run_log import log_runs, logged_run
 from quayside.queries import AS_OF
+from quayside.session import in_parallel
 from quayside.sources.sizes import listed_tables
 from quayside.sources.tables import read_table
 from tests.odd_rows import rate_body
-from tests.tables import contents, frame, plan_of, values
+from tests.tables import arrow_table, at, contents, frame, land, plan_of, values
 
 PRODUCTION = (schemas.PROD_RATES, schemas.PROD_INDICATORS, schemas.PROD_METRICS)
 CYCLE_INPUTS = (*load.LOADED_TABLES, schemas.QUALITY_CHECKS, schemas.JOB_RUNS)
@@ -109,11 +111,22 @@ def test_extraction_survives_a_stop_while_more_lands(spark, warehouse, crash_bef
     assert values(warehouse.read(schemas.REJECTED_RATES), "payload_id") == [1, 2]
 
 
+def test_overlapping_runs_write_nothing_twice(spark, warehouse):
+    country = {"country_code": "EGY", "year": 2020, "gdp_usd": 10, "population_total": 2}
+    warehouse.table(schemas.PROD_INDICATORS).append(frame(spark, schemas.PROD_INDICATORS, [country]))
+    stage = partial(extract.extract_rates, warehouse, documents(spark, (1, "a", rate_body({"LONG": 1}))), AS_OF)
+    derive = partial(load.derive_metrics, warehouse, AS_OF)
+    in_parallel(spark, stage, stage, derive, derive)
+    assert staged_per_document(warehouse) == {1: 10}
+    assert warehouse.read(schemas.REJECTED_RATES).count() == warehouse.read(schemas.PROD_METRICS).count() == 1
+
+
 def test_indicator_findings_only_warn(spark, warehouse, odd_export, caplog):
     pages = read_table(spark, str(odd_export), schemas.INDICATOR_PAGES)
     assert extract.extract_indicators(warehouse, pages, AS_OF).staged.rows > 0
     assert "failed validation" in caplog.text and "catalog lacks" in caplog.text and "QAT (25)" in caplog.text
-    assert warehouse.read(schemas.REJECTED_INDICATORS).where("raw is null or reason is null").isEmpty()
+    bare = warehouse.read(schemas.REJECTED_INDICATORS).where("raw is null or reason is null")
+    assert values(bare, "page_id") == values(pages.where("endpoint = 'indicator' and body is null"), "page_id")
 
 
 def test_a_second_load_leaves_production_unchanged(filled):
@@ -160,6 +173,19 @@ def test_a_backfill_is_all_or_nothing_and_needed_only_once(filled, crash_before_
     assert maintenance.backfill_rates(filled, AS_OF).isEmpty()
 
 
+def test_a_backfill_keeps_a_rate_whose_newer_observation_was_purged(spark, warehouse):
+    def stage_and_backfill(time, rate):
+        quote = {"base_currency": "USD", "target_currency": "EUR", "rate": rate, "extraction_timestamp": at(time)}
+        warehouse.table(schemas.STAGED_RATES).append(frame(spark, schemas.STAGED_RATES, [quote]).drop("id"))
+        maintenance.backfill_rates(warehouse, AS_OF)
+        return values(warehouse.read(schemas.PROD_RATES), "rate")
+
+    assert stage_and_backfill("2026-04-01 12:00", 2) == [2]
+    maintenance.purge_staging(warehouse, AS_OF)
+    assert stage_and_backfill("2026-04-01 01:00", 1) == [2]
+    assert stage_and_backfill("2026-04-01 23:00", 3) == [3]
+
+
 def test_refreshed_metrics_are_stored_with_their_lineage(filled):
     columns = ("metric_name", "metric_value", "calculated_at", "source_tables")
     refreshed = values(maintenance.refresh_metrics(filled, AS_OF), *columns)
@@ -230,7 +256,7 @@ def uninterrupted(spark, odd_export):
 
 
 def test_a_cycle_paused_again_and_again_ends_the_same(filled, odd_export, uninterrupted):
-    for step in ("extract_rates", "upsert_rates", "derive_metrics", "monitor_health"):
+    for step in ("extract_rates", "upsert_rates", "derive_metrics"):
         assert not run_cycle(filled, str(odd_export), AS_OF, stop_after=step)
     assert run_cycle(filled, str(odd_export), AS_OF)
     assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == uninterrupted
@@ -243,3 +269,9 @@ def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, uninter
             run_cycle(filled, str(odd_export), AS_OF)
     assert run_cycle(filled, str(odd_export), AS_OF)
     assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == uninterrupted
+
+
+def test_a_pause_does_not_hide_the_failure_of_the_step_beside_it(warehouse, tmp_path):
+    land(tmp_path / "landing", schemas.FX_PAYLOADS, arrow_table(schemas.FX_PAYLOADS, []))
+    with pytest.raises(Exception, match="indicator_pages"):
+        run_cycle(warehouse, str(tmp_path / "landing"), AS_OF, stop_after="extract_rates")

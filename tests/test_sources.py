@@ -7,7 +7,7 @@ from quayside.operators.conform import accepted, rejected
 from quayside.queries import AS_OF
 from quayside.schemas import LANDED_FILES
 from quayside.sources.csv_files import check_csv_rows
-from quayside.sources.indicator_pages import catalog_entries, check_records, indicator_records, with_values
+from quayside.sources.indicator_pages import catalog_entries, check_pages, indicator_records, with_values
 from quayside.sources.loose_files import read_loose_files
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.user_files import check_users
@@ -90,16 +90,18 @@ def test_entries_take_the_requested_base_and_the_providers_time(spark):
 
 def test_the_first_reason_is_given_with_the_raw_value(spark):
     body = rate_body({"EUR ": 1e13, "\U0001f33e\U0001f33e\U0001f33e": 1})
-    refused = rejected(check_entries(parse_documents(payloads(spark, body)), AS_OF))
+    refused = rejected(check_entries(parse_documents(payloads(spark, body)), AS_OF), AS_OF)
     assert values(refused, "target_currency", "reason", "raw_rate") == [("EUR ", "target_too_long", "10000000000000")]
     long_base = check_entries(parse_documents(payloads(spark, body, base="EURO")), AS_OF)
     assert set(values(long_base, "reason")) == {"base_too_long"}
 
 
-def test_pages_without_a_list_of_records_give_nothing(spark):
+def test_pages_without_a_list_of_records_are_quarantined_whole(spark):
     whole = page_body([record()])
     bodies = [None, "[]", "[{}]", page_body(None), page_body({}), page_body("[{}]"), whole[:-1], whole + "]"]
     assert indicator_records(pages(spark, *bodies)).isEmpty()
+    checked = with_values(check_pages(pages(spark, *bodies, page_body([])), AS_OF))
+    assert values(checked, "reason") == ["unreadable_page"] * len(bodies)
 
 
 def test_absent_fields_are_empty_and_null_fields_are_null(spark):
@@ -129,10 +131,9 @@ def test_only_plain_digits_are_a_year(spark):
 
 def test_values_are_staged_dropped_or_quarantined(spark):
     sent = [0, "-1.00005", "1e3", None, ..., "n/a", True, "", "NaN", [1], 1e16, "1e-999999999"]
-    records = indicator_records(pages(spark, page_body([record(value=value) for value in sent])))
-    checked = with_values(check_records(records, AS_OF))
+    checked = with_values(check_pages(pages(spark, page_body([record(value=value) for value in sent])), AS_OF))
     assert values(accepted(checked), "record_no", "value") == [(0, 0), (1, Decimal("-1.0001")), (2, 1000), (11, 0)]
-    assert values(rejected(checked), "record_no") == [5, 6, 7, 8, 9, 10]
+    assert values(rejected(checked, AS_OF), "record_no") == [5, 6, 7, 8, 9, 10]
     (raw,) = values(checked.where("reason = 'value_out_of_range'"), "raw")
     assert json.loads(raw) == record(value=1e16)
 
@@ -147,7 +148,7 @@ def test_a_user_needs_an_integer_id(spark):
     body += ', {"id": "3"}, {"id": true}, {}, null, 4, "{\\"id\\": 5}", [{"id": 6}]]'
     checked = check_users(files(spark, "users", body), AS_OF)
     assert values(accepted(checked), "user_id") == [-(2**63), 1]
-    assert values(rejected(checked), "record_no") == list(range(2, 12))
+    assert values(rejected(checked, AS_OF), "record_no") == list(range(2, 12))
 
 
 def test_user_fields_of_other_kinds_are_kept_as_json_text(spark):

@@ -1,5 +1,6 @@
 """A stream must end with the same table however its input is cut, ordered, stopped and replayed."""
 
+import os
 from random import Random
 
 import pyarrow.parquet as pq
@@ -8,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from quayside import schemas
 from quayside.jobs.bootstrap import scratch_warehouse
+from quayside.jobs.extract import extract_rates
 from quayside.plans import runs
 from quayside.queries import AS_OF
 from quayside.queries.statements import statement
-from quayside.sources.tables import stream_table, stream_writes
+from quayside.sources.tables import read_table, stream_table, stream_writes
 from quayside.streaming import boards, ingest, upserts
 from quayside.warehouse import Table
 from tests.comparison import assert_matches_sql, connect
@@ -93,3 +95,21 @@ def test_a_running_stream_takes_in_files_as_they_appear(spark, warehouse, tmp_pa
     assert values(totals.read(), "n_runs") == [2]
     # Without the stream's id, a stream with a new checkpoint would take its batches for replays.
     assert list(totals.version().labelled) == [f"follow_runs {stream.id} batch {number}" for number in (0, 1)]
+
+
+def test_ingestion_takes_over_from_extraction_and_reads_files_of_any_age(spark, warehouse, tmp_path):
+    def land_document(number):
+        document = {"payload_id": number, "batch_id": "a", "requested_base": "USD", "body": rate_body()}
+        return land(tmp_path, schemas.FX_PAYLOADS, arrow_table(schemas.FX_PAYLOADS, [document]))
+
+    def catch_up():
+        ingest.ingest_rates(warehouse, stream_table(spark, str(tmp_path), schemas.FX_PAYLOADS)).awaitTermination()
+
+    land_document(1)
+    extract_rates(warehouse, read_table(spark, str(tmp_path), schemas.FX_PAYLOADS), AS_OF)
+    land_document(2)
+    catch_up()
+    os.utime(land_document(3), (86_400, 86_400))
+    catch_up()
+    extract_rates(warehouse, read_table(spark, str(tmp_path), schemas.FX_PAYLOADS), AS_OF)
+    assert values(warehouse.read(schemas.STAGED_RATES).groupBy("payload_id").count()) == [(1, 10), (2, 10), (3, 10)]
