@@ -3,13 +3,16 @@
 Unlike ``from_json``, a variant tells an absent key from a null one, and ``2.5`` from ``"2.5"``.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The first three letters of the type names that ``schema_of_variant`` gives to JSON values.
-OBJECT, ARRAY, STRING, NULL, INTEGER = "OBJ", "ARR", "STR", "VOI", "BIG"
+OBJECT, ARRAY, STRING, NULL, INTEGER, DECIMAL = "OBJ", "ARR", "STR", "VOI", "BIG", "DEC"
 
-_END_MARK = "end of body"
+# No sender can know this, so no body can pass off trailing text as the envelope's end.
+_END_MARK = uuid4().hex
 
 
 def parse_body(body: Column) -> Column:

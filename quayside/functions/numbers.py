@@ -9,6 +9,29 @@ WHOLE_TYPES = ("int", "bigint")
 SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
 SIZE_LABEL_LIMIT = 10240
 
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
+_AS_GOOD_AS_ZERO = r"^[^1-9]*[eE]|[eE]-0*[1-9]\d{4}"
+_FAR_TOO_LARGE = r"[eE]\+?0*[1-9]\d{4}"
+
+
+def is_number(text: Column) -> Column:
+    """Whether text is a decimal number, with or without an exponent."""
+    return text.rlike(_NUMBER)
+
+
+def parse_number(text: Column, data_type: str) -> Column:
+    """Read text as ``data_type``; null if it is no number or too large.
+
+    Extreme exponents are settled first, because even ``try_cast`` fails or stalls on them.
+    """
+    tame = (
+        F.when(~(text.contains("e") | text.contains("E")), text)
+        .when(~is_number(text), None)
+        .when(text.rlike(_AS_GOOD_AS_ZERO), "0")
+        .when(~text.rlike(_FAR_TOO_LARGE), text)
+    )
+    return tame.try_cast(data_type)
+
 
 def fit(number: Column, data_type: str) -> Column:
     """Round a decimal to ``data_type``; null where it is too large. A bare cast would cut off fractions."""

@@ -15,8 +15,13 @@ ZONE_OFFSETS = {
     "PST": "-0800",
 }
 RFC_2822 = "d MMM yyyy HH:mm[:ss][ XX]"
-ISO_8601_EXTENDED = "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]][XXX][X]]"
-ISO_8601_BASIC = "yyyyMMdd['T'HH[mm[ss[.SSSSSS]]][X]]"
+ISO_8601 = (
+    "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]][XXX][X]]",
+    "yyyy-DDD'T'HH[:mm[:ss[.SSSSSS]]][XXX][X]",
+    "yyyyMMdd['T'HH[mm[ss[.SSSSSS]]][X]]",
+)
+# The end of a day and a leap second, which Spark doesn't read, both come one second after 23:59:59.
+_END_OF_DAY = r"(?<=[T ])(24:00:00|23:59:60)"
 # Spark would read year 0 and signed years, which most clients can't represent.
 _UNREAL_YEAR = r"^\s*([+-]|0000)|\s(0000|[+-]\d+)\s+\d"
 
@@ -55,14 +60,15 @@ def is_recent(time: str, as_of: datetime, lookback: timedelta) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """Read an RFC 2822 or ISO 8601 time; null for anything else. No zone means UTC."""
+    """Read an RFC 2822 or ISO 8601 time, except week dates; null for anything else. No zone means UTC."""
     tidy = F.upper(F.trim(F.regexp_replace(F.when(~text.rlike(_UNREAL_YEAR), text), r"\s+", " ")))
-    iso = _plain_iso_8601(tidy)
-    return F.coalesce(
-        F.try_to_timestamp(_plain_rfc_2822(tidy), F.lit(RFC_2822)),
-        F.try_to_timestamp(iso, F.lit(ISO_8601_EXTENDED)),
-        F.try_to_timestamp(iso, F.lit(ISO_8601_BASIC)),
+    within_day = F.regexp_replace(tidy, _END_OF_DAY, "23:59:59")
+    iso = _plain_iso_8601(within_day)
+    parsed = F.coalesce(
+        F.try_to_timestamp(_plain_rfc_2822(within_day), F.lit(RFC_2822)),
+        *(F.try_to_timestamp(iso, F.lit(pattern)) for pattern in ISO_8601),
     )
+    return F.timestamp_add("second", text.rlike(f"(?i){_END_OF_DAY}").cast("int"), parsed)
 
 
 def _plain_rfc_2822(text: Column) -> Column:

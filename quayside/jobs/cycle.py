@@ -20,6 +20,7 @@ STEPS = (
     "upsert_rates",
     "upsert_indicators",
     "derive_metrics",
+    "update_catalog",
     "monitor_health",
 )
 

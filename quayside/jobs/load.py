@@ -5,13 +5,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import instant
 from quayside.jobs.catalog import record_statistics
-from quayside.jobs.progress import Progress
+from quayside.jobs.progress import Progress, Stopped
 from quayside.operators.merge import absent_from
 from quayside.plans import indicators, metrics, rates, staging
 from quayside.policy import INDICATOR_LOOKBACK, RATE_LOOKBACK
@@ -52,9 +53,15 @@ def load_warehouse(warehouse: Warehouse, as_of: datetime, progress: Progress | N
     """
     changes: dict[TableSpec, Counts] = {}
 
+    def once(name: str, action: Callable[[], Any]) -> Any:
+        return progress.once(name, action) if progress else action()
+
     def run(step: Callable[[Warehouse, datetime], Counts], spec: TableSpec) -> None:
-        action = partial(step, warehouse, as_of)
-        changes[spec] = progress.once(step.__name__, action) if progress else action()
+        changes[spec] = once(step.__name__, partial(step, warehouse, as_of))
+
+    def update_catalog() -> None:
+        affected = {spec: rows_affected(counts) for spec, counts in changes.items()}
+        record_statistics(warehouse, LOADED_TABLES, as_of, affected)
 
     try:
         has_data, *_ = in_parallel(
@@ -64,9 +71,12 @@ def load_warehouse(warehouse: Warehouse, as_of: datetime, progress: Progress | N
             lambda: run(upsert_indicators, PROD_INDICATORS),
         )
         run(derive_metrics, PROD_METRICS)
-    finally:
-        affected = {spec: rows_affected(counts) for spec, counts in changes.items()}
-        record_statistics(warehouse, LOADED_TABLES, as_of, affected)
+    except Stopped:
+        raise
+    except Exception:
+        update_catalog()
+        raise
+    once("update_catalog", update_catalog)
     return LoadReport(has_data, {spec.name: counts for spec, counts in changes.items()})
 
 

@@ -6,21 +6,33 @@ those fail far more often than punctual ones.
 """
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.times import instant
+from quayside.functions.times import before, instant
 from quayside.operators.lookup import lookup
-from quayside.policy import FAILED, SCHEDULES, SITE_SEPARATOR, SUCCESS
+from quayside.policy import FAILED, RUN_LOOKBACK, SCHEDULES, SITE_SEPARATOR, SUCCESS
 
-# A job's own record and the overall rate weigh the same once it has this many runs.
-PRIOR_RUNS = 20
+# A job's own record and the overall rate weigh the same once it has this many runs. The choice that
+# best predicts the last week of training from the weeks before is used, the first one on a tie.
+PRIOR_RUNS = (10, 5, 20)
 # Added to the observed and expected outcomes of a timing, so that a rare one has little effect.
-PRIOR_OUTCOMES = 5
+PRIOR_OUTCOMES = 50
 LATE_FROM_MINUTE = 5
 
 
+class _Prior(NamedTuple):
+    """Imaginary runs, failing at the overall rate, that are added to every job's own record."""
+
+    overall_rate: float
+    runs: int
+
+    def rate(self, failures: Column, runs: Column) -> Column:
+        return (failures + self.runs * self.overall_rate) / (runs + self.runs)
+
+
 def score_runs(runs: DataFrame, trained_until: datetime) -> DataFrame:
     """Learn from the finished runs that started by ``trained_until``; give later ones a ``failure_risk``."""
     finished = runs.where(F.col("state").isin(SUCCESS, FAILED)).withColumns(
@@ -29,13 +41,14 @@ def score_runs(runs: DataFrame, trained_until: datetime) -> DataFrame:
     is_training = F.col("start_time") <= instant(trained_until)
     training = finished.where(is_training)
     overall_rate = training.selectExpr("coalesce(avg(int(failed)), 0.5)").first()[0]
+    prior = _best_prior(training, overall_rate, tested_after=before(trained_until, RUN_LOOKBACK))
 
     cells = training.groupBy("dag_id", "timing").agg(
         F.count("*").alias("runs"), F.count_if("failed").alias("failures")
     )
-    jobs = cells.groupBy("dag_id").agg(_job_rate(F.sum("failures"), F.sum("runs"), overall_rate).alias("rate"))
+    jobs = cells.groupBy("dag_id").agg(prior.rate(F.sum("failures"), F.sum("runs")).alias("rate"))
     # There are three timings.
-    timings = F.broadcast(_odds_by_timing(cells, overall_rate))
+    timings = F.broadcast(_odds_by_timing(cells, prior))
 
     rate, odds = F.coalesce("rate", F.lit(overall_rate)), F.coalesce("odds", F.lit(1.0))
     return (
@@ -51,14 +64,29 @@ def _timing() -> Column:
     return F.when(~is_scheduled, "manual").when(is_late, "late").otherwise("punctual")
 
 
-def _job_rate(failures: Column, runs: Column, overall_rate: float) -> Column:
-    return (failures + PRIOR_RUNS * overall_rate) / (runs + PRIOR_RUNS)
+def _best_prior(training: DataFrame, overall_rate: float, tested_after: datetime) -> _Prior:
+    is_test, failed = F.col("start_time") > instant(tested_after), F.col("failed")
+    jobs = training.groupBy("dag_id").agg(
+        F.count_if(~is_test).alias("runs"),
+        F.count_if(~is_test & failed).alias("failures"),
+        F.count_if(is_test & failed).alias("test_failures"),
+        F.count_if(is_test & ~failed).alias("test_successes"),
+    )
+
+    def squared_error(prior: _Prior) -> Column:
+        risk = prior.rate(F.col("failures"), F.col("runs"))
+        return F.zeroifnull(F.sum(F.col("test_failures") * (1 - risk) ** 2 + F.col("test_successes") * risk**2))
+
+    priors = [_Prior(overall_rate, runs) for runs in PRIOR_RUNS]
+    # Jobs without earlier runs get the overall rate from every prior, so they can't tell them apart.
+    errors = list(jobs.where("runs > 0").agg(*map(squared_error, priors)).first())
+    return priors[errors.index(min(errors))]
 
 
-def _odds_by_timing(cells: DataFrame, overall_rate: float) -> DataFrame:
+def _odds_by_timing(cells: DataFrame, prior: _Prior) -> DataFrame:
     """Per timing, the observed odds of failure over those expected from the jobs' rates alone."""
     job = Window.partitionBy("dag_id")
-    rate = _job_rate(F.sum("failures").over(job), F.sum("runs").over(job), overall_rate)
+    rate = prior.rate(F.sum("failures").over(job), F.sum("runs").over(job))
 
     def odds(failures: str) -> Column:
         return (F.sum(failures) + PRIOR_OUTCOMES) / (F.sum("runs") - F.sum(failures) + PRIOR_OUTCOMES)

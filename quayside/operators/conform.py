@@ -6,15 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import WHOLE_TYPES, fit
+from quayside.functions.numbers import WHOLE_TYPES, fit, is_number, parse_number
 from quayside.functions.times import instant, parse_time
 from quayside.operators.validation import first_broken_rule
 from quayside.schemas import ID, Field, TableSpec
 
-_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
-# A number like 1e-999999999 rounds to zero, but casting it would stall a task.
-_VANISHING = r"[eE]-0*[1-9]\d{4}"
-
 
 def conform(
     rows: DataFrame, spec: TableSpec, as_of: datetime, wording: Mapping[str, str] | None = None
@@ -37,7 +33,7 @@ def conform(
         if given_type != field.data_type:
             lost = given.isNotNull() & F.col(f"_typed_{field.name}").isNull()
             if _is_exact_number(field.data_type):
-                rules[f"{field.name}_out_of_range"] = lost & given.rlike(_NUMBER)
+                rules[f"{field.name}_out_of_range"] = lost & is_number(given)
             rules[f"{field.name}_unreadable"] = lost
 
     reason = first_broken_rule(_reworded(rules, wording or {}))
@@ -97,8 +93,7 @@ def _convert(value: Column, given_type: str, data_type: str) -> Column:
     if given_type == "string" and data_type == "timestamp":
         return parse_time(value)
     if given_type == "string" and _is_exact_number(data_type):
-        vanishes = value.contains("-") & value.rlike(_VANISHING) & value.rlike(_NUMBER)
-        return F.when(vanishes, "0").otherwise(value).try_cast(data_type)
+        return parse_number(value, data_type)
     return fit(value, data_type)
 
 

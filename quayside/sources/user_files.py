@@ -54,10 +54,15 @@ def check_users(files: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _field(path: str) -> Column:
-    """A user's string field. Only the rare value of another kind is read again, as it was written."""
-    element, names = F.col("user.element"), path.split(".")
-    written = F.from_json("user.text", "".join(f"struct<{name}:" for name in names) + "string" + ">" * len(names))
-    for name in names:
-        written = written[name]
-    is_set = json.text_at(element, f"$.{path}").isNotNull()
-    return F.coalesce(json.string_at(element, f"$.{path}"), F.when(is_set, written))
+    """A user's string field, or the JSON text of the rare value of another kind."""
+    element = F.col("user.element")
+    text, kind = json.text_at(element, f"$.{path}"), json.kind(json.value_at(element, f"$.{path}"))
+    written = F.col("user.text")
+    for name in path.split("."):
+        written = F.from_json(written, f"{name} string")[name]
+    # The variant has a number's exact digits, but only the text has a final ".0" and the order of keys.
+    return (
+        F.when(kind.isin(json.OBJECT, json.ARRAY), written)
+        .when((kind == json.DECIMAL) & ~text.contains(".") & written.contains("."), F.concat(text, F.lit(".0")))
+        .otherwise(text)
+    )

@@ -51,9 +51,10 @@ def _start(
         landed = absent_from(ledger.read(), landed, [feed.input_id])
 
     def spread_and_stage(batch: DataFrame, label: str) -> None:
-        # A few files would keep only a few cores busy, and shuffling bodies costs far less than parsing them.
+        # Spark cuts a small input into at most one split per core, and those without a row group stay empty.
+        # Shuffling the bodies costs far less than parsing them on a few cores.
         cores = warehouse.spark.sparkContext.defaultParallelism
-        stage(batch if batch.rdd.getNumPartitions() >= cores else batch.repartition(cores, feed.input_id), label)
+        stage(batch if batch.rdd.getNumPartitions() > cores else batch.repartition(cores, feed.input_id), label)
 
     return start_stream(warehouse, f"ingest_{feed.name}", landed, spread_and_stage, interval)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_values as json
 from quayside.functions.csv_text import split_fields, split_records
-from quayside.functions.numbers import exact_mean, fit, percent_change, percentage, size_label
+from quayside.functions.numbers import exact_mean, fit, parse_number, percent_change, percentage, size_label
 from quayside.functions.times import as_utc, parse_time
 from quayside.operators.union import literal_rows
 from tests.tables import at
@@ -50,6 +50,9 @@ def test_times_in_both_standards(apply):
         "2026-05-31T06:01:40,5": at("2026-05-31 06:01:40.5"),
         "2026-05-31T06:01:40.123456789Z": at("2026-05-31 06:01:40.123456"),
         "2026-05-31": at("2026-05-31"),
+        "2026-151T06:01:40Z": morning,
+        "2026-05-31T24:00:00Z": at("2026-06-01"),
+        "Sun, 31 May 2026 23:59:60 +0000": at("2026-06-01"),
     }
     assert dict(zip(cases, apply(parse_time, cases), strict=True)) == cases
 
@@ -85,6 +88,11 @@ def test_fit_rounds_halves_away_from_zero_and_nulls_overflow(apply):
     assert apply(lambda value: fit(value, "int"), numbers, "decimal(20,4)") == [3, -3, 2, None]
 
 
+def test_numbers_with_extreme_exponents(apply):
+    cases = {"1e2147483647": None, "1E+99999999999": None, "-1e-2147483648": 0, "0e50": 0, "0.5E1": 5, "xe-99999": None}
+    assert apply(lambda text: parse_number(text, "decimal(20,4)"), cases) == list(cases.values())
+
+
 def test_mean_is_rounded_once(spark):
     # The mean is 0.00499975, which Spark's avg gives as 0.005000.
     cents = spark.range(20_001).selectExpr("cast(if(id < 10000, 0.01, 0) as decimal(10,2)) as value")

@@ -252,14 +252,23 @@ def test_runs_are_logged_with_their_outcome(warehouse):
 def uninterrupted(spark, odd_export):
     warehouse = scratch_warehouse(spark, str(odd_export), attach=CYCLE_INPUTS)
     assert run_cycle(warehouse, str(odd_export), AS_OF)
+    return warehouse
+
+
+def outputs(warehouse):
     return [contents(warehouse.read(spec)) for spec in CYCLE_OUTPUTS]
 
 
+def statistics(warehouse):
+    return contents(warehouse.read(schemas.TABLE_STATS).drop("table_size_bytes"))
+
+
 def test_a_cycle_paused_again_and_again_ends_the_same(filled, odd_export, uninterrupted):
     for step in ("extract_rates", "upsert_rates", "derive_metrics"):
         assert not run_cycle(filled, str(odd_export), AS_OF, stop_after=step)
     assert run_cycle(filled, str(odd_export), AS_OF)
-    assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == uninterrupted
+    assert outputs(filled) == outputs(uninterrupted)
+    assert statistics(filled) == statistics(uninterrupted)
 
 
 def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, uninterrupted, crash_before_publishing):
@@ -268,7 +277,7 @@ def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, uninter
         with crash_before_publishing(spec):
             run_cycle(filled, str(odd_export), AS_OF)
     assert run_cycle(filled, str(odd_export), AS_OF)
-    assert [contents(filled.read(spec)) for spec in CYCLE_OUTPUTS] == uninterrupted
+    assert outputs(filled) == outputs(uninterrupted)
 
 
 def test_a_pause_does_not_hide_the_failure_of_the_step_beside_it(warehouse, tmp_path):

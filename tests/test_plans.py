@@ -103,6 +103,16 @@ def test_from_observations_to_gdp_per_capita(spark):
     ]
 
 
+def test_refreshing_a_metric_adds_to_its_lineage(spark):
+    lineages = {"gdp_per_capita_A_1": ["rates"], "gdp_per_capita_A_2": None, "other": ["x", "x"]}
+    stored = frame(spark, schemas.PROD_METRICS, [{"metric_name": n, "source_tables": s} for n, s in lineages.items()])
+    country = {"country_code": "A", "gdp_usd": 1, "population_total": 1}
+    countries = frame(spark, schemas.PROD_INDICATORS, [country | {"year": year} for year in (1, 2, 3)])
+    refreshed = values(metrics.refreshed_metrics(stored, countries, AS_OF), "metric_name", "source_tables")
+    derived = [metrics.COUNTRY_TABLE_LINEAGE]
+    assert [sources for _, sources in refreshed] == [["rates", *derived], derived, derived, ["x", "x"]]
+
+
 def test_on_equal_times_the_later_document_wins_over_any_id(spark):
     pair = {"base_currency": "USD", "target_currency": "EUR", "extraction_timestamp": AS_OF}
     staged = [pair | {"payload_id": payload, "rate": rate} for payload, rate in ((9, 1), (8, 2), (None, 3))]

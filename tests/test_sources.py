@@ -155,11 +155,13 @@ def test_user_fields_of_other_kinds_are_kept_as_json_text(spark):
     users = [
         {"id": 1, "username": "", "email": {"z": 1, "a": [True]}, "phone": 555.0, "company": {"name": 12}},
         {"id": 2, "username": False, "email": None, "phone": 5550100, "company": "Mill"},
+        {"id": 3, "username": 10**20, "email": 5551234567.0, "phone": 5551234567.5, "company": {"name": [1]}},
     ]
     checked = check_users(files(spark, "users", json.dumps(users, indent=2)), AS_OF)
     assert values(checked, "user_id", "username", "email", "phone", "company_name") == [
         (1, "", '{"z":1,"a":[true]}', "555.0", "12"),
         (2, "false", None, "5550100", None),
+        (3, str(10**20), "5551234567.0", "5551234567.5", "[1]"),
     ]
     assert [json.loads(raw) for raw in values(checked, "raw_response")] == users
 
