@@ -1,5 +1,6 @@
 """All jobs in the order in which they depend on each other."""
 
+import logging
 from datetime import datetime
 
 from quayside.functions.times import as_utc
@@ -14,6 +15,8 @@ from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import has_table, read_landed
 from quayside.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STEPS = (
     "extract_rates",
     "extract_indicators",
@@ -57,5 +60,6 @@ def run_cycle(warehouse: Warehouse, landing: str, as_of: datetime, stop_after: s
         load_warehouse(warehouse, as_of, progress)
         progress.once("monitor_health", health)
     except Stopped:
+        log.info("Paused after %s; start again with the same as_of to go on", stop_after)
         return False
     return True

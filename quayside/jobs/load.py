@@ -72,6 +72,7 @@ def load_warehouse(warehouse: Warehouse, as_of: datetime, progress: Progress | N
         )
         run(derive_metrics, PROD_METRICS)
     except Stopped:
+        # A pause is no failure, and the resumed run will log the statistics.
         raise
     except Exception:
         update_catalog()

@@ -1,7 +1,10 @@
+from pathlib import Path
+
 import pytest
 
 from quayside import schemas
-from quayside.cli import main
+from quayside.cli import COMMANDS, STREAMS, main
+from quayside.queries.index import all_queries
 from tests.tables import values
 
 AS_OF = ["--as-of", "2026-06-01T07:00:00Z"]
@@ -36,6 +39,30 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, sample_data, tmp_pat
     assert spark.read.parquet(str(tmp_path / "closing")).count() == loaded.count() > 0
 
 
+def test_a_new_warehouse_is_filled_from_landed_input_alone(warehouse, odd_export, capsys):
+    place, landing = ["--warehouse", warehouse.location], ["--landing", str(odd_export)]
+    main(["cycle", *place, *landing, *AS_OF, "--stop-after", "extract_rates"])
+    assert warehouse.read(schemas.PROD_RATES).isEmpty()
+    main(["cycle", *place, *landing, *AS_OF])
+    main(["extract_users", *place, *landing])
+    loaded = warehouse.read(schemas.PROD_RATES).count()
+
+    main(["backfill_rates", *place])
+    assert warehouse.read(schemas.PROD_RATES).count() > loaded > 0
+    countries = values(warehouse.read(schemas.PROD_INDICATORS).drop("loaded_at"))
+    main(["stream", "follow_indicators", *place])
+    assert values(warehouse.read(schemas.PROD_INDICATORS).drop("loaded_at")) == countries
+    main(["refresh_metrics", *place])
+    main(["list_unused", "prod_metrics", *place])
+    assert capsys.readouterr().out.count("/prod_metrics/data/") == 1
+    assert not warehouse.read(schemas.STAGED_USERS).isEmpty()
+
+
+def test_the_readme_names_every_command_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in (*COMMANDS, *STREAMS, *all_queries()) if f"`{name}" not in readme] == []
+
+
 def test_loose_files_are_staged_once_and_can_be_queried(warehouse, ready, tmp_path, capsys):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "ledger.csv").write_text("account,amount\n7,1.50\n")
