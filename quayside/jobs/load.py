@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.functions.times import instant
 from quayside.jobs.catalog import record_statistics
 from quayside.jobs.progress import Progress, Stopped
-from quayside.operators.merge import absent_from
+from quayside.operators.merge import absent_from, incoming, stored
 from quayside.plans import indicators, metrics, rates, staging
 from quayside.policy import INDICATOR_LOOKBACK, RATE_LOOKBACK
 from quayside.schemas import (
@@ -116,7 +116,7 @@ def upsert_indicators(warehouse: Warehouse, as_of: datetime) -> Counts:
 def derive_metrics(warehouse: Warehouse, as_of: datetime) -> Counts:
     """Insert GDP per capita under every name that the metrics table lacks. Stored metrics stay."""
     derived = metrics.gdp_per_capita_metrics(warehouse.read(PROD_INDICATORS), as_of)
-    load = warehouse.table(PROD_METRICS).extend(lambda stored: absent_from(stored, derived, PROD_METRICS.key))
+    load = warehouse.table(PROD_METRICS).extend(lambda current: absent_from(current, derived, PROD_METRICS.key))
     log.info("Inserted %d rows into %s", load.rows, PROD_METRICS.full_name)
     return {"inserted": load.rows, "updated": 0}
 
@@ -136,15 +136,19 @@ def merge_indicators(
     warehouse: Warehouse, wide: DataFrame, as_of: datetime, keeps_name: Column | None = None
 ) -> Counts:
     """Upsert pivoted indicators. Stored rows keep their name, or only those for which ``keeps_name`` holds."""
-    unfit = [f"{measure}_unfit" for measure in indicators.MEASURE_COLUMNS]
+    measures = indicators.MEASURE_COLUMNS
+    unfit = {f"{name}_unfit": incoming(f"{name}_unfit") for name in measures}
+    cleared = {f"{name}_cleared": stored(name).isNotNull() & incoming(name).isNull() for name in measures}
     counts = upsert_into(
         warehouse.table(PROD_INDICATORS),
         wide.withColumn("loaded_at", instant(as_of)),
         keep={"country_name": F.lit(True) if keeps_name is None else keeps_name},
-        counts={name: F.count_if(name) for name in unfit},
+        flags=unfit | cleared,
     ).counts
-    if dropped := {name: counts[name] for name in unfit if counts[name]}:
-        log.warning("Measures too large for their columns were stored as null: %s", dropped)
+    if found := {name: counts[name] for name in unfit if counts[name]}:
+        log.warning("Measures too large for their columns were stored as null: %s", found)
+    if found := {name: counts[name] for name in cleared if counts[name]}:
+        log.warning("Stored measures became null, since staging has no usable value for them: %s", found)
     return counts
 
 

@@ -24,13 +24,14 @@ def upsert(
     keys: Sequence[str],
     keep: Mapping[str, Column] | None = None,
     only_if: Column | None = None,
+    flags: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``target`` with ``source`` merged in. Both must be unique on ``keys``, which are never null.
 
     A matched row takes every column that ``source`` has, nulls included. ``keep`` exempts a column
     wherever its condition holds, and ``only_if`` exempts whole rows for which it doesn't. The added
-    column ``action`` is "insert", "update", or null for a row left as it was. Columns that only
-    ``source`` has are passed along.
+    column ``action`` is "insert", "update", or null for a row left as it was. Each of ``flags`` adds a
+    column that tells, for the inserted and updated rows, whether its condition holds.
     """
     keep = keep or {}
     old = target.withColumn("_is_stored", F.lit(True)).alias("stored")
@@ -48,8 +49,8 @@ def upsert(
 
     return old.join(new, list(keys), "full").select(
         *(merged(column) for column in target.columns),
-        *(column for column in source.columns if column not in target.columns),
         F.when(inserted, INSERT).when(updated, UPDATE).alias("action"),
+        *(F.when(inserted | updated, condition).alias(name) for name, condition in (flags or {}).items()),
     )
 
 

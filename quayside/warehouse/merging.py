@@ -49,13 +49,12 @@ def upsert_into(
     rows: DataFrame,
     keep: Mapping[str, Column] | None = None,
     only_if: Column | None = None,
-    counts: Mapping[str, Column] | None = None,
+    flags: Mapping[str, Column] | None = None,
 ) -> Load:
-    """Apply ``upsert`` on the table's key. The result counts the "inserted" and "updated" rows."""
+    """Apply ``upsert`` on the table's key. The result counts the "inserted", "updated" and flagged rows."""
     action = F.col("action")
-    counts = {"inserted": F.count_if(action == INSERT), "updated": F.count_if(action == UPDATE), **(counts or {})}
-    load = merge_into(table, rows, partial(upsert, keys=table.spec.key, keep=keep, only_if=only_if), counts=counts)
-    log.info(
-        "Inserted %d and updated %d rows of %s", load.counts["inserted"], load.counts["updated"], table.spec.full_name
-    )
+    counted = {"inserted": action == INSERT, "updated": action == UPDATE} | {name: F.col(name) for name in flags or {}}
+    merge = partial(upsert, keys=table.spec.key, keep=keep, only_if=only_if, flags=flags)
+    load = merge_into(table, rows, merge, counts={name: F.count_if(holds) for name, holds in counted.items()})
+    log.info("%s: %d rows inserted, %d updated", table.spec.full_name, load.counts["inserted"], load.counts["updated"])
     return load

@@ -144,6 +144,16 @@ def test_stale_staging_and_unfit_measures_only_warn(filled, caplog):
     assert "No recent rows" in caplog.text and "too large" in caplog.text
 
 
+def test_a_load_warns_when_it_clears_a_stored_measure(spark, warehouse, caplog):
+    countries = [{"country_code": code, "year": 2020, "gdp_usd": 100} for code in ("EGY", "SAU")]
+    population = {"country_code": "EGY", "year": 2020, "indicator_code": "SP.POP.TOTL", "value": 5}
+    warehouse.table(schemas.PROD_INDICATORS).append(frame(spark, schemas.PROD_INDICATORS, countries))
+    warehouse.table(schemas.STAGED_INDICATORS).append(frame(spark, schemas.STAGED_INDICATORS, [population]))
+    counts = load.upsert_indicators(warehouse, AS_OF)
+    assert {name: n for name, n in counts.items() if n} == {"rows": 2, "updated": 1, "gdp_usd_cleared": 1}
+    assert "became null" in caplog.text
+
+
 def test_a_failed_step_keeps_its_table_and_statistics_are_still_logged(filled, crash_before_publishing):
     rates, countries, metrics = (values(filled.read(spec)) for spec in PRODUCTION)
     with crash_before_publishing(schemas.PROD_RATES):
