@@ -111,26 +111,23 @@ def _candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     text = F.col("text")
     texts = docs.select("doc_id", "text", F.col(repository).alias("repository"), F.col(owner).alias("owner"))
     scans = F.array(*(F.when(text.rlike(detector.pattern), _scan(text, detector)) for detector in DETECTORS))
-    scanned = texts.withColumn("scan", F.explode(F.array_compact(scans)))
-    keyed = scanned.withColumns({"text_hash": F.xxhash64("text"), "scan_id": F.monotonically_increasing_id()})
-    matches = keyed.select(
-        "doc_id", "text_hash", "repository", "owner", "scan_id", "scan.kind", "scan.shortest", F.posexplode("scan.matches")
-    )
+    scanned = texts.withColumn("scan", F.explode(F.array_compact(scans))).withColumn("text_hash", F.xxhash64("text"))
+    source = ["doc_id", "text_hash", "repository", "owner"]
+    matches = scanned.select(*source, "scan.kind", "scan.shortest", F.posexplode("scan.matches").alias("at", "match"))
 
-    value = F.col("col.value")
+    value = F.col("match.value")
     varied = F.size(F.array_distinct(F.split(value, ""))) >= _FEWEST_DISTINCT_CHARACTERS
-    measured = matches.withColumns(
-        {
-            "length": F.length(value),
-            "advance": F.length("col.before") + F.length("col.lead") + F.length(value),
-            "value_hash": F.sha2(value, 256),
-            "looks_live": varied & ~value.rlike(_PLACEHOLDER),
-        }
-    )
-    so_far = Window.partitionBy("scan_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    measures = {
+        "length": F.length(value),
+        "advance": F.length("match.before") + F.length("match.lead") + F.length(value),
+        "value_hash": F.sha2(value, 256),
+        "looks_live": varied & ~value.rlike(_PLACEHOLDER),
+    }
+    # Without repeated rows, a window holds the matches of one text.
+    measured = matches.withColumns(measures).drop("match").distinct()
+    so_far = Window.partitionBy(*source, "kind").orderBy("at")
     placed = measured.withColumn("end", F.sum("advance").over(so_far)).where("length >= shortest")
-    start = (F.col("end") - F.col("length")).alias("start")
-    return placed.select("doc_id", "text_hash", "repository", "owner", "kind", start, "end", "value_hash", "looks_live")
+    return placed.selectExpr(*source, "kind", "`end` - length as start", "`end`", "value_hash", "looks_live")
 
 
 def _scan(text: Column, detector: Detector) -> Column:
@@ -151,7 +148,8 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     def past(done: Column, span: Column) -> Column:
         between = F.concat(F.substr(text, done["upto"] + 1, span["start"] - done["upto"]), F.lit(mask))
         added = F.when(span["start"] >= done["upto"], between).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["upto"], span["end"]).alias("upto"))
+        upto = F.greatest(done["upto"], span["end"])
+        return F.struct(F.concat(done["text"], added).alias("text"), upto.alias("upto"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))
     return F.aggregate(spans, nothing, past, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))
