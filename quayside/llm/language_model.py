@@ -49,7 +49,11 @@ class _Totals(NamedTuple):
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, order: int = 3, tuning: Column | None = None, tokens_per_range: int = TOKENS_PER_RANGE
+    docs: DataFrame,
+    held_out: Column,
+    order: int = 3,
+    tuning: Column | None = None,
+    tokens_per_range: int = TOKENS_PER_RANGE,
 ) -> DataFrame:
     """Learn from the rows where ``held_out`` is false, and score every row.
 
@@ -102,7 +106,7 @@ def _blocks(texts: DataFrame) -> DataFrame:
 
 
 def _ngram_counts(blocks: DataFrame, n: int, n_ranges: int) -> DataFrame:
-    """Per block and hash range, the ``training`` counts of the block's n-grams, and for tuning the ``retained`` ones."""
+    """Per block and hash range, its n-grams' ``training`` counts, and for tuning also their ``retained`` ones."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
@@ -125,7 +129,8 @@ def _ngram_counts(blocks: DataFrame, n: int, n_ranges: int) -> DataFrame:
         keys = np.concatenate([first + np.cumsum(part) for first, part in zip(firsts, steps, strict=True)])
         asked = Ragged.of_sizes(pa.array(keys).dictionary_encode().indices.to_numpy(), [len(part) for part in steps])
         counts, role = np.concatenate(counts), np.repeat(roles, asked.sizes)
-        training, retained = (np.bincount(asked.values, counts * kept) for kept in (role != _HELD_OUT, role == _RETAINED))
+        training = np.bincount(asked.values, counts * (role != _HELD_OUT))
+        retained = np.bincount(asked.values, counts * (role == _RETAINED))
         is_first = np.arange(len(roles)) == 0
         answers = {
             "training": [_pack(training[part]) for part in asked.lists()],

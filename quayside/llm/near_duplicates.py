@@ -203,8 +203,8 @@ def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
     others = bags.select(F.col("node").alias("other"), F.col("bag").alias("other_bag"))
     both = pairs.join(bags.select("node", "bag"), "node").join(others, "other")
-    overlap = F.size(F.array_intersect("bag", "other_bag"))
-    return both.where(overlap >= _overlap_needed(F.size("bag") + F.size("other_bag"), threshold)).select("node", "other")
+    needed = _overlap_needed(F.size("bag") + F.size("other_bag"), threshold)
+    return both.where(F.size(F.array_intersect("bag", "other_bag")) >= needed).select("node", "other")
 
 
 def _links_within_ids(copies: DataFrame) -> DataFrame:

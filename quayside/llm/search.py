@@ -92,12 +92,13 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
         group = slice(first, first + _QUERIES_AT_ONCE)
         for strip in strips:
+            to_beat = scores[group, -1]
             rows, columns, exact = _survivors(
-                asked[:, :, group], asked_rest[:, group], offered[:, :, strip], offered_rest[:, strip], scores[group, -1]
+                asked[:, :, group], asked_rest[:, group], offered[:, :, strip], offered_rest[:, strip], to_beat
             )
             found = candidate_ids[strip][columns]
             # Later candidates have higher ids, so they lose a tie.
-            better = (exact > scores[group, -1][rows]) & (found != query_ids[group][rows])
+            better = (exact > to_beat[rows]) & (found != query_ids[group][rows])
             _admit(scores[group], ids[group], rows[better], found[better], exact[better])
 
     rows, ranks = np.nonzero(scores != _NO_SCORE)

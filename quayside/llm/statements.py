@@ -1,4 +1,4 @@
-"""The results of corpus queries stated a second time, by brute force in DuckDB's SQL, for tests to compare them with."""
+"""Corpus queries stated a second time, by brute force in DuckDB's SQL, for tests to compare them with."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
@@ -8,7 +8,8 @@ WITH texts AS (
 ), split AS (
     SELECT is_item, id, regexp_extract_all(lower(text), '[^\x09-\x0D -/:-@\[-`{-~]+') AS words FROM texts
 ), shingles AS (
-    SELECT DISTINCT is_item, id, unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
+    SELECT DISTINCT is_item, id,
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS shingle
     FROM split
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item

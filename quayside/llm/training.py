@@ -22,7 +22,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
 
     # Both broadcasts and the window hold at most max_rows rows.
     drawn = texts.join(F.broadcast(known.orderBy(*order).limit(max_rows)), "doc_id")
-    sizes = drawn.groupBy("doc_id", "label").agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes"))
+    n_bytes = F.sum(F.octet_length("text")).alias("bytes")
+    sizes = drawn.groupBy("doc_id", "label").agg(F.count("*").alias("rows"), n_bytes)
     so_far = Window.orderBy(*order)
     fits = (F.sum("rows").over(so_far) <= max_rows) & (F.sum("bytes").over(so_far) <= max_bytes)
     chosen = sizes.where((F.col("rows") <= max_rows) & (F.col("bytes") <= max_bytes)).withColumn("fits", fits)

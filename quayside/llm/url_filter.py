@@ -58,7 +58,8 @@ def train_url_model(
     Suffix statistics cover all pages and all labels. Null URLs and labels are ignored, and a URL with several labels
     takes the highest. Without any label, the model allows everything.
     """
-    known = stored(labels.dropna(subset=["url", "label"]).groupBy("url").agg(F.max("label").alias("label")), "url-labels")
+    by_url = labels.select("url", "label").dropna().groupBy("url")
+    known = stored(by_url.agg(F.max("label").alias("label")), "url-labels")
     overall = known.agg(F.zeroifnull(F.avg("label"))).first()[0]
     blocked_share = (F.sum("label") + _PRIOR_LABELS * overall) / (F.count("*") + _PRIOR_LABELS)
     labelled = _parsed(known).groupBy("suffix").agg((blocked_share - overall).alias("suffix_excess"))

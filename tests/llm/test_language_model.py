@@ -25,7 +25,8 @@ class PlainModel:
 
     def __init__(self, texts, order):
         self.order = order
-        seen = [(context, token) for text in texts for token, contexts in histories(text, order) for context in contexts]
+        events = [event for text in texts for event in histories(text, order)]
+        seen = [(context, token) for token, contexts in events for context in contexts]
         self.ngrams, self.contexts = Counter(seen), Counter(context for context, _ in seen)
         self.vocabulary = len({token for _, token in seen})
 

@@ -42,7 +42,8 @@ def test_classifiers_get_held_out_labels_of_both_kinds_right(spark, sample_data,
     labels, rows = column(sample_data / "sf0.1", "labels", label), query(spark, str(sample_data / "sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
     for kind in (0, 1):
-        assert np.mean([row.predicted == kind for row in rows if row.held_out and labels.get(row.doc_id) == kind]) > 0.95
+        tested = [row for row in rows if row.held_out and labels.get(row.doc_id) == kind]
+        assert np.mean([row.predicted == kind for row in tested]) > 0.95
 
 
 def test_held_out_labels_are_not_learned_from(spark, small):

@@ -62,5 +62,6 @@ def test_trees_judge_unseen_urls_unless_a_rule_fits(spark, rng):
 
 
 def test_seed_labels_come_from_abuse_words_and_large_hosts(spark):
-    urls = ["http://big.example/1", "http://big.example/casino", "http://roads.example/", "http://a-casino7.example/", None]
+    urls = ["http://big.example/1", "http://big.example/casino"]
+    urls += ["http://roads.example/", "http://a-casino7.example/", None]
     assert dict(seed_labels(pages(spark, urls), trusted_hosts=1).collect()) == {urls[0]: 0, urls[1]: 0, urls[3]: 1}
