@@ -20,7 +20,8 @@ from quayside.llm.tokenization import token_pieces
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled documents, rejects. A null text is judged as an empty one."""
-    model = train_quality_model(docs, training_labels(spark, sf_dir, "quality"))
+    labelled = read_corpus_table(spark, sf_dir, "documents")
+    model = train_quality_model(labelled, training_labels(spark, sf_dir, "quality"))
     return keep_good(docs, model, QUALITY_THRESHOLD)
 
 
