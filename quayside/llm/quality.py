@@ -22,6 +22,8 @@ LONGEST_NGRAM = 3
 
 # Buckets with a fixed meaning. Every text has the first, so even an empty one has a mean.
 _END_OF_TEXT, _REPEATED_WORD = 0, 1
+# A repetition weighs as much as the other features of a typical word together.
+_FEATURES_PER_WORD = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -94,14 +96,15 @@ def features(texts: pa.Array) -> Iterator[Ragged]:
     yield Ragged(np.full(len(texts), _END_OF_TEXT, np.uint32), np.arange(len(texts) + 1))
     words = word_hashes(texts)
     yield Ragged(_bucket(words.values), words.offsets)
-
-    # All pairs of equal words share a bucket, so that stuttering is recognised in words never seen before.
     pairs = shingles(words, 2)
-    firsts = ranges(words.offsets[:-1], pairs.sizes)
-    repeated = words.values[firsts] == words.values[firsts + 1]
-    yield Ragged(np.where(repeated, _REPEATED_WORD, _bucket(pairs.values)), pairs.offsets)
+    yield Ragged(_bucket(pairs.values), pairs.offsets)
     yield from _character_ngrams(texts)
 
+    # All pairs of equal words also share one bucket, so that stuttering is recognised in words never seen before.
+    firsts = ranges(words.offsets[:-1], pairs.sizes)
+    repeats = pairs.where(words.values[firsts] == words.values[firsts + 1]).sizes * _FEATURES_PER_WORD
+    yield Ragged.of_sizes(np.full(repeats.sum(), _REPEATED_WORD, np.uint32), repeats)
+
 
 def _character_ngrams(texts: pa.Array) -> Iterator[Ragged]:
     """For each n, the n-gram that ends at each character. Blanks pad every text, so none sees its neighbour."""
