@@ -19,20 +19,70 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import WorkTables, stored
+from quayside.llm.arrays import Ragged
+from quayside.llm.tables import WorkTables, shuffle_partitions, stored
 
-ROWS_PER_RANGE = 1_000_000
-# Bounds the table of ranges, which is broadcast, at 2 * capacity * MAX_RANGES_PER_SIZE rows.
-MAX_RANGES_PER_SIZE = 512
+# A size is split into a power of two of ranges, up to this many.
+_MOST_RANGES = 2**12
+_ROWS_PER_FILE = 100_000
 
-# The kinds of state rows. A gap sorts before the pieces of its own size, since they fit into it.
+# The kinds of state rows. A gap sorts before the pieces of its own size, since they fit into it. A row's id names its
+# piece, or a gap's sequence.
 _GAP, _WAITING, _PLACED = 0, 1, 2
 
+# Counts the rows of each range. A size gets as many ranges as its rows fill, and a row's id picks one of them.
+_CENSUS = f"""
+WITH finest AS (
+    SELECT kind, size, id % {_MOST_RANGES} AS split, count(*) AS n_rows
+    FROM {{state}} WHERE kind != {_PLACED} GROUP BY ALL
+), sized AS (
+    SELECT *, ceil(sum(n_rows) OVER (PARTITION BY kind, size) / {{rows_per_range}}) AS n_ranges FROM finest
+)
+SELECT kind, size, split % bigint(pow(2, ceil(log2(n_ranges)))), sum(n_rows) FROM sized GROUP BY ALL
+"""
+
+# Gives the next state, together with the pieces just placed. The sweep passes a level at most twice per size, so a
+# level has at most 2 * capacity rows.
+_SUPERSTEP = f"""
+WITH unsettled AS (
+    SELECT kind, id, size FROM {{state}} WHERE kind != {_PLACED}
+    UNION ALL
+    SELECT {_GAP}, id, {{capacity}} FROM {{opened}}
+), ranged AS (
+    SELECT /*+ BROADCAST(sizes) */ kind, id, size, slots, int(id % cardinality(carries)) AS split,
+        carries[split] AS carry, floors[split] AS floor
+    FROM unsettled JOIN {{sizes}} AS sizes USING (kind, size)
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY kind, size, split ORDER BY id) AS rank FROM ranged
+), swept AS (
+    SELECT *, carry + if(kind = {_GAP}, rank * slots, 1 - rank) AS top FROM ranked
+), matched AS (
+    SELECT kind, id, size, lag(id) OVER on_level AS sequence, lag(size) OVER on_level AS gap
+    FROM (SELECT *, explode(sequence(greatest(top - slots, floor) + 1, top)) AS level FROM swept WHERE top > floor)
+    WINDOW on_level AS (PARTITION BY level ORDER BY size DESC, kind)
+), filled AS (
+    SELECT *, gap - sum(size) OVER in_sequence AS free, lead(id) OVER in_sequence IS NULL AS is_last
+    FROM matched
+    WHERE kind = {_WAITING}
+    WINDOW in_sequence AS (PARTITION BY sequence ORDER BY size DESC, id)
+), changed (kind, id, size, sequence, offset) AS (
+    SELECT stack(
+        2,
+        {_PLACED}, id, size, sequence, {{capacity}} - free - size,
+        {_GAP}, sequence, if(is_last, free, 0), 0L, 0L
+    )
+    FROM filled
+)
+SELECT * FROM changed WHERE size > 0
+UNION ALL
+SELECT kind, id, size, 0, 0 FROM swept WHERE top <= floor
+"""
+
 
-def pack(pieces: DataFrame, capacity: int, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Set ``sequence_id`` and ``offset`` on rows that have a ``length``. A sequence is filled without holes from 0.
 
     Every row is placed by itself, repeated rows too. One whose length is null or not within 1 to ``capacity`` gets
@@ -42,8 +92,8 @@ def pack(pieces: DataFrame, capacity: int, rows_per_range: int = ROWS_PER_RANGE)
     keyed = stored(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()), "pieces")
     short = keyed.where(F.col("length").between(1, capacity - 1))
     with WorkTables(pieces.sparkSession, "packing") as work:
-        waiting = short.select(*_state(_WAITING, F.col(key), F.col("length")))
-        places = stored(_best_fit(waiting, capacity, rows_per_range, work).toDF(key, "sequence_id", "offset"), "places")
+        waiting = short.selectExpr(f"{key} as id", "bigint(length) as size")
+        places = stored(_best_fit(waiting, capacity, work).toDF(key, "sequence_id", "offset"), "places")
 
     # A full piece is a sequence by itself and stays where it is. Negative ids keep these apart from the others.
     full = F.col("length") == capacity
@@ -59,70 +109,51 @@ def sequences(packed: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", joined.alias("ids"), F.col("parts.offset").alias("boundaries"))
 
 
-def _best_fit(state: DataFrame, capacity: int, rows_per_range: int, work: WorkTables) -> DataFrame:
-    """``id, sequence, offset`` of every waiting piece."""
-    spark, states, n_sequences = state.sparkSession, [state], 0
-    splits = min(state.count() // rows_per_range + 1, MAX_RANGES_PER_SIZE)
+def _best_fit(waiting: DataFrame, capacity: int, work: WorkTables) -> DataFrame:
+    """``id, sequence, offset`` for pieces with an ``id`` and a ``size``."""
+    spark, opened = waiting.sparkSession, range(0)
+    # The counts that are fetched and broadcast are thus at most two per size and two per shuffle partition.
+    rows_per_range = waiting.count() // shuffle_partitions(spark) + 1
+    states = [waiting.selectExpr(f"{_WAITING} as kind", "id", "size", "0L as sequence", "0L as offset")]
     while True:
-        unsettled = state.where(F.col("kind") != _PLACED).withColumn("split", F.col("id") % splits)
-        census = unsettled.groupBy("kind", "size", "split").count().toArrow()
+        census = spark.sql(_CENSUS, state=states[-1], rows_per_range=rows_per_range).toArrow()
         counts = np.column_stack([column.to_numpy() for column in census.columns])
         if _WAITING not in counts[:, 0]:
-            placed = reduce(DataFrame.union, states).where(F.col("kind") == _PLACED)
-            return placed.select("id", "sequence", capacity - F.col("gap"))
+            return reduce(DataFrame.union, states).where(f"kind = {_PLACED}").select("id", "sequence", "offset")
 
-        opened = range(n_sequences, n_sequences + _sequences_needed(counts, capacity))
-        n_sequences = opened.stop
-        empty = spark.range(opened.start, opened.stop, numPartitions=splits)
-        empty = empty.select(*_state(_GAP, F.col("id"), F.lit(capacity)), (F.col("id") % splits).alias("split"))
+        opened = range(opened.stop, opened.stop + _sequences_needed(counts, capacity))
+        splits = min(2 ** (len(opened) // rows_per_range).bit_length(), _MOST_RANGES)
         added = [[_GAP, capacity, (opened.start + at) % splits, len(opened[at::splits])] for at in range(splits)]
-        carries = spark.createDataFrame(_carries(np.vstack([counts, added])))
-        state = work.store(_superstep(unsettled.union(empty).join(F.broadcast(carries), ["kind", "size", "split"])))
-        states.append(state)
-
-
-def _superstep(rows: DataFrame) -> DataFrame:
-    """Match pieces and gaps once, and return the next state together with the pieces just placed."""
-    is_gap, slots = F.col("kind") == _GAP, F.col("slots")
-    rank = F.row_number().over(Window.partitionBy("kind", "size", "split").orderBy("id")) - 1
-    swept = rows.withColumn("top", F.col("carry") + F.when(is_gap, (rank + 1) * slots).otherwise(-rank))
-    has_match = F.col("top") > F.col("floor")
-
-    # The sweep passes a level at most twice per size, so a level has at most 2 * capacity rows.
-    levels = F.sequence(F.greatest(F.col("top") - slots, F.col("floor")) + 1, F.col("top"))
-    on_level = Window.partitionBy("level").orderBy(F.desc("size"), "kind")
-    matches = (
-        swept.where(has_match)
-        .select("kind", "id", "size", F.explode(levels).alias("level"))
-        .withColumns({"sequence": F.lag("id").over(on_level), "gap": F.lag("size").over(on_level)})
-        .where(~is_gap)
-    )
-
-    in_sequence = Window.partitionBy("sequence").orderBy(F.desc("size"), "id")
-    filled = matches.withColumns(
-        {"left": F.col("gap") - F.sum("size").over(in_sequence), "is_last": F.lead("id").over(in_sequence).isNull()}
-    )
-    placed = F.struct(*_state(_PLACED, F.col("id"), F.col("size"), F.col("sequence"), F.col("left") + F.col("size")))
-    shrunk = F.when(F.col("is_last"), F.struct(*_state(_GAP, F.col("sequence"), F.col("left"))))
-    changed = filled.select(F.inline(F.array(placed, shrunk))).where("size > 0")
-    return swept.where(~has_match).select(changed.columns).union(changed)
+        n_files = int(counts[:, -1].sum()) // _ROWS_PER_FILE + 1
+        following = spark.sql(
+            _SUPERSTEP,
+            state=states[-1],
+            opened=spark.range(opened.start, opened.stop, numPartitions=min(splits, n_files)),
+            sizes=spark.createDataFrame(_carries(np.vstack([counts, added]))),
+            capacity=capacity,
+        )
+        states.append(work.store(following.coalesce(n_files)))
 
 
 def _sequences_needed(counts: np.ndarray, capacity: int) -> int:
-    """The fewest new sequences with which, for every length, there are places for all pieces at least that long."""
+    """The fewest new sequences with which, for every length, there are places for all pieces at least that long.
+
+    Once only short pieces wait, which mix in any order with little waste, there must also be room for their tokens.
+    """
     kind, size, _, count = counts.T
-    pieces = np.bincount(size, count * (kind == _WAITING), capacity + 1).astype(np.int64)
-    gaps = np.bincount(size, count * (kind == _GAP), capacity + 1).astype(np.int64)
-    pieces_from, gaps_from = np.cumsum(pieces[::-1])[::-1], np.cumsum(gaps[::-1])[::-1]
-    lacking = {length: pieces_from[length] - gaps_from[length::length].sum() for length in np.flatnonzero(pieces)}
-    return int(max(0, *(-(-places // (capacity // length)) for length, places in lacking.items())))
+    pieces, gaps = (np.bincount(size, count * (kind == k), capacity + 1).astype(np.int64) for k in (_WAITING, _GAP))
+    sizes, lengths = np.arange(capacity + 1), np.flatnonzero(pieces)
+    pieces_from, gaps_from, excess_from = (np.cumsum(it[::-1])[::-1] for it in (pieces, gaps, (pieces - gaps) * sizes))
+    lacking = pieces_from[lengths] - [gaps_from[length::length].sum() for length in lengths]
+    for_places, for_tokens = np.max(-(-lacking // (capacity // lengths))), -(-excess_from.max() // capacity)
+    return int(max(0, for_places, for_tokens if lengths[-1] <= capacity // 4 else 0))
 
 
 def _carries(counts: np.ndarray) -> pa.Table:
-    """What each range needs to know of the others. Gaps that no waiting piece fits are left out, and so closed.
+    """What the ranges of each size need to know of the others. Gaps that no piece fits are left out, and so closed.
 
-    ``slots`` is how many pieces a gap can take whichever it gets, ``carry`` the level at which the sweep enters the
-    range, and ``floor`` the level at and below which its rows find no match.
+    ``slots`` is how many pieces a gap can take whichever it gets. ``carries`` are the levels at which the sweep enters
+    the ranges, and ``floors`` the levels at and below which their rows find no match.
     """
     lengths = np.unique(counts[counts[:, 0] == _WAITING, 1])
     usable = counts[counts[:, 1] >= lengths[0]]
@@ -132,12 +163,11 @@ def _carries(counts: np.ndarray) -> pa.Table:
     after = np.cumsum(change)
     carry = after - change
     floor = np.where(kind == _GAP, np.minimum.accumulate(after[::-1])[::-1], np.minimum.accumulate(carry))
-    return pa.table({"kind": kind, "size": size, "split": split, "slots": slots, "carry": carry, "floor": floor})
-
 
-def _state(
-    kind: int, key: Column, size: Column, sequence: Column | None = None, gap: Column | None = None
-) -> list[Column]:
-    """A state row. ``id`` names a piece, or a gap's sequence. A placed piece also has the ``gap`` that it found."""
-    columns = {"kind": kind, "id": key, "size": size, "sequence": sequence, "gap": gap}
-    return [F.lit(value).cast("long").alias(name) for name, value in columns.items()]
+    # Any power of two above a size's highest split deals its ids to the same ranges.
+    lasts = np.flatnonzero(np.diff(2 * size - kind, append=0))
+    n_ranges = 2 ** np.frexp(split[lasts])[1]
+    listed = Ragged.of_sizes(np.zeros((2, n_ranges.sum()), np.int64), n_ranges)
+    listed.values[:, listed.offsets[np.searchsorted(lasts, np.arange(len(size)))] + split] = carry, floor
+    carries, floors = (Ragged(values, listed.offsets).to_arrow() for values in listed.values)
+    return pa.table([kind[lasts], size[lasts], slots[lasts], carries, floors], "kind size slots carries floors".split())

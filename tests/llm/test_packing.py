@@ -36,9 +36,9 @@ def count_sequences(rows, capacity):
     return len(by_sequence)
 
 
-def packed(spark, lengths, capacity, **options):
+def packed(spark, lengths, capacity):
     pieces = with_clashing_columns(spark.createDataFrame([(length,) for length in lengths], "length long").coalesce(3))
-    return pack(pieces, capacity, **options).collect()
+    return pack(pieces, capacity).collect()
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -63,7 +63,7 @@ def test_batches_with_one_kind_of_word_or_none(spark, texts):
 @pytest.mark.parametrize("shortest, longest", [(1, 100), (20, 45), (1, 4), (34, 34)])
 def test_packing_is_as_tight_as_sequential_best_fit(spark, rng, shortest, longest):
     lengths = [rng.randint(shortest, longest) for _ in range(1_500)]
-    rows = packed(spark, lengths, 100, rows_per_range=600)
+    rows = packed(spark, lengths, 100)
     assert Counter(row.length for row in rows) == Counter(lengths)
     assert count_sequences(rows, 100) <= 1.005 * best_fit_decreasing(lengths, 100) + 1
 
