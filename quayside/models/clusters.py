@@ -7,6 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.session import cached
+
 FEATURES = {
     "income": "ln(double(gdp_usd) / population_total)",
     "inflation": "double(inflation_rate)",
@@ -33,7 +35,8 @@ def economic_profiles(countries: DataFrame, k: int = 4) -> DataFrame:
     centres, means = [], []
     points = _standardised(complete)
     if not complete.isEmpty():
-        centres, means = _settle(points, _first_centres(points, k), k)
+        with cached(points.select(*FEATURES)) as features:
+            centres, means = _settle(features, _first_centres(features, k), k)
     own_distance = F.get(_squared_distances(means), F.col("cluster"))
     return points.withColumn("cluster", _nearest(centres)).select(
         "country_code", "year", "cluster", F.sqrt(own_distance).alias("distance")

@@ -4,16 +4,13 @@ Rates are compared on a logarithmic scale, where a hundredfold and a hundredth a
 and volatility are a median and a median deviation, because production holds outliers of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.latest import top_rows
 from quayside.operators.lookup import lookup
 from quayside.plans.rates import PAIR
 
-HISTORY_QUOTES = 60
-MIN_QUOTES = 3
-# Without a floor, the slightest move of a pegged currency would be infinitely unusual.
+# Without a floor, the slightest move of a pegged or rarely quoted currency would be infinitely unusual.
 MIN_VOLATILITY = 0.005
 SUSPECT_SCORE = 6.0
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
@@ -21,23 +18,13 @@ _DEVIATION_TO_SIGMA = 1.4826
 
 
 def pair_profiles(production: DataFrame) -> DataFrame:
-    """Each pair's ``usual_rate`` and ``volatility`` over its last positive quotes, if it has enough."""
-
-    def median(values: str) -> str:
-        return f"({values}[(n_quotes - 1) div 2] + {values}[n_quotes div 2]) / 2"
-
-    recent = top_rows(production.where("rate > 0"), [F.desc("effective_date")], HISTORY_QUOTES, per=PAIR)
-    return (
-        recent.groupBy(*PAIR)
-        .agg(F.count("*").alias("n_quotes"), F.sort_array(F.collect_list(F.ln("rate"))).alias("logs"))
-        .where(F.col("n_quotes") >= MIN_QUOTES)
-        .withColumn("level", F.expr(median("logs")))
-        .withColumn("deviations", F.sort_array(F.transform("logs", lambda log: F.abs(log - F.col("level")))))
-        .select(
-            *PAIR,
-            F.exp("level").alias("usual_rate"),
-            F.greatest(F.expr(median("deviations")) * _DEVIATION_TO_SIGMA, F.lit(MIN_VOLATILITY)).alias("volatility"),
-        )
+    """Each pair's ``usual_rate`` and ``volatility`` over all its positive quotes, of which there is one per day."""
+    logs = production.where("rate > 0").select(*PAIR, F.ln("rate").alias("log"))
+    centred = logs.withColumn("level", F.median("log").over(Window.partitionBy(*PAIR)))
+    deviation = F.median(F.abs(F.col("log") - F.col("level")))
+    return centred.groupBy(*PAIR).agg(
+        F.exp(F.max("level")).alias("usual_rate"),
+        F.greatest(deviation * _DEVIATION_TO_SIGMA, F.lit(MIN_VOLATILITY)).alias("volatility"),
     )
 
 

@@ -168,7 +168,12 @@ def test_anomaly_scores_adapt_to_each_pair_and_ignore_outliers_in_history(spark)
         ]
 
     history = quotes("PEG", [2] * 30 + [200, 0, -2]) + quotes("WLD", [random.lognormvariate(0, 0.1) for _ in range(40)])
+    history += quotes("OLD", [1.01**day for day in range(240)]) + quotes("TWO", [5, 5.01])
     cases = [
+        ("OLD", 1, "usual"),
+        ("OLD", round(1.01**239, 6), "usual"),
+        ("TWO", 5, "usual"),
+        ("TWO", 500, "suspect"),
         ("PEG", 2.01, "usual"),
         ("PEG", 2.3, "suspect"),
         ("PEG", 0, "not_positive"),
