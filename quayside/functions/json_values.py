@@ -1,34 +1,56 @@
-"""Strict JSON access through Spark's VARIANT type.
+"""Strict and exact JSON access through Spark's VARIANT type.
 
-Unlike ``from_json``, a variant tells an absent key from a null one, and ``2.5`` from ``"2.5"``.
+Unlike ``from_json``, a variant tells an absent key from a null one, and ``2.5`` from ``"2.5"``. It would turn a
+number with an exponent or very many digits into a double, so such numbers are carried through it as marked strings.
 """
 
+import json
 from uuid import uuid4
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType, VariantVal
+from pyspark.sql.variant_utils import VariantBuilder
 
 # The first three letters of the type names that ``schema_of_variant`` gives to JSON values.
 OBJECT, ARRAY, STRING, NULL, INTEGER, DECIMAL = "OBJ", "ARR", "STR", "VOI", "BIG", "DEC"
 
-# No sender can know this, so no body can pass off trailing text as the envelope's end.
-_END_MARK = uuid4().hex
+# No sender can know these, so no body can pass off a string as a number, or trailing text as the envelope's end.
+_NUMBER_MARK, _END_MARK, _TOO_LARGE_MARK = (f"#{uuid4().hex}" for _ in range(3))
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_SHORT_DECIMAL, _SHORT_INTEGER = r"-?+[\d.]{1,24}+(?![\d.eE])", r"(?:0|-?+[1-9]\d{0,23}+)(?![\d.eE])"
 
-def parse_body(body: Column) -> Column:
-    """A generator of one value per row: the parsed body in an envelope that ``unwrap`` opens.
+# Spark's parser refuses long keys, long strings and deep nesting. No shorter body can reach one of its limits.
+_SHORTEST_OVER_A_LIMIT = 2_000
+_LARGEST_VARIANT = 128 * 2**20
 
-    Spark ignores whatever follows the first JSON value, so the body is parsed as the first element
-    of an array whose second element proves that nothing else followed. Being a generator keeps the
-    optimizer from copying the parse into every later filter.
+
+def with_envelope(rows: DataFrame, as_written: bool = False) -> DataFrame:
+    """Add ``envelope``, which holds the parsed ``body`` for ``unwrap`` to take out.
+
+    Spark ignores whatever follows the first JSON value, so the body is parsed as the first element of an array whose
+    second element proves that nothing else followed. All numbers keep their exact value, and with ``as_written`` also
+    their spelling, such as ``1.50``. A long body that Spark's parser refuses may only be over one of its limits, and
+    gets a second try in Python. No other body leaves the JVM.
     """
-    envelope = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
-    return F.explode(F.array(F.try_parse_json(envelope)))
+    body, envelope = F.col("body"), F.col("envelope")
+    text = F.concat(F.lit("["), marked(body, as_written), F.lit(f',"{_END_MARK}"]'))
+    refused = F.when(envelope.isNull() & (F.octet_length(body) >= _SHORTEST_OVER_A_LIMIT), text)
+    # As generators, the parses aren't copied into every later filter by the optimizer.
+    parsed = rows.withColumn("envelope", F.explode(F.array(F.try_parse_json(text))))
+    return parsed.withColumn("envelope", F.explode(F.array(F.coalesce(envelope, _second_try(refused)))))
 
 
 def unwrap(envelope: Column) -> Column:
-    """The document inside the result of ``parse_body``; null if the body was null or malformed."""
-    return F.when(text_at(envelope, "$[1]") == _END_MARK, value_at(envelope, "$[0]"))
+    """The document inside an envelope; null if the body was null or malformed."""
+    return F.when(_mark(envelope) == _END_MARK, value_at(envelope, "$[0]"))
+
+
+def is_too_large(envelope: Column) -> Column:
+    """Whether a body may be well-formed, but is over 128 MB or nested about a thousand levels deep."""
+    return _mark(envelope).eqNullSafe(_TOO_LARGE_MARK)
 
 
 def value_at(document: Column, path: str) -> Column:
@@ -43,7 +65,7 @@ def elements_at(document: Column, path: str) -> Column:
 
 def text_at(document: Column, path: str, if_absent: str | None = None) -> Column:
     """The string at ``path``, or any other value as JSON text. JSON null gives null."""
-    text = F.try_variant_get(document, path, "string")
+    text = unmarked(F.try_variant_get(document, path, "string"))
     if if_absent is None:
         return text
     return F.coalesce(text, F.when(value_at(document, path).isNull(), if_absent))
@@ -51,7 +73,7 @@ def text_at(document: Column, path: str, if_absent: str | None = None) -> Column
 
 def string_at(document: Column, path: str) -> Column:
     """The JSON string at ``path``; null for a value of any other kind."""
-    return F.when(kind(value_at(document, path)) == STRING, text_at(document, path))
+    return F.when(kind(value_at(document, path)) == STRING, F.try_variant_get(document, path, "string"))
 
 
 def integer_at(document: Column, path: str) -> Column:
@@ -61,4 +83,50 @@ def integer_at(document: Column, path: str) -> Column:
 
 def kind(value: Column) -> Column:
     """Which kind of JSON value a variant holds, to compare with this module's constants."""
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    stored = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.when((stored == STRING) & value.cast("string").startswith(_NUMBER_MARK), DECIMAL).otherwise(stored)
+
+
+def marked(body: Column, as_written: bool = False) -> Column:
+    """A body with marked strings in place of the numbers whose value, or whose spelling, a parser would change."""
+    skipped = rf'(?:[^"\d-]++|{_STRING}|{_SHORT_INTEGER if as_written else _SHORT_DECIMAL})*+'
+    replaced = F.regexp_replace(body, rf"\G({skipped})({_NUMBER})(?=\s*+[,\]}}])", f'$1"{_NUMBER_MARK}$2"')
+    may_have_any = body.rlike(r"\d[.eE]|-0|\d{25}" if as_written else r"\d(?:[eE]|[\d.]{24})")
+    return F.when(may_have_any, replaced).otherwise(body)
+
+
+def unmarked(text: Column) -> Column:
+    """The text of a value from a ``marked`` body, with its numbers as they were written."""
+    restored = F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*+)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
+
+def _mark(envelope: Column) -> Column:
+    return F.try_variant_get(envelope, "$[1]", "string")
+
+
+def _second_try(refused: Column) -> Column:
+    too_large, size_limit = f'[null,"{_TOO_LARGE_MARK}"]', _LARGEST_VARIANT
+
+    class Builder(VariantBuilder):
+        def _get_integer_size(self, value: int) -> int:
+            """The format allows offsets of four bytes, which variants over 16 MB need."""
+            return max(1, -(-value.bit_length() // 8))
+
+    @F.udf(VariantType(), useArrow=False)
+    def parse_refused_body(text: str | None) -> VariantVal | None:
+        if text is None:
+            return None
+        try:
+            # Unlike Python, JSON has no NaN or Infinity, and int refuses them.
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return None
+        except RecursionError:
+            return VariantVal.parseJson(too_large)
+        try:
+            return VariantVal(*Builder(size_limit).build(text))
+        except (ValueError, RecursionError):
+            return VariantVal.parseJson(too_large)
+
+    return parse_refused_body(refused)

@@ -1,5 +1,6 @@
 """Timestamps: literals, lookback predicates and the formats that providers send."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -17,11 +18,16 @@ ZONE_OFFSETS = {
 RFC_2822 = "d MMM yyyy HH:mm[:ss][ XX]"
 ISO_8601 = (
     "yyyy-MM-dd['T'HH[:mm[:ss[.SSSSSS]]][XXX][X]]",
-    "yyyy-DDD'T'HH[:mm[:ss[.SSSSSS]]][XXX][X]",
+    "yyyy-DDD['T'HH[:mm[:ss[.SSSSSS]]][XXX][X]]",
     "yyyyMMdd['T'HH[mm[ss[.SSSSSS]]][X]]",
+    "yyyyDDD['T'HH[mm[ss[.SSSSSS]]][X]]",
 )
-# The end of a day and a leap second, which Spark doesn't read, both come one second after 23:59:59.
-_END_OF_DAY = r"(?<=[T ])(24:00:00|23:59:60)"
+# Forms that Spark has no pattern for: the end of a day, a leap second in any zone, a day of a week, and a fraction
+# of an hour or of a minute.
+_END_OF_DAY = r"(?<=\dT)24(?=(:?00){0,2}(\.0+)?([Z+-]|$))"
+_LEAP_SECOND = r"(?<=\d\d:(?:14|29|44|59):|T\d\d(?:14|29|44|59))60"
+_WEEK_DATE = r"^(\d{4})(-?)W(\d\d)\2([1-7])"
+_COARSE_FRACTION = r"(T\d\d)(:?\d\d)?(\.\d+)"
 # Spark would read year 0 and signed years, which most clients can't represent.
 _UNREAL_YEAR = r"^\s*([+-]|0000)|\s(0000|[+-]\d+)\s+\d"
 
@@ -60,15 +66,35 @@ def is_recent(time: str, as_of: datetime, lookback: timedelta) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """Read an RFC 2822 or ISO 8601 time, except week dates; null for anything else. No zone means UTC."""
-    tidy = F.upper(F.trim(F.regexp_replace(F.when(~text.rlike(_UNREAL_YEAR), text), r"\s+", " ")))
-    within_day = F.regexp_replace(tidy, _END_OF_DAY, "23:59:59")
-    iso = _plain_iso_8601(within_day)
-    parsed = F.coalesce(
-        F.try_to_timestamp(_plain_rfc_2822(within_day), F.lit(RFC_2822)),
-        *(F.try_to_timestamp(iso, F.lit(pattern)) for pattern in ISO_8601),
-    )
-    return F.timestamp_add("second", text.rlike(f"(?i){_END_OF_DAY}").cast("int"), parsed)
+    """Read an RFC 2822 or ISO 8601 time; null for anything else. No zone means UTC."""
+
+    def parse(tidy: Column) -> Column:
+        ordinary = F.regexp_replace(tidy, _LEAP_SECOND, "59")
+        rfc_2822 = F.try_to_timestamp(_plain_rfc_2822(ordinary), F.lit(RFC_2822))
+        parsed = F.coalesce(rfc_2822, _once(_plain_iso_8601(ordinary), _parse_iso_8601))
+        return F.timestamp_add("second", tidy.rlike(_LEAP_SECOND).cast("int"), parsed)
+
+    return _once(F.upper(F.trim(F.regexp_replace(F.when(~text.rlike(_UNREAL_YEAR), text), r"\s+", " "))), parse)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _parse_iso_8601(text: Column) -> Column:
+    year, dash, week, weekday = (F.regexp_extract(text, _WEEK_DATE, group) for group in range(1, 5))
+    # Week 1 is the one with 4 January.
+    first_monday = F.trunc(F.concat(year, F.lit("-01-04")).try_cast("date"), "week")
+    day = F.date_add(first_monday, 7 * week.try_cast("int") + weekday.try_cast("int") - 8)
+    calendar_date = F.when(F.weekofyear(day) == week.try_cast("int"), F.replace(day.cast("string"), F.lit("-"), dash))
+    dated = F.when(text.contains("W"), F.regexp_replace(text, F.lit(_WEEK_DATE), calendar_date)).otherwise(text)
+
+    plain = F.regexp_replace(F.regexp_replace(dated, _END_OF_DAY, "00"), _COARSE_FRACTION, "$1$2")
+    parsed = _once(plain, lambda it: F.coalesce(*(F.try_to_timestamp(it, F.lit(pattern)) for pattern in ISO_8601)))
+    minutes, fraction = (F.regexp_extract(text, _COARSE_FRACTION, group) for group in (2, 3))
+    seconds = F.zeroifnull(fraction.try_cast("decimal(6,6)")) * F.when(minutes == "", 3600).otherwise(60)
+    return parsed + F.make_dt_interval(days=text.rlike(_END_OF_DAY).cast("int"), secs=seconds)
 
 
 def _plain_rfc_2822(text: Column) -> Column:

@@ -16,12 +16,12 @@ def parse_pages(pages: DataFrame, endpoint: str) -> DataFrame:
     """One endpoint's pages with their ``records``, null if unusable, and the ``stated_pages`` count."""
     document = json.unwrap(F.col("envelope"))
     return (
-        pages.where(F.col("endpoint") == endpoint)
-        .withColumn("envelope", json.parse_body(F.col("body")))
+        json.with_envelope(pages.where(F.col("endpoint") == endpoint))
         .withColumns(
             {
                 "records": json.elements_at(document, "$[1]"),
                 "stated_pages": json.integer_at(document, "$[0].pages"),
+                "too_large": json.is_too_large(F.col("envelope")),
             }
         )
         .drop("envelope")
@@ -45,7 +45,7 @@ def check_pages(pages: DataFrame, as_of: datetime) -> DataFrame:
     """
     rows = _flatten(pages).withColumn("lacks_value", F.expr("value is null and record_no is not null"))
     checked = conform(rows, STAGED_INDICATORS, as_of)
-    raw = F.when(F.col("reason").isNotNull(), F.coalesce("raw", F.to_json("record")))
+    raw = F.when(F.col("reason").isNotNull(), F.coalesce("raw", json.unmarked(F.to_json("record"))))
     return checked.withColumn("raw", raw).drop("record")
 
 
@@ -91,7 +91,7 @@ def _flatten(pages: DataFrame) -> DataFrame:
             F.when(F.col("date").rlike(r"^\d{1,4}\z"), F.col("date").try_cast("int")).alias("year"),
             json.text_at(record, "$.value").alias("value"),
             F.col("fetched_at").alias("extraction_timestamp"),
-            F.when(F.col("unreadable"), "unreadable_page").alias("reason"),
+            F.when(F.col("too_large"), "page_too_large").when(F.col("unreadable"), "unreadable_page").alias("reason"),
             "raw",
         )
     )

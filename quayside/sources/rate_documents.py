@@ -17,12 +17,10 @@ INVALID_DOCUMENT, BATCH_HELD_BACK = "invalid_document", "batch_held_back"
 
 _TIME_PATH = "$.time_last_update_utc"
 # What the rates may look like as text when there are none.
-_NO_RATES = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
+_NO_RATES = r'^(null|false|""|\[]|\{}|-?0(\.0+)?([eE].*)?)$'
 _ENTRY_REASONS = {
     "base_currency_too_long": "base_too_long",
     "target_currency_too_long": "target_too_long",
-    # A valid document holds only numbers, so an unreadable one was too large even for a double.
-    "rate_unreadable": "rate_out_of_range",
 }
 
 
@@ -30,12 +28,12 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
     """Decode and validate landed documents, one row each.
 
     ``errors`` lists the rules a document breaks, and ``reason`` is set if there are any. ``rates`` maps
-    target codes to the text of their values. ``extraction_timestamp`` is the provider's update time,
+    target codes to the marked text of their values. ``extraction_timestamp`` is the provider's update time,
     or the time of the fetch if the document has no such key.
     """
     document = F.col("document")
     decoded = (
-        payloads.withColumn("envelope", json.parse_body(F.col("body")))
+        json.with_envelope(payloads)
         .withColumn("document", json.unwrap(F.col("envelope")))
         .withColumns(
             {
@@ -47,6 +45,7 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
     )
     is_object = F.try_variant_get(document, "$", "struct<result:variant>").isNotNull()
     errors = F.when(is_object, broken_rules(_document_rules(document, F.col("rate_kinds"), min_rates)))
+    no_object = F.when(json.is_too_large(F.col("envelope")), "too_large").otherwise("unreadable")
     fetch_time = F.when(json.value_at(document, _TIME_PATH).isNull(), F.col("fetched_at"))
     return decoded.select(
         "payload_id",
@@ -58,7 +57,7 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
         F.array_size("rate_kinds").alias("n_rates"),
         "raw_time",
         fetch_time.otherwise(parse_time(F.col("time_text"))).alias("extraction_timestamp"),
-        errors.otherwise(F.array(F.lit("unreadable"))).alias("errors"),
+        errors.otherwise(F.array(no_object)).alias("errors"),
     ).withColumn("reason", F.when(F.size("errors") > 0, INVALID_DOCUMENT))
 
 
@@ -80,6 +79,7 @@ def check_entries(documents: DataFrame, as_of: datetime) -> DataFrame:
     """
     admitted_rates = F.when(F.col("reason").isNull(), F.col("rates"))
     entries = documents.select("*", F.explode_outer(admitted_rates).alias("target_currency", "raw_rate"))
+    entries = entries.withColumn("raw_rate", json.unmarked(F.col("raw_rate")))
     rate = F.expr("case raw_rate when 'true' then '1' when 'false' then '0' else raw_rate end")
     checked = conform(entries.drop("rates").withColumn("rate", rate), STAGED_RATES, as_of, _ENTRY_REASONS)
     bad_time = F.col("raw_time").isNotNull() & F.col("extraction_timestamp").isNull()
@@ -93,7 +93,7 @@ def _rates(document: Column, value_type: str) -> Column:
 def _document_rules(document: Column, kinds: Column, min_rates: int) -> Rules:
     """``kinds`` holds the JSON kind of each rate, and is null unless the rates are an object."""
     value = json.value_at(document, "$.rates")
-    is_empty = F.coalesce(F.array_size(kinds) == 0, F.to_json(value).isin(*_NO_RATES))
+    is_empty = F.coalesce(F.array_size(kinds) == 0, json.unmarked(F.to_json(value)).rlike(_NO_RATES))
     return {
         "missing_base_code": F.coalesce(json.string_at(document, "$.base_code"), F.lit("")) == "",
         "missing_rates": value.isNull() | is_empty,

@@ -18,31 +18,30 @@ def user_elements(files: DataFrame) -> DataFrame:
 
     A file that holds no array gives a single row with the ``reason`` "unreadable_file" and its body.
     """
+    element = F.col("user.element")
+    # A variant sorts keys, so the rare file with an object or array in one of the fields is also split as text.
+    is_rare = F.exists("element", lambda user: F.greatest(*(_is_nested(user, path) for path in USER_FIELDS.values())))
+    texts = F.when(is_rare, F.from_json(json.marked(F.col("body"), as_written=True), "array<string>"))
     arrays = (
-        files.where("kind = 'users'")
-        .withColumn("envelope", json.parse_body(F.col("body")))
-        .withColumns(
-            {
-                "element": json.elements_at(json.unwrap(F.col("envelope")), "$"),
-                # A variant sorts keys and writes 7.0 as 7, so the raw records are taken from the text.
-                "text": F.coalesce(F.from_json("body", "array<string>"), F.array()),
-            }
-        )
-        .withColumn("unreadable", F.col("element").isNull())
+        json.with_envelope(files.where("kind = 'users'"), as_written=True)
+        .withColumn("element", json.elements_at(json.unwrap(F.col("envelope")), "$"))
+        .withColumns({"text": F.coalesce(texts, F.array()), "unreadable": F.col("element").isNull()})
         .withColumn("body", F.when(F.col("unreadable"), F.col("body")))
     )
+    reason = F.when(json.is_too_large(F.col("envelope")), "file_too_large").when(F.col("unreadable"), "unreadable_file")
     users = F.posexplode_outer(F.arrays_zip("element", "text")).alias("record_no", "user")
     return (
-        arrays.select("*", users)
+        arrays.withColumn("reason", reason)
+        .select("*", users)
         .where("unreadable or record_no is not null")
         .select(
             "file_id",
             "record_no",
-            json.integer_at(F.col("user.element"), "$.id").alias("user_id"),
-            *(_field(path).alias(name) for name, path in USER_FIELDS.items()),
+            json.integer_at(element, "$.id").alias("user_id"),
+            *(_field(element, F.col("user.text"), path).alias(name) for name, path in USER_FIELDS.items()),
             F.col("landed_at").alias("extraction_timestamp"),
-            F.coalesce("user.text", F.to_json("user.element"), "body").alias("raw_response"),
-            F.when(F.col("unreadable"), "unreadable_file").alias("reason"),
+            F.coalesce(json.unmarked(F.to_json(element)), "body").alias("raw_response"),
+            "reason",
         )
     )
 
@@ -53,16 +52,12 @@ def check_users(files: DataFrame, as_of: datetime) -> DataFrame:
     return checked.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw_response")))
 
 
-def _field(path: str) -> Column:
+def _field(user: Column, written: Column, path: str) -> Column:
     """A user's string field, or the JSON text of the rare value of another kind."""
-    element = F.col("user.element")
-    text, kind = json.text_at(element, f"$.{path}"), json.kind(json.value_at(element, f"$.{path}"))
-    written = F.col("user.text")
     for name in path.split("."):
         written = F.from_json(written, f"{name} string")[name]
-    # The variant has a number's exact digits, but only the text has a final ".0" and the order of keys.
-    return (
-        F.when(kind.isin(json.OBJECT, json.ARRAY), written)
-        .when((kind == json.DECIMAL) & ~text.contains(".") & written.contains("."), F.concat(text, F.lit(".0")))
-        .otherwise(text)
-    )
+    return F.coalesce(F.when(_is_nested(user, path), json.unmarked(written)), json.text_at(user, f"$.{path}"))
+
+
+def _is_nested(user: Column, path: str) -> Column:
+    return json.kind(json.value_at(user, f"$.{path}")).isin(json.OBJECT, json.ARRAY)

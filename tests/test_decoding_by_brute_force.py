@@ -25,8 +25,8 @@ def seeded():
 
 def number() -> str:
     whole = str(random.randrange(10 ** random.choice([1, 3, 12, 13, 16, 17])))
-    fraction = "".join(random.choices("0459", k=random.choice([4, 5, 8, 9, 20])))
-    exponent = f"{random.randrange(10)}.5{random.choice('eE')}{random.randrange(-12, 18)}"
+    fraction = "".join(random.choices("0459", k=random.choice([4, 5, 8, 9, 20, 50])))
+    exponent = f"{random.randrange(10)}.{fraction}{random.choice('eE')}{random.randrange(-12, 18)}"
     return random.choice(["", "-"]) + random.choice([whole, f"{whole}.{fraction}", exponent])
 
 

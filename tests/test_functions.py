@@ -53,12 +53,24 @@ def test_times_in_both_standards(apply):
         "2026-151T06:01:40Z": morning,
         "2026-05-31T24:00:00Z": at("2026-06-01"),
         "Sun, 31 May 2026 23:59:60 +0000": at("2026-06-01"),
+        "2026-05-31T01:59:60+02:00": at("2026-05-31"),
+        "20260531T235960Z": at("2026-06-01"),
+        "2026-05-31T24:00Z": at("2026-06-01"),
+        "20260531T24+02": at("2026-05-31 22:00"),
+        "2026-W22-7T06:00:00Z": at("2026-05-31 06:00"),
+        "2026W227T060140Z": morning,
+        "2026-W01-1": at("2025-12-29"),
+        "2026-W53-7": at("2027-01-03"),
+        "2026151": at("2026-05-31"),
+        "2026-05-31T06,5Z": at("2026-05-31 06:30"),
+        "2026-05-31T08:01.25+02:00": at("2026-05-31 06:01:15"),
     }
     assert dict(zip(cases, apply(parse_time, cases), strict=True)) == cases
 
 
 def test_other_text_is_no_time(apply):
     texts = [None, "", "now", "2026", "2026-05", "06:01:40", "2026-02-30T00:00:00", "31 Mai 2026 06:01", "1780207300"]
+    texts += ["2025-W53-1", "2026-W00-1", "2026-W22-8", "2026-W227", "2026-05-31T24:00:01", "2026-05-31T06:01:60"]
     texts += ["2026-05-31T25:00:00", "2026-05-31T06:01:40 tomorrow", "Sun, 31 Jun 2026 06:01:40 +0000"]
     texts += ["0000-01-01T00:00:00Z", "+12026-05-31", "1 Jan 0000 00:00 +0000"]
     assert apply(parse_time, texts) == [None] * len(texts)
@@ -109,9 +121,10 @@ def test_only_whole_json_documents_are_read(spark):
     # The broken bodies are made up.
     broken = [None, "", " ", '{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1,}', "{'a':1}"]
     broken += ['{"a":NaN}', '{"a":01}', '{"a":1', "[1", '["a', '{"a":"two\nlines"}']
+    broken += ["{1e5:1}", "[1e]", "[1e5 1]", "[01e5]", "[+1e5]", "[1.e5]"]
+    broken += [f"{body}{' ' * 3_000}" for body in broken]
     bodies = literal_rows(spark, [(body,) for body in [*broken, ' {"a":1,\n"a":2}\n']], "body string")
-    parsed = bodies.select(json.parse_body(F.col("body")).alias("envelope"))
-    documents = parsed.select(F.to_json(json.unwrap(F.col("envelope"))))
+    documents = json.with_envelope(bodies).select(F.to_json(json.unwrap(F.col("envelope"))))
     assert [text for (text,) in documents.collect()] == [None] * len(broken) + ['{"a":2}']
 
 

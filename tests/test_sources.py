@@ -6,6 +6,7 @@ from decimal import Decimal
 from quayside.operators.conform import accepted, rejected
 from quayside.queries import AS_OF
 from quayside.schemas import LANDED_FILES
+from quayside.session import cached
 from quayside.sources.csv_files import check_csv_rows
 from quayside.sources.indicator_pages import catalog_entries, check_pages, indicator_records, with_values
 from quayside.sources.loose_files import read_loose_files
@@ -68,6 +69,9 @@ def test_rates_are_rounded_from_their_text(spark):
         "999999999999.999999995": None,
         "1e400": None,
         "1" + "0" * 60: None,
+        "1" * 1_002: None,
+        "1.23456789012345678912e11": Decimal("123456789012.34567891"),
+        "1.000000004" + "9" * 1_200: 1,
     }
     bodies = [with_literal(rate_body({"EUR": "?"}), text) for text in cases]
     entries = check_entries(parse_documents(payloads(spark, *bodies)), AS_OF).where("target_currency = 'EUR'")
@@ -96,6 +100,32 @@ def test_the_first_reason_is_given_with_the_raw_value(spark):
     assert set(values(long_base, "reason")) == {"base_too_long"}
 
 
+def test_bodies_beyond_the_limits_of_sparks_parser_follow_the_same_rules(spark):
+    long_key = "k" * 50_001
+    bodies = [
+        with_literal(rate_body({"EUR": "?"}, notice="n" * 20_000_001), "1.23456789012345678912e11"),
+        rate_body({long_key: 1}),
+        rate_body({long_key: 1})[:-1],
+        with_literal(rate_body(notice="?"), "[" * 5_000 + "]" * 5_000),
+    ]
+    with cached(check_entries(parse_documents(payloads(spark, *bodies)), AS_OF)) as checked:
+        highest = values(accepted(checked).groupBy("payload_id").max("rate"))
+        assert highest == [(1, Decimal("123456789012.34567891")), (2, 9.5)]
+        assert values(rejected(checked, AS_OF), "payload_id", "target_currency", "reason", "errors") == [
+            (2, long_key, "target_too_long", []),
+            (3, None, "invalid_document", ["unreadable"]),
+            (4, None, "invalid_document", ["too_large"]),
+        ]
+    assert values(indicator_records(pages(spark, page_body([record(**{long_key: 1})]))), "value") == ["1.5"]
+    users = check_users(files(spark, "users", json.dumps([{"id": 7, long_key: 1}])), AS_OF)
+    assert values(accepted(users), "user_id") == [7]
+
+
+def test_indicator_values_are_rounded_from_their_text(spark):
+    body = with_literal(page_body([record(value="?", date="1e3")]), "2.73609350000001234e13")
+    assert values(check_pages(pages(spark, body), AS_OF), "value", "year") == [(Decimal("27360935000000.1234"), None)]
+
+
 def test_pages_without_a_list_of_records_are_quarantined_whole(spark):
     whole = page_body([record()])
     bodies = [None, "[]", "[{}]", page_body(None), page_body({}), page_body("[{}]"), whole[:-1], whole + "]"]
@@ -163,7 +193,16 @@ def test_user_fields_of_other_kinds_are_kept_as_json_text(spark):
         (2, "false", None, "5550100", None),
         (3, str(10**20), "5551234567.0", "5551234567.5", "[1]"),
     ]
-    assert [json.loads(raw) for raw in values(checked, "raw_response")] == users
+    assert [json.loads(raw) for _, raw in values(checked, "user_id", "raw_response")] == users
+
+
+def test_numbers_in_user_records_stay_as_they_were_written(spark):
+    long = "0.12345678901234567890123"
+    user = f'{{"company":{{"name":-0}},"email":1.50,"id":1,"phone":1e2,"username":{{"a":[{long},"1e2"]}},"z":1e400}}'
+    checked = check_users(files(spark, "users", f"[{user}]"), AS_OF)
+    assert values(checked, "username", "email", "phone", "company_name", "raw_response") == [
+        (f'{{"a":[{long},"1e2"]}}', "1.50", "1e2", "-0", user)
+    ]
 
 
 def test_unreadable_user_files_are_quarantined_whole(spark):
