@@ -61,7 +61,8 @@ def revisions(staged: DataFrame) -> DataFrame:
 def outdated_measures(staged: DataFrame, production: DataFrame) -> DataFrame:
     """The measures for which production lacks, or differs from, the provider's newest figure.
 
-    The load keeps the largest value in staging, so a downward revision stays on this list after it.
+    The load keeps the largest value in staging, so a downward revision stays on this list after it. So does a
+    figure too large for its column, which the load stores as null.
     """
 
     def one_row_each(wide: DataFrame, name: str) -> DataFrame:
@@ -69,7 +70,7 @@ def outdated_measures(staged: DataFrame, production: DataFrame) -> DataFrame:
         return typed.unpivot(COUNTRY_YEAR, MEASURE_COLUMNS, "measure", name).where(F.col(name).isNotNull())
 
     return (
-        one_row_each(newest_values(staged), "newest_value")
+        one_row_each(_pivot(staged, OBSERVATION_ORDER, keeps_unfit=True), "newest_value")
         .join(one_row_each(production, "stored_value"), [*COUNTRY_YEAR, "measure"], "left")
         .where("newest_value is distinct from stored_value")
     )
@@ -103,7 +104,7 @@ def _is_wanted_value(indicators: Sequence[str], years: range) -> Column:
     return F.col("indicator_code").isin(*indicators) & in_years & F.col("value").isNotNull()
 
 
-def _pivot(staged: DataFrame, newest_by: Sequence[str]) -> DataFrame:
+def _pivot(staged: DataFrame, newest_by: Sequence[str], keeps_unfit: bool = False) -> DataFrame:
     wide = pivot_codes(
         staged.where("year is not null"),
         keys=COUNTRY_YEAR,
@@ -115,4 +116,6 @@ def _pivot(staged: DataFrame, newest_by: Sequence[str]) -> DataFrame:
     )
     fitted = {name: fit(F.col(name), PROD_INDICATORS.type_of(name)) for name in MEASURE_COLUMNS}
     unfit = {f"{name}_unfit": F.col(name).isNotNull() & value.isNull() for name, value in fitted.items()}
+    if keeps_unfit:
+        fitted = {name: F.coalesce(value, name) for name, value in fitted.items()}
     return wide.withColumns(fitted | unfit)

@@ -10,7 +10,7 @@ from quayside.functions.numbers import percent_change, ratio
 from quayside.functions.times import instant
 from quayside.operators.latest import latest_per_key
 from quayside.operators.lookup import lookup
-from quayside.operators.merge import UPDATE, upsert
+from quayside.operators.merge import upsert
 from quayside.operators.ordered import with_place
 from quayside.plans.rates import latest_rates
 from quayside.policy import ANCHOR_CURRENCY, BASE_CURRENCIES
@@ -36,8 +36,7 @@ def gdp_per_capita_metrics(countries: DataFrame, as_of: datetime) -> DataFrame:
 def refreshed_metrics(metrics: DataFrame, countries: DataFrame, as_of: datetime) -> DataFrame:
     """One row per metric name: its newest stored row, overwritten where GDP per capita can be derived.
 
-    Stored lineage is kept, and gains the country table where the value now comes from there.
-    ``previous_value`` and ``rows_before`` tell what was stored under the name.
+    A stored row keeps its lineage as it is. ``previous_value`` and ``rows_before`` tell what was stored under the name.
     """
     newest = latest_per_key(
         metrics,
@@ -45,12 +44,9 @@ def refreshed_metrics(metrics: DataFrame, countries: DataFrame, as_of: datetime)
         order=["calculated_at", "id"],
         values=["metric_value", "source_tables"],
         summaries=[F.count("*").alias("rows_before")],
-    ).withColumns({"previous_value": F.col("metric_value"), "previous_sources": F.col("source_tables")})
-    merged = upsert(newest, gdp_per_capita_metrics(countries, as_of), ["metric_name"])
-    all_sources = F.when(F.col("action") == UPDATE, F.array_union("previous_sources", "source_tables"))
-    return merged.withColumns(
-        {"source_tables": F.coalesce(all_sources, "source_tables"), "rows_before": F.zeroifnull("rows_before")}
-    ).drop("previous_sources")
+    ).withColumn("previous_value", F.col("metric_value"))
+    merged = upsert(newest, gdp_per_capita_metrics(countries, as_of), ["metric_name"], {"source_tables": F.lit(True)})
+    return merged.withColumn("rows_before", F.zeroifnull("rows_before"))
 
 
 def with_stored_gdp_per_capita(countries: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -106,13 +106,23 @@ def outcomes(runs: DataFrame) -> DataFrame:
 
 
 def stuck_attempts(runs: DataFrame, as_of: datetime, time_limit: timedelta = RUN_TIME_LIMIT) -> DataFrame:
-    """Attempts that began more than ``time_limit`` ago and were never logged as anything but running."""
+    """Attempts that began more than ``time_limit`` ago and were never logged as anything but running.
+
+    A final record is one with an end or with any other state, null included. It may lack its run or its start, so it
+    closes an attempt of its job by either: by the same start, or by the same run unless it is known to be earlier.
+    """
+    is_running = F.col("state").eqNullSafe(RUNNING) & F.col("end_time").isNull()
+    final = runs.where(~is_running)
+    last_known = F.coalesce("end_time", "start_time", instant(as_of))
+    ends = final.groupBy("dag_id", "run_id").agg(F.max(last_known).alias("last_end"))
     return (
-        runs.where(F.col("start_time") < instant(before(as_of, time_limit)))
+        runs.where(is_running & (F.col("start_time") < instant(before(as_of, time_limit))))
         .groupBy("dag_id", "run_id", "start_time")
-        .agg(F.bool_and(F.col("state") == RUNNING).alias("is_stuck"), F.max("recorded_at").alias("last_heard"))
-        .where("is_stuck")
-        .drop("is_stuck")
+        .agg(F.max("recorded_at").alias("last_heard"))
+        .join(final.select("dag_id", "start_time").distinct(), ["dag_id", "start_time"], "left_anti")
+        .join(ends, ["dag_id", "run_id"], "left")
+        .where("last_end is null or last_end < start_time")
+        .select("dag_id", "run_id", "start_time", "last_heard")
     )
 
 

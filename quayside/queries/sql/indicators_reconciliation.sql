@@ -1,11 +1,18 @@
-WITH paired AS (
-    SELECT country_code, year,
-        unnest(['gdp_usd', 'population_total', 'inflation_rate', 'unemployment_rate']) AS measure,
-        unnest([new.gdp_usd, new.population_total, new.inflation_rate, new.unemployment_rate]::DECIMAL(24, 4)[])
-            AS newest_value,
-        unnest([old.gdp_usd, old.population_total, old.inflation_rate, old.unemployment_rate]::DECIMAL(24, 4)[])
-            AS stored_value
-    FROM {{ indicators_pivot_newest }} AS new
-    LEFT JOIN prod_indicators AS old USING (country_code, year)
+WITH measures (indicator_code, measure, digits) AS (
+    VALUES ('NY.GDP.MKTP.CD', 'gdp_usd', 2), ('SP.POP.TOTL', 'population_total', 0),
+        ('FP.CPI.TOTL.ZG', 'inflation_rate', 4), ('SL.UEM.TOTL.ZS', 'unemployment_rate', 4)
+), newest AS (
+    SELECT country_code, year, measure,
+        (CASE digits WHEN 0 THEN round(value) WHEN 2 THEN round(value, 2) ELSE value END)::DECIMAL(24, 4)
+            AS newest_value
+    FROM staged_indicators JOIN measures USING (indicator_code)
+    WHERE year IS NOT NULL AND value IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY country_code, year, measure ORDER BY extraction_timestamp DESC NULLS LAST, id DESC
+    ) = 1
 )
-SELECT * FROM paired WHERE newest_value IS NOT NULL AND newest_value IS DISTINCT FROM stored_value
+SELECT newest.*,
+    (CASE measure WHEN 'gdp_usd' THEN gdp_usd WHEN 'population_total' THEN population_total
+        WHEN 'inflation_rate' THEN inflation_rate ELSE unemployment_rate END)::DECIMAL(24, 4) AS stored_value
+FROM newest LEFT JOIN prod_indicators USING (country_code, year)
+WHERE newest_value IS DISTINCT FROM stored_value

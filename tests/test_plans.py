@@ -26,7 +26,9 @@ REPORTS = {
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_never_pair_all_rows(spark, sample_data, name):
     plan = plan_of(REPORTS[name](spark, str(sample_data / "sf0.001")))
-    assert not [node for node in ("Python", "Pandas", "CartesianProduct", "NestedLoop") if node in plan]
+    assert not [node for node in ("Pandas", "CartesianProduct", "NestedLoop") if node in plan]
+    # The one exception is the second try at long bodies that Spark's parser refuses.
+    assert plan.count("Python") == plan.count("BatchEvalPython [parse_refused_body(CASE WHEN (isnull(envelope")
 
 
 def test_closing_rates_push_down_the_lookback_and_shuffle_once(spark, sample_data, settings_for_test):
@@ -38,7 +40,11 @@ def test_closing_rates_push_down_the_lookback_and_shuffle_once(spark, sample_dat
 
 @pytest.mark.parametrize("name", ["landed_rates", "rate_batch_gate", "indicator_record_errors", "users_current"])
 def test_bodies_are_parsed_once(spark, sample_data, name):
-    assert plan_of(REPORTS[name](spark, str(sample_data / "sf0.001"))).count("parseJson") == 1
+    plan = plan_of(REPORTS[name](spark, str(sample_data / "sf0.001")))
+    assert plan.count("parseJson") == 1
+    # A user file is split as text too, but only on the condition that a field holds an object or array.
+    assert plan.count("from_json(ArrayType") == plan.count("THEN from_json(ArrayType") == (name == "users_current")
+    assert ("from_json" in plan) == (name == "users_current")
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_data):
@@ -103,14 +109,14 @@ def test_from_observations_to_gdp_per_capita(spark):
     ]
 
 
-def test_refreshing_a_metric_adds_to_its_lineage(spark):
-    lineages = {"gdp_per_capita_A_1": ["rates"], "gdp_per_capita_A_2": None, "other": ["x", "x"]}
+def test_refreshing_a_metric_leaves_its_lineage_alone(spark):
+    lineages = {"gdp_per_capita_A_1": ["x", "x", None], "gdp_per_capita_A_2": None, "other": ["x", "x"]}
     stored = frame(spark, schemas.PROD_METRICS, [{"metric_name": n, "source_tables": s} for n, s in lineages.items()])
     country = {"country_code": "A", "gdp_usd": 1, "population_total": 1}
     countries = frame(spark, schemas.PROD_INDICATORS, [country | {"year": year} for year in (1, 2, 3)])
     refreshed = values(metrics.refreshed_metrics(stored, countries, AS_OF), "metric_name", "source_tables")
     derived = [metrics.COUNTRY_TABLE_LINEAGE]
-    assert [sources for _, sources in refreshed] == [["rates", *derived], derived, derived, ["x", "x"]]
+    assert [sources for _, sources in refreshed] == [["x", "x", None], None, derived, ["x", "x"]]
 
 
 def test_on_equal_times_the_later_document_wins_over_any_id(spark):
