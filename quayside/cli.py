@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import schemas
 from quayside.jobs import cycle, extract, maintenance
 from quayside.jobs.bootstrap import bootstrap
+from quayside.jobs.checked_import import TARGETS, import_export
 from quayside.jobs.load import load_warehouse
-from quayside.jobs.monitor import monitor_health
+from quayside.jobs.monitor import monitor_health, take_census
 from quayside.jobs.run_log import logged_run
 from quayside.policy import SITE_SEPARATOR, STAGING_RETENTION_DAYS
 from quayside.queries.index import all_queries
 from quayside.session import build_session
-from quayside.sources.loose_files import read_loose_files
 from quayside.sources.sizes import measured_tables
-from quayside.sources.tables import has_table, read_landed, stream_table, stream_writes
+from quayside.sources.tables import read_table, stream_table, stream_writes
 from quayside.streaming import boards, ingest, upserts
 from quayside.warehouse import Warehouse
 
@@ -33,6 +33,9 @@ COMMANDS = {
     "monitor_health": "check recent runs and table sizes",
     "cycle": "extract rates and indicators, load and monitor",
     "purge_staging": "expire old staged rows",
+    "load_and_purge": "upsert production, expire old staged rows and report the storage taken",
+    "census": "measure and check every stored table",
+    "import_export": "move another store's rates or indicators into production",
     "backfill_rates": "repair production rates from all of staging",
     "refresh_metrics": "merge repeated metrics and recalculate them",
     "compact": "merge a table's small files",
@@ -41,12 +44,7 @@ COMMANDS = {
     "query": "show or save a report, or try a job on a scratch copy",
     "sql": "show or save the result of a SQL query over the warehouse's tables",
 }
-EXTRACTIONS = {
-    "extract_rates": (extract.extract_rates, schemas.FX_PAYLOADS),
-    "extract_indicators": (extract.extract_indicators, schemas.INDICATOR_PAGES),
-    "extract_users": (extract.extract_users, schemas.LANDED_FILES),
-    "extract_csv_files": (extract.extract_csv_files, schemas.LANDED_FILES),
-}
+EXTRACTIONS = {feed.job: feed for feed in extract.EXTRACTIONS}
 STREAMS = {
     "ingest_rates": (ingest.ingest_rates, schemas.FX_PAYLOADS),
     "ingest_indicators": (ingest.ingest_indicators, schemas.INDICATOR_PAGES),
@@ -56,6 +54,7 @@ STREAMS = {
     "follow_checks": (boards.follow_checks, schemas.QUALITY_CHECKS),
 }
 TABLES = {spec.name: spec for spec in schemas.WAREHOUSE_TABLES}
+EXPORTS = {spec.name: spec for spec in TARGETS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -106,13 +105,16 @@ def _parser() -> ArgumentParser:
             command.add_argument("--landing", required=True, help="the location of the landed input")
         if name in ("compact", "list_unused"):
             command.add_argument("table", choices=TABLES)
+        if name in ("purge_staging", "load_and_purge"):
+            command.add_argument("--days", type=int, default=STAGING_RETENTION_DAYS, help="the retention")
         if name in ("query", "sql"):
             command.add_argument("--output", help="a new folder for the whole result; by default it is previewed")
 
     commands["bootstrap"].add_argument("--source", help="an export or warehouse to take existing rows from")
     commands["monitor_health"].add_argument("--catalog", help="an export with table_files; by default the own files")
     commands["cycle"].add_argument("--stop-after", choices=cycle.STEPS, help="pause here; the same --as-of resumes")
-    commands["purge_staging"].add_argument("--days", type=int, default=STAGING_RETENTION_DAYS, help="the retention")
+    commands["import_export"].add_argument("table", choices=EXPORTS)
+    commands["import_export"].add_argument("--source", required=True, help="the folder with the exported table")
     commands["sql"].add_argument("statement", help='such as "SELECT count(*) FROM prod_rates"')
 
     stream = commands["stream"]
@@ -137,6 +139,14 @@ def _run_job(warehouse: Warehouse, options: Namespace) -> None:
             cycle.run_cycle(warehouse, options.landing, as_of, options.stop_after)
         case "purge_staging":
             maintenance.purge_staging(warehouse, as_of, options.days)
+        case "load_and_purge":
+            maintenance.load_and_purge(warehouse, as_of, options.days).show()
+        case "census":
+            take_census(warehouse, as_of).show(1_000, truncate=False)
+        case "import_export":
+            export = EXPORTS[options.table]
+            lines = import_export(warehouse, read_table(spark, options.source, export), TARGETS[export], as_of)
+            lines.groupBy("outcome").count().show()
         case "backfill_rates":
             maintenance.backfill_rates(warehouse, as_of)
         case "refresh_metrics":
@@ -144,13 +154,7 @@ def _run_job(warehouse: Warehouse, options: Namespace) -> None:
         case "compact":
             maintenance.compact(warehouse, TABLES[options.table])
         case name:
-            extraction, spec = EXTRACTIONS[name]
-            extraction(warehouse, _landed(spark, options.landing, spec), as_of)
-
-
-def _landed(spark: SparkSession, landing: str, spec: schemas.TableSpec) -> DataFrame:
-    is_drop_folder = spec == schemas.LANDED_FILES and not has_table(spark, landing, spec)
-    return read_loose_files(spark, landing) if is_drop_folder else read_landed(spark, landing, spec)
+            extract.run_extraction(warehouse, EXTRACTIONS[name], options.landing, as_of)
 
 
 def _run_stream(warehouse: Warehouse, options: Namespace) -> None:

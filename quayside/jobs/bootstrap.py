@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from quayside.schemas import CORE_TABLES, TableSpec
 from quayside.session import in_parallel, scratch_folder
-from quayside.sources.tables import has_table, read_table, table_paths
+from quayside.sources.tables import has_table, read_table, table_path
 from quayside.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,10 @@ def scratch_warehouse(
     purge rewrites them, which then makes the copy and the change in one pass.
     """
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    # The files of a patched table don't add up to its rows, so it can't be read in place.
+    patched = [spec for spec in attach if spec.patched and Warehouse(spark, source).table(spec).exists()]
+    if copy or patched:
+        bootstrap(warehouse, source, [*copy, *patched])
     for spec in attach:
-        warehouse.table(spec).create(attached=table_paths(spark, source, spec))
-    if copy:
-        bootstrap(warehouse, source, copy)
+        warehouse.table(spec).create(attached=table_path(spark, source, spec))
     return warehouse

@@ -4,15 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from quayside.functions.times import or_now
 from quayside.operators.conform import count_violations, with_defaults
-from quayside.schemas import WAREHOUSE_TABLES, Field, TableSpec
+from quayside.schemas import WAREHOUSE_TABLES
 from quayside.session import checkpointed
 from quayside.warehouse import Table, Warehouse
-from quayside.warehouse.partitions import among, partitions_of
-from quayside.warehouse.table import scan
+from quayside.warehouse.table import spec_of
 
 MODES = ("append", "fail", "replace")
 
@@ -32,60 +30,34 @@ def write_table(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {', '.join(MODES)}")
-    table = open_table(warehouse, layer, name)
-    is_declared = table.spec in WAREHOUSE_TABLES
-    if not is_declared and (mode != "append" or not table.exists()):
-        table = warehouse.table(_spec_of(layer, name, rows.schema))
-    _check_columns(table, rows)
-    if is_declared:
-        # The rows that are checked must be the very ones that are written.
-        rows = checkpointed(with_defaults(rows, table.spec, or_now(as_of)))
-
-    def admitted(_stored: DataFrame) -> DataFrame:
-        """Called again whenever another writer gets in first."""
+    table = warehouse.table_named(layer, name)
+    with table.lock:
         if mode == "fail" and table.exists():
             raise TableExistsError(f"{table.spec.full_name} exists already")
-        if is_declared and (broken := _broken_rules(table, rows, is_added=mode != "replace")):
-            raise ValueError(f"Rows break the rules of {table.spec.full_name}: {broken}")
-        return table.clustered(rows)
-
-    return (table.rewrite(admitted) if mode == "replace" else table.extend(admitted)).rows
-
-
-def open_table(warehouse: Warehouse, layer: str, name: str) -> Table:
-    """A table by name, with its declared schema or else the one that it was last written with."""
-    if not (layer.isidentifier() and name.isidentifier()):
-        raise ValueError(f"{layer}.{name} is no valid table name")
-    for spec in WAREHOUSE_TABLES:
-        if (spec.layer, spec.name) == (layer, name):
-            return warehouse.table(spec)
-    ddl = warehouse.table(TableSpec(layer, name, ())).version().ddl
-    return warehouse.table(_spec_of(layer, name, StructType.fromDDL(ddl) if ddl else StructType()))
+        is_declared = table.spec in WAREHOUSE_TABLES
+        if not is_declared and (mode != "append" or not table.exists()):
+            table = warehouse.table(spec_of(layer, name, rows))
+        _check_columns(table, rows)
+        if is_declared:
+            # The rows that are checked must be the very ones that are written.
+            rows = checkpointed(with_defaults(rows, table.spec, or_now(as_of)))
+            if broken := _broken_rules(table, rows, is_added=mode != "replace"):
+                raise ValueError(f"Rows break the rules of {table.spec.full_name}: {broken}")
+        rows = table.clustered(rows)
+        return (table.rewrite(lambda _: rows) if mode == "replace" else table.append(rows)).rows
 
 
 def _check_columns(table: Table, rows: DataFrame) -> None:
-    known = scan(table.spark, table.spec, paths=[]).dtypes
+    known = table.read().dtypes
     if unknown := [" ".join(column) for column in rows.dtypes if column not in known]:
         raise ValueError(f"{table.spec.full_name} has no column {', '.join(unknown)}")
 
 
 def _broken_rules(table: Table, rows: DataFrame, is_added: bool) -> dict[str, int]:
     """The jobs rely on a declared table's limits and key, and on its ids being unique and rising."""
-    spec = table.spec
-    counts = dict(count_violations(rows, spec).collect())
-    if spec.key and is_added:
-        stored = table.read(among(partitions_of(rows, spec)))
-        counts["key_taken"] = rows.join(stored, list(spec.key), "left_semi").count()
-    if "id" in rows.columns:
-        is_new = F.col("id") > table.last_id() if is_added else F.lit(True)
-        counts["id_not_new"] = rows.agg(F.count("*") - F.count_distinct(F.when(is_new, F.col("id")))).first()[0]
+    counts = dict(count_violations(rows, table.spec).collect())
+    if is_added and table.spec.key:
+        counts["key_taken"] = rows.join(table.read(), list(table.spec.key), "left_semi").count()
+    if is_added and "id" in rows.columns:
+        counts["id_not_new"] = rows.where(F.col("id") <= table.last_id()).count()
     return {rule: n_rows for rule, n_rows in counts.items() if n_rows}
-
-
-def _spec_of(layer: str, name: str, schema: StructType) -> TableSpec:
-    return TableSpec(layer, name, tuple(Field(field.name, _ddl(field.dataType)) for field in schema))
-
-
-def _ddl(data_type: DataType) -> str:
-    """Unlike ``simpleString``, this quotes the names of nested fields."""
-    return StructType().add("value", data_type).toNullable().toDDL().removeprefix("value ")

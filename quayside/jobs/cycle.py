@@ -2,17 +2,21 @@
 
 import logging
 from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from quayside.functions.times import as_utc
 from quayside.jobs.bootstrap import bootstrap
-from quayside.jobs.extract import extract_indicators, extract_rates
-from quayside.jobs.load import load_warehouse
+from quayside.jobs.extract import extract_new_files, extract_rates
+from quayside.jobs.intake import INDICATORS, RATES, Extraction, Feed
+from quayside.jobs.load import load_table, load_warehouse
 from quayside.jobs.monitor import monitor_health
 from quayside.jobs.progress import Progress, Stopped
-from quayside.schemas import FX_PAYLOADS, INDICATOR_PAGES, TABLE_FILES
+from quayside.schemas import PROD_RATES, TABLE_FILES
 from quayside.session import in_parallel
 from quayside.sources.sizes import measured_tables
-from quayside.sources.tables import has_table, read_landed
+from quayside.sources.tables import has_table
 from quayside.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,23 +32,26 @@ STEPS = (
 )
 
 
-def run_cycle(warehouse: Warehouse, landing: str, as_of: datetime, stop_after: str | None = None) -> bool:
+def run_cycle(
+    warehouse: Warehouse, landing: str, as_of: datetime, stop_after: str | None = None, judge_batches: bool = True
+) -> bool:
     """Extract both feeds from the location ``landing``, load production, and check the warehouse's health.
 
     Starting again with the same ``as_of`` skips the finished steps, and a step that was cut off is safe
     to repeat. ``stop_after`` pauses the cycle once one of ``STEPS`` and any step running beside it are
     done. Returns whether the cycle ran to its end without pausing.
+
+    With ``judge_batches``, each extracted batch is logged as a run for monitoring to see, and if all new batches
+    of a feed failed, the cycle raises ``ExtractionFailed`` after its last step.
     """
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
     spark = warehouse.spark
     progress = Progress(spark, f"{warehouse.location}/_cycles/{as_utc(as_of):%Y%m%dT%H%M%S.%f}", stop_after)
 
-    def rates() -> int:
-        return extract_rates(warehouse, read_landed(spark, landing, FX_PAYLOADS), as_of).staged.rows
-
-    def indicators() -> int:
-        return extract_indicators(warehouse, read_landed(spark, landing, INDICATOR_PAGES), as_of).staged.rows
+    def extract(feed: Feed) -> Extraction:
+        step = partial(extract_new_files, warehouse, feed, landing, as_of, log_batches=judge_batches)
+        return Extraction(*progress.once(feed.job, step))
 
     def health() -> int:
         sizes = measured_tables(spark, landing) if has_table(spark, landing, TABLE_FILES) else None
@@ -52,14 +59,19 @@ def run_cycle(warehouse: Warehouse, landing: str, as_of: datetime, stop_after: s
 
     bootstrap(warehouse)
     try:
-        in_parallel(
-            spark,
-            lambda: progress.once("extract_rates", rates),
-            lambda: progress.once("extract_indicators", indicators),
-        )
+        rates, indicators = in_parallel(spark, partial(extract, RATES), partial(extract, INDICATORS))
         load_warehouse(warehouse, as_of, progress)
         progress.once("monitor_health", health)
     except Stopped:
         log.info("Paused after %s; start again with the same as_of to go on", stop_after)
         return False
+    if judge_batches:
+        rates.raise_if_failed(RATES)
+        indicators.raise_if_failed(INDICATORS)
     return True
+
+
+def run_rates_day(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> None:
+    """A day's work on rates alone: stage the new documents, and load production from the lookback of all staged."""
+    extract_rates(warehouse, payloads, as_of)
+    load_table(warehouse, PROD_RATES, as_of)

@@ -1,59 +1,123 @@
 """The extractions: from landed bodies to staging, with whatever can't be staged going to quarantine."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.jobs.intake import CSV_FILES, INDICATORS, RATES, USERS, Extraction, take_in, unhandled
+from quayside.jobs.catalog import record_statistics
+from quayside.jobs.intake import CSV_FILES, INDICATORS, RATES, USERS, Check, Extraction, Feed, take_in
+from quayside.operators.union import literal_rows
 from quayside.plans import page_quality
+from quayside.policy import FAILED
+from quayside.schemas import LANDED_FILES
 from quayside.session import cached, in_parallel
 from quayside.sources import csv_files, indicator_pages, rate_documents, user_files
+from quayside.sources.loose_files import read_loose_files
+from quayside.sources.tables import has_table, read_landed, table_path
 from quayside.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Tells a landed file from all others, and from itself before it was written anew.
+_FINGERPRINT = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
-def extract_rates(warehouse: Warehouse, payloads: DataFrame, as_of: datetime) -> Extraction:
+
+def extract_rates(warehouse: Warehouse, payloads: DataFrame, as_of: datetime, log_batches: bool = False) -> Extraction:
     """Stage the rates of new documents. One invalid document, new or earlier, holds back its whole batch."""
-    payloads = unhandled(warehouse, RATES, payloads)
-    with cached(rate_documents.parse_documents(payloads)) as documents:
-        earlier = warehouse.read(RATES.quarantine)
-        verdicts = documents.unionByName(earlier, allowMissingColumns=True)
-        with cached(rate_documents.spoilt_batches(verdicts)) as spoilt:
+
+    @contextmanager
+    def check(new: DataFrame) -> Iterator[DataFrame]:
+        failed_before = warehouse.read(RATES.control.batches).where(F.col("state") == FAILED).select("batch_id")
+        with (
+            cached(rate_documents.parse_documents(new)) as documents,
+            cached(rate_documents.spoilt_batches(documents).union(failed_before).distinct()) as spoilt,
+        ):
             # Once counted, the list has a known size, and Spark broadcasts it if that is small enough.
-            if n_spoilt := spoilt.count():
-                log.warning("%d batches have an invalid rate document and are held back", n_spoilt)
-            checked = rate_documents.check_entries(rate_documents.hold_back(documents, spoilt), as_of)
-            return take_in(warehouse, RATES, payloads, checked, as_of)
+            spoilt.count()
+            yield rate_documents.check_entries(rate_documents.hold_back(documents, spoilt), as_of)
+
+    return _extract(warehouse, RATES, payloads, check, as_of, log_batches)
 
 
-def extract_indicators(warehouse: Warehouse, pages: DataFrame, as_of: datetime) -> Extraction:
+def extract_indicators(
+    warehouse: Warehouse, pages: DataFrame, as_of: datetime, log_batches: bool = False
+) -> Extraction:
     """Stage the records with a value from new pages of all indicators. Validation only warns."""
-    pages = unhandled(warehouse, INDICATORS, pages)
-    with cached(indicator_pages.check_pages(pages, as_of)) as checked:
-        extraction, *_ = in_parallel(
-            warehouse.spark,
-            lambda: take_in(warehouse, INDICATORS, pages, indicator_pages.with_values(checked), as_of),
-            lambda: _warn_about_batches(indicator_pages.only_records(checked), pages),
-            lambda: _warn_about_catalogs(pages),
-        )
-    return extraction
 
+    @contextmanager
+    def check(new: DataFrame) -> Iterator[DataFrame]:
+        with cached(indicator_pages.check_pages(new, as_of)) as checked:
+            in_parallel(
+                warehouse.spark,
+                lambda: _warn_about_batches(indicator_pages.only_records(checked), new),
+                lambda: _warn_about_catalogs(new),
+            )
+            yield indicator_pages.with_values(checked)
+
+    return _extract(warehouse, INDICATORS, pages, check, as_of, log_batches)
 
-def extract_users(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> Extraction:
+
+def extract_users(warehouse: Warehouse, files: DataFrame, as_of: datetime, log_batches: bool = False) -> Extraction:
     """Stage the users of newly delivered user files."""
-    files = unhandled(warehouse, USERS, files.where("kind = 'users'"))
-    with cached(user_files.check_users(files, as_of)) as checked:
-        return take_in(warehouse, USERS, files, checked, as_of)
+    own = files.where("kind = 'users'")
+    return _extract(warehouse, USERS, own, lambda new: cached(user_files.check_users(new, as_of)), as_of, log_batches)
 
 
-def extract_csv_files(warehouse: Warehouse, files: DataFrame, as_of: datetime) -> Extraction:
+def extract_csv_files(warehouse: Warehouse, files: DataFrame, as_of: datetime, log_batches: bool = False) -> Extraction:
     """Stage the records of newly delivered CSV files."""
-    files = unhandled(warehouse, CSV_FILES, files.where("kind = 'csv'"))
-    with cached(csv_files.check_csv_rows(files, as_of)) as checked:
-        return take_in(warehouse, CSV_FILES, files, checked, as_of)
+    own, check = files.where("kind = 'csv'"), csv_files.check_csv_rows
+    return _extract(warehouse, CSV_FILES, own, lambda new: cached(check(new, as_of)), as_of, log_batches)
+
+
+EXTRACTIONS = {RATES: extract_rates, INDICATORS: extract_indicators, USERS: extract_users, CSV_FILES: extract_csv_files}
+
+
+def run_extraction(warehouse: Warehouse, feed: Feed, landing: str, as_of: datetime) -> Extraction:
+    """The scheduled job: extract what is new, log each batch as a run, and raise ``ExtractionFailed`` if all failed."""
+    extraction = extract_new_files(warehouse, feed, landing, as_of, log_batches=True)
+    extraction.raise_if_failed(feed)
+    return extraction
+
+
+def extract_new_files(
+    warehouse: Warehouse, feed: Feed, landing: str, as_of: datetime, log_batches: bool = False
+) -> Extraction:
+    """Extract a feed from the location ``landing``, without opening any file that an earlier run has worked off.
+
+    Files are told by path, size and modification time, so a late one counts whatever its ids and its age.
+    """
+    spark, seen = warehouse.spark, warehouse.table(feed.control.files)
+    is_drop_folder = feed.landing == LANDED_FILES and not has_table(spark, landing, feed.landing)
+    folder = landing if is_drop_folder else table_path(spark, landing, feed.landing)
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    unseen = listed.selectExpr(f"{_FINGERPRINT} as fingerprint").join(seen.read(), "fingerprint", "left_anti")
+    # This fetches one number per new file, less than Spark's own listing holds.
+    new = [fingerprint for (fingerprint,) in unseen.collect()]
+
+    if is_drop_folder:
+        landed = read_loose_files(spark, landing, files=_among_files(new))
+    else:
+        landed = read_landed(spark, landing, feed.landing, _among_files(new))
+    extraction = EXTRACTIONS[feed](warehouse, landed, as_of, log_batches)
+    seen.append(literal_rows(spark, zip(new), seen.spec.ddl).coalesce(1))
+    return extraction
+
+
+def _among_files(fingerprints: list[int]) -> Column:
+    """Spark applies this filter to its list of files."""
+    return F.expr(f"{_FINGERPRINT} in ({', '.join(map(str, fingerprints))})") if fingerprints else F.lit(False)
+
+
+def _extract(
+    warehouse: Warehouse, feed: Feed, landed: DataFrame, check: Check, as_of: datetime, log_batches: bool
+) -> Extraction:
+    extraction = take_in(warehouse, feed, landed, check, as_of, log_batches)
+    record_statistics(warehouse, [feed.staging], as_of, {feed.staging: extraction.rows_staged})
+    return extraction
 
 
 def _warn_about_batches(records: DataFrame, pages: DataFrame) -> None:

@@ -1,94 +1,209 @@
-"""What all extractions share: finding new input, and storing each input's rows exactly once."""
+"""What all extractions share: finding new input, storing each input's rows exactly once, and judging its batches.
+
+A run first claims its inputs in a ledger, and labels all its writes with that claim. If it is stopped, the next run
+begins by going over the same inputs again, and the labels keep it from repeating what was already written.
+"""
 
 import logging
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.jobs.catalog import record_statistics
+from quayside.jobs.progress import Progress
+from quayside.jobs.run_log import log_runs
 from quayside.operators.conform import accepted, rejected, with_defaults
-from quayside.operators.merge import absent_from
-from quayside.schemas import TableSpec
+from quayside.policy import FAILED, SUCCESS
+from quayside.schemas import IntakeTables, TableSpec
 from quayside.session import in_parallel
 from quayside.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Gives the staging rows of some inputs, with a reason on those that are refused, and may cache them meanwhile.
+Check = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
+
+class ExtractionFailed(RuntimeError):
+    """There was new input, and all its batches failed. What was refused is in quarantine."""
+
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of landed input: where its good and bad rows go, and where handled inputs are listed."""
+    """A kind of landed input, and where its good rows, its bad rows and the notes on it go.
+
+    ``position`` is the quarantine column that is null where a whole input was refused. ``fails_if`` judges a batch by
+    its ``rows_staged``, ``rows_refused`` and ``inputs_refused``.
+    """
 
     name: str
+    landing: TableSpec
     staging: TableSpec
     quarantine: TableSpec
-    ledger: TableSpec
+    control: IntakeTables
+    position: str
+    fails_if: str
+    batch: str = "batch_id"
+    arrival: str = "fetched_at"
 
     @property
-    def input_id(self) -> str:
-        """The column that identifies a landed input in all three tables."""
-        return self.ledger.columns[0]
-
-
-RATES = Feed("rates", schemas.STAGED_RATES, schemas.REJECTED_RATES, schemas.HANDLED_RATES)
-INDICATORS = Feed("indicators", schemas.STAGED_INDICATORS, schemas.REJECTED_INDICATORS, schemas.HANDLED_INDICATORS)
-USERS = Feed("users", schemas.STAGED_USERS, schemas.REJECTED_USERS, schemas.HANDLED_USERS)
-CSV_FILES = Feed("CSV files", schemas.STAGED_CSV_ROWS, schemas.REJECTED_CSV_ROWS, schemas.HANDLED_CSV_FILES)
-
-
-@dataclass(frozen=True)
-class Extraction:
-    """What one run wrote to staging and to quarantine."""
+    def job(self) -> str:
+        return f"extract_{self.name}"
 
-    staged: Load
-    quarantined: Load
+    @property
+    def input_id(self) -> str:
+        """The column that identifies a landed input in all of the feed's tables."""
+        return self.landing.columns[0]
+
+
+RATES = Feed(
+    "rates",
+    schemas.FX_PAYLOADS,
+    schemas.STAGED_RATES,
+    schemas.REJECTED_RATES,
+    schemas.RATE_INTAKE,
+    position="target_currency",
+    fails_if="inputs_refused > 0",
+)
+INDICATORS = Feed(
+    "indicators",
+    schemas.INDICATOR_PAGES,
+    schemas.STAGED_INDICATORS,
+    schemas.REJECTED_INDICATORS,
+    schemas.INDICATOR_INTAKE,
+    position="record_no",
+    fails_if="rows_staged + rows_refused = 0",
+)
+# Each delivered file is a batch of its own.
+_PER_FILE = {
+    "fails_if": "rows_staged = 0 and rows_refused + inputs_refused > 0",
+    "batch": "file_id",
+    "arrival": "landed_at",
+}
+USERS = Feed(
+    "users",
+    schemas.LANDED_FILES,
+    schemas.STAGED_USERS,
+    schemas.REJECTED_USERS,
+    schemas.USER_INTAKE,
+    position="record_no",
+    **_PER_FILE,
+)
+CSV_FILES = Feed(
+    "csv_files",
+    schemas.LANDED_FILES,
+    schemas.STAGED_CSV_ROWS,
+    schemas.REJECTED_CSV_ROWS,
+    schemas.CSV_INTAKE,
+    position="row_number",
+    **_PER_FILE,
+)
+
+
+class Extraction(NamedTuple):
+    """What one run wrote to staging and to quarantine, and how its batches fared."""
+
+    rows_staged: int = 0
+    rows_quarantined: int = 0
+    n_batches: int = 0
+    n_failed: int = 0
+
+    def raise_if_failed(self, feed: Feed) -> None:
+        """Fail if all new batches did. A run with nothing new succeeds."""
+        if self.n_failed == self.n_batches > 0:
+            raise ExtractionFailed(f"All {self.n_batches} new batches of {feed.job} failed; see {feed.quarantine.name}")
 
 
 def unhandled(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
-    """The landed inputs that no finished extraction has dealt with, in whatever order they arrived."""
-    ledger, input_id = warehouse.table(feed.ledger), feed.input_id
+    """The landed inputs that no extraction has claimed, in whatever order they arrived."""
+    ledger, input_id = warehouse.table(feed.control.ledger), feed.input_id
     if not ledger.exists():
         return landed
-    # Comparing ids alone first lets the scan skip the bodies of everything before the first new one.
-    first_new = absent_from(ledger.read(), landed, [input_id]).agg(F.min(input_id)).first()[0]
-    candidates = landed.where(F.col(input_id) >= first_new)
-    return _not_yet_in(ledger.read(), candidates, input_id, candidates)
-
-
-def take_in(warehouse: Warehouse, feed: Feed, inputs: DataFrame, checked: DataFrame, as_of: datetime) -> Extraction:
-    """Store the ``checked`` rows of these ``inputs``, then mark them as handled and log the figures.
-
-    The inputs are marked last, so a stop loses none. A stopped or overlapping run may have reached either
-    table, which then holds all of an input's rows, so each table only takes the inputs that it lacks.
-    """
-
-    def add_new(spec: TableSpec, rows: DataFrame) -> Load:
-        table = warehouse.table(spec)
-        return table.extend(lambda stored: _not_yet_in(stored, rows, feed.input_id, inputs) if table.paths() else rows)
-
+    # Only ids are compared. As they mostly rise, Parquet statistics let their range skip nearly all of the ledger.
+    lowest, highest = landed.agg(F.min(input_id), F.max(input_id)).first()
+    claimed = ledger.read().select(input_id).where(F.col(input_id).between(lowest, highest))
+    is_all_new = claimed.join(landed, input_id, "left_semi").isEmpty()
+    return landed if is_all_new else landed.join(claimed, input_id, "left_anti")
+
+
+def take_in(
+    warehouse: Warehouse, feed: Feed, landed: DataFrame, check: Check, as_of: datetime, log_batches: bool = False
+) -> Extraction:
+    """Store the rows of the new inputs among ``landed``. With ``log_batches``, each batch is logged as a run."""
+    ledger, finished = warehouse.table(feed.control.ledger), []
+    progress = Progress(warehouse.spark, f"{warehouse.location}/_extractions/{feed.name}")
+
+    def work_off(claim: Load, inputs: DataFrame) -> None:
+        def store() -> Extraction:
+            with check(inputs) as checked:
+                return _store(warehouse, feed, inputs, checked, claim.write_id, as_of, log_batches)
+
+        finished.append(progress.once(claim.write_id, store))
+
+    with ledger.lock:
+        last = ledger.last_load()
+        if last and last.rows and not progress.is_done(last.write_id):
+            stopped = landed.join(ledger.read_load(last), feed.input_id, "left_semi")
+            if stopped.count() < last.rows:
+                raise RuntimeError(f"A stopped run of {feed.job} can only be finished with all of its input")
+            work_off(last, stopped)
+        new = unhandled(warehouse, feed, landed)
+        claim = ledger.append(with_defaults(new, ledger.spec, as_of))
+        if claim.rows:
+            work_off(claim, new)
+    return Extraction(*map(sum, zip(*finished, strict=True)))
+
+
+def _store(
+    warehouse: Warehouse,
+    feed: Feed,
+    inputs: DataFrame,
+    checked: DataFrame,
+    label: str,
+    as_of: datetime,
+    log_batches: bool,
+) -> Extraction:
+    staging, quarantine, batches = map(warehouse.table, (feed.staging, feed.quarantine, feed.control.batches))
     staged, quarantined = in_parallel(
         warehouse.spark,
-        lambda: add_new(feed.staging, accepted(checked)),
-        lambda: add_new(feed.quarantine, rejected(checked, as_of)),
+        lambda: staging.append(accepted(checked), label),
+        lambda: quarantine.append(rejected(checked, as_of), label),
     )
-    level = logging.INFO if staged.rows else logging.WARNING
-    log.log(level, "Staged %d rows of %s and quarantined %d", staged.rows, feed.name, quarantined.rows)
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(feed.ledger).append(with_defaults(inputs, feed.ledger, as_of)),
-        lambda: record_statistics(warehouse, [feed.staging], as_of, {feed.staging: staged.rows}),
+    outcomes = _batch_outcomes(feed, inputs, staging.read_load(staged), quarantine.read_load(quarantined))
+    failures = {"failed": F.count_if(F.col("state") == FAILED)}
+    judged = batches.append(with_defaults(outcomes, batches.spec, as_of), label, failures)
+    if log_batches:
+        runs = batches.read_load(judged).selectExpr("*", f"'{feed.job}' as dag_id", "left(batch_id, 250) as run_id")
+        log_runs(warehouse, runs, as_of, label)
+
+    extraction = Extraction(staged.rows, quarantined.rows, judged.rows, judged.counts["failed"])
+    level = logging.WARNING if extraction.n_failed else logging.INFO
+    log.log(level, "%s staged %d rows and quarantined %d; of %d batches, %d failed", feed.job, *extraction)
+    return extraction
+
+
+def _batch_outcomes(feed: Feed, inputs: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Each batch's figures and state, from what was stored for its inputs."""
+    stored = staged.selectExpr(feed.input_id, "1 as rows_staged").unionByName(
+        quarantined.selectExpr(
+            feed.input_id,
+            f"int({feed.position} is not null) as rows_refused",
+            f"int({feed.position} is null) as inputs_refused",
+        ),
+        allowMissingColumns=True,
+    )
+    arrived = inputs.selectExpr(feed.input_id, f"string({feed.batch}) as batch_id", f"{feed.arrival} as start_time")
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns[1:]]
+    start = F.min("start_time").alias("start_time")
+    per_input = arrived.unionByName(stored, allowMissingColumns=True).groupBy(feed.input_id)
+    return (
+        per_input.agg(F.max("batch_id").alias("batch_id"), start, *totals)
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("n_inputs"), start, *totals)
+        .withColumn("state", F.when(F.expr(feed.fails_if), FAILED).otherwise(SUCCESS))
     )
-    return Extraction(staged, quarantined)
-
-
-def _not_yet_in(stored: DataFrame, rows: DataFrame, input_id: str, inputs: DataFrame) -> DataFrame:
-    """Drop the rows of those ``inputs`` that already appear in ``stored``."""
-    # Ids mostly rise, so Parquet statistics let this bound skip nearly all of a large table.
-    lowest = inputs.agg(F.min(input_id)).first()[0]
-    held = stored.where(F.col(input_id) >= lowest).select(input_id)
-    # Usually there is no overlap, and then the rows needn't go through a join.
-    overlap = held.distinct().join(inputs, input_id, "left_semi")
-    return rows if overlap.isEmpty() else absent_from(held, rows, [input_id])

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.times import instant
+from quayside.functions.times import before, instant
 from quayside.jobs.catalog import record_statistics
 from quayside.jobs.progress import Progress, Stopped
 from quayside.operators.merge import absent_from, incoming, stored
@@ -27,7 +27,6 @@ from quayside.schemas import (
 from quayside.session import in_parallel
 from quayside.warehouse import Warehouse
 from quayside.warehouse.merging import upsert_into
-from quayside.warehouse.partitions import recent_days
 
 log = logging.getLogger(__name__)
 
@@ -92,8 +91,8 @@ def load_table(warehouse: Warehouse, spec: TableSpec, as_of: datetime) -> Counts
 def check_staging(warehouse: Warehouse, as_of: datetime) -> dict[str, bool]:
     """Tell for both staging tables whether they have recent rows, and warn where not."""
     readiness = staging.readiness(
-        warehouse.read(STAGED_RATES, recent_days(as_of, RATE_LOOKBACK)),
-        warehouse.read(STAGED_INDICATORS, recent_days(as_of, INDICATOR_LOOKBACK)),
+        warehouse.read(STAGED_RATES, before(as_of, RATE_LOOKBACK)),
+        warehouse.read(STAGED_INDICATORS, before(as_of, INDICATOR_LOOKBACK)),
         as_of,
     )
     has_data = {row.table_name: row.has_data for row in readiness.collect()}
@@ -104,7 +103,7 @@ def check_staging(warehouse: Warehouse, as_of: datetime) -> dict[str, bool]:
 
 def upsert_rates(warehouse: Warehouse, as_of: datetime) -> Counts:
     """Load each pair's closing rate of the days within the lookback."""
-    staged = warehouse.read(STAGED_RATES, recent_days(as_of, RATE_LOOKBACK))
+    staged = warehouse.read(STAGED_RATES, before(as_of, RATE_LOOKBACK))
     return merge_rates(warehouse, rates.recent_closing_rates(staged, as_of), as_of)
 
 
@@ -116,7 +115,9 @@ def upsert_indicators(warehouse: Warehouse, as_of: datetime) -> Counts:
 def derive_metrics(warehouse: Warehouse, as_of: datetime) -> Counts:
     """Insert GDP per capita under every name that the metrics table lacks. Stored metrics stay."""
     derived = metrics.gdp_per_capita_metrics(warehouse.read(PROD_INDICATORS), as_of)
-    load = warehouse.table(PROD_METRICS).extend(lambda current: absent_from(current, derived, PROD_METRICS.key))
+    table = warehouse.table(PROD_METRICS)
+    with table.lock:
+        load = table.append(absent_from(table.read(), derived, PROD_METRICS.key))
     log.info("Inserted %d rows into %s", load.rows, PROD_METRICS.full_name)
     return {"inserted": load.rows, "updated": 0}
 
@@ -133,7 +134,7 @@ def merge_rates(warehouse: Warehouse, closing: DataFrame, as_of: datetime, only_
 
 
 def merge_indicators(
-    warehouse: Warehouse, wide: DataFrame, as_of: datetime, keeps_name: Column | None = None
+    warehouse: Warehouse, wide: DataFrame, as_of: datetime, keeps_name: Column | None = None, as_patch: bool = False
 ) -> Counts:
     """Upsert pivoted indicators. Stored rows keep their name, or only those for which ``keeps_name`` holds."""
     measures = indicators.MEASURE_COLUMNS
@@ -144,6 +145,7 @@ def merge_indicators(
         wide.withColumn("loaded_at", instant(as_of)),
         keep={"country_name": F.lit(True) if keeps_name is None else keeps_name},
         flags=unfit | cleared,
+        as_patch=as_patch,
     ).counts
     if found := {name: counts[name] for name in unfit if counts[name]}:
         log.warning("Measures too large for their columns were stored as null: %s", found)

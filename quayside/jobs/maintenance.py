@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from quayside.jobs.load import merge_rates
+from quayside.jobs.load import merge_rates, upsert_indicators, upsert_rates
+from quayside.operators.union import literal_rows
 from quayside.plans import metrics, rates, staging
 from quayside.policy import STAGING_RETENTION_DAYS
 from quayside.schemas import (
@@ -20,11 +21,11 @@ from quayside.schemas import (
 )
 from quayside.session import checkpointed, in_parallel
 from quayside.warehouse import Load, Warehouse
-from quayside.warehouse.partitions import Selection, days_until, everything
 
 log = logging.getLogger(__name__)
 
 EXPIRING_TABLES = (STAGED_RATES, STAGED_INDICATORS)
+REWRITTEN_TABLES = (*EXPIRING_TABLES, PROD_RATES, PROD_INDICATORS)
 
 
 def purge_staging(
@@ -33,19 +34,46 @@ def purge_staging(
     retention_days: int = STAGING_RETENTION_DAYS,
     specs: Sequence[TableSpec] = EXPIRING_TABLES,
 ) -> None:
-    """Take expired rows out of staging tables. The folders of later days are not even read."""
+    """Take expired rows out of staging tables. The folders of later days are not even read.
+
+    Files that this process wrote are deleted. Those of earlier runs are set aside among the table's
+    ``unused_folders``, and take up storage until the warehouse's owner removes them.
+    """
     if retention_days < 0:
         raise ValueError("The retention can't be negative")
-    old_days = days_until(staging.expiry_limit(as_of, retention_days))
-    is_retained = staging.is_retained(as_of, retention_days)
+    limit, is_retained = staging.expiry_limit(as_of, retention_days), staging.is_retained(as_of, retention_days)
 
     def purge(spec: TableSpec) -> None:
         table = warehouse.table(spec)
-        table.rewrite(lambda rows: table.clustered(rows.where(is_retained)), old_days)
+        old_days = table.days_of(table.read(until=limit).where(~is_retained))
+        table.rewrite(lambda rows: rows.where(is_retained), old_days)
+        if unused := table.unused_folders():
+            log.warning("%s has %d unused folders; list_unused prints them", spec.full_name, len(unused))
 
     in_parallel(warehouse.spark, *(partial(purge, spec) for spec in specs))
 
 
+def load_and_purge(warehouse: Warehouse, as_of: datetime, retention_days: int = STAGING_RETENTION_DAYS) -> DataFrame:
+    """Upsert rates and indicators, purge staging, and report what the four tables then take on storage.
+
+    ``rows_on_disk`` exceeds ``rows_after`` by the replaced and expired rows in the tables' ``unused_folders``.
+    """
+    spark, tables = warehouse.spark, [warehouse.table(spec) for spec in REWRITTEN_TABLES]
+    before = in_parallel(spark, *(table.size for table in tables))
+    in_parallel(spark, partial(upsert_rates, warehouse, as_of), partial(upsert_indicators, warehouse, as_of))
+    purge_staging(warehouse, as_of, retention_days)
+    after = in_parallel(spark, *(table.size for table in tables))
+    on_disk = in_parallel(spark, *(table.rows_on_storage for table in tables))
+    return literal_rows(
+        spark,
+        [
+            (spec.name, old.row_count, new.row_count, rows, old.size_bytes, new.size_bytes)
+            for spec, old, new, rows in zip(REWRITTEN_TABLES, before, after, on_disk, strict=True)
+        ],
+        "table_name string, rows_before long, rows_after long, rows_on_disk long, bytes_before long, bytes_after long",
+    )
+
+
 def backfill_rates(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Bring production in line with all staged history, which includes rows too late for the daily load.
 
@@ -59,20 +87,15 @@ def backfill_rates(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 def refresh_metrics(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Leave one row per metric name, with GDP per capita derived anew. Returns the rows, old values included."""
     table = warehouse.table(PROD_METRICS)
-    refreshed = None
-
-    def refresh(stored: DataFrame) -> DataFrame:
-        nonlocal refreshed
-        refreshed = checkpointed(metrics.refreshed_metrics(stored, warehouse.read(PROD_INDICATORS), as_of))
-        return refreshed
-
-    log.info("%s now has %d rows", PROD_METRICS.full_name, table.rewrite(refresh).rows)
+    with table.lock:
+        refreshed = checkpointed(metrics.refreshed_metrics(table.read(), warehouse.read(PROD_INDICATORS), as_of))
+        log.info("%s now has %d rows", PROD_METRICS.full_name, table.rewrite(lambda _: refreshed).rows)
     return refreshed
 
 
-def compact(warehouse: Warehouse, spec: TableSpec, partitions: Selection = everything) -> Load:
-    """Rewrite the small files of many appends as few large ones. The rows stay the same."""
+def compact(warehouse: Warehouse, spec: TableSpec, since: datetime | None = None) -> Load:
+    """Rewrite the small files of many appends, all or those of the days ``since`` a time, as few large ones."""
     table = warehouse.table(spec)
     if spec.partitioning:
-        return table.rewrite(table.clustered, partitions)
+        return table.rewrite(table.clustered, table.days_of(table.read(since)) if since else None)
     return table.rewrite(lambda rows: rows.hint("rebalance"))

@@ -1,4 +1,4 @@
-"""The six-hourly health check of runs and table sizes."""
+"""The six-hourly health check of runs and table sizes, and the census of a warehouse's tables."""
 
 import logging
 from datetime import datetime
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import size_label
-from quayside.functions.times import as_utc
+from quayside.functions.times import as_utc, before
 from quayside.jobs.catalog import record_listed_tables
 from quayside.plans import checks, runs, storage
+from quayside.policy import RUN_LOOKBACK
 from quayside.schemas import JOB_RUNS, QUALITY_CHECKS
 from quayside.session import cached, in_parallel
 from quayside.sources.sizes import stored_tables
@@ -27,21 +28,42 @@ def monitor_health(warehouse: Warehouse, as_of: datetime, sizes: DataFrame | Non
     with cached(stored_tables(warehouse) if sizes is None else sizes) as tables:
         appended, *_ = in_parallel(
             warehouse.spark,
-            lambda: _append_checks(warehouse, tables, as_of),
+            lambda: append_checks(warehouse, as_of, tables),
             lambda: record_listed_tables(warehouse, tables, as_of),
             lambda: _log_sizes(tables),
         )
     return appended
 
 
-def _append_checks(warehouse: Warehouse, tables: DataFrame, as_of: datetime) -> Load:
-    run_checks = checks.run_checks(runs.health(warehouse.read(JOB_RUNS), as_of), as_of)
-    size_checks = checks.size_checks(storage.in_warehouse(tables), as_of)
-    with cached(run_checks.unionByName(size_checks)) as single:
+def append_checks(warehouse: Warehouse, as_of: datetime, tables: DataFrame | None = None) -> Load:
+    """Judge the logged runs of the lookback, the sizes of any ``tables``, and the whole, once per ``as_of``."""
+    recent_days = warehouse.read(JOB_RUNS, since=before(as_of, RUN_LOOKBACK))
+    found = checks.run_checks(runs.health(recent_days, as_of), as_of)
+    if tables is not None:
+        found = found.unionByName(checks.size_checks(storage.in_warehouse(tables), as_of))
+    with cached(found) as single:
         report = single.unionByName(checks.overall_check(single, as_of))
         return warehouse.table(QUALITY_CHECKS).append(report, f"health at {as_utc(as_of).isoformat()}")
 
 
+def take_census(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Find and measure all stored tables, then log the figures and a size check for those of the three layers.
+
+    Returns ``full_name, row_count, size_bytes, status`` for each of these, and under "ALL" for the whole store.
+    """
+    tables = stored_tables(warehouse)
+    size_checks = checks.size_checks(storage.in_warehouse(tables), as_of)
+    in_parallel(
+        warehouse.spark,
+        lambda: record_listed_tables(warehouse, tables, as_of),
+        lambda: warehouse.table(QUALITY_CHECKS).append(size_checks, f"census at {as_utc(as_of).isoformat()}"),
+    )
+    figures = ("row_count", "size_bytes")
+    whole = tables.agg(F.lit(storage.WHOLE_STORE), *(F.sum(name) for name in figures))
+    reported = storage.in_warehouse(tables).select("full_name", *figures).union(whole)
+    return reported.join(size_checks.selectExpr("table_name as full_name", "status"), "full_name", "left")
+
+
 def _log_sizes(tables: DataFrame) -> None:
     total = tables.agg(F.zeroifnull(F.sum("size_bytes")).alias("size_bytes")).selectExpr(
         "0 as place", "'all tables' as full_name", "size_bytes"

@@ -20,9 +20,12 @@ class Progress:
         self._stop_after = stop_after
         self._is_stopping = False
 
+    def is_done(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.json")
+
     def once(self, name: str, step: Callable[[], Any]) -> Any:
         """Run a step unless it has finished before, and return its result either way."""
-        if self._folder.exists(f"{name}.json"):
+        if self.is_done(name):
             return self._folder.read_json(f"{name}.json")
         if self._is_stopping:
             raise Stopped(self._stop_after)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.numbers import WHOLE_TYPES, fit, is_number, parse_number
 from quayside.functions.times import instant, parse_time
+from quayside.operators.lookup import lookup
 from quayside.operators.validation import first_broken_rule
 from quayside.schemas import ID, Field, TableSpec
 
@@ -68,16 +69,34 @@ def rejected(checked: DataFrame, as_of: datetime) -> DataFrame:
 def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """For each of a table's declared rules, how many of the rows break it. Parquet enforces none of them.
 
-    The rules are named as in ``conform``, and "key_repeated" counts the rows beyond the first of each key.
+    The rules are named as in ``conform``. "id_repeated" and "key_repeated" count the rows beyond the first of each.
     """
     fields = [field for field in spec.fields if field.name in rows.columns]
     rules = {name: broken for field in fields for name, broken in _limits(field, F.col(field.name)).items()}
     counted = rows.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
     found = counted.unpivot([], list(rules), "rule", "n_rows")
-    if not spec.key:
-        return found
-    repeats = F.count("*") - F.count_distinct(F.struct(*spec.key))
-    return found.union(rows.agg(F.lit("key_repeated"), repeats))
+    if ID in fields:
+        found = found.union(rows.agg(F.lit("id_repeated"), F.count("id") - F.count_distinct("id")))
+    if spec.key:
+        found = found.union(rows.agg(F.lit("key_repeated"), F.count("*") - F.count_distinct(F.struct(*spec.key))))
+    return found
+
+
+def with_broken_constraint(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add as ``reason`` the first kind of rule that a row breaks: "not_null", "max_length" or "unique".
+
+    All rows that share an id or a key break the last, whatever else is wrong with the others.
+    """
+    fields, marked = [field for field in spec.fields if field.name in rows.columns], rows
+    for name, columns in {"_same_id": [ID.name], "_same_key": spec.key}.items():
+        shared = rows.groupBy(*columns).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+        marked = lookup(marked, shared, columns)
+    reason = F.coalesce(
+        *(F.when(F.col(field.name).isNull(), "not_null") for field in fields if field.required),
+        *(F.when(F.length(field.name) > field.max_length, "max_length") for field in fields if field.max_length),
+        F.when(F.coalesce("_same_id", "_same_key").isNotNull(), "unique"),
+    )
+    return marked.select(*rows.columns, reason.alias("reason"))
 
 
 def _limits(field: Field, value: Column) -> dict[str, Column]:

@@ -25,13 +25,15 @@ def upsert(
     keep: Mapping[str, Column] | None = None,
     only_if: Column | None = None,
     flags: Mapping[str, Column] | None = None,
+    changes_only: bool = False,
 ) -> DataFrame:
     """``target`` with ``source`` merged in. Both must be unique on ``keys``, which are never null.
 
     A matched row takes every column that ``source`` has, nulls included. ``keep`` exempts a column
     wherever its condition holds, and ``only_if`` exempts whole rows for which it doesn't. The added
     column ``action`` is "insert", "update", or null for a row left as it was. Each of ``flags`` adds a
-    column that tells, for the inserted and updated rows, whether its condition holds.
+    column that tells, for the inserted and updated rows, whether its condition holds. With
+    ``changes_only``, just those rows are returned.
     """
     keep = keep or {}
     old = target.withColumn("_is_stored", F.lit(True)).alias("stored")
@@ -47,11 +49,12 @@ def upsert(
             value = value.when(keep[column], stored(column))
         return value.when(updated, incoming(column)).otherwise(stored(column)).alias(column)
 
-    return old.join(new, list(keys), "full").select(
+    rows = old.join(new, list(keys), "right" if changes_only else "full").select(
         *(merged(column) for column in target.columns),
         F.when(inserted, INSERT).when(updated, UPDATE).alias("action"),
         *(F.when(inserted | updated, condition).alias(name) for name, condition in (flags or {}).items()),
     )
+    return rows.where("action is not null") if changes_only else rows
 
 
 def absent_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,7 +25,6 @@ from quayside.schemas import (
 )
 from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import read_table
-from quayside.warehouse.partitions import recent_days
 
 COUNTED_TABLES = (
     STAGED_RATES,
@@ -41,7 +40,7 @@ COUNTED_TABLES = (
 
 def run_health(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Sum up the runs of the last seven days per job and state."""
-    return runs.health(read_table(spark, data_dir, JOB_RUNS), as_of)
+    return runs.health(read_table(spark, data_dir, JOB_RUNS, before(as_of, RUN_LOOKBACK)), as_of)
 
 
 def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +160,8 @@ def dashboard_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_readiness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Tell whether each staging table has recent rows for a load to work on."""
     return staging.readiness(
-        read_table(spark, data_dir, STAGED_RATES, recent_days(as_of, RATE_LOOKBACK)),
-        read_table(spark, data_dir, STAGED_INDICATORS, recent_days(as_of, INDICATOR_LOOKBACK)),
+        read_table(spark, data_dir, STAGED_RATES, before(as_of, RATE_LOOKBACK)),
+        read_table(spark, data_dir, STAGED_INDICATORS, before(as_of, INDICATOR_LOOKBACK)),
         as_of,
     )
 

@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.functions.times import as_utc
+from quayside.functions.times import as_utc, before
 from quayside.models.rate_anomalies import pair_profiles, score_rates
 from quayside.operators.validation import freshness
 from quayside.plans import rates, staging
@@ -12,12 +12,11 @@ from quayside.policy import RATE_LOOKBACK
 from quayside.queries import AS_OF
 from quayside.schemas import PROD_RATES, STAGED_RATES
 from quayside.sources.tables import read_table
-from quayside.warehouse.partitions import recent_days
 
 
 def rates_latest_daily(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Give each pair's closing rate per day from the last 48 hours of staging."""
-    staged = read_table(spark, data_dir, STAGED_RATES, recent_days(as_of, RATE_LOOKBACK))
+    staged = read_table(spark, data_dir, STAGED_RATES, before(as_of, RATE_LOOKBACK))
     return rates.recent_closing_rates(staged, as_of).select(*rates.PAIR_DAY, "rate", "extraction_timestamp")
 
 

@@ -7,7 +7,7 @@ WITH outcomes AS (
     UNION ALL SELECT 'users', reason FROM {{ user_elements }}
     UNION ALL SELECT 'users', 'unreadable_file' FROM landed_files
         WHERE kind = 'users' AND json_type(TRY_CAST(body AS JSON)) IS DISTINCT FROM 'ARRAY'
-    UNION ALL SELECT 'csv_files', CASE WHEN NOT fits THEN 'ragged_record' END FROM {{ csv_records }}
+    UNION ALL SELECT 'csv_files', reason FROM {{ csv_records }}
 )
 SELECT feed, coalesce(reason, 'fits') AS outcome, count(*) AS n_rows
 FROM outcomes

@@ -19,6 +19,8 @@ WITH files AS (
     HAVING count(*) > 1 OR max(written) <> ''
 )
 SELECT file_id, filename, source, landed_at, record.row_number, record.fields, header.fields AS header,
-    len(record.fields) = len(header.fields) AS fits
+    CASE WHEN length(filename) > 255 THEN 'filename_too_long' WHEN length(source) > 100 THEN 'source_too_long'
+        WHEN len(record.fields) <> len(header.fields) THEN 'ragged_record'
+    END AS reason, reason IS NULL AS fits
 FROM files JOIN records AS header USING (file_id) JOIN records AS record USING (file_id)
 WHERE header.row_number = 0 AND record.row_number > 0

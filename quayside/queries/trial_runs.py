@@ -1,7 +1,8 @@
 """Run each batch job on a scratch copy of the data, and return what it stored."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from quayside.functions.times import before, instant
 from quayside.jobs import extract, maintenance
 from quayside.jobs.bootstrap import bootstrap, scratch_warehouse
-from quayside.jobs.bulk_write import TableExistsError, open_table, write_table
+from quayside.jobs.bulk_write import TableExistsError, write_table
 from quayside.jobs.catalog import record_listed_tables
-from quayside.jobs.cycle import run_cycle
+from quayside.jobs.checked_import import TARGETS, import_export
+from quayside.jobs.cycle import run_cycle, run_rates_day
+from quayside.jobs.intake import INDICATORS, RATES
 from quayside.jobs.load import (
     LOADED_TABLES,
     derive_metrics,
@@ -20,12 +23,13 @@ from quayside.jobs.load import (
     upsert_indicators,
     upsert_rates,
 )
-from quayside.jobs.monitor import monitor_health
+from quayside.jobs.monitor import append_checks, monitor_health, take_census
 from quayside.jobs.run_log import log_runs
 from quayside.operators.conform import rejected
+from quayside.operators.lookup import lookup
 from quayside.operators.union import literal_rows, union_all
 from quayside.plans import metrics, rates, staging, storage
-from quayside.policy import RUN_LOOKBACK, STAGING_RETENTION_DAYS
+from quayside.policy import PASS, RUN_LOOKBACK, STAGING_RETENTION_DAYS, SUCCESS
 from quayside.queries import AS_OF
 from quayside.queries.countries import COUNTRY_COLUMNS, METRIC_COLUMNS
 from quayside.queries.landing import INDICATOR_COLUMNS, RATE_COLUMNS
@@ -35,6 +39,7 @@ from quayside.schemas import (
     INDICATOR_PAGES,
     JOB_RUNS,
     LANDED_FILES,
+    MONITORING,
     PROD_INDICATORS,
     PROD_METRICS,
     PROD_RATES,
@@ -45,9 +50,11 @@ from quayside.schemas import (
     STAGED_RATES,
     STAGED_USERS,
     STAGING,
+    TABLE_FILES,
     TABLE_STATS,
     TableSpec,
 )
+from quayside.session import checkpointed, in_parallel
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.sizes import measured_tables
 from quayside.sources.tables import read_landed, read_table
@@ -158,6 +165,55 @@ def rates_landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: dateti
     return warehouse.read(PROD_RATES).select(*PROD_RATE_COLUMNS)
 
 
+def rates_next_day_load(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Extract and load the batches that had landed a day earlier, and then all, and give the production rates.
+
+    ``first_rate`` is a key's rate after the first day, and ``n_staged`` counts its staged rows after the second.
+    """
+    warehouse, yesterday = scratch_warehouse(spark, data_dir, attach=[PROD_RATES]), before(as_of, timedelta(days=1))
+    payloads = read_landed(spark, data_dir, FX_PAYLOADS)
+    still_landing = payloads.where(F.col("fetched_at") > instant(yesterday)).select("batch_id").distinct()
+    run_rates_day(warehouse, payloads.join(still_landing, "batch_id", "left_anti"), yesterday)
+    first = checkpointed(warehouse.read(PROD_RATES).selectExpr(*rates.PAIR_DAY, "rate as first_rate"))
+    run_rates_day(warehouse, payloads, as_of)
+
+    day = F.to_date("extraction_timestamp").alias("effective_date")
+    staged = warehouse.read(STAGED_RATES).groupBy(*rates.PAIR, day).count()
+    final = warehouse.read(PROD_RATES).join(first, rates.PAIR_DAY, "left").join(staged, rates.PAIR_DAY, "left")
+    return final.select(*PROD_RATE_COLUMNS, "first_rate", F.zeroifnull("count").alias("n_staged"))
+
+
+def extractions_logged_and_monitored(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Extract both feeds, log every batch as a run and judge that log, and give each batch with its verdicts."""
+    warehouse, feeds = scratch_warehouse(spark, data_dir), (RATES, INDICATORS)
+    extraction = partial(extract.extract_new_files, warehouse, landing=data_dir, as_of=as_of, log_batches=True)
+    in_parallel(spark, *(partial(extraction, feed) for feed in feeds))
+    checks = warehouse.table(QUALITY_CHECKS).read_load(append_checks(warehouse, as_of))
+
+    # A job has one check for its successes and one for its failures.
+    batches = union_all(warehouse.read(feed.control.batches).withColumn("dag_id", F.lit(feed.job)) for feed in feeds)
+    of_job = F.col("check_name") == F.concat(F.lit("dag_health_"), "dag_id")
+    of_state = (F.col("status") == PASS) == (F.col("state") == SUCCESS)
+    overall = checks.where(F.col("table_name") == storage.WHOLE_STORE).select("status").scalar()
+    judged = batches.join(checks, of_job & of_state, "left").selectExpr(
+        "dag_id", "batch_id as run_id", "state", "start_time", "n_inputs", "rows_staged", "status as check_status"
+    )
+    return judged.withColumn("overall_status", overall)
+
+
+def export_checked_import(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Import both exports, and give each line's outcome and the value that production then holds under its key."""
+    warehouse = scratch_warehouse(spark, data_dir, copy=list(TARGETS.values()))
+
+    def outcomes(export: TableSpec, target: TableSpec) -> DataFrame:
+        lines = import_export(warehouse, read_table(spark, data_dir, export), target, as_of)
+        value = F.col(CONTROL_COLUMNS[target]).cast("decimal(38,8)").alias("stored_value")
+        with_values = lookup(lines, warehouse.read(target).select(*target.key, value), target.key)
+        return with_values.select(F.lit(export.name).alias("table_name"), "line_id", "outcome", "stored_value")
+
+    return union_all(in_parallel(spark, *(partial(outcomes, *tables) for tables in TARGETS.items())))
+
+
 def indicators_landing_to_metrics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Take landed pages through empty staging to derived metrics, and give each country-year with its metric."""
     warehouse = scratch_warehouse(spark, data_dir, copy=[PROD_METRICS], attach=[PROD_INDICATORS])
@@ -181,9 +237,9 @@ def full_cycle_with_restart(spark: SparkSession, data_dir: str, as_of: datetime
     """Run the whole cycle with a stop after the rate upsert, and give each table's rows before and after."""
     changing = (*LOADED_TABLES, QUALITY_CHECKS)
     warehouse = scratch_warehouse(spark, data_dir, attach=[*changing, JOB_RUNS])
-    before = storage.summarise_tables({spec: warehouse.read(spec) for spec in changing})
-    run_cycle(warehouse, data_dir, as_of, stop_after="upsert_rates")
-    run_cycle(Warehouse(spark, warehouse.location), data_dir, as_of)
+    before = storage.summarise_tables({spec: read_table(spark, data_dir, spec) for spec in changing})
+    run_cycle(warehouse, data_dir, as_of, stop_after="upsert_rates", judge_batches=False)
+    run_cycle(Warehouse(spark, warehouse.location), data_dir, as_of, judge_batches=False)
     after = _control_totals(warehouse, changing)
     return before.selectExpr("table_name", "row_count as rows_before").join(after, "table_name")
 
@@ -215,22 +271,19 @@ def table_bulk_write(
     warehouse, target = scratch_warehouse(spark, data_dir), (STAGING, "indicators_copy")
     rows = read_table(spark, data_dir, STAGED_INDICATORS)
 
-    def attempt(number: int, mode: str) -> DataFrame:
+    def attempt(number: int, mode: str) -> tuple:
         try:
             refused, written = False, write_table(warehouse, *target, rows, mode)
         except TableExistsError:
             refused, written = True, 0
-        stored = open_table(warehouse, *target).read()
-        return stored.agg(
-            F.lit(number).alias("attempt"),
-            F.lit(mode).alias("mode"),
-            F.lit(refused).alias("refused"),
-            F.lit(written).cast("bigint").alias("rows_written"),
-            F.count("*").alias("rows_after"),
-            F.sum("value").cast("decimal(38,4)").alias("value_sum"),
-        )
+        stored = warehouse.table_named(*target).read()
+        return number, mode, refused, written, *stored.agg(F.count("*"), F.sum("value")).first()
 
-    return union_all(attempt(number, mode) for number, mode in enumerate(modes, start=1))
+    return literal_rows(
+        spark,
+        [attempt(number, mode) for number, mode in enumerate(modes, start=1)],
+        "attempt int, mode string, refused boolean, rows_written bigint, rows_after bigint, value_sum decimal(38,4)",
+    )
 
 
 def staging_partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +308,29 @@ def staging_retention_purge(
     )
 
 
+def warehouse_space_reclaim(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, retention_days: int = STAGING_RETENTION_DAYS
+) -> DataFrame:
+    """Store four tables, upsert and purge them, and give the rows and bytes that each takes before and after."""
+    warehouse = scratch_warehouse(spark, data_dir, copy=maintenance.REWRITTEN_TABLES)
+    measured = maintenance.load_and_purge(warehouse, as_of, retention_days).drop("rows_after")
+    return measured.join(_control_totals(warehouse, maintenance.REWRITTEN_TABLES), "table_name").select(
+        "table_name", "rows_before", "rows_after", "value_sum", "rows_on_disk", "bytes_before", "bytes_after"
+    )
+
+
+def warehouse_size_census(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Set up a warehouse with two bulk-written tables besides its own, and give what a census finds there."""
+    warehouse = scratch_warehouse(spark, data_dir)
+    in_parallel(
+        spark,
+        lambda: bootstrap(warehouse, data_dir),
+        lambda: write_table(warehouse, MONITORING, "file_listing", read_table(spark, data_dir, TABLE_FILES)),
+        lambda: write_table(warehouse, "scratch", "indicators_copy", read_table(spark, data_dir, PROD_INDICATORS)),
+    )
+    return take_census(Warehouse(spark, warehouse.location), as_of)
+
+
 def rates_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Repair the production rates from all staged history, and give the changes."""
     warehouse = scratch_warehouse(spark, data_dir, attach=[STAGED_RATES, PROD_RATES])

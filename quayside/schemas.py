@@ -18,7 +18,7 @@ class Field(NamedTuple):
 
 
 class Partitioning(NamedTuple):
-    """A table keeps one folder ``<name>=<value>`` per value of a SQL expression over its columns."""
+    """A table keeps one folder ``<name>=<day>`` per date that a SQL expression over its columns gives."""
 
     name: str
     expression: str
@@ -30,13 +30,17 @@ ID = Field("id", "bigint", required=True)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and layout. Upserts keep it unique on ``key``."""
+    """A table's name and layout. Upserts keep it unique on ``key``.
+
+    A ``patched`` table takes a stream's few changes as further rows, and reads as the newest row of each key.
+    """
 
     layer: str
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    patched: bool = False
 
     @property
     def full_name(self) -> str:
@@ -46,6 +50,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def quoted_columns(self) -> list[str]:
+        return [f"`{name}`" for name in self.columns]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{field.name}` {field.data_type}" for field in self.fields)
@@ -56,6 +64,7 @@ class TableSpec:
 
 _EXTRACTED_AT = Field("extraction_timestamp", "timestamp", stamped=True)
 _BY_EXTRACTION_DAY = Partitioning("extraction_date", "to_date(extraction_timestamp)")
+_BY_RECORDING_DAY = Partitioning("recorded_date", "to_date(recorded_at)")
 
 # Landing: bodies as they were received, and the storage catalog. The library only reads these.
 
@@ -164,11 +173,11 @@ STAGED_CSV_ROWS = TableSpec(
     "staged_csv_rows",
     (
         ID,
-        Field("filename", "string", required=True),
+        Field("filename", "string", 255, required=True),
         Field("row_data", "string", required=True),
         Field("ingestion_timestamp", "timestamp", stamped=True),
         Field("row_number", "int"),
-        Field("source", "string"),
+        Field("source", "string", 100),
         Field("file_id", "bigint"),
     ),
 )
@@ -188,7 +197,7 @@ PROD_RATES = TableSpec(
         Field("staged_from", "struct<extraction_timestamp:timestamp,payload_id:bigint,id:bigint>"),
     ),
     key=("base_currency", "target_currency", "effective_date"),
-    partitioning=Partitioning("day", "effective_date"),
+    partitioning=Partitioning("effective_date", "effective_date"),
 )
 PROD_INDICATORS = TableSpec(
     PRODUCTION,
@@ -205,7 +214,7 @@ PROD_INDICATORS = TableSpec(
         Field("loaded_at", "timestamp", stamped=True),
     ),
     key=("country_code", "year"),
-    partitioning=Partitioning("decade", "year div 10 * 10"),
+    patched=True,
 )
 PROD_METRICS = TableSpec(
     PRODUCTION,
@@ -235,6 +244,7 @@ JOB_RUNS = TableSpec(
         Field("duration_seconds", "decimal(10,2)"),
         Field("recorded_at", "timestamp", stamped=True),
     ),
+    partitioning=_BY_RECORDING_DAY,
 )
 TABLE_STATS = TableSpec(
     MONITORING,
@@ -248,6 +258,7 @@ TABLE_STATS = TableSpec(
         Field("recorded_at", "timestamp", stamped=True),
         Field("rows_loaded", "bigint"),
     ),
+    partitioning=_BY_RECORDING_DAY,
 )
 QUALITY_CHECKS = TableSpec(
     MONITORING,
@@ -260,6 +271,7 @@ QUALITY_CHECKS = TableSpec(
         Field("message", "string"),
         Field("checked_at", "timestamp", stamped=True),
     ),
+    partitioning=Partitioning("checked_date", "to_date(checked_at)"),
 )
 
 CORE_TABLES = (
@@ -275,6 +287,16 @@ CORE_TABLES = (
     QUALITY_CHECKS,
 )
 
+
+def _export(name: str, table: TableSpec) -> TableSpec:
+    """Another store's export of a production table: numbered lines with its columns, and none of its rules."""
+    unruled = (Field(field.name, field.data_type) for field in table.fields if field.name != "staged_from")
+    return TableSpec("landing", name, (Field("line_id", "bigint", required=True), *unruled))
+
+
+EXPORT_RATES = _export("export_rates", PROD_RATES)
+EXPORT_INDICATORS = _export("export_indicators", PROD_INDICATORS)
+
 # The tables below come into being with their first write.
 
 DAILY_RUN_TOTALS = TableSpec(
@@ -307,6 +329,7 @@ CHECK_BOARD = TableSpec(
         Field("last_pass_at", "timestamp"),
     ),
     key=("check_name", "table_name"),
+    patched=True,
 )
 
 
@@ -333,18 +356,32 @@ REJECTED_CSV_ROWS = _quarantine(
     "rejected_csv_rows", file_id="bigint", filename="string", row_number="int", raw="string"
 )
 REJECTED_RUNS = _quarantine("rejected_runs", raw="string")
+REJECTED_IMPORTS = _quarantine("rejected_imports", table_name="string", line_id="bigint", raw="string")
+
+
+class IntakeTables(NamedTuple):
+    """A feed's notes: the inputs that were claimed, the landed files that were worked off, and how each batch fared."""
+
+    ledger: TableSpec
+    files: TableSpec
+    batches: TableSpec
 
 
-def _ledger(name: str, input_id: str) -> TableSpec:
-    """A table of the landed inputs that an extraction has dealt with."""
-    fields = (Field(input_id, "bigint", required=True), Field("handled_at", "timestamp", stamped=True))
-    return TableSpec("control", name, fields)
+def _intake(feed: str, input_id: str) -> IntakeTables:
+    handled_at = Field("handled_at", "timestamp", stamped=True)
+    batch = (Field("batch_id", "string"), Field("state", "string"), Field("start_time", "timestamp"))
+    figures = (Field(name, "bigint") for name in ("n_inputs", "rows_staged", "rows_refused", "inputs_refused"))
+    return IntakeTables(
+        TableSpec("control", f"handled_{feed}", (Field(input_id, "bigint", required=True), handled_at)),
+        TableSpec("control", f"opened_{feed}", (Field("fingerprint", "bigint", required=True),)),
+        TableSpec("control", f"batches_of_{feed}", (*batch, *figures, handled_at)),
+    )
 
 
-HANDLED_RATES = _ledger("handled_rates", "payload_id")
-HANDLED_INDICATORS = _ledger("handled_indicators", "page_id")
-HANDLED_USERS = _ledger("handled_users", "file_id")
-HANDLED_CSV_FILES = _ledger("handled_csv_files", "file_id")
+RATE_INTAKE = _intake("rates", "payload_id")
+INDICATOR_INTAKE = _intake("indicators", "page_id")
+USER_INTAKE = _intake("users", "file_id")
+CSV_INTAKE = _intake("csv_files", "file_id")
 
 WAREHOUSE_TABLES = (
     *CORE_TABLES,
@@ -355,8 +392,9 @@ WAREHOUSE_TABLES = (
     REJECTED_USERS,
     REJECTED_CSV_ROWS,
     REJECTED_RUNS,
-    HANDLED_RATES,
-    HANDLED_INDICATORS,
-    HANDLED_USERS,
-    HANDLED_CSV_FILES,
+    REJECTED_IMPORTS,
+    *RATE_INTAKE,
+    *INDICATOR_INTAKE,
+    *USER_INTAKE,
+    *CSV_INTAKE,
 )

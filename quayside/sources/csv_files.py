@@ -15,7 +15,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     """One row per data record of every CSV file, with its ``header``, ``fields`` and ``raw`` text.
 
     ``row_number`` counts a file's data records from 1. ``reason`` is set on those that can't be matched
-    to the header.
+    to the header, and on all of a file whose name or source is too long for staging.
     """
     lines = (
         files.where("kind = 'csv'")
@@ -24,7 +24,9 @@ def csv_records(files: DataFrame) -> DataFrame:
         .withColumn("header", F.explode(F.array(split_fields(F.get("lines", 0)))))
         .withColumn("ambiguous", F.size(F.array_distinct("header")) < F.size("header"))
     )
-    rules = {"repeated_header_name": F.col("ambiguous"), "ragged_record": F.size("fields") != F.size("header")}
+    limits = {field.name: field.max_length for field in STAGED_CSV_ROWS.fields if field.max_length}
+    rules = {f"{name}_too_long": F.length(name) > limit for name, limit in limits.items()}
+    rules |= {"repeated_header_name": F.col("ambiguous"), "ragged_record": F.size("fields") != F.size("header")}
     return (
         lines.select("*", F.posexplode("lines").alias("row_number", "raw"))
         .where("row_number > 0")

@@ -1,16 +1,19 @@
 """Delivered files that lie loose in a folder instead of in a landing table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_loose_files(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
-    """The loose ``*.csv`` and ``*.json`` user files under a folder, laid out like ``landed_files``.
+def read_loose_files(
+    spark: SparkSession, folder: str, source: str | None = None, files: Column | None = None
+) -> DataFrame:
+    """The loose ``*.csv`` and ``*.json`` user files under a folder, or some of them, laid out like ``landed_files``.
 
     A file's id is a hash of its path and modification time, so a redelivery counts as a new file.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{csv,json}", recursiveFileLookup=True)
-    return reader.load(folder).select(
+    found = reader.load(folder)
+    return (found if files is None else found.where(files)).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.substring_index("path", "/", -1).alias("filename"),
         F.when(F.col("path").endswith(".csv"), "csv").otherwise("users").alias("kind"),

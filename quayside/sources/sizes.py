@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.union import literal_rows
-from quayside.schemas import CORE_TABLES, TABLE_FILES
+from quayside.schemas import TABLE_FILES
+from quayside.session import in_parallel
 from quayside.sources.tables import read_table
 from quayside.warehouse import Warehouse
+from quayside.warehouse.folder import Folder
 
 
 def measured_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -31,9 +33,18 @@ def listed_tables(files: DataFrame) -> DataFrame:
 
 
 def stored_tables(warehouse: Warehouse) -> DataFrame:
-    """Sizes of a warehouse's own tables, which were noted as they were written."""
+    """Measure now every table that a warehouse holds. A last row, without a schema, has its files outside tables."""
+    tables = warehouse.tables()
+    sizes = in_parallel(warehouse.spark, *(table.size for table in tables))
+    rows = [(t.spec.layer, t.spec.name, t.spec.full_name, *size) for t, size in zip(tables, sizes, strict=True)]
+
+    folder, known = Folder(warehouse.spark, warehouse.location), {row[:2] for row in rows}
+    layers = {layer for layer, _ in known}
+    others = [name for name in folder.children() if name not in layers]
+    others += [f"{layer}/{name}" for layer in layers for name in folder.children(layer) if (layer, name) not in known]
+    n_files, size_bytes = map(sum, zip((0, 0), *map(folder.size, others), strict=True))
     return literal_rows(
         warehouse.spark,
-        [(spec.layer, spec.name, spec.full_name, *warehouse.table(spec).size()) for spec in CORE_TABLES],
+        [*rows, (None, None, "other files", n_files, 0, size_bytes)],
         "schema_name string, table_name string, full_name string, n_files bigint, row_count bigint, size_bytes bigint",
     )

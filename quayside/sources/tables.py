@@ -4,13 +4,14 @@ A location is either a warehouse or an export: a folder with one ``<table>.parqu
 per table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from quayside.schemas import TableSpec
 from quayside.session import configure
 from quayside.warehouse import Warehouse
 from quayside.warehouse.folder import Folder
-from quayside.warehouse.partitions import Selection, everything
 from quayside.warehouse.table import scan
 
 ROW_GROUP_BYTES = 128 * 2**20
@@ -22,30 +23,26 @@ def has_table(spark: SparkSession, location: str, spec: TableSpec) -> bool:
     return stored.exists() or Folder(spark, location).exists(_export_name(spec))
 
 
-def table_paths(
-    spark: SparkSession, location: str, spec: TableSpec, partitions: Selection = everything
-) -> list[str]:
-    """The Parquet files or folders that make up a table."""
+def table_path(spark: SparkSession, location: str, spec: TableSpec) -> str:
+    """The Parquet file or folder of a table."""
     stored = Warehouse(spark, location).table(spec)
-    if stored.exists():
-        return stored.paths(partitions)
-    return [f"{Folder(spark, location).location}/{_export_name(spec)}"]
+    return stored.data_location if stored.exists() else f"{Folder(spark, location).location}/{_export_name(spec)}"
 
 
-def read_table(
-    spark: SparkSession, location: str, spec: TableSpec, partitions: Selection = everything
-) -> DataFrame:
-    """A table's rows. In a warehouse, folders outside ``partitions`` are skipped; no rows are filtered."""
-    return scan(spark, spec, table_paths(spark, location, spec, partitions))
+def read_table(spark: SparkSession, location: str, spec: TableSpec, since: datetime | None = None) -> DataFrame:
+    """A table's rows. In a warehouse, day folders before ``since`` are skipped; no single rows are filtered."""
+    stored = Warehouse(spark, location).table(spec)
+    return stored.read(since) if stored.exists() else scan(spark, spec, f"{location}/{_export_name(spec)}")
 
 
-def read_landed(spark: SparkSession, location: str, spec: TableSpec) -> DataFrame:
-    """A table of landed bodies, in enough partitions to keep all cores busy parsing them.
+def read_landed(spark: SparkSession, location: str, spec: TableSpec, files: Column | None = None) -> DataFrame:
+    """A table of landed bodies, or only some of its ``files``, in enough partitions to keep all cores busy.
 
     A scan can't split a row group. An input too small to have one per core is therefore dealt out by
     its id; anything larger is parsed where it is read.
     """
     rows, cores = read_table(spark, location, spec), spark.sparkContext.defaultParallelism
+    rows = rows if files is None else rows.where(files)
     n_files, size_bytes = Folder(spark, location).size(_export_name(spec))
     if n_files < cores and size_bytes < cores * ROW_GROUP_BYTES:
         return rows.repartition(cores, spec.columns[0])
@@ -56,26 +53,25 @@ def stream_table(spark: SparkSession, location: str, spec: TableSpec, batch_byte
     """An export's table as a stream of the Parquet files that appear in it."""
     if not Folder(spark, location).exists(_export_name(spec)):
         raise FileNotFoundError(f"{location} has no {_export_name(spec)} to stream from")
+    reader = configure(spark).readStream.schema(spec.ddl).options(**_stream_options(spark, batch_bytes))
     # The file source refuses a plain path to a single file, but accepts a pattern that matches it.
-    return _file_stream(configure(spark), f"{location}/{{{_export_name(spec)}}}", spec, batch_bytes)
+    return reader.parquet(f"{location}/{{{_export_name(spec)}}}")
 
 
 def stream_writes(warehouse: Warehouse, spec: TableSpec, batch_bytes: int | None = None) -> DataFrame:
-    """The rows written to a warehouse table, as a stream.
+    """The rows that finished writes add to a warehouse table, as a stream.
 
-    A row comes again when a write is retried or its folder is rewritten, so this suits the upsert
-    streams, to which repeats make no difference, and not the streams that count. It also brings the
-    rows of a write that was killed just before it would have counted, ahead of that job's restart.
+    A row comes again when its day is purged or compacted, so this suits the upsert streams, to which
+    repeats make no difference, and not the streams that count.
     """
-    return _file_stream(warehouse.spark, warehouse.table(spec).written_files(), spec, batch_bytes)
+    return warehouse.table(spec).stream(**_stream_options(warehouse.spark, batch_bytes))
 
 
-def _file_stream(spark: SparkSession, pattern: str, spec: TableSpec, batch_bytes: int | None) -> DataFrame:
+def _stream_options(spark: SparkSession, batch_bytes: int | None) -> dict[str, object]:
     """By default a micro-batch takes a row group per shuffle partition, so a backlog is worked off in steps."""
     batch_bytes = batch_bytes or int(spark.conf.get("spark.sql.shuffle.partitions")) * ROW_GROUP_BYTES
     # By default, Spark would skip a file that arrives with a modification time over a week old.
-    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(spec.ddl).options(**options).parquet(pattern)
+    return {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
 
 
 def _export_name(spec: TableSpec) -> str:

@@ -28,6 +28,6 @@ def follow_checks(warehouse: Warehouse, results: DataFrame, interval: str | None
     """Keep the board of every check's current status. The stream's state is one row per check."""
 
     def upsert(changed: DataFrame, label: str) -> None:
-        upsert_into(warehouse.table(CHECK_BOARD), changed)
+        upsert_into(warehouse.table(CHECK_BOARD), changed, as_patch=True)
 
     return start_stream(warehouse, "follow_checks", checks.status_board(results), upsert, interval)

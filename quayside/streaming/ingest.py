@@ -1,16 +1,15 @@
-"""Stage landed input as it arrives."""
+"""Stage landed input as it arrives. Streams and batch extractions share a ledger, so either can take over."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import or_now
-from quayside.jobs.intake import INDICATORS, RATES, Feed
-from quayside.operators.conform import accepted, rejected
-from quayside.operators.merge import absent_from
-from quayside.session import cached, in_parallel
+from quayside.jobs.intake import INDICATORS, RATES, Check, Feed, take_in
+from quayside.session import cached
 from quayside.sources import indicator_pages, rate_documents
 from quayside.streaming.sink import start_stream
 from quayside.warehouse import Warehouse
@@ -21,12 +20,12 @@ def ingest_rates(
 ) -> StreamingQuery:
     """Stage each valid rate document on its own, since a stream never knows that a batch is complete."""
 
-    def stage(batch: DataFrame, label: str) -> None:
-        now = or_now(as_of)
-        with cached(rate_documents.parse_documents(batch)) as documents:
-            _store(warehouse, RATES, rate_documents.check_entries(documents, now), now, label)
+    @contextmanager
+    def check(new: DataFrame) -> Iterator[DataFrame]:
+        with cached(rate_documents.parse_documents(new)) as documents:
+            yield rate_documents.check_entries(documents, or_now(as_of))
 
-    return _start(warehouse, RATES, payloads, stage, interval)
+    return _start(warehouse, RATES, payloads, check, as_of, interval)
 
 
 def ingest_indicators(
@@ -34,34 +33,22 @@ def ingest_indicators(
 ) -> StreamingQuery:
     """Stage the records with a value from each indicator page."""
 
-    def stage(batch: DataFrame, label: str) -> None:
-        now = or_now(as_of)
-        with cached(indicator_pages.with_values(indicator_pages.check_pages(batch, now))) as checked:
-            _store(warehouse, INDICATORS, checked, now, label)
+    @contextmanager
+    def check(new: DataFrame) -> Iterator[DataFrame]:
+        with cached(indicator_pages.with_values(indicator_pages.check_pages(new, or_now(as_of)))) as checked:
+            yield checked
 
-    return _start(warehouse, INDICATORS, pages, stage, interval)
+    return _start(warehouse, INDICATORS, pages, check, as_of, interval)
 
 
 def _start(
-    warehouse: Warehouse, feed: Feed, landed: DataFrame, stage: Callable[[DataFrame, str], None], interval: str | None
+    warehouse: Warehouse, feed: Feed, landed: DataFrame, check: Check, as_of: datetime | None, interval: str | None
 ) -> StreamingQuery:
-    """Start a feed's stream, without the inputs that batch extractions have handled before."""
-    ledger = warehouse.table(feed.ledger)
-    if ledger.exists():
-        landed = absent_from(ledger.read(), landed, [feed.input_id])
-
-    def spread_and_stage(batch: DataFrame, label: str) -> None:
+    def stage(batch: DataFrame, label: str) -> None:
         # Spark cuts a small input into at most one split per core, and those without a row group stay empty.
         # Shuffling the bodies costs far less than parsing them on a few cores.
         cores = warehouse.spark.sparkContext.defaultParallelism
-        stage(batch if batch.rdd.getNumPartitions() > cores else batch.repartition(cores, feed.input_id), label)
-
-    return start_stream(warehouse, f"ingest_{feed.name}", landed, spread_and_stage, interval)
-
+        spread = batch if batch.rdd.getNumPartitions() > cores else batch.repartition(cores, feed.input_id)
+        take_in(warehouse, feed, spread, check, or_now(as_of))
 
-def _store(warehouse: Warehouse, feed: Feed, checked: DataFrame, as_of: datetime, label: str) -> None:
-    in_parallel(
-        warehouse.spark,
-        lambda: warehouse.table(feed.staging).append(accepted(checked), label),
-        lambda: warehouse.table(feed.quarantine).append(rejected(checked, as_of), label),
-    )
+    return start_stream(warehouse, f"ingest_{feed.name}", landed, stage, interval)

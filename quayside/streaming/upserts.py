@@ -50,6 +50,6 @@ def follow_indicators(
     last_earlier_id = first_start.once("last_earlier_id", warehouse.table(PROD_INDICATORS).last_id)
 
     def upsert(changed: DataFrame, label: str) -> None:
-        merge_indicators(warehouse, changed, or_now(as_of), keeps_name=stored("id") <= last_earlier_id)
+        merge_indicators(warehouse, changed, or_now(as_of), keeps_name=stored("id") <= last_earlier_id, as_patch=True)
 
     return start_stream(warehouse, "follow_indicators", indicators.largest_values(staged), upsert, interval)

@@ -1,5 +1,6 @@
 """Where the tables are kept: their declared schemas and all-or-nothing writes to Parquet folders."""
 
-from quayside.warehouse.table import ConcurrentWriteError, Load, Table, Warehouse
+from quayside.warehouse.publishing import ConcurrentWriteError
+from quayside.warehouse.table import Load, Table, Warehouse
 
 __all__ = ["ConcurrentWriteError", "Load", "Table", "Warehouse"]

@@ -1,4 +1,4 @@
-"""Small bookkeeping files on whatever file system Spark is configured for. Nothing here deletes."""
+"""Folders and small bookkeeping files on whatever file system Spark is configured for."""
 
 import json
 from threading import Lock
@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 # HDFS refuses to rename onto an existing file, but a local disk doesn't, so threads take turns.
-_PUBLISHING = Lock()
+_RENAMING = Lock()
 
 
 class Folder:
@@ -23,11 +23,7 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
-    def count(self, pattern: str) -> int:
-        """How many names match a pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
-
-    def children(self, name: str) -> list[str]:
+    def children(self, name: str = ".") -> list[str]:
         """The names of a subfolder's entries; none if it is absent."""
         entries = self._files.listStatus(self._path(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
@@ -46,15 +42,35 @@ class Folder:
 
     def publish_json(self, name: str, content: Any) -> bool:
         """Make a new file appear whole, by renaming a draft. False if the name is taken."""
-        draft, final = self._path(f"_drafts/{uuid4().hex}"), self._path(name)
-        stream = self._files.create(draft, False)
+        draft = f"_{uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        self._files.mkdirs(final.getParent())
-        with _PUBLISHING:
-            return not self._files.exists(final) and self._files.rename(draft, final)
+        is_published = self.move(draft, name)
+        if not is_published:
+            self.remove(draft)
+        return is_published
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._path(name))
+
+    def move(self, name: str, new_name: str) -> bool:
+        """Rename a file or folder. False if it is absent or the new name is taken."""
+        source, target = self._path(name), self._path(new_name)
+        with _RENAMING:
+            if not self._files.exists(source) or self._files.exists(target):
+                return False
+            self._files.mkdirs(target.getParent())
+            is_moved = self._files.rename(source, target)
+            if not is_moved and not self._files.exists(target):
+                raise OSError(f"Could not rename {name} to {new_name} in {self.location}")
+            return is_moved
+
+    def remove(self, name: str) -> None:
+        """Delete a file or folder. This is only for names that the running process made up itself."""
+        self._files.delete(self._path(name), True)
 
     def _path(self, name: str) -> Any:
         return self._new_path(self.location, name)

@@ -1,4 +1,4 @@
-"""Merge rows into a stored table, rewriting only the partitions that they belong to."""
+"""Merge rows into a stored table, writing only the days that they belong to, or only the rows that change."""
 
 import logging
 from collections.abc import Callable, Mapping
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from quayside.operators.merge import INSERT, UPDATE, upsert
 from quayside.session import cached
-from quayside.warehouse.partitions import among, partitions_of
-from quayside.warehouse.table import Load, Table
+from quayside.warehouse.table import Counts, Load, Table
 
 log = logging.getLogger(__name__)
 
-# Up to this many partitions, every task writing a file to each costs less than another shuffle.
-FEW_PARTITIONS = 6
+# Up to this many days, every task writing a file to each costs less than another shuffle.
+FEW_DAYS = 6
+# After so many patches, the next upsert rewrites the table and thereby merges them.
+PATCHES_PER_REWRITE = 50
 
 
 def merge_into(
@@ -23,25 +24,19 @@ def merge_into(
     rows: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     label: str | None = None,
-    counts: Mapping[str, Column] | None = None,
+    counts: Counts = None,
 ) -> Load:
-    """Store ``merge(stored rows, rows)``. The table's key must determine its partition, which is not null."""
+    """Store ``merge(stored rows, rows)``. If the table has day folders, its key must determine the day."""
     if table.spec.partitioning is None:
         return table.rewrite(lambda stored: merge(stored, rows), label=label, counts=counts)
 
     with cached(rows):
-        touched = partitions_of(rows, table.spec)
-        is_touched = F.expr(table.spec.partitioning.expression).isin(touched)
-        has_attached = bool(table.version().attached)
+        days = table.days_of(rows)
 
         def change(stored: DataFrame) -> DataFrame:
-            merged = merge(stored.where(is_touched), rows)
-            if has_attached:
-                # Attached Parquet brings along other partitions, which are copied without being joined.
-                merged = merged.unionByName(stored.where(~is_touched), allowMissingColumns=True)
-            return table.clustered(merged) if has_attached or len(touched) > FEW_PARTITIONS else merged
+            return table.clustered(merge(stored, rows)) if len(days) > FEW_DAYS else merge(stored, rows)
 
-        return table.rewrite(change, among(touched), label, counts)
+        return table.rewrite(change, days, label, counts)
 
 
 def upsert_into(
@@ -50,11 +45,20 @@ def upsert_into(
     keep: Mapping[str, Column] | None = None,
     only_if: Column | None = None,
     flags: Mapping[str, Column] | None = None,
+    as_patch: bool = False,
 ) -> Load:
-    """Apply ``upsert`` on the table's key. The result counts the "inserted", "updated" and flagged rows."""
+    """Apply ``upsert`` on the table's key. The result counts the "inserted", "updated" and flagged rows.
+
+    ``as_patch`` suits a few changes to a table that is declared ``patched``: only the changed rows are written.
+    """
     action = F.col("action")
     counted = {"inserted": action == INSERT, "updated": action == UPDATE} | {name: F.col(name) for name in flags or {}}
+    counts = {name: F.count_if(holds) for name, holds in counted.items()}
     merge = partial(upsert, keys=table.spec.key, keep=keep, only_if=only_if, flags=flags)
-    load = merge_into(table, rows, merge, counts={name: F.count_if(holds) for name, holds in counted.items()})
+    with table.lock:
+        if as_patch and table.spec.patched and 0 < len(table.write_folders()) <= PATCHES_PER_REWRITE:
+            load = table.append(merge(table.read(), rows, changes_only=True), counts=counts)
+        else:
+            load = merge_into(table, rows, merge, counts=counts)
     log.info("%s: %d rows inserted, %d updated", table.spec.full_name, load.counts["inserted"], load.counts["updated"])
     return load

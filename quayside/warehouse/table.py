@@ -1,39 +1,33 @@
-"""Parquet tables whose writes take effect completely or not at all.
+"""Stored tables: Parquet with a declared schema, ids for new rows, and all-or-nothing writes."""
 
-Overwriting Parquet in place can lose rows when a job stops halfway. So every write is an ordinary
-Spark write to a new folder, and only counts once a small numbered file lists that folder::
-
-    <warehouse>/<layer>/<table>/data/<write>/[<partition>=<value>/]part-*.parquet
-    <warehouse>/<layer>/<table>/_versions/00000007.json
-
-Files are never changed or deleted, so a DataFrame keeps showing the table as it was when it was read.
-"""
-
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from threading import RLock
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.schemas import ID, LAYERS, WAREHOUSE_TABLES, TableSpec
+from quayside.functions.times import as_utc
+from quayside.operators.latest import latest_per_key
+from quayside.schemas import ID, LAYERS, WAREHOUSE_TABLES, Field, TableSpec
 from quayside.session import configure
 from quayside.warehouse.folder import Folder
-from quayside.warehouse.partitions import Selection, everything, nothing, partition_value
-
-REMEMBERED_LABELS = 1000
-# An attempt only fails because another writer succeeded, so this many can always write at once.
-WRITE_ATTEMPTS = 20
-_VERSION_FILES = "_versions/[0-9]*.json"
+from quayside.warehouse.publishing import DATA, DRAFTS, SUPERSEDED, WRITE_ID, Commit, Publisher
 
+# Names Parquet elsewhere that the table reads in place, until its first rewrite copies it.
+_ATTACHED = f"{DATA}/_attached.json"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_WRITING: dict[str, RLock] = defaultdict(RLock)
 
-class ConcurrentWriteError(RuntimeError):
-    """Other writers kept changing a table while this one was writing to it."""
+Counts = Mapping[str, Column] | None
 
 
 class Size(NamedTuple):
-    """How much a table holds."""
+    """A table's current rows, and all files in its folder, current or not."""
 
     n_files: int
     row_count: int
@@ -42,9 +36,9 @@ class Size(NamedTuple):
 
 @dataclass(frozen=True)
 class Load:
-    """A finished write: its folder, and its row count with any other counts that were asked for."""
+    """A finished write, and its row count with any other counts that were asked for."""
 
-    folder: str
+    write_id: str
     counts: dict[str, int]
 
     @property
@@ -52,193 +46,194 @@ class Load:
         return self.counts["rows"]
 
 
-@dataclass(frozen=True)
-class Version:
-    """What a table consists of after a write."""
-
-    number: int = 0
-    ddl: str | None = None
-    # The table's own folders with their number of files and bytes, and the rows in all of them.
-    folders: dict[str, tuple[int, int]] = field(default_factory=dict)
-    rows: int = 0
-    # Parquet elsewhere that is read in place. Its highest id is only looked up by the first write.
-    attached: list[str] = field(default_factory=list)
-    last_id: int | None = 0
-    labelled: dict[str, dict] = field(default_factory=dict)
-
-
 class Table:
     """One stored table. A table that doesn't exist yet reads as empty, and its first write creates it.
 
-    A write may carry a ``label``. Repeating a label does nothing and returns the earlier ``Load``,
-    which is how restarted jobs and replayed micro-batches avoid writing rows twice.
+    A write may carry a ``label``. Repeating a label, however much later, does nothing and returns the earlier
+    ``Load``, which is how restarted jobs and replayed micro-batches avoid writing rows twice. ``counts`` names
+    aggregates that are taken over the rows as they are written. Threads write in turns, by ``lock``.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
+        self.spark, self.spec = spark, spec
         self._folder = Folder(spark, location)
+        self._publisher = Publisher(self._folder)
+        self.data_location = f"{self._folder.location}/{DATA}"
+        self.lock = _WRITING[self._folder.location]
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._folder.count(_VERSION_FILES) > 0
-
-    def version(self) -> Version:
-        """The table's current state. Versions are numbered from 1 without gaps."""
-        number = self._folder.count(_VERSION_FILES)
-        return Version(**self._folder.read_json(_version_file(number))) if number else Version()
+        with self._publisher.at_rest():
+            return self._folder.exists(DATA)
 
-    def paths(self, partitions: Selection = everything) -> list[str]:
-        """Where the rows of these partitions may be. Attached Parquet may hold any partition."""
-        version = self.version()
-        return version.attached + self._locate(self._select(version.folders, partitions))
+    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+        """The current rows. Where there are day folders, only those from the day of ``since`` to that of ``until``.
 
-    def read(self, partitions: Selection = everything) -> DataFrame:
-        """The current rows. Naming partitions spares listing the others, but doesn't filter rows."""
-        return self._scan(self.paths(partitions))
+        Like any Parquet that is read lazily, the result is good only until its files are replaced.
+        """
+        rows = self.read_with_days()
+        if self.spec.partitioning:
+            day = F.col(self.spec.partitioning.name)
+            rows = rows.where(day >= as_utc(since).date()) if since else rows
+            rows = rows.where(day <= as_utc(until).date()) if until else rows
+        return rows.select(*self.spec.quoted_columns)
+
+    def read_with_days(self) -> DataFrame:
+        """The current rows with the column of their day folders, by which Spark prunes them."""
+        with self._publisher.at_rest():
+            rows = self._scan([DATA])
+            if self.is_attached():
+                attached = scan(self.spark, self.spec, self._folder.read_json(_ATTACHED))
+                rows = rows.unionByName(self._with_day(attached), allowMissingColumns=True)
+            if self.spec.patched and len(self.write_folders()) > 1:
+                values = [name for name in self.spec.columns if name not in self.spec.key]
+                rows = latest_per_key(rows, self.spec.key, [WRITE_ID], values)
+        return rows.select(*self.spec.quoted_columns, *set(self._day_column).difference(self.spec.columns))
 
     def read_load(self, load: Load) -> DataFrame:
         """The rows that one write stored."""
-        return self._scan(self._locate([load.folder])).select(*self.spec.columns)
+        with self._publisher.at_rest():
+            rows = self._scan([f"{folder}/{WRITE_ID}={load.write_id}" for folder in self._day_folders()])
+        return rows.select(*self.spec.quoted_columns)
+
+    def stream(self, **options: object) -> DataFrame:
+        """The published rows as a stream. Those of a rewritten day come again, from their new files."""
+        self.create()
+        reader = self.spark.readStream.schema(self._stored_ddl).options(ignoreMissingFiles=True, **options)
+        return reader.parquet(self.data_location).select(*self.spec.quoted_columns)
 
     def size(self) -> Size:
-        """The exact size. Only attached Parquet has to be looked at for it."""
-        version = self.version()
-        parts = [*version.folders.values(), *(Folder(self.spark, path).size() for path in version.attached)]
-        return Size(
-            n_files=sum(n_files for n_files, _ in parts),
-            row_count=version.rows + self._count(version.attached),
-            size_bytes=sum(size_bytes for _, size_bytes in parts),
-        )
+        """Measure the table on storage. Rows are counted from the files' footers."""
+        n_files, size_bytes = self._folder.size() if self.exists() else (0, 0)
+        if self.is_attached():
+            more_files, more_bytes = Folder(self.spark, self._folder.read_json(_ATTACHED)).size()
+            n_files, size_bytes = n_files + more_files, size_bytes + more_bytes
+        return Size(n_files, self.read().count(), size_bytes)
+
+    def rows_on_storage(self) -> int:
+        """The rows in all of the table's own data files, superseded and unpublished ones included."""
+        reader = self.spark.read.schema(self.spec.ddl).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        return reader.parquet(self._folder.location).count() if self.exists() else 0
+
+    def unused_folders(self) -> list[str]:
+        """What earlier processes wrote and the table no longer needs. It can be removed while no job is running."""
+        with self._publisher.at_rest():
+            names = [f"{kind}/{name}" for kind in (DRAFTS, SUPERSEDED) for name in self._folder.children(kind)]
+        return [f"{self._folder.location}/{name}" for name in names]
+
+    def write_folders(self, days: Collection[str | None] | None = None) -> list[str]:
+        """The folders with the table's own rows, all of them or those of some days."""
+        found = (f"{folder}/{name}" for folder in self._day_folders(days) for name in self._folder.children(folder))
+        return [name for name in found if f"/{WRITE_ID}=" in name]
+
+    def is_attached(self) -> bool:
+        return self._folder.exists(_ATTACHED)
+
+    def last_load(self) -> Load | None:
+        latest = self._publisher.latest()
+        return latest and Load(latest.write_id, latest.counts)
 
     def last_id(self) -> int:
         """The highest id given out so far."""
-        return self._last_id(self.version())
+        if latest := self._publisher.latest():
+            return latest.last_id
+        has_ids = self.is_attached() and ID in self.spec.fields
+        return self.read().agg(F.zeroifnull(F.max("id"))).first()[0] if has_ids else 0
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were superseded or never published. They can be removed while no job is running."""
-        in_use, unused = self.version().folders, []
-        for load in self._folder.children("data"):
-            folder = f"data/{load}"
-            parts = self._partitions_of(folder) if self.spec.partitioning else [folder]
-            superseded = [part for part in parts if part not in in_use]
-            unused += [folder] if superseded == parts else superseded
-        return self._locate(unused)
-
-    def written_files(self) -> str:
-        """A pattern that matches the data of every write, also of superseded and unpublished ones."""
-        return f"{self._folder.location}/data/*/" + ("*=*" if self.spec.partitioning else "*.parquet")
-
-    def create(self, attached: Sequence[str] = ()) -> None:
+    def days_of(self, rows: DataFrame) -> set[str | None] | None:
+        """The day folders that these rows belong in, or None if the table has none. This fetches one value per day."""
+        if self.spec.partitioning is None:
+            return None
+        return {day for (day,) in rows.selectExpr(f"string({self.spec.partitioning.expression})").distinct().collect()}
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows that mix many days, so that writing them doesn't make a file per task in each.
+
+        Small days end up in one file, and a hot one is spread over as many tasks as it needs.
+        """
+        return self._with_day(rows).hint("rebalance", *self._day_column) if self._day_column else rows
+
+    def create(self, attached: str | None = None) -> None:
         """Create the table, empty or on top of existing Parquet, unless it exists already."""
-        if not self.exists():
-            self._publish(Version(1, self.spec.ddl, attached=list(attached), last_id=None if attached else 0))
+        if attached and not self.exists():
+            self._folder.publish_json(_ATTACHED, attached)
+        self._folder.make(DATA)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> Load:
+    def append(self, rows: DataFrame, label: str | None = None, counts: Counts = None) -> Load:
         """Add rows. Columns that they lack are stored as null, and undeclared ones are left out."""
-        return self.rewrite(lambda _: rows, nothing, label)
-
-    def extend(self, addition: Callable[[DataFrame], DataFrame]) -> Load:
-        """Add rows that depend on the current ones. If another writer gets in first, they are worked out again."""
-        return self.rewrite(lambda _: addition(self.read()), nothing)
+        with self.lock:
+            return self._store(rows, [], label, counts)
 
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
-        partitions: Selection = everything,
+        days: Collection[str | None] | None = None,
         label: str | None = None,
-        counts: Mapping[str, Column] | None = None,
+        counts: Counts = None,
     ) -> Load:
-        """Replace what ``read(partitions)`` gives with ``change`` of it; other folders aren't touched.
-
-        ``counts`` names aggregates that are taken over the changed rows as they are written. If another
-        writer gets in first, the change is applied again to what that writer left.
-        """
-        for _ in range(WRITE_ATTEMPTS):
-            old = self.version()
-            if label in old.labelled:
-                return Load(**old.labelled[label])
-            replaced = self._select(old.folders, partitions)
-            absorbed = [] if partitions is nothing else old.attached
-            rows = change(self._scan(absorbed + self._locate(replaced)))
-            load, last_id = self._write(rows, self._last_id(old), counts or {})
-
-            kept = {name: size for name, size in old.folders.items() if name not in replaced}
-            labelled = old.labelled | ({label: asdict(load)} if label else {})
-            new = Version(
-                number=old.number + 1,
-                ddl=self.spec.ddl,
-                folders=kept | {name: self._folder.size(name) for name in self._folders_of(load)},
-                rows=load.rows + (old.rows - self._count(self._locate(replaced)) if kept else 0),
-                attached=[] if absorbed else old.attached,
-                last_id=last_id,
-                labelled=dict(list(labelled.items())[-REMEMBERED_LABELS:]),
-            )
-            if self._publish(new):
-                return load
-        raise ConcurrentWriteError(f"{self.spec.full_name} changed during {WRITE_ATTEMPTS} attempts to write")
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows that mix many partitions, so that writing them doesn't make a file per task in each.
-
-        Small partitions end up in one file, and a hot one is spread over as many tasks as it needs.
-        """
-        if self.spec.partitioning is None:
-            return rows
-        name, expression = self.spec.partitioning
-        return rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
-
-    def _write(self, rows: DataFrame, last_id: int, counts: Mapping[str, Column]) -> tuple[Load, int]:
-        """Write to a new folder, which readers don't see yet. Also returns the highest id after it."""
-        layout = []
-        if self.spec.partitioning:
-            name, expression = self.spec.partitioning
-            rows, layout = rows.withColumn(name, F.expr(expression)), [name]
-        measures = {"rows": F.count("*"), **counts}
+        """Replace the rows of some day folders, or all rows, with ``change`` of them. No other folder is listed."""
+        with self.lock:
+            with self._publisher.at_rest():
+                replaced = [*self.write_folders(), _ATTACHED] if self.is_attached() else self.write_folders(days)
+            if days is None:
+                rows = change(self.read())
+            elif self.is_attached():
+                day = F.expr(f"coalesce(string({self.spec.partitioning.expression}), '{_NO_DAY}')")
+                stored, is_chosen = self.read(), day.isin([chosen or _NO_DAY for chosen in days])
+                rows = self.clustered(change(stored.where(is_chosen)).unionByName(stored.where(~is_chosen), True))
+            else:
+                rows = change(self._scan(replaced).select(*self.spec.quoted_columns))
+            return self._store(rows, replaced, label, counts)
+
+    def _store(self, rows: DataFrame, replaced: list[str], label: str | None, counts: Counts) -> Load:
+        if label is not None and (earlier := self._publisher.labelled(label)):
+            return Load(earlier.write_id, earlier.counts)
+        latest, last_id = self._publisher.latest(), self.last_id()
+        measures = {"rows": F.count("*"), **(counts or {})}
         if ID in self.spec.fields:
             # Numbering after the last shuffle keeps ids unique even where tasks are run again.
-            fresh = F.monotonically_increasing_id() + last_id + 1
+            fresh = _distinct_numbers() + last_id + 1
             rows = rows.withColumn("id", F.coalesce("id", fresh) if "id" in rows.columns else fresh)
             measures["last_id"] = F.max("id")
-
-        folder, observation = f"data/{uuid4().hex}", Observation()
+        observation = Observation()
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        stored = rows.selectExpr(*_declared_columns(self.spec, rows.columns), *layout)
-        stored.write.partitionBy(*layout).parquet(*self._locate([folder]))
-        observed = dict(observation.get)
-        last_id = max(last_id, observed.pop("last_id", None) or 0)
-        return Load(folder, observed), last_id
-
-    def _select(self, folders: Iterable[str], partitions: Selection) -> set[str]:
-        """A table without partitions may have the wanted rows in any folder."""
-        if self.spec.partitioning is None and partitions is not nothing:
-            return set(folders)
-        return {folder for folder in folders if partitions(partition_value(folder))}
-
-    def _folders_of(self, load: Load) -> list[str]:
-        if not self.spec.partitioning:
-            return [load.folder] if load.rows else []
-        return self._partitions_of(load.folder)
+        stored = self._with_day(rows.selectExpr(*_declared_columns(self.spec, rows.columns)))
+
+        with self._publisher.draft(latest) as (write_id, draft):
+            stored.write.partitionBy(*self._day_column).parquet(draft)
+            observed = dict(observation.get)
+            last_id = max(last_id, observed.pop("last_id", None) or 0)
+            if self._day_column:
+                added = [name for name in Folder(self.spark, draft).children() if "=" in name]
+            else:
+                # An empty file is kept only where it may be all that tells the table's columns.
+                added = ["."] if observed["rows"] or replaced or not latest else []
+            self._publisher.publish(Commit(write_id, observed, last_id, label, added, replaced), latest)
+        return Load(write_id, observed)
 
-    def _partitions_of(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in self._folder.children(folder) if "=" in name]
-
-    def _last_id(self, version: Version) -> int:
-        if version.last_id is None and ID in self.spec.fields:
-            return self._scan(version.attached).agg(F.max("id")).first()[0] or 0
-        return version.last_id or 0
+    @property
+    def _day_column(self) -> list[str]:
+        return [self.spec.partitioning.name] if self.spec.partitioning else []
 
-    def _publish(self, version: Version) -> bool:
-        return self._folder.publish_json(_version_file(version.number), asdict(version))
+    @property
+    def _stored_ddl(self) -> str:
+        in_files = (f"`{f.name}` {f.data_type}" for f in self.spec.fields if f.name not in self._day_column)
+        return ", ".join([*in_files, *(f"{day} date" for day in self._day_column), f"{WRITE_ID} string"])
 
-    def _locate(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self._folder.location}/{folder}" for folder in sorted(folders)]
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({day: F.expr(self.spec.partitioning.expression) for day in self._day_column})
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return scan(self.spark, self.spec, paths)
+    def _day_folders(self, days: Collection[str | None] | None = None) -> list[str]:
+        if self.spec.partitioning is None:
+            return [DATA]
+        if days is None:
+            return [f"{DATA}/{name}" for name in self._folder.children(DATA) if "=" in name]
+        return [f"{DATA}/{self.spec.partitioning.name}={day or _NO_DAY}" for day in days]
 
-    def _count(self, paths: Sequence[str]) -> int:
-        return self._scan(paths).count() if paths else 0
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        paths = [f"{self._folder.location}/{name}" for name in folders if self._folder.exists(name)]
+        reader = self.spark.read.schema(self._stored_ddl)
+        return reader.option("basePath", self.data_location).parquet(*paths) if paths else reader.parquet().limit(0)
 
 
 class Warehouse:
@@ -257,21 +252,46 @@ class Warehouse:
         """A table, whether or not it exists yet."""
         return Table(self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec)
 
-    def read(self, spec: TableSpec, partitions: Selection = everything) -> DataFrame:
+    def table_named(self, layer: str, name: str) -> Table:
+        """A table by name, with its declared schema or else that of its files."""
+        if not (layer.isidentifier() and name.isidentifier()):
+            raise ValueError(f"{layer}.{name} is no valid table name")
+        for spec in WAREHOUSE_TABLES:
+            if (spec.layer, spec.name) == (layer, name):
+                return self.table(spec)
+        bare = self.table(TableSpec(layer, name, ()))
+        return self.table(spec_of(layer, name, self.spark.read.parquet(bare.data_location))) if bare.exists() else bare
+
+    def tables(self) -> list[Table]:
+        """Every table that exists here, declared or not."""
+        folder = Folder(self.spark, self.location)
+        names = [(layer, name) for layer in folder.children() if layer[0] != "_" for name in folder.children(layer)]
+        found = (self.table_named(*name) for name in names if all(part.isidentifier() for part in name))
+        return [table for table in found if table.exists()]
+
+    def read(self, spec: TableSpec, since: datetime | None = None) -> DataFrame:
         """A table's current rows; see ``Table.read``."""
-        return self.table(spec).read(partitions)
+        return self.table(spec).read(since)
 
     def create_views(self) -> None:
-        """Make each table, as it is now, available to ``spark.sql`` under its name."""
+        """Make each table, as it is now, available to ``spark.sql``: as ``<layer>_<name>``, or if declared by name."""
+        for table in self.tables():
+            if table.spec not in WAREHOUSE_TABLES:
+                table.read().createOrReplaceTempView(f"`{table.spec.layer}_{table.spec.name}`")
         for spec in WAREHOUSE_TABLES:
-            self.read(spec).createOrReplaceTempView(spec.name)
+            self.table(spec).read_with_days().createOrReplaceTempView(spec.name)
+
 
+def scan(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
+    """Read Parquet with a declared schema. Columns that the files lack are null."""
+    return spark.read.schema(spec.ddl).parquet(path).select(*spec.quoted_columns)
 
-def scan(spark: SparkSession, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
-    """Read Parquet with a declared schema. Columns that the files lack are null; no paths give no rows."""
-    if not paths:
-        return spark.range(0).selectExpr(*_declared_columns(spec, present=())).limit(0)
-    return spark.read.schema(spec.ddl).parquet(*paths)
+
+def spec_of(layer: str, name: str, rows: DataFrame) -> TableSpec:
+    """The layout of a table that has these rows' columns, and no rules."""
+    # Unlike simpleString, toDDL quotes the names of nested fields.
+    types = {field.name: StructType().add("x", field.dataType).toNullable().toDDL()[2:] for field in rows.schema}
+    return TableSpec(layer, name, tuple(Field(column, ddl) for column, ddl in types.items() if column != WRITE_ID))
 
 
 def _declared_columns(spec: TableSpec, present: Sequence[str]) -> list[str]:
@@ -279,5 +299,11 @@ def _declared_columns(spec: TableSpec, present: Sequence[str]) -> list[str]:
     return [f"cast({values.get(f.name, 'null')} as {f.data_type}) as `{f.name}`" for f in spec.fields]
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:08d}.json"
+def _distinct_numbers() -> Column:
+    """Number rows in one pass: by their place in the task, then the task's number, then how many bits that took.
+
+    With even tasks, the numbers stay below 64 times the row count, however many tasks there are.
+    """
+    task, place = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    bits = F.length(F.bin(task))
+    return (F.call_function("shiftleft", place, bits) + task) * 32 + bits - 1

@@ -6,7 +6,7 @@ import pytest
 
 from quayside.schemas import TableSpec
 from quayside.session import build_session
-from quayside.warehouse import Warehouse
+from quayside.warehouse import Warehouse, publishing
 from quayside.warehouse.folder import Folder
 from tests.odd_rows import odd_tables
 from tests.tables import write_export
@@ -64,6 +64,12 @@ def settings_for_test(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def new_process():
+    """Forget which writes this process made, as if a later run took over."""
+    return publishing._WRITTEN_HERE.clear
+
+
 class Crash(Exception):
     """Stands for a job being killed."""
 

@@ -29,6 +29,7 @@ JOBS = [
     *("extract_indicators__a", "monitor_health__a", "monitor_health", "loadxwarehouse__a", "adhoc"),
 ]
 SIZES = [0, 1, 10239, 10240, 10485247, 10485248, 999_999_999, 1_000_000_000, 2**45, 2**55]
+BOOKING = "booked_on,currency,amount\n2026-05-30,USD,1"
 
 
 def rate_body(rates: dict | None = None, **keys) -> str:
@@ -133,6 +134,10 @@ def odd_tables(seed: int = 1) -> dict:
         schemas.LANDED_FILES: (
             draw(20, kind=["users"], body=[None, "[]", "{}", "[{", *(some_users() for _ in range(9))], **delivery)
             + draw(25, kind=["csv"], body=[None, "", "a,b", *(some_csv() for _ in range(15))], **delivery)
+            + [
+                {"kind": "csv", "filename": "é" * name, "source": "s" * source, "landed_at": AS_OF, "body": BOOKING}
+                for name, source in [(255, 100), (256, 100), (255, 101)]
+            ]
         ),
         schemas.STAGED_RATES: draw(
             600,
@@ -203,4 +208,21 @@ def odd_tables(seed: int = 1) -> dict:
             checked_at=TIMES,
         ),
         schemas.TABLE_FILES: listed + listed[:20],
+        schemas.EXPORT_RATES: draw(
+            200,
+            id=[None, *[7] * 20, *range(600)],
+            base_currency=[None, "LONG", *CURRENCIES],
+            target_currency=CURRENCIES,
+            rate=[None, *RATES],
+            effective_date=[None, *days],
+            loaded_at=TIMES,
+        ),
+        schemas.EXPORT_INDICATORS: draw(
+            60,
+            id=[None, *range(200)],
+            country_code=[None, "LONG", "NEW", "NE2", *COUNTRIES],
+            country_name=[*NAMES, "é" * 100, "é" * 101],
+            year=[None, *years],
+            gdp_usd=[None, 0, "999999999999999999.99"],
+        ),
     }

@@ -28,6 +28,8 @@ EXPORTED = (
     schemas.JOB_RUNS,
     schemas.TABLE_STATS,
     schemas.QUALITY_CHECKS,
+    schemas.EXPORT_RATES,
+    schemas.EXPORT_INDICATORS,
 )
 
 # Columns that the warehouse adds for itself, and that an export from elsewhere doesn't have.

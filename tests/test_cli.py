@@ -4,8 +4,10 @@ import pytest
 
 from quayside import schemas
 from quayside.cli import COMMANDS, STREAMS, main
+from quayside.jobs.bulk_write import write_table
+from quayside.jobs.intake import ExtractionFailed
 from quayside.queries.index import all_queries
-from tests.tables import values
+from tests.tables import arrow_table, land, values
 
 AS_OF = ["--as-of", "2026-06-01T07:00:00Z"]
 
@@ -24,6 +26,8 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, sample_data, tmp_pat
         ["monitor_health"],
         ["purge_staging", "--days", "10"],
         ["compact", "job_runs"],
+        ["import_export", "export_indicators", "--source", export],
+        ["load_and_purge"],
     ]
     for job in jobs:
         main([*job, *place, *AS_OF, "--site", "here"])
@@ -39,7 +43,7 @@ def test_a_day_in_the_life_of_a_warehouse(spark, warehouse, sample_data, tmp_pat
     assert spark.read.parquet(str(tmp_path / "closing")).count() == loaded.count() > 0
 
 
-def test_a_new_warehouse_is_filled_from_landed_input_alone(warehouse, odd_export, capsys):
+def test_a_new_warehouse_is_filled_from_landed_input_alone(warehouse, odd_export, capsys, new_process):
     place, landing = ["--warehouse", warehouse.location], ["--landing", str(odd_export)]
     main(["cycle", *place, *landing, *AS_OF, "--stop-after", "extract_rates"])
     assert warehouse.read(schemas.PROD_RATES).isEmpty()
@@ -52,9 +56,10 @@ def test_a_new_warehouse_is_filled_from_landed_input_alone(warehouse, odd_export
     countries = values(warehouse.read(schemas.PROD_INDICATORS).drop("loaded_at"))
     main(["stream", "follow_indicators", *place])
     assert values(warehouse.read(schemas.PROD_INDICATORS).drop("loaded_at")) == countries
+    new_process()
     main(["refresh_metrics", *place])
     main(["list_unused", "prod_metrics", *place])
-    assert capsys.readouterr().out.count("/prod_metrics/data/") == 1
+    assert capsys.readouterr().out.count("/prod_metrics/superseded/") == 1
     assert not warehouse.read(schemas.STAGED_USERS).isEmpty()
 
 
@@ -84,6 +89,31 @@ def test_a_failing_job_is_logged_and_raises(warehouse, ready, tmp_path):
     assert values(warehouse.read(schemas.JOB_RUNS), "dag_id", "state") == [("extract_rates__main", "failed")]
 
 
+def test_an_extraction_whose_new_input_is_all_refused_fails_and_monitoring_warns(warehouse, ready, tmp_path):
+    outage = {"batch_id": "a", "requested_base": "USD", "body": "<html>503</html>"}
+    land(tmp_path, schemas.FX_PAYLOADS, arrow_table(schemas.FX_PAYLOADS, [outage]))
+    extraction = ["extract_rates", "--warehouse", warehouse.location, "--landing", str(tmp_path)]
+    with pytest.raises(ExtractionFailed):
+        main(extraction)
+    main(extraction)
+    assert values(warehouse.read(schemas.REJECTED_RATES), "reason") == ["invalid_document"]
+    assert values(warehouse.read(schemas.JOB_RUNS), "dag_id", "state") == [
+        ("extract_rates", "failed"),
+        ("extract_rates__main", "failed"),
+        ("extract_rates__main", "success"),
+    ]
+    main(["monitor_health", "--warehouse", warehouse.location])
+    assert values(warehouse.read(schemas.QUALITY_CHECKS).where("table_name = 'ALL'"), "status") == ["WARN"]
+
+
+def test_a_bulk_written_table_is_measured_and_can_be_queried(spark, warehouse, ready, capsys):
+    write_table(warehouse, "staging", "numbers", spark.range(7))
+    main(["census", "--warehouse", warehouse.location])
+    main(["sql", "SELECT 'holds ' || count(*) FROM staging_numbers", "--warehouse", warehouse.location])
+    shown = capsys.readouterr().out
+    assert "staging.numbers" in shown and "holds 7" in shown
+
+
 def test_mistyped_locations_are_errors(warehouse, ready, tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         main(["load_warehouse", "--warehouse", str(tmp_path / "nowhere")])

@@ -1,6 +1,8 @@
 """What the jobs promise beyond their results: reruns, restarts, quarantine, warnings and statistics."""
 
 import logging
+import os
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -11,19 +13,29 @@ from quayside import schemas
 from quayside.jobs import extract, intake, load, maintenance
 from quayside.jobs.bootstrap import bootstrap, scratch_warehouse
 from quayside.jobs.catalog import record_statistics
-from quayside.jobs.cycle import run_cycle
-from quayside.jobs.monitor import monitor_health
+from quayside.jobs.checked_import import import_export
+from quayside.jobs.cycle import run_cycle, run_rates_day
+from quayside.jobs.monitor import append_checks, monitor_health
 from quayside.jobs.run_log import log_runs, logged_run
-from quayside.queries import AS_OF
+from quayside.queries import AS_OF, trial_runs
+from quayside.queries.statements import statement
 from quayside.session import in_parallel
 from quayside.sources.sizes import listed_tables
 from quayside.sources.tables import read_table
-from tests.odd_rows import rate_body
-from tests.tables import arrow_table, at, contents, frame, land, plan_of, values
+from tests.comparison import connect
+from tests.odd_rows import odd_tables, rate_body
+from tests.tables import arrow_table, at, contents, frame, land, values, write_export
 
 PRODUCTION = (schemas.PROD_RATES, schemas.PROD_INDICATORS, schemas.PROD_METRICS)
 CYCLE_INPUTS = (*load.LOADED_TABLES, schemas.QUALITY_CHECKS, schemas.JOB_RUNS)
 CYCLE_OUTPUTS = (*CYCLE_INPUTS, schemas.REJECTED_RATES, schemas.REJECTED_INDICATORS)
+RATE_OUTPUTS = (
+    schemas.RATE_INTAKE.ledger,
+    schemas.STAGED_RATES,
+    schemas.REJECTED_RATES,
+    schemas.RATE_INTAKE.batches,
+    schemas.JOB_RUNS,
+)
 
 
 @pytest.fixture
@@ -41,12 +53,19 @@ def staged_per_document(warehouse):
     return dict(values(warehouse.read(schemas.STAGED_RATES).groupBy("payload_id").count()))
 
 
+def make_unreadable(file):
+    """Corrupt a file on purpose, keeping its size and time, so that opening it fails."""
+    status = file.stat()
+    file.write_bytes(bytes(status.st_size))
+    os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def test_bootstrap_finishes_a_stopped_setup(spark, warehouse, odd_export, crash_before_publishing):
     with crash_before_publishing(schemas.PROD_RATES):
         bootstrap(warehouse, str(odd_export))
     assert not warehouse.table(schemas.PROD_RATES).exists()
     bootstrap(warehouse, str(odd_export))
-    assert all(warehouse.table(spec).version().number == 1 for spec in schemas.CORE_TABLES)
+    assert all(warehouse.table(spec).exists() for spec in schemas.CORE_TABLES)
     for spec in CYCLE_INPUTS:
         assert values(warehouse.read(spec)) == values(read_table(spark, str(odd_export), spec))
 
@@ -60,7 +79,7 @@ def test_bootstrap_refuses_a_source_without_tables(warehouse, tmp_path):
 def test_rate_extraction_quarantines_and_records_its_figures(spark, warehouse):
     landed = documents(spark, (1, "a", rate_body({"LONG": 2})), (2, "b", rate_body()), (3, "b", rate_body(result="no")))
     extraction = extract.extract_rates(warehouse, landed, AS_OF)
-    assert (extraction.staged.rows, extraction.quarantined.rows) == (10, 3)
+    assert extraction == intake.Extraction(rows_staged=10, rows_quarantined=3, n_batches=2, n_failed=1)
     assert values(warehouse.read(schemas.REJECTED_RATES), "payload_id", "reason", "raw_rate", "errors") == [
         (1, "target_too_long", "2", []),
         (2, "batch_held_back", None, []),
@@ -76,8 +95,8 @@ def test_extraction_takes_only_new_documents_in_any_order(spark, warehouse):
     first = [(5, "a", rate_body()), (6, "spoilt", None)]
     extract.extract_rates(warehouse, documents(spark, *first), AS_OF)
     later = documents(spark, *first, (2, "a", rate_body()), (9, "spoilt", rate_body()))
-    assert extract.extract_rates(warehouse, later, AS_OF).staged.rows == 10
-    assert extract.extract_rates(warehouse, later, AS_OF).staged.rows == 0
+    assert extract.extract_rates(warehouse, later, AS_OF).rows_staged == 10
+    assert extract.extract_rates(warehouse, later, AS_OF).rows_staged == 0
     assert staged_per_document(warehouse) == {2: 10, 5: 10}
     assert values(warehouse.read(schemas.REJECTED_RATES), "payload_id", "reason") == [
         (6, "invalid_document"),
@@ -85,12 +104,37 @@ def test_extraction_takes_only_new_documents_in_any_order(spark, warehouse):
     ]
 
 
-def test_handled_input_is_skipped_in_the_scan_when_ids_rise(spark, warehouse, odd_export):
-    landed = read_table(spark, str(odd_export), schemas.FX_PAYLOADS)
-    extract.extract_rates(warehouse, landed.where("payload_id <= 80"), AS_OF)
-    fresh = intake.unhandled(warehouse, intake.RATES, landed)
-    assert values(fresh, "payload_id") == list(range(81, 91))
-    assert "GreaterThanOrEqual(payload_id,81)" in plan_of(fresh) and "Join" not in plan_of(fresh)
+def test_a_late_low_id_is_staged_without_opening_old_files(warehouse, tmp_path):
+    def land_and_extract(*numbers):
+        rows = [{"payload_id": n, "batch_id": str(n), "requested_base": "USD", "body": rate_body()} for n in numbers]
+        file = land(tmp_path, schemas.FX_PAYLOADS, arrow_table(schemas.FX_PAYLOADS, rows))
+        extraction = extract.run_extraction(warehouse, intake.RATES, str(tmp_path), AS_OF)
+        make_unreadable(file)
+        return extraction.n_batches
+
+    assert [land_and_extract(*range(100, 200)), land_and_extract(1), land_and_extract(150, 300)] == [100, 1, 1]
+    assert extract.run_extraction(warehouse, intake.RATES, str(tmp_path), AS_OF) == intake.Extraction()
+    assert staged_per_document(warehouse) == dict.fromkeys([1, *range(100, 200), 300], 10)
+
+
+def test_a_stopped_run_is_not_finished_without_its_input(spark, warehouse, crash_before_publishing):
+    with crash_before_publishing(schemas.STAGED_RATES):
+        extract.extract_rates(warehouse, documents(spark, (1, "a", rate_body())), AS_OF)
+    with pytest.raises(RuntimeError, match="all of its input"):
+        extract.extract_rates(warehouse, documents(spark, (2, "b", rate_body())), AS_OF)
+
+
+def test_repeating_a_day_changes_neither_staging_nor_production(spark, filled, odd_export):
+    day = partial(run_rates_day, filled, read_table(spark, str(odd_export), schemas.FX_PAYLOADS), AS_OF)
+    states = [day() or [values(filled.read(spec)) for spec in (schemas.STAGED_RATES, *PRODUCTION)] for _ in range(2)]
+    assert states[0] == states[1]
+
+
+def test_a_cycle_with_only_refused_rates_runs_to_its_end_and_then_fails(warehouse, tmp_path):
+    write_export(tmp_path / "landing", {schemas.FX_PAYLOADS: [{"batch_id": "a", "body": "<html>503</html>"}]})
+    with pytest.raises(intake.ExtractionFailed, match="extract_rates"):
+        run_cycle(warehouse, str(tmp_path / "landing"), AS_OF)
+    assert values(warehouse.read(schemas.QUALITY_CHECKS), "status") == ["WARN", "WARN"]
 
 
 def test_purged_rows_are_not_staged_again(spark, warehouse):
@@ -101,12 +145,14 @@ def test_purged_rows_are_not_staged_again(spark, warehouse):
     assert staged_per_document(warehouse) == {}
 
 
-@pytest.mark.parametrize("spec", [intake.RATES.staging, intake.RATES.quarantine, intake.RATES.ledger])
+@pytest.mark.parametrize("spec", RATE_OUTPUTS)
 def test_extraction_survives_a_stop_while_more_lands(spark, warehouse, crash_before_publishing, spec):
     first = [(1, "a", rate_body({"LONG": 1}))]
     with crash_before_publishing(spec):
-        extract.extract_rates(warehouse, documents(spark, *first), AS_OF)
-    extract.extract_rates(warehouse, documents(spark, *first, (2, "b", rate_body({"LONG": 1}))), AS_OF)
+        extract.extract_rates(warehouse, documents(spark, *first), AS_OF, log_batches=True)
+    more = documents(spark, *first, (2, "b", rate_body({"LONG": 1})))
+    extract.extract_rates(warehouse, more, AS_OF, log_batches=True)
+    assert values(warehouse.read(schemas.JOB_RUNS), "run_id") == ["a", "b"]
     assert staged_per_document(warehouse) == {1: 10, 2: 10}
     assert values(warehouse.read(schemas.REJECTED_RATES), "payload_id") == [1, 2]
 
@@ -123,7 +169,7 @@ def test_overlapping_runs_write_nothing_twice(spark, warehouse):
 
 def test_indicator_findings_only_warn(spark, warehouse, odd_export, caplog):
     pages = read_table(spark, str(odd_export), schemas.INDICATOR_PAGES)
-    assert extract.extract_indicators(warehouse, pages, AS_OF).staged.rows > 0
+    assert extract.extract_indicators(warehouse, pages, AS_OF).rows_staged > 0
     assert "failed validation" in caplog.text and "catalog lacks" in caplog.text and "QAT (25)" in caplog.text
     bare = warehouse.read(schemas.REJECTED_INDICATORS).where("raw is null or reason is null")
     assert values(bare, "page_id") == values(pages.where("endpoint = 'indicator' and body is null"), "page_id")
@@ -165,7 +211,7 @@ def test_a_failed_step_keeps_its_table_and_statistics_are_still_logged(filled, c
 
 
 def test_one_unreadable_table_does_not_stop_the_statistics(warehouse, tmp_path, caplog):
-    warehouse.table(schemas.PROD_METRICS).create(attached=[str(tmp_path / "gone")])
+    warehouse.table(schemas.PROD_METRICS).create(attached=str(tmp_path / "gone"))
     record_statistics(warehouse, PRODUCTION, AS_OF)
     assert values(warehouse.read(schemas.TABLE_STATS), "table_name") == ["prod_indicators", "prod_rates"]
     assert "Could not measure production.prod_metrics" in caplog.text
@@ -214,7 +260,64 @@ def test_a_purge_touches_only_old_days_and_survives_a_stop(spark, odd_export, cr
         maintenance.purge_staging(warehouse, AS_OF)
         assert values(warehouse.read(schemas.STAGED_RATES)) == retained
     rewritten = set(warehouse.read(schemas.STAGED_RATES).inputFiles()) - set(staged.inputFiles())
-    assert {Path(file).parent.name for file in rewritten} == {"extraction_date=2026-05-02"}
+    assert {Path(file).parents[1].name for file in rewritten} == {"extraction_date=2026-05-02"}
+    assert warehouse.table(schemas.STAGED_RATES).rows_on_storage() == len(retained)
+
+
+def test_loading_and_purging_frees_the_storage_of_replaced_and_expired_rows(spark, sample_data):
+    export = sample_data / "sf0.01"
+    report = {row.table_name: row for row in trial_runs.warehouse_space_reclaim(spark, str(export), AS_OF, 5).collect()}
+    assert all(row.rows_on_disk == row.rows_after for row in report.values())
+    assert report["staged_rates"].bytes_after < 0.75 * report["staged_rates"].bytes_before
+    recent = "WHERE coalesce(extraction_timestamp >= TIMESTAMPTZ '2026-05-27 07:00:00+00', true)"
+    expected = {
+        "staged_rates": f"sum(rate) FROM staged_rates {recent}",
+        "staged_indicators": f"sum(value) FROM staged_indicators {recent}",
+        "prod_rates": f"sum(rate) FROM ({statement('rates_warehouse_upsert')})",
+        "prod_indicators": f"sum(gdp_usd) FROM ({statement('indicators_warehouse_upsert')})",
+    }
+    for name, totals in expected.items():
+        row, sql = report[name], f"SELECT (SELECT count(*) FROM {name}), count(*), {totals}"
+        assert [(row.rows_before, row.rows_after, row.value_sum)] == connect(export).sql(sql).fetchall()
+
+
+def test_a_census_finds_every_table_and_the_whole_store(spark, odd_export):
+    report = {row.full_name: row for row in trial_runs.warehouse_size_census(spark, str(odd_export)).collect()}
+    given = {spec: len(rows) for spec, rows in odd_tables().items()}
+    expected = {spec.full_name: given.get(spec, 0) for spec in schemas.CORE_TABLES}
+    expected["monitoring.file_listing"] = given[schemas.TABLE_FILES]
+    whole = report.pop("ALL")
+    assert {name: (row.row_count, row.status) for name, row in report.items()} == {
+        name: (n_rows, "PASS") for name, n_rows in expected.items()
+    }
+    assert (whole.row_count, whole.status) == (sum(expected.values()) + given[schemas.PROD_INDICATORS], None)
+    assert whole.size_bytes > sum(row.size_bytes for row in report.values())
+
+
+def test_an_import_keeps_stored_rows_and_loads_and_quarantines_only_once(spark, odd_export, crash_before_publishing):
+    warehouse = scratch_warehouse(spark, str(odd_export), copy=[schemas.PROD_RATES])
+    lines, before = read_table(spark, str(odd_export), schemas.EXPORT_RATES), values(warehouse.read(schemas.PROD_RATES))
+    run = partial(import_export, warehouse, lines, schemas.PROD_RATES, AS_OF)
+    with crash_before_publishing(schemas.PROD_RATES):
+        run()
+    assert values(warehouse.read(schemas.PROD_RATES)) == before
+
+    first, second = (Counter(values(run(), "outcome")) for _ in range(2))
+    after = values(warehouse.read(schemas.PROD_RATES))
+    assert len(first) == 5 and second["loaded"] == 0 and second["present"] == first["present"] + first["loaded"]
+    assert after[: len(before)] == before and len({row[0] for row in after}) == len(before) + first["loaded"]
+    refused = {reason: first[reason] for reason in ("not_null", "max_length", "unique")}
+    assert Counter(values(warehouse.read(schemas.REJECTED_IMPORTS), "reason")) == refused
+
+
+def test_monitoring_opens_only_the_days_of_its_lookback(spark, warehouse):
+    runs = [{"dag_id": f"{age} days", "recorded_at": AS_OF - timedelta(days=age)} for age in (1, 9)]
+    warehouse.table(schemas.JOB_RUNS).append(frame(spark, schemas.JOB_RUNS, runs))
+    (old_file,) = Path(warehouse.location).glob("**/recorded_date=2026-05-23/*/*.parquet")
+    make_unreadable(old_file)
+    append_checks(warehouse, AS_OF)
+    names = values(warehouse.read(schemas.QUALITY_CHECKS), "check_name")
+    assert names == ["dag_health_1 days", "overall_pipeline_health"]
 
 
 def test_a_table_without_day_folders_can_be_purged_too(spark, warehouse):
@@ -282,7 +385,7 @@ def test_a_cycle_paused_again_and_again_ends_the_same(filled, odd_export, uninte
 
 
 def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, uninterrupted, crash_before_publishing):
-    in_order = (schemas.STAGED_RATES, intake.RATES.ledger, *PRODUCTION[1:], schemas.QUALITY_CHECKS)
+    in_order = (schemas.STAGED_RATES, schemas.RATE_INTAKE.ledger, *PRODUCTION[1:], schemas.QUALITY_CHECKS)
     for spec in in_order:
         with crash_before_publishing(spec):
             run_cycle(filled, str(odd_export), AS_OF)

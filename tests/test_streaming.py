@@ -1,8 +1,10 @@
 """A stream must end with the same table however its input is cut, ordered, stopped and replayed."""
 
 import os
+from decimal import Decimal
 from random import Random
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +17,11 @@ from quayside.queries import AS_OF
 from quayside.queries.statements import statement
 from quayside.sources.tables import read_table, stream_table, stream_writes
 from quayside.streaming import boards, ingest, upserts
-from quayside.warehouse import Table
+from quayside.warehouse.folder import Folder
+from quayside.warehouse.publishing import Publisher
 from tests.comparison import assert_matches_sql, connect
 from tests.odd_rows import rate_body
-from tests.tables import arrow_table, land, values
+from tests.tables import arrow_table, frame, land, values
 
 STREAMS = {
     "stream_rates_ingest": (ingest.ingest_rates, schemas.FX_PAYLOADS, schemas.STAGED_RATES),
@@ -50,15 +53,16 @@ def test_shuffled_files_with_stops_and_replays(spark, odd_export, tmp_path, monk
     run()
 
     # This time the table is written, but the stream dies before it can note that in its checkpoint.
-    rewrite = Table.rewrite
+    publish, last_load = Publisher.publish, warehouse.table(target).last_load()
 
-    def rewrite_then_crash(*arguments, **keywords):
-        rewrite(*arguments, **keywords)
-        raise RuntimeError("stopped after the write")
+    def publish_then_crash(*arguments):
+        publish(*arguments)
+        if warehouse.table(target).last_load() != last_load:
+            raise RuntimeError("stopped after the write")
 
     land(tmp_path, source, parts[1])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the write"):
-        patch.setattr(Table, "rewrite", rewrite_then_crash)
+        patch.setattr(Publisher, "publish", publish_then_crash)
         run()
 
     land(tmp_path, source, parts[2])
@@ -72,13 +76,13 @@ def test_shuffled_files_with_stops_and_replays(spark, odd_export, tmp_path, monk
 
 
 def test_production_can_follow_what_ingestion_stages(spark, warehouse, tmp_path):
-    for number, rate in enumerate([0.25, 0.75]):
-        document = {"payload_id": number, "requested_base": "USD", "body": rate_body({"EUR": rate})}
+    for number, rate in enumerate(["0.25", "1.2345678901234567891e11"]):
+        document = {"payload_id": number, "requested_base": "USD", "body": rate_body({"EUR": "?"}).replace('"?"', rate)}
         land(tmp_path, schemas.FX_PAYLOADS, arrow_table(schemas.FX_PAYLOADS, [document]))
         upserts.follow_rates(warehouse, stream_writes(warehouse, schemas.STAGED_RATES), AS_OF).awaitTermination()
         ingest.ingest_rates(warehouse, stream_table(spark, str(tmp_path), schemas.FX_PAYLOADS)).awaitTermination()
         upserts.follow_rates(warehouse, stream_writes(warehouse, schemas.STAGED_RATES), AS_OF).awaitTermination()
-        assert values(warehouse.read(schemas.PROD_RATES).where("target_currency = 'EUR'"), "rate") == [rate]
+        assert values(warehouse.read(schemas.PROD_RATES).where("target_currency = 'EUR'"), "rate") == [Decimal(rate)]
 
 
 def test_a_running_stream_takes_in_files_as_they_appear(spark, warehouse, tmp_path):
@@ -94,7 +98,29 @@ def test_a_running_stream_takes_in_files_as_they_appear(spark, warehouse, tmp_pa
     totals = warehouse.table(schemas.DAILY_RUN_TOTALS)
     assert values(totals.read(), "n_runs") == [2]
     # Without the stream's id, a stream with a new checkpoint would take its batches for replays.
-    assert list(totals.version().labelled) == [f"follow_runs {stream.id} batch {number}" for number in (0, 1)]
+    assert totals.append(totals.read(), f"follow_runs {stream.id} batch 1") == totals.last_load()
+    assert values(totals.read(), "n_runs") == [2]
+
+
+def test_a_failed_staging_write_reaches_no_stream(spark, warehouse, crash_before_publishing, monkeypatch):
+    monkeypatch.setattr(Folder, "remove", lambda *killed_before_cleaning_up: None)
+    quote = {"base_currency": "USD", "target_currency": "EUR", "rate": 1, "extraction_timestamp": AS_OF}
+    staging = warehouse.table(schemas.STAGED_RATES)
+    with crash_before_publishing(schemas.STAGED_RATES):
+        staging.append(frame(spark, schemas.STAGED_RATES, [quote]))
+    upserts.follow_rates(warehouse, stream_writes(warehouse, schemas.STAGED_RATES), AS_OF).awaitTermination()
+    assert staging.rows_on_storage() == 1 and warehouse.read(schemas.PROD_RATES).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["stream_indicators_upsert", "stream_check_status"])
+def test_a_micro_batch_with_one_key_writes_one_row(spark, warehouse, odd_export, tmp_path, name):
+    start, source, target = STREAMS[name]
+    rows = pq.read_table(odd_export / f"{source.name}.parquet")
+    counted = rows.filter(pc.field("year") == 2023) if "year" in rows.column_names else rows
+    for landed in (rows, counted.sort_by(rows.column_names[3]).slice(0, 1)):
+        land(tmp_path, source, landed)
+        start(warehouse, stream_table(spark, str(tmp_path), source)).awaitTermination()
+    assert warehouse.table(target).last_load().rows == 1 < warehouse.read(target).count()
 
 
 def test_ingestion_takes_over_from_extraction_and_reads_files_of_any_age(spark, warehouse, tmp_path):
