@@ -47,8 +47,7 @@ class WorkTables:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        Folder(self._spark, self._folder).remove(".")
 
 
 def broadcast_if_few(ids: DataFrame, limit: int = BROADCAST_IDS) -> DataFrame:
