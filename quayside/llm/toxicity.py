@@ -35,7 +35,7 @@ DISGUISES, DISGUISED = b"013457@$", b"oieastas"
 # A word's terms are the whole word and its first bytes, which catch the inflected forms of a known stem.
 _STEM_BYTES = (4, 5, 6)
 # Lexicon words are counted from each of these log odds on.
-_EVIDENCE_TIERS = (2.0, 3.0, 4.0, 5.5)
+_EVIDENCE_TIERS = (1.0, 2.0, 3.0, 4.5)
 # One text can speak for a term only so many times.
 _USES_PER_TEXT = 3
 _NEAR_WORDS = 4
