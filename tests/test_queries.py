@@ -17,6 +17,8 @@ SLICED = [
     "table_growth",
     "tables_by_rows",
 ]
+# These measure so many tables, empty ones too, and give their row counts in the second column.
+ROW_PER_TABLE = {"warehouse_space_reclaim": 4, "warehouse_size_census": 12}
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -41,5 +43,7 @@ def test_empty_tables(spark, empty_export, name):
     result = QUERIES[name](spark, str(empty_export))
     if has_statement(name):
         assert_matches_sql(result, empty_export, statement(name))
+    elif name in ROW_PER_TABLE:
+        assert [row[1] for row in result.collect()] == [0] * ROW_PER_TABLE[name]
     else:
         assert result.collect() == []
