@@ -78,7 +78,8 @@ def string_at(document: Column, path: str) -> Column:
 
 def integer_at(document: Column, path: str) -> Column:
     """The JSON integer at ``path``; null for ``7.0``, ``"7"`` and integers beyond 64 bits."""
-    return F.when(kind(value_at(document, path)) == INTEGER, F.try_variant_get(document, path, "bigint"))
+    number = F.when(kind(value_at(document, path)) == INTEGER, F.try_variant_get(document, path, "bigint"))
+    return number.when(F.try_variant_get(document, path, "string") == f"{_NUMBER_MARK}-0", 0)
 
 
 def kind(value: Column) -> Column:
