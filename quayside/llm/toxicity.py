@@ -154,11 +154,12 @@ def _wording(texts: pa.Array, folds: np.ndarray, lexicon: Lexicon) -> Iterator[n
         neighbours = np.clip(addresses + distance, 0, len(owners) - 1)
         is_near[neighbours[owners[neighbours] == owners[addresses]]] = True
 
-    tiers = [is_insult | (evidence >= least) for least in _EVIDENCE_TIERS]
-    for marked in (*tiers, is_insult, is_address, tiers[0] & is_near):
-        count = np.bincount(owners[marked], minlength=len(texts))
-        yield from (count, count / np.maximum(words.sizes, 1))
-    yield counted(words.where(tiers[1]))[0].sizes
+    weakest, weak, strong, strongest = (is_insult | (evidence >= least) for least in _EVIDENCE_TIERS)
+    # Weak words turn up in any text that is long enough, so they only have a density.
+    yield from (words.where(marked).sizes for marked in (strongest, strong, is_insult, strong & is_near))
+    yield counted(words.where(strong))[0].sizes
+    for marked in (strongest, strong, weak, weakest, is_insult, is_address, weak & is_near):
+        yield words.where(marked).sizes / np.maximum(words.sizes, 1)
     yield np.log1p(words.sizes)
 
 
