@@ -1,36 +1,69 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by local contraction and alternating large-star and small-star steps.
 
-The number of steps grows with the logarithm of a component's size (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014). Each is an aggregation and a join, so a node's neighbours never have to meet in one task.
+Each task first turns the links that it holds into stars, a bounded batch at a time. Star steps then join what spans
+batches, in a number of steps that grows with the logarithm of a component's size (Kiveris et al., "Connected
+Components in MapReduce and Beyond", 2014). Each is an aggregation and a join, so a node's neighbours never have to
+meet in one task.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import WorkTables
 from quayside.operators.lookup import lookup
 
+LINKS_PER_BATCH = 1_000_000
+
 
-def component_roots(links: DataFrame, work: WorkTables) -> DataFrame:
+def component_roots(links: DataFrame, work: WorkTables, links_per_batch: int = LINKS_PER_BATCH) -> DataFrame:
     """``node, root`` for each linked node but its component's smallest, the root. Links have ``high > low``."""
-    while True:
-        links = work.store(_small_star(_large_star(links.select("high", "low"))))
-        if not links.agg(F.bool_or("moved")).first()[0]:
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(np.array([column.to_numpy() for column in batch.columns]))
+            if sum(ends.shape[1] for ends in held) >= links_per_batch:
+                yield _stars(np.hstack(held))
+                held = []
+        if held:
+            yield _stars(np.hstack(held))
+
+    batched = links.select("high", "low").coalesce(links.count() // links_per_batch + 1)
+    links = work.store(batched.mapInArrow(contract, "high long, low long"))
+    while not _are_stars(links):
+        links = work.store(_small_star(_large_star(links)))
+    return links.toDF("node", "root")
+
+
+def _stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Link every node straight to the smallest one that these links connect it with."""
+    nodes, places = np.unique(ends, return_inverse=True)
+    places, roots = places.reshape(ends.shape), np.arange(len(nodes))
+    while np.any(np.not_equal(*(joined := roots[places]))):
+        np.minimum.at(roots, joined.max(axis=0), joined.min(axis=0))
+        while np.any(roots != (further := roots[roots])):
+            roots = further
+    is_leaf = nodes != nodes[roots]
+    return pa.record_batch({"high": nodes[is_leaf], "low": nodes[roots][is_leaf]})
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other link."""
+    ends = links.selectExpr("stack(2, high, true, low, false) as (node, is_high)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_high) and count(*) > 1 as is_inner")).where("is_inner").isEmpty()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of each link on to its own lowest neighbour."""
     lowest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return lookup(links, lowest, ["low"]).select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
+    return lookup(links, lowest, ["low"]).select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave each node linked to its lowest neighbour alone, and link its other lower neighbours to that one."""
     paired = lookup(links, links.groupBy("high").agg(F.min("low").alias("lowest")), ["high"])
-    moves = F.col("low") != F.col("lowest")
-    ends = F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low")
-    relinked = paired.select(*ends, (F.col("moved") | moves).alias("moved"))
-    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    return paired.selectExpr("if(low = lowest, high, low) as high", "lowest as low").distinct()

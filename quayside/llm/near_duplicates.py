@@ -35,6 +35,8 @@ SIMILARITY = 0.8
 
 _DIGEST = ["digest_high", "digest_low"]
 _CHUNK_BYTES = 3 * 2**20
+# Keeps a session with many shuffle partitions from writing the work tables as that many tiny files.
+_DOCUMENTS_PER_FILE = 5_000
 _PARITY_WORDS = 16
 # Keeps the filters, which compare products of floating-point numbers, on the safe side of the threshold.
 _MARGIN = 1e-6
@@ -57,26 +59,32 @@ def duplicate_classes(
     texts = docs.select(docs["doc_id"].cast("long"), "text")
     with WorkTables(docs.sparkSession, "near-duplicates") as work:
         signed = work.store(_signed(texts, width, bands, rows_per_band))
+        n_files = max(signed.count() // _DOCUMENTS_PER_FILE, docs.sparkSession.sparkContext.defaultParallelism)
+
+        def store(rows: DataFrame) -> DataFrame:
+            return work.store(rows.coalesce(n_files))
+
         by_words = signed.dropna(subset="doc_id").groupBy(*_DIGEST)
-        distinct = work.store(by_words.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
-        members = work.store(_shared_buckets(distinct, crowded_above))
-        wanted = work.store(members.select(F.col("node").alias("doc_id")).distinct())
-        bags = work.store(_bags(texts.join(broadcast_if_few(wanted), "doc_id", "left_semi"), width))
+        distinct = store(by_words.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets")))
+        members = store(_shared_buckets(distinct, crowded_above))
+        wanted = store(members.select(F.col("node").alias("doc_id")).distinct())
+        bags = store(_bags(texts.join(broadcast_if_few(wanted), "doc_id", "left_semi"), width))
 
-        centres = work.store(_central_texts(members.where(F.col("n_members") > crowded_above)))
-        clan_links = work.store(_verified(centres.where("node != other"), bags, threshold))
+        centres = store(_central_texts(members.where(F.col("n_members") > crowded_above)))
+        clan_links = store(_verified(centres.where("node != other"), bags, threshold))
         clans = centres.select("node").join(clan_links, "node", "left")
         clans = clans.select("node", F.coalesce("other", "node").alias("clan"))
-        prefixes = work.store(_prefixes(bags.join(clans, "node", "left_semi"), threshold))
-        prefixes = work.store(_contested(prefixes.join(clans, "node"), threshold))
+        prefixes = store(_prefixes(bags.join(clans, "node", "left_semi"), threshold))
+        prefixes = store(_contested(prefixes.join(clans, "node"), threshold))
         candidates = _small_bucket_pairs(members).union(_pairs_across_clans(prefixes, bags, threshold))
-        links = work.store(_verified(candidates.distinct(), bags, threshold)).union(clan_links)
+        links = store(_verified(candidates.distinct(), bags, threshold)).union(clan_links)
 
         ends = F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
-        copies = work.store(lookup(signed.drop("buckets"), distinct.drop("buckets"), _DIGEST).select("doc_id", "node"))
+        copies = store(lookup(signed.drop("buckets"), distinct.drop("buckets"), _DIGEST).select("doc_id", "node"))
         roots = component_roots(links.union(_links_within_ids(copies)).select(*ends), work)
         class_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
-        return stored(lookup(copies, roots, ["node"]).select("doc_id", class_id.alias("class_id")), "duplicate-classes")
+        classes = lookup(copies, roots, ["node"]).select("doc_id", class_id.alias("class_id"))
+        return stored(classes.coalesce(n_files), "duplicate-classes")
 
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -42,11 +42,14 @@ def test_signatures_estimate_weighted_jaccard_without_bias(first, second):
     assert estimates.std() == pytest.approx(spread, rel=0.15)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, rng):
+@pytest.mark.parametrize("links_per_batch", [7, 1_000])
+def test_components_of_a_long_chain_and_a_hub(spark, rng, settings_for_test, links_per_batch):
+    settings_for_test({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     chain = rng.sample(range(60), 60)
     links = [sorted(link) for link in zip(chain, chain[1:])] + [(node, 500) for node in range(100, 200)]
+    shuffled = spark.createDataFrame(rng.sample(links * 2, 2 * len(links)), "low long, high long")
     with WorkTables(spark, "test") as work:
-        roots = sorted(component_roots(spark.createDataFrame(links, "low long, high long"), work).collect())
+        roots = sorted(component_roots(shuffled, work, links_per_batch).collect())
     assert roots == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in (*range(101, 200), 500)]
 
 
