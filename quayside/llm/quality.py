@@ -25,6 +25,7 @@ _END_OF_TEXT, _REPEATED_WORD = 0, 1
 # A repetition weighs as much as the other features of a typical word together.
 _FEATURES_PER_WORD = 20
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_BAG_ENTRY = np.dtype([("bucket", np.uint32), ("share", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -64,17 +65,16 @@ def train_quality_model(
     At most ``max_rows`` labelled documents with ``max_bytes`` of text are fetched for it. Training ends after
     ``steps`` updates or 20 epochs. Without any labelled document, every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, max_rows, max_bytes).toArrow()
-    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    bags = [bag for chunk in chunks(sample.to_batches()) for bag in _bags(chunk["text"])]
-    classes = (sample["label"].to_numpy() > 0).astype(int)
+    bags, classes = _examples(labelled_sample(docs, labels, max_rows, max_bytes).toArrow())
+    pa.default_memory_pool().release_unused()
 
     random = np.random.default_rng(0)
     embeddings = np.zeros((2**HASH_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
-    schedule = np.concatenate([random.permutation(len(bags)) for _ in range(20)])[:steps]
+    schedule = np.concatenate([random.permutation(len(classes)) for _ in range(20)])[:steps]
     for step, example in enumerate(schedule):
-        buckets, shares = bags[example]
+        bag = bags.values[bags.offsets[example] : bags.offsets[example + 1]]
+        buckets, shares = bag["bucket"], bag["share"].copy()
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         error = _softmax(output @ hidden)
@@ -120,11 +120,17 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> (64 - HASH_BITS)).astype(np.uint32)
 
 
-def _bags(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's distinct buckets, and the share that each has in its mean."""
-    for parts in zip(*(family.lists() for family in features(texts)), strict=True):
-        buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
-        yield buckets, (counts / counts.sum()).astype(np.float32)
+def _examples(sample: pa.Table) -> tuple[Ragged, np.ndarray]:
+    """Each text's distinct buckets with the share that each has in its mean, and each text's class."""
+    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    # Unlike thousands of small arrays, one buffer goes back to the operating system after training.
+    entries, sizes = bytearray(), []
+    for chunk in chunks(sample.to_batches()):
+        for parts in zip(*(family.lists() for family in features(chunk["text"])), strict=True):
+            buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
+            entries += np.rec.fromarrays([buckets, counts / counts.sum()], _BAG_ENTRY).tobytes()
+            sizes.append(len(buckets))
+    return Ragged.of_sizes(np.frombuffer(entries, _BAG_ENTRY), sizes), (sample["label"].to_numpy() > 0).astype(int)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
