@@ -6,6 +6,7 @@ distinct repositories and owners. Only hashes are shuffled or stored, never the
 everything is done by Spark's built-in functions.
 """
 
+from codecs import BOM_UTF32_BE
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -92,12 +93,12 @@ def secret_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """All rows and columns, with each live-looking credential in ``text`` masked. Overlapping ones share a mask."""
     live = stored(findings.where("verdict = 'live'").select("doc_id", "text_hash", "start", "end"), "live-secrets")
-    name = f"spans_{uuid4().hex}"
-    spans = live.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(name))
+    name = f"stretches_{uuid4().hex}"
+    clean = _clean_stretches(live).withColumnRenamed("stretches", name)
     if live.count() <= BROADCAST_IDS // 4:
-        spans = F.broadcast(spans)
-    same_row = docs["doc_id"].eqNullSafe(spans["doc_id"]) & (F.xxhash64(docs["text"]) == spans["text_hash"])
-    joined = docs.join(spans, same_row, "left").select(docs["*"], name)
+        clean = F.broadcast(clean)
+    same_row = docs["doc_id"].eqNullSafe(clean["doc_id"]) & (F.xxhash64(docs["text"]) == clean["text_hash"])
+    joined = docs.join(clean, same_row, "left").select(docs["*"], name)
     masked = F.when(F.col(name).isNull(), F.col("text")).otherwise(_masked(F.col("text"), F.col(name), mask))
     return joined.withColumn("text", masked).drop(name)
 
@@ -142,14 +143,26 @@ def _scan(text: Column, detector: Detector) -> Column:
     )
 
 
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """Copy the text from span to span. ``upto`` is how far it has been copied or masked."""
+def _clean_stretches(spans: DataFrame) -> DataFrame:
+    """Each text's ``stretches`` before, between and after its spans, in order. The last has a null ``end``."""
+    earlier = Window.partitionBy("doc_id", "text_hash").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = spans.withColumn("covered", F.zeroifnull(F.max("end").over(earlier)))
+    before = F.expr("if(start >= covered, struct(covered as start, start as `end`), null)")
+    after = F.expr("struct(max(`end`) as start, bigint(null) as `end`)")
+    stretches = F.array_append(F.sort_array(F.collect_list(before)), after)
+    return gaps.groupBy("doc_id", "text_hash").agg(stretches.alias("stretches"))
 
-    def past(done: Column, span: Column) -> Column:
-        between = F.concat(F.substr(text, done["upto"] + 1, span["start"] - done["upto"]), F.lit(mask))
-        added = F.when(span["start"] >= done["upto"], between).otherwise("")
-        upto = F.greatest(done["upto"], span["end"])
-        return F.struct(F.concat(done["text"], added).alias("text"), upto.alias("upto"))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))
-    return F.aggregate(spans, nothing, past, lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)))
+def _masked(text: Column, stretches: Column, mask: str) -> Column:
+    """Join the stretches by ``mask``. They are cut from UTF-32, where finding a position takes no scan of the text."""
+
+    def cut(wide: Column, stretch: Column) -> Column:
+        length = F.coalesce(4 * (stretch["end"] - stretch["start"]), F.length(wide))
+        # The decoder drops one leading byte order mark, which must not be the text's own.
+        return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substr(wide, 4 * stretch["start"] + 1, length)), "UTF-32")
+
+    def joined(wide: Column) -> Column:
+        return F.array_join(F.transform(stretches, lambda stretch: cut(wide, stretch)), mask)
+
+    # As an array's element, the text is encoded once for all stretches.
+    return F.transform(F.array(F.encode(text, "UTF-32")), joined)[0]

@@ -83,6 +83,12 @@ def test_only_live_credentials_are_masked(spark):
     assert [span.kind for row in spans if row.doc_id == 1 for span in row.spans] == ["live", "live"]
 
 
+def test_a_long_text_full_of_credentials_keeps_all_that_lies_between_them(spark):
+    between = [f"\ufeff😀 line {at} é\x00 " for at in range(50_000)]
+    docs = owned(spark, [(1, "one", ACCESS.join(between))])
+    assert redact_secrets(docs, find_secrets(docs), mask="#").first().text.split("#") == between
+
+
 def test_empty_table(spark):
     docs = owned(spark, [])
     findings = find_secrets(docs)
