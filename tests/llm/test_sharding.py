@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm.sharding import Permutation, assign_shards, write_shards
 from quayside.operators.ordered import SLICE_SETTING
@@ -44,5 +45,18 @@ def test_null_and_repeated_ids_each_get_a_slot_and_files_keep_the_order(spark, s
     assert shards[0]["place"].to_pylist() == ["extra"] * 10
 
 
+def test_the_input_is_computed_only_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_kept(doc_id):
+        seen.add(1)
+        return doc_id < 30
+
+    rows = assign_shards(spark.range(50).toDF("doc_id").where(is_kept("doc_id")), 3).collect()
+    assert sorted(row.slot * 3 + row.shard for row in rows) == list(range(30))
+    assert seen.value == 50
+
+
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 4).collect() == []
