@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.union import union_all
@@ -27,9 +27,11 @@ def routes_to(links: DataFrame, destination: str) -> DataFrame:
             set_aside.append(recent)
             links = checkpointed(links.join(recent, "node", "left_anti"))
             recent = recent.limit(0)
-        recent = checkpointed(_best_per_node(recent.unionByName(_one_hop_longer(links, frontier))))
-        frontier = recent.where(F.col("hops") > hops)
-        if frontier.isEmpty():
+        is_new, found = F.col("hops") > hops, Observation()
+        longer = _best_per_node(recent.unionByName(_one_hop_longer(links, frontier)))
+        recent = checkpointed(longer.observe(found, F.count_if(is_new).alias("new_nodes")))
+        frontier = recent.where(is_new)
+        if found.get["new_nodes"] == 0:
             return union_all([*set_aside, recent])
 
 
