@@ -13,7 +13,7 @@ from quayside.llm import queries, statements
 from tests.comparison import assert_matches_sql
 from tests.llm.test_near_duplicates import brute_force_classes
 from tests.llm.test_packing import best_fit_decreasing, count_sequences
-from tests.llm.test_secret_scan import base_spans
+from tests.llm.test_secret_scan import ACCESS, HEX, base_spans
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +87,25 @@ def test_secret_summaries_digest_the_base_spans(spark, small):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_an_assignment_spans_its_name_and_value_and_a_live_credential_only_the_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ("password=made-up-1", (1, 0, 0), "assign:0:18,live:9:18"),
+        (f'😀 "Api_Key" : "{HEX}"', (1, 0, 1), "assign:3:47,hex:15:47,live:15:47"),
+        (f"token=short secret={ACCESS}", (1, 1, 0), "assign:12:39,access:19:39,live:19:39"),
+        (f"{ACCESS}TOKEN=changeme", (1, 1, 0), "access:0:25,live:0:25,assign:20:34"),
+        ("password = 12345", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    rows = [(at, text, "one") for at, (text, _, _) in enumerate(cases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    summaries = sorted(queries.secret_summaries(spark, str(tmp_path)).collect())
+    for row, (_, counts, spans) in zip(summaries, cases, strict=True):
+        base = ",".join(span for span in spans.split(",") if not span.startswith("live"))
+        assert row[1:6] == (*counts, hashlib.sha256(base.encode()).hexdigest(), spans)
+
+
 def test_url_verdicts_block_abusive_hosts_where_no_rule_fits(spark, small):
     rows = queries.url_verdicts(spark, str(small)).where("rule is null").collect()
     assert {("-" in row.host, row.verdict) for row in rows} == {(True, "block"), (False, "allow")}

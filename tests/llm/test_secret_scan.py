@@ -23,7 +23,7 @@ BASE_RULES = [
 
 def base_spans(text):
     return sorted(
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, shortest) in enumerate(BASE_RULES, start=1)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
