@@ -18,8 +18,14 @@ def pytest_make_parametrize_id(val):
 
 @pytest.fixture(scope="session")
 def spark():
-    # As on a cluster, a failed task gets another attempt.
-    session = build_session("tests", {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8"})
+    settings = {
+        # As on a cluster, a failed task gets another attempt.
+        "spark.master": "local[*,2]",
+        # All tests share one JVM, and decoding a 20 MB body alone takes most of the default heap of 1 GB.
+        "spark.driver.memory": "2g",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
