Stop rescanning stored tables in the cycle

Symptom: full_cycle_with_restart read its stored tables again for results that it already had.
Evidence: On 0.09 GB it read 50,264,077 rows. Statistics recounted both staging tables after the extraction and after the load, the resumed load checked staging again, the first upsert read all given rates twice, and monitoring missed its own cache and read the run log twice.
Fix: Reuse the run's own results: row counts taken during the writes, the finished staging check and the cached checks. The upsert picks its days as dates, so Parquet skips the others. The census and monitoring still count what is on storage.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1552 -> 961 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 5.45 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5572 -> 3694 s, shuffle 4.32 -> 4.28 GB, spill 2.46 -> 2.52 GB, read 26.34 -> 31.15 GB, longest task 83 -> 64 s, peak JVM execution memory of a task 1011 -> 705 MB; with hot keys, at 1 GB of input CPU 1312 -> 1134 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 5.32 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -30,7 +30,7 @@ def record_statistics(
 
     def measure(spec: TableSpec) -> tuple | None:
         try:
-            size = warehouse.table(spec).size()
+            size = warehouse.table(spec).size(recount=False)
         except Exception:
             log.exception("Could not measure %s", spec.full_name)
             return None

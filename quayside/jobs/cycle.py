@@ -60,6 +60,8 @@ def run_cycle(
     bootstrap(warehouse)
     try:
         rates, indicators = in_parallel(spark, partial(extract, RATES), partial(extract, INDICATORS))
+        # Noted with the other results, so that a resumed load needn't count staging again for its statistics.
+        warehouse.row_counts.update(progress.once("row_counts", warehouse.row_counts.copy))
         load_warehouse(warehouse, as_of, progress)
         progress.once("monitor_health", health)
     except Stopped:

@@ -65,7 +65,7 @@ def load_warehouse(warehouse: Warehouse, as_of: datetime, progress: Progress | N
     try:
         has_data, *_ = in_parallel(
             warehouse.spark,
-            lambda: check_staging(warehouse, as_of),
+            lambda: once("check_staging", partial(check_staging, warehouse, as_of)),
             lambda: run(upsert_rates, PROD_RATES),
             lambda: run(upsert_indicators, PROD_INDICATORS),
         )

@@ -42,7 +42,8 @@ def append_checks(warehouse: Warehouse, as_of: datetime, tables: DataFrame | Non
     if tables is not None:
         found = found.unionByName(checks.size_checks(storage.in_warehouse(tables), as_of))
     with cached(found) as single:
-        report = single.unionByName(checks.overall_check(single, as_of))
+        # Spark would merge a bare union into the next one, and then not find it in the cache.
+        report = single.select("*").unionByName(checks.overall_check(single, as_of))
         return warehouse.table(QUALITY_CHECKS).append(report, f"health at {as_utc(as_of).isoformat()}")
 
 

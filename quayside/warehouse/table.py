@@ -4,10 +4,11 @@ from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from threading import RLock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,8 +55,9 @@ class Table:
     aggregates that are taken over the rows as they are written. Threads write in turns, by ``lock``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, row_counts: dict[str, int] | None = None):
         self.spark, self.spec = spark, spec
+        self._row_counts = {} if row_counts is None else row_counts
         self._folder = Folder(spark, location)
         self._publisher = Publisher(self._folder)
         self.data_location = f"{self._folder.location}/{DATA}"
@@ -102,13 +104,19 @@ class Table:
         reader = self.spark.readStream.schema(self._stored_ddl).options(ignoreMissingFiles=True, **options)
         return reader.parquet(self.data_location).select(*self.spec.quoted_columns)
 
-    def size(self) -> Size:
-        """Measure the table on storage. Rows are counted from the files' footers."""
+    def size(self, recount: bool = True) -> Size:
+        """Measure the table on storage. Rows are counted from the files' footers, with ``recount`` even if known."""
         n_files, size_bytes = self._folder.size() if self.exists() else (0, 0)
         if self.is_attached():
             more_files, more_bytes = Folder(self.spark, self._folder.read_json(_ATTACHED)).size()
             n_files, size_bytes = n_files + more_files, size_bytes + more_bytes
-        return Size(n_files, self.read().count(), size_bytes)
+        latest = self._publisher.latest()
+        row_count = None if recount or not latest else self._row_counts.get(latest.write_id)
+        if row_count is None:
+            row_count = self.read().count()
+        if latest:
+            self._row_counts[latest.write_id] = row_count
+        return Size(n_files, row_count, size_bytes)
 
     def rows_on_storage(self) -> int:
         """The rows in all of the table's own data files, superseded and unpublished ones included."""
@@ -138,7 +146,7 @@ class Table:
         if latest := self._publisher.latest():
             return latest.last_id
         has_ids = self.is_attached() and ID in self.spec.fields
-        return self.read().agg(F.zeroifnull(F.max("id"))).first()[0] if has_ids else 0
+        return self._attached_totals.last_id if has_ids else 0
 
     def days_of(self, rows: DataFrame) -> set[str | None] | None:
         """The day folders that these rows belong in, or None if the table has none. This fetches one value per day."""
@@ -178,17 +186,19 @@ class Table:
             if days is None:
                 rows = change(self.read())
             elif self.is_attached():
-                day = F.expr(f"coalesce(string({self.spec.partitioning.expression}), '{_NO_DAY}')")
-                stored, is_chosen = self.read(), day.isin([chosen or _NO_DAY for chosen in days])
+                stored, is_chosen = self.read(), self._is_on(days)
                 rows = self.clustered(change(stored.where(is_chosen)).unionByName(stored.where(~is_chosen), True))
             else:
                 rows = change(self._scan(replaced).select(*self.spec.quoted_columns))
-            return self._store(rows, replaced, label, counts)
+            return self._store(rows, replaced, label, counts, replaces_all=days is None or self.is_attached())
 
-    def _store(self, rows: DataFrame, replaced: list[str], label: str | None, counts: Counts) -> Load:
+    def _store(
+        self, rows: DataFrame, replaced: list[str], label: str | None, counts: Counts, replaces_all: bool = False
+    ) -> Load:
         if label is not None and (earlier := self._publisher.labelled(label)):
             return Load(earlier.write_id, earlier.counts)
         latest, last_id = self._publisher.latest(), self.last_id()
+        rows_kept = 0 if replaces_all else None if replaced else self._known_rows(latest)
         measures = {"rows": F.count("*"), **(counts or {})}
         if ID in self.spec.fields:
             # Numbering after the last shuffle keeps ids unique even where tasks are run again.
@@ -209,8 +219,28 @@ class Table:
                 # An empty file is kept only where it may be all that tells the table's columns.
                 added = ["."] if observed["rows"] or replaced or not latest else []
             self._publisher.publish(Commit(write_id, observed, last_id, label, added, replaced), latest)
+        if latest:
+            self._row_counts.pop(latest.write_id, None)
+        if rows_kept is not None:
+            self._row_counts[write_id] = rows_kept + observed["rows"]
         return Load(write_id, observed)
 
+    def _known_rows(self, latest: Commit | None) -> int | None:
+        """How many rows an append adds to, or None if telling would take a scan of its own."""
+        if self.spec.patched:
+            # A patch hides the earlier rows of its keys, so the counts don't add up.
+            return None
+        if latest:
+            return self._row_counts.get(latest.write_id)
+        if self.is_attached() and ID in self.spec.fields:
+            return self._attached_totals.row_count
+        return None if self._folder.children(DATA) else 0
+
+    @cached_property
+    def _attached_totals(self) -> Row:
+        """What the first write needs to know about the attached rows, from one scan."""
+        return self.read().agg(F.count("*").alias("row_count"), F.zeroifnull(F.max("id")).alias("last_id")).first()
+
     @property
     def _day_column(self) -> list[str]:
         return [self.spec.partitioning.name] if self.spec.partitioning else []
@@ -223,6 +253,12 @@ class Table:
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({day: F.expr(self.spec.partitioning.expression) for day in self._day_column})
 
+    def _is_on(self, days: Collection[str | None]) -> Column:
+        """Whether a row belongs to one of these days. Compared as dates, they let Parquet skip row groups."""
+        day = F.expr(self.spec.partitioning.expression)
+        is_listed = day.isin([F.lit(chosen).cast("date") for chosen in days if chosen])
+        return day.isNull() | is_listed if None in days else day.isNotNull() & is_listed
+
     def _day_folders(self, days: Collection[str | None] | None = None) -> list[str]:
         if self.spec.partitioning is None:
             return [DATA]
@@ -237,11 +273,16 @@ class Table:
 
 
 class Warehouse:
-    """The tables under one location, in a folder per layer."""
+    """The tables under one location, in a folder per layer.
+
+    ``row_counts`` holds the rows of the tables that were written or measured through this object. Each stands under
+    the id of its table's latest write, so it ceases to count as soon as anyone else writes to that table.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = configure(spark)
         self.location = location.rstrip("/")
+        self.row_counts: dict[str, int] = {}
 
     def exists(self) -> bool:
         """Whether any table has been created here."""
@@ -250,7 +291,7 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """A table, whether or not it exists yet."""
-        return Table(self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec)
+        return Table(self.spark, f"{self.location}/{spec.layer}/{spec.name}", spec, self.row_counts)
 
     def table_named(self, layer: str, name: str) -> Table:
         """A table by name, with its declared schema or else that of its files."""

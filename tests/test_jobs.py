@@ -22,9 +22,11 @@ from quayside.queries.statements import statement
 from quayside.session import in_parallel
 from quayside.sources.sizes import listed_tables
 from quayside.sources.tables import read_table
+from quayside.warehouse import Warehouse
+from quayside.warehouse.table import Table
 from tests.comparison import connect
 from tests.odd_rows import odd_tables, rate_body
-from tests.tables import arrow_table, at, contents, frame, land, values, write_export
+from tests.tables import arrow_table, at, contents, frame, land, plan_of, values, write_export
 
 PRODUCTION = (schemas.PROD_RATES, schemas.PROD_INDICATORS, schemas.PROD_METRICS)
 CYCLE_INPUTS = (*load.LOADED_TABLES, schemas.QUALITY_CHECKS, schemas.JOB_RUNS)
@@ -43,6 +45,20 @@ def filled(spark, odd_export):
     return scratch_warehouse(spark, str(odd_export), attach=CYCLE_INPUTS)
 
 
+@pytest.fixture
+def sources_of_appends(monkeypatch):
+    """For each table, how many sources of each kind the plan of its last append read."""
+    sources, append = {}, Table.append
+
+    def note_and_append(table, rows, *args, **kwargs):
+        leaves = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sources[table.spec] = Counter(leaves.apply(n).nodeName() for n in range(leaves.size()))
+        return append(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    return sources
+
+
 def documents(spark, *rows):
     common = {"requested_base": "USD", "fetched_at": AS_OF}
     named = [common | {"payload_id": number, "batch_id": batch, "body": body} for number, batch, body in rows]
@@ -217,6 +233,52 @@ def test_one_unreadable_table_does_not_stop_the_statistics(warehouse, tmp_path,
     assert "Could not measure production.prod_metrics" in caplog.text
 
 
+def test_statistics_are_logged_without_opening_the_files_again(spark, warehouse):
+    table = warehouse.table(schemas.STAGED_RATES)
+    for n_rows in (3, 0, 2):
+        table.append(frame(spark, schemas.STAGED_RATES, [{"id": 1}] * n_rows))
+    for file in Path(warehouse.location).glob("**/*.parquet"):
+        make_unreadable(file)
+    record_statistics(warehouse, [schemas.STAGED_RATES], AS_OF)
+    assert values(warehouse.read(schemas.TABLE_STATS), "row_count") == [5]
+
+
+@pytest.mark.parametrize("spec", PRODUCTION)
+def test_the_row_count_follows_every_kind_of_write(spark, warehouse, tmp_path, crash_before_publishing, spec):
+    table, repeated_nulls = warehouse.table(spec), frame(spark, spec, [{"id": 1}, {"id": 1}, {"id": 2}])
+    repeated_nulls.write.parquet(str(tmp_path / "given"))
+    table.create(attached=str(tmp_path / "given"))
+    with crash_before_publishing(spec):
+        table.append(repeated_nulls)
+    append_once = partial(table.append, repeated_nulls, "once")
+    for write in (
+        append_once,
+        append_once,
+        lambda: table.rewrite(lambda rows: rows.distinct()),
+        lambda: table.rewrite(lambda rows: rows.where("id = 1"), [None]),
+        lambda: table.append(repeated_nulls),
+        lambda: Warehouse(spark, warehouse.location).table(spec).append(repeated_nulls),
+        lambda: table.rewrite(lambda rows: rows.limit(0)),
+    ):
+        write()
+        assert warehouse.table(spec).size(recount=False) == table.size()
+
+
+def test_an_attached_table_hands_over_the_chosen_days_and_keeps_all_others(spark, tmp_path):
+    rows = [{"effective_date": day and at(day).date()} for day in ("2026-05-30", "2026-05-31", None)]
+    export, plans = str(write_export(tmp_path / "export", {schemas.PROD_RATES: rows})), []
+
+    def drop(chosen):
+        plans.append(plan_of(chosen))
+        return chosen.limit(0)
+
+    for days, kept in (["2026-05-31"], [1, 3]), (["2026-05-31", None], [1]), ([], [1, 2, 3]):
+        table = scratch_warehouse(spark, export, attach=[schemas.PROD_RATES]).table(schemas.PROD_RATES)
+        table.rewrite(drop, days)
+        assert values(table.read(), "id") == kept
+    assert "EqualTo(effective_date,2026-05-31)" in plans[0]
+
+
 def test_a_backfill_is_all_or_nothing_and_needed_only_once(filled, crash_before_publishing):
     before = values(filled.read(schemas.PROD_RATES))
     with crash_before_publishing(schemas.PROD_RATES):
@@ -320,6 +382,12 @@ def test_monitoring_opens_only_the_days_of_its_lookback(spark, warehouse):
     assert names == ["dag_health_1 days", "overall_pipeline_health"]
 
 
+def test_monitoring_computes_its_checks_once(spark, warehouse, sources_of_appends):
+    warehouse.table(schemas.JOB_RUNS).append(frame(spark, schemas.JOB_RUNS, [{"dag_id": "a", "recorded_at": AS_OF}]))
+    append_checks(warehouse, AS_OF, listed_tables(frame(spark, schemas.TABLE_FILES, [])))
+    assert sources_of_appends[schemas.QUALITY_CHECKS] == {"InMemoryRelation": 2}
+
+
 def test_a_table_without_day_folders_can_be_purged_too(spark, warehouse):
     users = [{"user_id": age, "extraction_timestamp": AS_OF - timedelta(days=age)} for age in (30, 31)]
     warehouse.table(schemas.STAGED_USERS).append(frame(spark, schemas.STAGED_USERS, users))
@@ -384,6 +452,16 @@ def test_a_cycle_paused_again_and_again_ends_the_same(filled, odd_export, uninte
     assert statistics(filled) == statistics(uninterrupted)
 
 
+def test_a_cycle_resumed_after_the_upserts_does_not_open_staging_again(spark, warehouse, tmp_path):
+    document = {"batch_id": "a", "requested_base": "USD", "fetched_at": AS_OF, "body": rate_body()}
+    landing = str(write_export(tmp_path / "landing", {schemas.FX_PAYLOADS: [document]}))
+    assert not run_cycle(warehouse, landing, AS_OF, stop_after="upsert_rates")
+    (staged_file,) = Path(warehouse.location).glob("staging/staged_rates/**/*.parquet")
+    make_unreadable(staged_file)
+    assert run_cycle(Warehouse(spark, warehouse.location), landing, AS_OF)
+    assert values(warehouse.read(schemas.TABLE_STATS).where("table_name = 'staged_rates'"), "row_count") == [10, 10]
+
+
 def test_a_cycle_killed_at_every_table_ends_the_same(filled, odd_export, uninterrupted, crash_before_publishing):
     in_order = (schemas.STAGED_RATES, schemas.RATE_INTAKE.ledger, *PRODUCTION[1:], schemas.QUALITY_CHECKS)
     for spec in in_order:
