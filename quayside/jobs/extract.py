Stop redoing work for every staged rate

Symptom: rates_next_day_load went over each rate entry again and again while staging it.
Evidence: On 0.02 GB, the first day's staging and quarantine writes took 12 and 7 task seconds, because the clean-up of a rate's text was copied into every rule of both filters. All 1,733,675 staged rows were then read back, only to count them per batch.
Fix: Take both from the parsed documents: the text is restored once while parsing, and a batch's staged rows are its entries less the quarantined ones. Other feeds count their cached rows. A resumed extraction still counts what was stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1172 -> 843 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.89 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 303 MB; at 6 GB of input CPU 4324 -> 2480 s, shuffle 6.51 -> 6.50 GB, spill 0.73 -> 0.77 GB, read 18.83 -> 22.81 GB, longest task 63 -> 30 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 1076 -> 828 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 3.85 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 277 MB.

@@ -9,7 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.jobs.catalog import record_statistics
-from quayside.jobs.intake import CSV_FILES, INDICATORS, RATES, USERS, Check, Extraction, Feed, take_in
+from quayside.jobs.intake import (
+    CSV_FILES,
+    INDICATORS,
+    RATES,
+    USERS,
+    Check,
+    Checked,
+    Extraction,
+    Feed,
+    cached_check,
+    take_in,
+)
 from quayside.operators.union import literal_rows
 from quayside.plans import page_quality
 from quayside.policy import FAILED
@@ -30,7 +41,7 @@ def extract_rates(warehouse: Warehouse, payloads: DataFrame, as_of: datetime, lo
     """Stage the rates of new documents. One invalid document, new or earlier, holds back its whole batch."""
 
     @contextmanager
-    def check(new: DataFrame) -> Iterator[DataFrame]:
+    def check(new: DataFrame) -> Iterator[Checked]:
         failed_before = warehouse.read(RATES.control.batches).where(F.col("state") == FAILED).select("batch_id")
         with (
             cached(rate_documents.parse_documents(new)) as documents,
@@ -38,7 +49,8 @@ def extract_rates(warehouse: Warehouse, payloads: DataFrame, as_of: datetime, lo
         ):
             # Once counted, the list has a known size, and Spark broadcasts it if that is small enough.
             spoilt.count()
-            yield rate_documents.check_entries(rate_documents.hold_back(documents, spoilt), as_of)
+            gated = rate_documents.hold_back(documents, spoilt)
+            yield Checked(rate_documents.check_entries(gated, as_of), rate_documents.entry_counts(gated))
 
     return _extract(warehouse, RATES, payloads, check, as_of, log_batches)
 
@@ -49,28 +61,28 @@ def extract_indicators(
     """Stage the records with a value from new pages of all indicators. Validation only warns."""
 
     @contextmanager
-    def check(new: DataFrame) -> Iterator[DataFrame]:
+    def check(new: DataFrame) -> Iterator[Checked]:
         with cached(indicator_pages.check_pages(new, as_of)) as checked:
             in_parallel(
                 warehouse.spark,
                 lambda: _warn_about_batches(indicator_pages.only_records(checked), new),
                 lambda: _warn_about_catalogs(new),
             )
-            yield indicator_pages.with_values(checked)
+            yield Checked(indicator_pages.with_values(checked))
 
     return _extract(warehouse, INDICATORS, pages, check, as_of, log_batches)
 
 
 def extract_users(warehouse: Warehouse, files: DataFrame, as_of: datetime, log_batches: bool = False) -> Extraction:
     """Stage the users of newly delivered user files."""
-    own = files.where("kind = 'users'")
-    return _extract(warehouse, USERS, own, lambda new: cached(user_files.check_users(new, as_of)), as_of, log_batches)
+    own, check = files.where("kind = 'users'"), user_files.check_users
+    return _extract(warehouse, USERS, own, lambda new: cached_check(check(new, as_of)), as_of, log_batches)
 
 
 def extract_csv_files(warehouse: Warehouse, files: DataFrame, as_of: datetime, log_batches: bool = False) -> Extraction:
     """Stage the records of newly delivered CSV files."""
     own, check = files.where("kind = 'csv'"), csv_files.check_csv_rows
-    return _extract(warehouse, CSV_FILES, own, lambda new: cached(check(new, as_of)), as_of, log_batches)
+    return _extract(warehouse, CSV_FILES, own, lambda new: cached_check(check(new, as_of)), as_of, log_batches)
 
 
 EXTRACTIONS = {RATES: extract_rates, INDICATORS: extract_indicators, USERS: extract_users, CSV_FILES: extract_csv_files}

@@ -5,8 +5,8 @@ begins by going over the same inputs again, and the labels keep it from repeatin
 """
 
 import logging
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -20,13 +20,24 @@ from quayside.jobs.run_log import log_runs
 from quayside.operators.conform import accepted, rejected, with_defaults
 from quayside.policy import FAILED, SUCCESS
 from quayside.schemas import IntakeTables, TableSpec
-from quayside.session import in_parallel
+from quayside.session import cached, in_parallel
 from quayside.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
-# Gives the staging rows of some inputs, with a reason on those that are refused, and may cache them meanwhile.
-Check = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
+class Checked(NamedTuple):
+    """The staging ``rows`` of some inputs, with a reason on those that are refused.
+
+    Where the rows aren't cached, ``counts`` spares a pass over them by giving each input's id with its ``n_rows``.
+    """
+
+    rows: DataFrame
+    counts: DataFrame | None = None
+
+
+# Checks some inputs, and may cache what it needs meanwhile.
+Check = Callable[[DataFrame], AbstractContextManager[Checked]]
 
 
 class ExtractionFailed(RuntimeError):
@@ -119,6 +130,13 @@ class Extraction(NamedTuple):
             raise ExtractionFailed(f"All {self.n_batches} new batches of {feed.job} failed; see {feed.quarantine.name}")
 
 
+@contextmanager
+def cached_check(rows: DataFrame) -> Iterator[Checked]:
+    """Keep checked rows cached while they are stored and counted."""
+    with cached(rows):
+        yield Checked(rows)
+
+
 def unhandled(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     """The landed inputs that no extraction has claimed, in whatever order they arrived."""
     ledger, input_id = warehouse.table(feed.control.ledger), feed.input_id
@@ -138,10 +156,10 @@ def take_in(
     ledger, finished = warehouse.table(feed.control.ledger), []
     progress = Progress(warehouse.spark, f"{warehouse.location}/_extractions/{feed.name}")
 
-    def work_off(claim: Load, inputs: DataFrame) -> None:
+    def work_off(claim: Load, inputs: DataFrame, is_resumed: bool = False) -> None:
         def store() -> Extraction:
             with check(inputs) as checked:
-                return _store(warehouse, feed, inputs, checked, claim.write_id, as_of, log_batches)
+                return _store(warehouse, feed, inputs, checked, claim.write_id, as_of, log_batches, is_resumed)
 
         finished.append(progress.once(claim.write_id, store))
 
@@ -151,7 +169,7 @@ def take_in(
             stopped = landed.join(ledger.read_load(last), feed.input_id, "left_semi")
             if stopped.count() < last.rows:
                 raise RuntimeError(f"A stopped run of {feed.job} can only be finished with all of its input")
-            work_off(last, stopped)
+            work_off(last, stopped, is_resumed=True)
         new = unhandled(warehouse, feed, landed)
         claim = ledger.append(with_defaults(new, ledger.spec, as_of))
         if claim.rows:
@@ -163,18 +181,25 @@ def _store(
     warehouse: Warehouse,
     feed: Feed,
     inputs: DataFrame,
-    checked: DataFrame,
+    checked: Checked,
     label: str,
     as_of: datetime,
     log_batches: bool,
+    is_resumed: bool,
 ) -> Extraction:
     staging, quarantine, batches = map(warehouse.table, (feed.staging, feed.quarantine, feed.control.batches))
     staged, quarantined = in_parallel(
         warehouse.spark,
-        lambda: staging.append(accepted(checked), label),
-        lambda: quarantine.append(rejected(checked, as_of), label),
+        lambda: staging.append(accepted(checked.rows), label),
+        lambda: quarantine.append(rejected(checked.rows, as_of), label),
     )
-    outcomes = _batch_outcomes(feed, inputs, staging.read_load(staged), quarantine.read_load(quarantined))
+    refused, one_each = quarantine.read_load(quarantined), (feed.input_id, "1 as n_rows")
+    if is_resumed:
+        # Streams and batch extractions admit different rows, and either may have stored these.
+        counts = staging.read_load(staged).selectExpr(*one_each).union(refused.selectExpr(*one_each))
+    else:
+        counts = checked.rows.selectExpr(*one_each) if checked.counts is None else checked.counts
+    outcomes = _batch_outcomes(feed, inputs, counts, refused)
     failures = {"failed": F.count_if(F.col("state") == FAILED)}
     judged = batches.append(with_defaults(outcomes, batches.spec, as_of), label, failures)
     if log_batches:
@@ -187,11 +212,12 @@ def _store(
     return extraction
 
 
-def _batch_outcomes(feed: Feed, inputs: DataFrame, staged: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Each batch's figures and state, from what was stored for its inputs."""
-    stored = staged.selectExpr(feed.input_id, "1 as rows_staged").unionByName(
+def _batch_outcomes(feed: Feed, inputs: DataFrame, counts: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Each batch's figures and state. Of the rows that ``counts`` has for an input, all but the refused are staged."""
+    stored = counts.selectExpr(feed.input_id, "n_rows as rows_staged").unionByName(
         quarantined.selectExpr(
             feed.input_id,
+            "-1 as rows_staged",
             f"int({feed.position} is not null) as rows_refused",
             f"int({feed.position} is null) as inputs_refused",
         ),

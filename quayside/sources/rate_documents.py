@@ -28,7 +28,7 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
     """Decode and validate landed documents, one row each.
 
     ``errors`` lists the rules a document breaks, and ``reason`` is set if there are any. ``rates`` maps
-    target codes to the marked text of their values. ``extraction_timestamp`` is the provider's update time,
+    target codes to the text of their values. ``extraction_timestamp`` is the provider's update time,
     or the time of the fetch if the document has no such key.
     """
     document = F.col("document")
@@ -53,7 +53,8 @@ def parse_documents(payloads: DataFrame, min_rates: int = MIN_RATES_PER_DOCUMENT
         F.col("requested_base").alias("base_currency"),
         json.string_at(document, "$.result").alias("result"),
         json.string_at(document, "$.base_code").alias("base_code"),
-        _rates(document, "string").alias("rates"),
+        # Done after the explode, this would be copied into every rule that an entry is filtered by.
+        F.transform_values(_rates(document, "string"), lambda _, text: json.unmarked(text)).alias("rates"),
         F.array_size("rate_kinds").alias("n_rates"),
         "raw_time",
         fetch_time.otherwise(parse_time(F.col("time_text"))).alias("extraction_timestamp"),
@@ -79,13 +80,17 @@ def check_entries(documents: DataFrame, as_of: datetime) -> DataFrame:
     """
     admitted_rates = F.when(F.col("reason").isNull(), F.col("rates"))
     entries = documents.select("*", F.explode_outer(admitted_rates).alias("target_currency", "raw_rate"))
-    entries = entries.withColumn("raw_rate", json.unmarked(F.col("raw_rate")))
     rate = F.expr("case raw_rate when 'true' then '1' when 'false' then '0' else raw_rate end")
     checked = conform(entries.drop("rates").withColumn("rate", rate), STAGED_RATES, as_of, _ENTRY_REASONS)
     bad_time = F.col("raw_time").isNotNull() & F.col("extraction_timestamp").isNull()
     return checked.withColumn("reason", F.coalesce("reason", F.when(bad_time, "bad_timestamp")))
 
 
+def entry_counts(documents: DataFrame) -> DataFrame:
+    """Each document's ``payload_id`` with the ``n_rows`` that ``check_entries`` makes of it."""
+    return documents.selectExpr("payload_id", "if(reason is null, n_rates, 1) as n_rows")
+
+
 def _rates(document: Column, value_type: str) -> Column:
     return F.try_variant_get(document, "$.rates", f"map<string,{value_type}>")
 

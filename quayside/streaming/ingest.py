@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import or_now
-from quayside.jobs.intake import INDICATORS, RATES, Check, Feed, take_in
+from quayside.jobs.intake import INDICATORS, RATES, Check, Checked, Feed, take_in
 from quayside.session import cached
 from quayside.sources import indicator_pages, rate_documents
 from quayside.streaming.sink import start_stream
@@ -21,9 +21,10 @@ def ingest_rates(
     """Stage each valid rate document on its own, since a stream never knows that a batch is complete."""
 
     @contextmanager
-    def check(new: DataFrame) -> Iterator[DataFrame]:
+    def check(new: DataFrame) -> Iterator[Checked]:
         with cached(rate_documents.parse_documents(new)) as documents:
-            yield rate_documents.check_entries(documents, or_now(as_of))
+            entries = rate_documents.check_entries(documents, or_now(as_of))
+            yield Checked(entries, rate_documents.entry_counts(documents))
 
     return _start(warehouse, RATES, payloads, check, as_of, interval)
 
@@ -34,9 +35,9 @@ def ingest_indicators(
     """Stage the records with a value from each indicator page."""
 
     @contextmanager
-    def check(new: DataFrame) -> Iterator[DataFrame]:
+    def check(new: DataFrame) -> Iterator[Checked]:
         with cached(indicator_pages.with_values(indicator_pages.check_pages(new, or_now(as_of)))) as checked:
-            yield checked
+            yield Checked(checked)
 
     return _start(warehouse, INDICATORS, pages, check, as_of, interval)
 

@@ -20,6 +20,7 @@ from quayside.jobs.run_log import log_runs, logged_run
 from quayside.queries import AS_OF, trial_runs
 from quayside.queries.statements import statement
 from quayside.session import in_parallel
+from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.sizes import listed_tables
 from quayside.sources.tables import read_table
 from quayside.warehouse import Warehouse
@@ -120,6 +121,35 @@ def test_extraction_takes_only_new_documents_in_any_order(spark, warehouse):
     ]
 
 
+def test_batches_are_judged_without_reading_staging_back(spark, warehouse, monkeypatch):
+    read_back, read_load = [], Table.read_load
+    monkeypatch.setattr(Table, "read_load", lambda table, load: read_back.append(table.spec) or read_load(table, load))
+    twice = [(1, "a", rate_body({"LONG": 2}))] * 2
+    refused = [(2, "b", rate_body()), (3, "b", None)]
+    landed = documents(spark, *twice, *refused, (3, "c", rate_body()), (4, None, rate_body()))
+    extract.extract_rates(warehouse, landed, AS_OF)
+    batches = warehouse.read(schemas.RATE_INTAKE.batches)
+    assert values(batches, "batch_id", "state", "n_inputs", "rows_staged", "rows_refused", "inputs_refused") == [
+        (None, "success", 1, 10, 0, 0),
+        ("a", "success", 1, 20, 2, 0),
+        ("b", "failed", 1, 0, 0, 1),
+        ("c", "failed", 1, 10, 0, 1),
+    ]
+    assert schemas.STAGED_RATES not in read_back
+
+
+def test_a_resumed_extraction_reports_what_the_stopped_one_staged(spark, warehouse, crash_before_publishing):
+    landed = documents(spark, (1, "a", rate_body()), (2, "a", None))
+
+    def each_on_its_own(new):
+        return intake.cached_check(check_entries(parse_documents(new), AS_OF))
+
+    with crash_before_publishing(schemas.RATE_INTAKE.batches):
+        intake.take_in(warehouse, intake.RATES, landed, each_on_its_own, AS_OF)
+    extract.extract_rates(warehouse, landed, AS_OF)
+    assert values(warehouse.read(schemas.RATE_INTAKE.batches), "rows_staged", "inputs_refused") == [(10, 1)]
+
+
 def test_a_late_low_id_is_staged_without_opening_old_files(warehouse, tmp_path):
     def land_and_extract(*numbers):
         rows = [{"payload_id": n, "batch_id": str(n), "requested_base": "USD", "body": rate_body()} for n in numbers]

@@ -13,7 +13,7 @@ from quayside.sources.loose_files import read_loose_files
 from quayside.sources.rate_documents import check_entries, parse_documents
 from quayside.sources.user_files import check_users
 from tests.odd_rows import page_body, rate_body, record
-from tests.tables import FETCHED, at, files, frame, pages, payloads, values
+from tests.tables import FETCHED, at, files, frame, pages, payloads, plan_of, values
 
 
 def with_literal(body: str, literal: str) -> str:
@@ -100,6 +100,13 @@ def test_the_first_reason_is_given_with_the_raw_value(spark):
     assert set(values(long_base, "reason")) == {"base_too_long"}
 
 
+def test_the_rules_for_entries_do_not_restore_the_text_of_a_rate_again(spark):
+    documents = parse_documents(payloads(spark, with_literal(rate_body({"EUR": "?"}), "1e13"))).localCheckpoint()
+    refused = rejected(check_entries(documents, AS_OF), AS_OF)
+    assert values(refused, "raw_rate", "reason") == [("1e13", "rate_out_of_range")]
+    assert "regexp_replace" not in plan_of(refused)
+
+
 def test_bodies_beyond_the_limits_of_sparks_parser_follow_the_same_rules(spark):
     long_key = "k" * 50_001
     bodies = [
