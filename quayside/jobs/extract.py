@@ -18,6 +18,7 @@ from quayside.jobs.intake import (
     Checked,
     Extraction,
     Feed,
+    arrivals,
     cached_check,
     take_in,
 )
@@ -62,11 +63,12 @@ def extract_indicators(
 
     @contextmanager
     def check(new: DataFrame) -> Iterator[Checked]:
+        arrived = arrivals(INDICATORS, new)
         with cached(indicator_pages.check_pages(new, as_of)) as checked:
             in_parallel(
                 warehouse.spark,
-                lambda: _warn_about_batches(indicator_pages.only_records(checked), new),
-                lambda: _warn_about_catalogs(new),
+                lambda: _warn_about_batches(indicator_pages.only_records(checked), arrived),
+                lambda: _warn_about_catalogs(new, arrived),
             )
             yield Checked(indicator_pages.with_values(checked))
 
@@ -139,8 +141,9 @@ def _warn_about_batches(records: DataFrame, pages: DataFrame) -> None:
         log.warning("%d indicator batches failed validation: %d empty, %d record errors", batches, empty, errors)
 
 
-def _warn_about_catalogs(pages: DataFrame) -> None:
-    per_wanted_country = page_quality.unlisted_countries(pages).groupBy("country_code").agg(F.count("*"))
+def _warn_about_catalogs(pages: DataFrame, batches: DataFrame) -> None:
+    gaps = page_quality.unlisted_countries(pages, batches=batches)
+    per_wanted_country = gaps.groupBy("country_code").agg(F.count("*"))
     if unlisted := sorted(per_wanted_country.collect()):
         listing = ", ".join(f"{country} ({batches})" for country, batches in unlisted)
         log.warning("Wanted countries that the catalog lacks, with the number of batches: %s", listing)

@@ -137,6 +137,11 @@ def cached_check(rows: DataFrame) -> Iterator[Checked]:
         yield Checked(rows)
 
 
+def arrivals(feed: Feed, inputs: DataFrame) -> DataFrame:
+    """Each input's id, ``batch_id`` and ``start_time``, without its body. ``take_in`` caches these during a check."""
+    return inputs.selectExpr(feed.input_id, f"string({feed.batch}) as batch_id", f"{feed.arrival} as start_time")
+
+
 def unhandled(warehouse: Warehouse, feed: Feed, landed: DataFrame) -> DataFrame:
     """The landed inputs that no extraction has claimed, in whatever order they arrived."""
     ledger, input_id = warehouse.table(feed.control.ledger), feed.input_id
@@ -171,9 +176,10 @@ def take_in(
                 raise RuntimeError(f"A stopped run of {feed.job} can only be finished with all of its input")
             work_off(last, stopped, is_resumed=True)
         new = unhandled(warehouse, feed, landed)
-        claim = ledger.append(with_defaults(new, ledger.spec, as_of))
-        if claim.rows:
-            work_off(claim, new)
+        with cached(arrivals(feed, new)) as arrived:
+            claim = ledger.append(with_defaults(arrived, ledger.spec, as_of))
+            if claim.rows:
+                work_off(claim, new)
     return Extraction(*map(sum, zip(*finished, strict=True)))
 
 
@@ -223,7 +229,7 @@ def _batch_outcomes(feed: Feed, inputs: DataFrame, counts: DataFrame, quarantine
         ),
         allowMissingColumns=True,
     )
-    arrived = inputs.selectExpr(feed.input_id, f"string({feed.batch}) as batch_id", f"{feed.arrival} as start_time")
+    arrived = arrivals(feed, inputs)
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in stored.columns[1:]]
     start = F.min("start_time").alias("start_time")
     per_input = arrived.unionByName(stored, allowMissingColumns=True).groupBy(feed.input_id)

@@ -98,11 +98,17 @@ def catalog_codes(pages: DataFrame) -> DataFrame:
     )
 
 
-def unlisted_countries(pages: DataFrame, wanted: Sequence[str] = COUNTRIES) -> DataFrame:
-    """The wanted countries that each batch's own catalog lacks. Without a catalog, that is all of them."""
+def unlisted_countries(
+    pages: DataFrame, wanted: Sequence[str] = COUNTRIES, batches: DataFrame | None = None
+) -> DataFrame:
+    """The wanted countries that each batch's own catalog lacks. Without a catalog, that is all of them.
+
+    A caller that already has the pages' ``batch_id`` can pass it as ``batches``, which saves a scan.
+    """
+    batches = pages if batches is None else batches
     listed = catalog_entries(pages).where(F.col("country_code").isin(*wanted))
     return (
-        listed.unionByName(pages.select("batch_id"), allowMissingColumns=True)
+        listed.unionByName(batches.select("batch_id"), allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(F.collect_set("country_code").alias("listed"))
         .select("batch_id", F.explode(F.array_except(F.lit(list(wanted)), "listed")).alias("country_code"))

@@ -26,7 +26,7 @@ from quayside.sources.tables import read_table
 from quayside.warehouse import Warehouse
 from quayside.warehouse.table import Table
 from tests.comparison import connect
-from tests.odd_rows import odd_tables, rate_body
+from tests.odd_rows import odd_tables, page_body, rate_body, record
 from tests.tables import arrow_table, at, contents, frame, land, plan_of, values, write_export
 
 PRODUCTION = (schemas.PROD_RATES, schemas.PROD_INDICATORS, schemas.PROD_METRICS)
@@ -221,6 +221,23 @@ def test_indicator_findings_only_warn(spark, warehouse, odd_export, caplog):
     assert values(bare, "page_id") == values(pages.where("endpoint = 'indicator' and body is null"), "page_id")
 
 
+def test_the_claim_and_the_verdicts_share_one_list_of_pages(warehouse, tmp_path, sources_of_appends, caplog):
+    page = {"page_id": 1, "batch_id": "a", "endpoint": "indicator", "requested_indicator": "X"}
+    rows = [page | {"body": page_body([record()])}] * 2 + [{"page_id": 2}]
+    landing = str(write_export(tmp_path / "landing", {schemas.INDICATOR_PAGES: rows}))
+    extract.extract_new_files(warehouse, intake.INDICATORS, landing, AS_OF)
+    ledger, _, batches = schemas.INDICATOR_INTAKE
+    assert values(warehouse.read(batches), "batch_id", "state", "n_inputs", "rows_staged") == [
+        (None, "failed", 1, 0),
+        ("a", "success", 1, 2),
+    ]
+    assert "2 indicator batches failed validation" in caplog.text and "QAT (2)" in caplog.text
+    assert sources_of_appends[ledger] == {"InMemoryRelation": 1}
+    # Only the quarantine is read from files.
+    assert sources_of_appends[batches] == {"InMemoryRelation": 2, "LogicalRelation": 1}
+    assert extract.extract_new_files(warehouse, intake.INDICATORS, landing, AS_OF) == intake.Extraction()
+
+
 def test_a_second_load_leaves_production_unchanged(filled):
     load.load_warehouse(filled, AS_OF)
     once = [values(filled.read(spec)) for spec in PRODUCTION]
